@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_COMPLETE_INSTANT = r"\A[1-9]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+# How the source usually writes an instant. This test is much cheaper than the full pattern.
+_USUAL_SHAPE = "2___-__-__T__:__:__.___Z"
 _ISO_8601 = (
     r"\A *(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[Tt ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](?<fraction>\d+))?)?)?"
@@ -22,7 +23,7 @@ def parse_instant(text: Column) -> Column:
     spelled_out = F.regexp_replace(text, _ISO_8601, "$1-$2-$3T$4:$5:$6.${fraction}0${offset}")
     zero_filled = F.regexp_replace(spelled_out, r"(?<=[T:])(?=[:.])", "00")
     zoned = F.regexp_replace(zero_filled, r"\.\d+\z", "$0Z")
-    complete = F.when(text.rlike(_COMPLETE_INSTANT), text).when(text.rlike(_ISO_8601), zoned)
+    complete = F.when(text.like(_USUAL_SHAPE), text).when(text.rlike(_ISO_8601), zoned)
     return complete.try_cast("timestamp")
 
 

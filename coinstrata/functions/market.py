@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coinstrata.functions.numbers import ratio
+from coinstrata.functions.numbers import ratio, round_half_up
 
 # Size tiers and the market cap in US dollars at which each starts; the last takes the rest.
 LARGE_CAP = "Large Cap"
@@ -29,17 +29,17 @@ def normalize_symbol(symbol: Column) -> Column:
 
 def price_vs_ath_pct(price: Column, all_time_high: Column) -> Column:
     """The price as a percentage of the all-time high, so 100 means at the high."""
-    return F.round(ratio(price, all_time_high) * 100, PRICE_VS_ATH_PLACES)
+    return round_half_up(ratio(price, all_time_high) * 100, PRICE_VS_ATH_PLACES)
 
 
 def volume_to_market_cap_ratio(volume: Column, market_cap: Column) -> Column:
     """The fraction of a coin's value that was traded in a day."""
-    return F.round(ratio(volume, market_cap), TURNOVER_PLACES)
+    return round_half_up(ratio(volume, market_cap), TURNOVER_PLACES)
 
 
 def dominance_pct(market_cap: Column, total_market_cap: Column) -> Column:
     """A coin's percentage of a total market cap."""
-    return F.round(ratio(market_cap, total_market_cap) * 100, DOMINANCE_PLACES)
+    return round_half_up(ratio(market_cap, total_market_cap) * 100, DOMINANCE_PLACES)
 
 
 def in_billions(amount: Column) -> Column:

@@ -18,6 +18,14 @@ def relative_change(value: Column, earlier: Column) -> Column:
     return ratio(value - earlier, earlier)
 
 
+def round_half_up(value: Column, places: int) -> Column:
+    """Spark's ``round`` of a double, which goes through text, taken only for values near a half."""
+    units = value * 10**places
+    is_clear = (F.abs(units - F.rint(units)) < 0.499) & (F.abs(units) < 1e12)
+    # Adding zero turns the negative zero of a small negative value into zero.
+    return F.when(is_clear, F.rint(units) / 10**places + 0.0).otherwise(F.round(value, places))
+
+
 def if_positive(value: Column) -> Column:
     """The value where it is above 0, else null. The source writes 0 for unknown amounts."""
     return F.when(value > 0, value)

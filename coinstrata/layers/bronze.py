@@ -1,5 +1,7 @@
 """Bronze: the source's coin objects as typed rows, stamped with when and where they came from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
@@ -21,7 +23,7 @@ def was_answered() -> Column:
 
 
 def check_responses(responses: DataFrame, payload: StructType = schemas.PAYLOAD) -> DataFrame:
-    """Judge every response on its own and type the coin objects of the good ones.
+    """Judge every response on its own, and keep the payload fields of the good ones as text.
 
     Adds ``ingestion_date``, ``record_count``, ``records``, ``bad_field`` and ``verdict``, which is
     the first that applies of:
@@ -53,6 +55,9 @@ def check_responses(responses: DataFrame, payload: StructType = schemas.PAYLOAD)
         .when(F.col("_unreadable").isNotNull(), "bad_number")
         .otherwise(OK)
     )
+    records = F.transform(
+        objects, lambda coin: F.struct(*(coin[name].alias(name) for name in payload.names))
+    )
     is_ok = F.col("verdict") == OK
     return (
         responses.withColumn(
@@ -66,7 +71,7 @@ def check_responses(responses: DataFrame, payload: StructType = schemas.PAYLOAD)
                 "ingestion_date": utc_date(F.col("ingestion_ts")),
                 "record_count": F.array_size(objects),
                 "bad_field": F.when(F.size(objects) > 0, F.coalesce("_missing", "_unreadable")),
-                "records": F.when(is_ok, F.transform(objects, lambda coin: _typed(coin, payload))),
+                "records": F.when(is_ok, records),
                 "body": F.when(~is_ok, F.col("body")),
             }
         )
@@ -90,18 +95,22 @@ def first_good_runs(checked: DataFrame) -> DataFrame:
     )
 
 
-def build_bronze(checked: DataFrame, *lineage: str, source: str = SOURCE) -> DataFrame:
-    """One bronze row per object of every good response, plus any ``lineage`` columns."""
+def build_bronze(
+    checked: DataFrame,
+    payload: StructType = schemas.PAYLOAD,
+    source: str = SOURCE,
+    lineage: Sequence[str] = (),
+) -> DataFrame:
+    """One typed row per object of every good response, with the response's ``lineage`` columns."""
     # The condition keeps Spark from deriving a filter that would parse each body a second time.
     records = F.when(F.col("verdict") == OK, F.col("records"))
-    return checked.select(
-        F.inline(records), "ingestion_ts", "ingestion_date", F.lit(source).alias("source"), *lineage
-    )
-
-
-def _typed(coin: Column, payload: StructType) -> Column:
-    return F.struct(
-        *(_coerce(coin[field.name], field.dataType).alias(field.name) for field in payload)
+    coin = F.col("_coin")
+    return checked.withColumn("_coin", F.explode(records)).select(
+        *(_coerce(coin[field.name], field.dataType).alias(field.name) for field in payload),
+        "ingestion_ts",
+        "ingestion_date",
+        F.lit(source).alias("source"),
+        *lineage,
     )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.analytics.series import day_before, days_between, median_of
-from coinstrata.functions.numbers import ratio
 from coinstrata.models.features import log_of
 from coinstrata.operators.reuse import materialize
 
@@ -79,7 +78,10 @@ def _deviations(series: DataFrame) -> DataFrame:
 
 def _score(signal: str, market_spread: float) -> Column:
     days = F.col(f"{signal}_days")
-    own = F.coalesce(f"{signal}_spread", F.lit(0.0))
-    blended = (own * days + market_spread * _MARKET_WEIGHT_DAYS) / (days + _MARKET_WEIGHT_DAYS)
-    usual_move = F.greatest(blended * _MEDIAN_TO_DEVIATION, F.lit(_SMALLEST_SPREAD))
-    return ratio(F.col(f"{signal}_deviation"), usual_move)
+    own, market = (
+        F.greatest(spread * _MEDIAN_TO_DEVIATION, F.lit(_SMALLEST_SPREAD))
+        for spread in (F.col(f"{signal}_spread"), F.lit(market_spread))
+    )
+    # Spreads differ by orders of magnitude, so they are blended geometrically.
+    usual_move = market * F.pow(own / market, days / (days + _MARKET_WEIGHT_DAYS))
+    return F.col(f"{signal}_deviation") / usual_move

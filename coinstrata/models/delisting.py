@@ -7,9 +7,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstrata.analytics.series import days_between, so_far, trailing_days
+from coinstrata.analytics.series import days_between, in_date_order
 from coinstrata.functions.numbers import clip, ratio
-from coinstrata.models.features import linear_score, log_of, with_feature_vector
+from coinstrata.models.features import linear_score, log_of, mean_between, with_feature_vector
 from coinstrata.operators.reuse import materialize
 
 logger = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def backtest_delisting(series: DataFrame, latest_day: int) -> DelistingBacktest:
     labelled = _with_logarithms(series).withColumns(
         {
             **features,
-            "earlier_snapshots": F.count("*").over(so_far()) - 1,
+            "earlier_snapshots": F.row_number().over(in_date_order()) - 1,
             "dropped_out": F.count("*").over(days_between(*OUTCOME_DAYS)) == 0,
         }
     )
@@ -93,13 +93,13 @@ def _with_logarithms(series: DataFrame) -> DataFrame:
 def _features() -> dict[str, Column]:
     """Signs of a fading coin up to the snapshot's own date: drying volume and a sliding price."""
     volume, cap, price = F.col("log_volume"), F.col("log_cap"), F.col("log_price")
-    last_days, week, month = trailing_days(3), trailing_days(7), trailing_days(28)
+    three_days, week, month = (mean_between(volume, 1 - days, 0) for days in (3, 7, 28))
     features = {
-        "recent_volume_trend": clip(F.avg(volume).over(last_days) - F.avg(volume).over(month), -3, 3),
-        "long_volume_trend": clip(F.avg(volume).over(week) - F.avg(volume).over(so_far()), -3, 3),
-        "price_trend": clip(price - F.avg(price).over(month), -1, 1),
+        "recent_volume_trend": clip(three_days - month, -3, 3),
+        "long_volume_trend": clip(week - F.avg(volume).over(in_date_order()), -3, 3),
+        "price_trend": clip(price - mean_between(price, -27, 0), -1, 1),
         "share_of_ath": clip(ratio(F.col("current_price"), F.col("ath")), 0, 1),
-        "turnover": clip(F.avg(volume).over(week) - cap, -10, 2),
+        "turnover": clip(week - cap, -10, 2),
         "size": cap,
         "size_is_unknown": cap.isNull(),
     }

@@ -5,10 +5,11 @@ from functools import reduce
 from operator import add
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstrata.functions.numbers import if_positive
+from coinstrata.analytics.series import days_between
+from coinstrata.functions.numbers import if_positive, ratio
 
 
 def log_of(column: str) -> Column:
@@ -16,6 +17,17 @@ def log_of(column: str) -> Column:
     return F.log(if_positive(F.col(column)))
 
 
+def mean_between(value: Column, first: int, last: int) -> Column:
+    """A coin's mean over the days from ``first`` to ``last`` after the current one.
+
+    A sliding window adds up its whole frame for every row; this subtracts two running sums. That is
+    precise enough for logarithms, whose sizes are all alike.
+    """
+    through, before = (days_between(Window.unboundedPreceding, end) for end in (last, first - 1))
+    total, count = F.sum(F.coalesce(value, F.lit(0.0))), F.count(value)
+    return ratio(total.over(through) - total.over(before), count.over(through) - count.over(before))
+
+
 def trading_days(series: DataFrame) -> DataFrame:
     """The snapshots with a cap, volume and price change, as logarithms and an absolute change."""
     features = {

@@ -7,10 +7,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.analytics.series import day_before, days_between, in_date_order
+from coinstrata.analytics.series import day_before, in_date_order
 from coinstrata.functions.calendar import is_weekend
 from coinstrata.functions.numbers import clip
-from coinstrata.models.features import linear_score, log_of, with_feature_vector
+from coinstrata.models.features import linear_score, log_of, mean_between, with_feature_vector
 from coinstrata.operators.reuse import materialize
 
 logger = logging.getLogger(__name__)
@@ -35,9 +35,10 @@ def backtest_volume(series: DataFrame, latest_day: int, test_days: int = 14) ->
     from, the forecast is no change.
     """
     actual, previous = F.col("actual_log_volume"), F.col("previous_log_volume")
-    features = _features(actual)
+    features = _features(actual, F.col("log_cap"))
     examples = materialize(
         series.withColumn("actual_log_volume", log_of("total_volume"))
+        .withColumn("log_cap", log_of("market_cap"))
         .where(actual.isNotNull())
         .withColumns({"previous_log_volume": day_before(actual), **features})
         .where(previous.isNotNull())
@@ -65,10 +66,8 @@ def _fitted_change(training: DataFrame, features: list[str]) -> Column:
     return linear_score(features, model.coefficients, model.intercept)
 
 
-def _features(log_volume: Column) -> dict[str, Column]:
+def _features(log_volume: Column, log_cap: Column) -> dict[str, Column]:
     """What is known on the eve of a day. Volume reverts to its recent level and dips on weekends."""
-    last_week, last_month = days_between(-7, -1), days_between(-28, -1)
-    log_cap = log_of("market_cap")
 
     def earlier(value: Column, snapshots: int = 1) -> Column:
         return F.lag(value, snapshots).over(in_date_order())
@@ -77,9 +76,9 @@ def _features(log_volume: Column) -> dict[str, Column]:
         "is_weekend": is_weekend(F.col("ingestion_date")),
         "was_weekend": is_weekend(F.date_sub("ingestion_date", 1)),
         "gap_to_day_before": earlier(log_volume, 2) - earlier(log_volume),
-        "gap_to_week": F.avg(log_volume).over(last_week) - earlier(log_volume),
-        "gap_to_month": F.avg(log_volume).over(last_month) - earlier(log_volume),
-        "cap_drift": clip(earlier(log_cap) - F.avg(log_cap).over(last_month), -1.0, 1.0),
+        "gap_to_week": mean_between(log_volume, -7, -1) - earlier(log_volume),
+        "gap_to_month": mean_between(log_volume, -28, -1) - earlier(log_volume),
+        "cap_drift": clip(earlier(log_cap) - mean_between(log_cap, -28, -1), -1.0, 1.0),
         "price_move": clip(earlier(F.abs("price_change_percentage_24h")), 0.0, 50.0),
     }
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}

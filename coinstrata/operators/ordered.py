@@ -5,8 +5,8 @@ their quantiles. Each range of a group is sorted on its own, and the totals of t
 are added on. The cuts only balance the work: results are exact wherever they fall.
 """
 
-from collections.abc import Callable, Sequence
-from operator import le, lt
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from coinstrata.operators.reuse import materialize
 from coinstrata.operators.skew import salt, shuffle_partitions
 
 _FEWEST_RANGES = 32
-_SKETCH_POINTS_PER_RANGE = 4
+_PROBES_PER_RANGE = 40
 
 
 class OrderedGroups:
@@ -40,21 +40,10 @@ class OrderedGroups:
         self._value = value
         self._order = F.desc(value) if descending else F.asc(value)
         self._piece = [*keys, "_range", "_salt"]
-
-        cuts = _quantile_cuts(self.rows, value)
-        below, through = F.col("_cuts_below"), F.col("_cuts_through")
-        # A value that is itself a cut has a range of its own, with one piece per cut it equals.
-        self._split = self.rows.where(F.col(value).isNotNull()).withColumns(
-            {
-                "_cuts_below": _count_cuts(cuts, lt, F.col(value)),
-                "_cuts_through": _count_cuts(cuts, le, F.col(value)),
-            }
-        ).withColumns(
-            {
-                "_range": (below + through) * (-1 if descending else 1),
-                "_salt": salt([spread_by], F.greatest(through - below, F.lit(1))),
-            }
-        )
+        valued = self.rows.where(F.col(value).isNotNull())
+        self._split = _split(valued, F.col(value), _quantile_cuts(valued, value), spread_by)
+        if descending:
+            self._split = self._split.withColumn("_range", -F.col("_range"))
 
     def with_rank(self, name: str) -> DataFrame:
         """Add each row's rank in its group, from 1; equal values share a rank."""
@@ -117,6 +106,10 @@ class OrderedGroups:
             .agg(F.avg(self._value).alias(name))
         )
 
+    def piece_sizes(self) -> DataFrame:
+        """The ``rows`` in each piece that is sorted on its own, which shows how even the work is."""
+        return self._pieces().select(*self._keys, F.col("_rows").alias("rows"))
+
     def _pieces(self, *totals: Column) -> DataFrame:
         """One row per piece: a group has at most two for every cut, and one more."""
         return self._split.groupBy(*self._piece).agg(F.count("*").alias("_rows"), *totals)
@@ -136,22 +129,30 @@ def _sum_over(amount: str | Column, frame: WindowSpec) -> Column:
 
 
 def _quantile_cuts(rows: DataFrame, value: str) -> list[float]:
-    """Ascending values, with repeats, that cut ``rows`` into one range per shuffle partition."""
-    ranges = max(shuffle_partitions(rows.sparkSession), _FEWEST_RANGES)
-    fractions = [cut / ranges for cut in range(1, ranges)]
-    quantiles = F.percentile_approx(value, fractions, ranges * _SKETCH_POINTS_PER_RANGE)
-    return rows.agg(quantiles).first()[0] or [0]
+    """Ascending values, with repeats, that cut ``rows`` into one range per shuffle partition.
 
+    They are estimated from a fixed number of values per range, however many rows there are.
+    """
+    ranges = max(shuffle_partitions(rows.sparkSession), _FEWEST_RANGES)
+    fraction = min(ranges * _PROBES_PER_RANGE / max(rows.count(), 1), 1.0)
+    probes = sorted(row[0] for row in rows.select(value).sample(fraction, seed=0).collect())
+    return [probes[len(probes) * cut // ranges] for cut in range(1, ranges)] if probes else [0]
 
-def _count_cuts(
-    cuts: Sequence[float], precedes: Callable[[Column, Column], Column], value: Column
-) -> Column:
-    """How many of the ascending ``cuts`` precede ``value``, by binary search."""
-    sorted_cuts = F.lit(list(cuts))
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
-    def advance(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when(precedes(F.get(sorted_cuts, further - 1), value), further).otherwise(count)
+def _split(rows: DataFrame, value: Column, cuts: Sequence[float], spread_by: str) -> DataFrame:
+    """Add the ``_range`` that each value lies in, and a ``_salt`` within it.
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    A value that is itself a cut has a range of its own, with one salt for each cut that it equals.
+    """
+    repeats = Counter(cuts)
+    distinct_cuts, below = F.lit(list(repeats)), F.col("_cuts_below")
+    # A binary search with one projection per step, which compiles into the scan's generated code.
+    rows = rows.withColumn("_cuts_below", F.lit(0))
+    for power in reversed(range(len(repeats).bit_length())):
+        is_past = F.get(distinct_cuts, below + (2**power - 1)) < value
+        rows = rows.withColumn("_cuts_below", below + F.when(is_past, 2**power).otherwise(0))
+    is_cut = F.get(distinct_cuts, below).eqNullSafe(value)
+    hot_salt = F.when(is_cut, salt([spread_by], F.get(F.lit(list(repeats.values())), below)))
+    return rows.withColumns(
+        {"_range": below * 2 + is_cut.cast("int"), "_salt": F.coalesce(hot_salt, F.lit(0))}
+    )

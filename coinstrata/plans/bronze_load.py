@@ -33,7 +33,7 @@ def ingest_responses(
         good = next((row for row in verdicts if row.verdict == bronze.OK), None)
         fetched, offered = (good.records, set(good.dates)) if good else (0, set())
         unseen = offered - lake.bronze.dates()
-        rows = bronze.build_bronze(bronze.first_good_runs(on_dates(checked, unseen)))
+        rows = bronze.build_bronze(bronze.first_good_runs(on_dates(checked, unseen)), payload)
         written = lake.bronze.append(rows) if unseen else 0
     return logged(
         LoadReport("bronze", fetched, written, sorted(unseen), sorted(offered - unseen), rejected)

@@ -1,13 +1,13 @@
 """Loading gold. Dimensions are stored before facts, so a stop in between leaves no orphans."""
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
 from coinstrata.layers import gold
 from coinstrata.operators.reuse import materialize
-from coinstrata.plans.incremental import LoadReport, append_unseen_dates, logged
+from coinstrata.plans.incremental import LoadReport, logged, unseen_dates
 from coinstrata.reporting.star import Star
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.tables import Table
@@ -19,24 +19,13 @@ class IntegrityError(RuntimeError):
 
 def load_gold(lake: Lake) -> list[LoadReport]:
     """Rebuild both dimensions from all of silver, then append and check the missing fact dates."""
-    dimensions = rebuild_dimensions(lake)
-    facts = append_unseen_dates(
-        "fact_prices",
-        lake.silver,
-        lake.fact_prices,
-        lambda silver: gold.build_facts(silver, lake.dim_date.read()),
-    )
-    check_integrity(lake, facts.dates_written)
-    return [*dimensions, facts]
+    dates = unseen_dates(lake.silver, lake.fact_prices)
+    return [*rebuild_dimensions(lake), _store_facts(lake, dates, lake.fact_prices.append)]
 
 
 def restate_gold(lake: Lake, dates: Collection[dt.date]) -> list[LoadReport]:
     """Rebuild both dimensions and replace the facts of dates that were corrected in silver."""
-    dimensions = rebuild_dimensions(lake)
-    silver = lake.silver.read(dates)
-    written = lake.fact_prices.replace_dates(gold.build_facts(silver, lake.dim_date.read()))
-    check_integrity(lake, dates)
-    return [*dimensions, logged(LoadReport("fact_prices", silver.count(), written, sorted(dates)))]
+    return [*rebuild_dimensions(lake), _store_facts(lake, dates, lake.fact_prices.replace_dates)]
 
 
 def rebuild_dimensions(lake: Lake) -> list[LoadReport]:
@@ -63,5 +52,15 @@ def upsert_dim_coin(lake: Lake, fresh: DataFrame) -> DataFrame:
 
 def check_integrity(lake: Lake, dates: Collection[dt.date]) -> None:
     """Fail if a stored fact of ``dates`` lacks its coin or its date."""
-    if dates and (orphans := Star.stored(lake, dates).orphans().count()):
+    if orphans := Star.stored(lake, dates).orphans().count():
         raise IntegrityError(f"{orphans} facts have no row in dim_coin or dim_date")
+
+
+def _store_facts(lake: Lake, dates: Collection[dt.date], write: Callable[..., int]) -> LoadReport:
+    if not dates:
+        return logged(LoadReport("fact_prices"))
+    silver = lake.silver.read(dates)
+    # Silver's files already hold one date each, so the facts are written without any shuffle.
+    written = write(gold.build_facts(silver, lake.dim_date.read()), rebalance=False)
+    check_integrity(lake, dates)
+    return logged(LoadReport("fact_prices", silver.count(), written, sorted(dates)))

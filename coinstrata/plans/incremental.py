@@ -1,12 +1,10 @@
-"""Appending the dates that a table lacks, and reporting what a load did."""
+"""Finding the dates that a table lacks, and reporting what a load did."""
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-
 from coinstrata.sources.tables import DatedTable
 
 logger = logging.getLogger(__name__)
@@ -58,15 +56,9 @@ def logged(report: LoadReport) -> LoadReport:
     return report
 
 
-def append_unseen_dates(
-    name: str, source: DatedTable, target: DatedTable, build: Callable[[DataFrame], DataFrame]
-) -> LoadReport:
-    """Append what ``build`` makes of the dates that ``source`` holds and ``target`` lacks."""
-    unseen = source.dates() - target.dates()
-    if not unseen:
-        return logged(LoadReport(name))
-    rows = source.read(unseen)
-    return logged(LoadReport(name, rows.count(), target.append(build(rows)), sorted(unseen)))
+def unseen_dates(source: DatedTable, target: DatedTable) -> list[dt.date]:
+    """The dates that ``source`` holds and ``target`` lacks, however old they are."""
+    return sorted(source.dates() - target.dates())
 
 
 def _listed(items: Iterable[object]) -> str:

@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame
 
 from coinstrata.layers.silver import build_silver, merge_silver
 from coinstrata.operators.dates import rows_per_date
-from coinstrata.plans.incremental import LoadReport, append_unseen_dates, logged
+from coinstrata.plans.incremental import LoadReport, logged, unseen_dates
 from coinstrata.sources.lake import Lake
+from coinstrata.sources.tables import FEW_DATES
 
 
 def load_silver(lake: Lake) -> LoadReport:
     """Append the bronze dates that silver lacks, carrying any new bronze column along."""
-    return append_unseen_dates("silver", lake.bronze, lake.silver, build_silver)
+    dates = unseen_dates(lake.bronze, lake.silver)
+    if not dates:
+        return logged(LoadReport("silver"))
+    bronze = lake.bronze.read(dates)
+    written = lake.silver.append(build_silver(bronze), rebalance=len(dates) > FEW_DATES)
+    return logged(LoadReport("silver", bronze.count(), written, dates))
 
 
 def upsert_silver(lake: Lake, delivery: DataFrame) -> LoadReport:
@@ -24,6 +30,7 @@ def upsert_silver(lake: Lake, delivery: DataFrame) -> LoadReport:
         return logged(LoadReport("silver"))
     stored = lake.silver.read(delivered.keys())
     known_columns = [name for name in delivery.columns if name in stored.columns]
-    written = lake.silver.replace_dates(merge_silver(stored, delivery.select(*known_columns)))
+    merged = merge_silver(stored, delivery.select(*known_columns))
+    written = lake.silver.replace_dates(merged, rebalance=len(delivered) > FEW_DATES)
     read = stored.count() + sum(delivered.values())
     return logged(LoadReport("silver", read, written, sorted(delivered)))

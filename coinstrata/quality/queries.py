@@ -85,7 +85,8 @@ def quote_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule that a snapshot breaks, read from the quarantine of a temporary lake."""
-    offenders = quotes.screen_quotes(Lake.temporary(spark), snapshots(read_bronze(spark, data_dir)))
-    return offenders.select(
+    lake = Lake.temporary(spark)
+    quotes.screen_quotes(lake, snapshots(read_bronze(spark, data_dir)))
+    return quotes.quarantined_quotes(lake).select(
         "id", "ingestion_date", F.explode("broken_rules").alias("rule_name"), "ingestion_ts"
     )

@@ -9,7 +9,6 @@ from coinstrata.functions.instants import SECONDS_PER_DAY
 from coinstrata.functions.numbers import if_positive
 from coinstrata.operators.dates import join_per_date
 from coinstrata.operators.ordered import OrderedGroups
-from coinstrata.operators.reuse import cached
 from coinstrata.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -51,15 +50,29 @@ def quote_rules() -> dict[str, Column]:
 
 def with_broken_rules(daily: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of the rules that each snapshot breaks."""
-    broken = [F.when(condition, name) for name, condition in quote_rules().items()]
-    return daily.withColumn("broken_rules", F.array_compact(F.array(*broken)))
-
-
-def screen_quotes(lake: Lake, daily: DataFrame) -> DataFrame:
-    """Store each snapshot as either passed or quarantined, and return the quarantine as stored."""
-    is_sound = F.size("broken_rules") == 0
-    with cached(with_broken_rules(daily)) as screened:
-        quarantined = lake.quarantined_quotes.overwrite(screened.where(~is_sound))
-        passed = lake.passed_quotes.overwrite(screened.where(is_sound).drop("broken_rules"))
-    logger.info("%d quotes passed, %d quarantined", passed, quarantined)
-    return lake.quarantined_quotes.read()
+    names = [F.when(broken, name).otherwise("") for name, broken in quote_rules().items()]
+    return daily.withColumn("broken_rules", F.array_remove(F.array(*names), ""))
+
+
+def screen_quotes(lake: Lake, daily: DataFrame) -> None:
+    """Store each snapshot in the passed table or in the quarantine table.
+
+    The two are partitions of one write, so not even a failed run leaves a snapshot in both.
+    """
+    outcome = F.when(F.size("broken_rules") == 0, "passed").otherwise("quarantined")
+    screened = with_broken_rules(daily).withColumn("outcome", outcome)
+    logger.info("%d quotes screened", lake.screened_quotes.overwrite(screened, "outcome"))
+
+
+def passed_quotes(lake: Lake) -> DataFrame:
+    """The stored snapshots that break no rule."""
+    return _screened(lake, "passed").drop("broken_rules")
+
+
+def quarantined_quotes(lake: Lake) -> DataFrame:
+    """The stored snapshots that break a rule, with their ``broken_rules``."""
+    return _screened(lake, "quarantined")
+
+
+def _screened(lake: Lake, outcome: str) -> DataFrame:
+    return lake.screened_quotes.read().where(F.col("outcome") == outcome).drop("outcome")

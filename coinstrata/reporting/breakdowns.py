@@ -7,6 +7,7 @@ from coinstrata.functions.market import market_cap_category
 from coinstrata.layers.silver import CHANGE_7D
 from coinstrata.reporting.measures import (
     MEASURES,
+    PARTS,
     TIER,
     measure,
     roll_up,
@@ -31,9 +32,16 @@ def calendar_rollup(facts: DataFrame) -> DataFrame:
     Sums are taken per coin first, which counts coins exactly without a distinct count, and then
     per name, which finds the top coin.
     """
-    period = ["period_level", "period_start"]
-    periods = F.array(*(_period(level, F.col("ingestion_date")) for level in PERIOD_PATTERNS))
-    per_coin = sum_parts(facts.select("*", F.inline(periods)), ["coin_id", "name", *period])
+    coin, period = ["coin_id", "name"], ["period_level", "period_start"]
+    date, start = F.col("ingestion_date"), F.col("period_start")
+    day_and_month = F.array(_period("day", date), _period("month", date))
+    finest = sum_parts(facts.select("*", F.inline(day_and_month)), [*coin, *period])
+    # The longer periods are made of a coin's months, which are far fewer rows than its days.
+    month_and_up = F.array(*(_period(level, start) for level in PERIOD_PATTERNS if level != "day"))
+    periods = F.when(F.col("period_level") == "month", month_and_up).otherwise(
+        F.array(_period("day", start))
+    )
+    per_coin = roll_up(finest.select(*coin, *PARTS, F.inline(periods)), [*coin, *period])
     per_name = roll_up(per_coin, ["name", *period], F.count("*").alias("coins"))
     per_period = roll_up_names(per_name, period, F.sum("coins").alias("coins"))
     labels = [
@@ -91,9 +99,7 @@ def daily_top_coin(facts: DataFrame) -> DataFrame:
     """The top coin of each date and tier, with its market cap."""
     by = ["ingestion_date", TIER]
     leaders = roll_up_names(sum_parts(facts, [*by, "name"]), by)
-    return leaders.select(
-        *by, "top_coin", F.col("top_coin_cap").cast("long").alias("total_market_cap")
-    )
+    return leaders.select(*by, "top_coin", F.col("top_coin_cap").alias("total_market_cap"))
 
 
 def daily_large_cap_dominance(facts: DataFrame) -> DataFrame:

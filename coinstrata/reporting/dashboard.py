@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstrata.functions.numbers import ratio
+from coinstrata.functions.numbers import ratio, widened
 from coinstrata.operators.ordered import OrderedGroups
 from coinstrata.operators.reuse import materialize
 from coinstrata.reporting.measures import (
@@ -40,7 +40,9 @@ def overview(
 
     With ``per_tier``, every visual is computed once for each tier that a reader can click.
     """
-    slices = materialize(sum_parts(facts.where(passes(selection or {})), ["name", TIER]))
+    facts = facts.where(passes(selection or {}))
+    amounts = {name: widened(F.col(name)) for name in ("market_cap", "total_volume")}
+    slices = materialize(sum_parts(facts.withColumns(amounts), ["name", TIER]))
     by = ["selected_tier"] if per_tier else []
     slices = slices.withColumn("selected_tier", F.col(TIER))
     names = slices if per_tier else roll_up(slices, ["name"])
@@ -86,7 +88,7 @@ def name_clicks(facts: DataFrame) -> DataFrame:
         F.col("name").alias("selected_name"),
         TIER,
         measure("total_market_cap").alias("slice_market_cap"),
-        card.cast("long").alias("card_market_cap"),
+        card.alias("card_market_cap"),
     )
 
 

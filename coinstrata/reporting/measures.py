@@ -8,7 +8,9 @@
   numerator replaces any grouping or filter on the tier, so it can exceed 100.
 
 No measure is rounded, and each is null over no facts. All are computed from partial sums that add
-up, so a coarser report can be rolled up from a finer one without reading the facts again.
+up, so a coarser report can be rolled up from a finer one without reading the facts again. Totals
+keep the type of their column: for a history whose totals outgrow a bigint, pass facts whose
+amounts are :func:`~coinstrata.functions.numbers.widened`.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coinstrata import schemas
 from coinstrata.functions.market import LARGE_CAP, PRICE_VS_ATH_PLACES
-from coinstrata.functions.numbers import last_place_units, ratio, widened
+from coinstrata.functions.numbers import last_place_units, ratio
 
 Filters = Mapping[str, Collection[object]]
 
@@ -97,13 +99,13 @@ def sum_parts(facts: DataFrame, by: Sequence[str], in_scope: Column | None = Non
     def scoped(column: Column) -> Column:
         return column if in_scope is None else F.when(in_scope, column)
 
-    cap = widened(F.col("market_cap"))
+    cap = F.col("market_cap")
     versus_ath = scoped(F.col("price_vs_ath_pct"))
     change = scoped(F.col("price_change_pct_7d"))
     return facts.groupBy(*by).agg(
         F.count(scoped(F.lit(1))).alias("fact_count"),
         F.sum(scoped(cap)).alias("cap_sum"),
-        F.sum(scoped(widened(F.col("total_volume")))).alias("volume_sum"),
+        F.sum(scoped(F.col("total_volume"))).alias("volume_sum"),
         F.sum(last_place_units(versus_ath, PRICE_VS_ATH_PLACES)).alias("ath_units"),
         F.count(versus_ath).alias("ath_count"),
         F.sum(change).alias("change_sum"),
@@ -133,9 +135,9 @@ def measure(name: str) -> Column:
     """A measure, computed from the columns of partial sums."""
     match name:
         case "total_market_cap":
-            value = F.col("cap_sum").cast("long")
+            value = F.col("cap_sum")
         case "total_volume_24h":
-            value = F.col("volume_sum").cast("long")
+            value = F.col("volume_sum")
         case "avg_price_vs_ath":
             value = ratio(F.col("ath_units"), F.col("ath_count") * 10**PRICE_VS_ATH_PLACES)
         case "top_coin":

@@ -25,8 +25,7 @@ class Lake:
             spark, f"{root}/bronze/rejected_responses", schemas.REJECTED_RESPONSE
         )
         self.silver = DatedTable(spark, f"{root}/silver/prices", schemas.SILVER)
-        self.passed_quotes = Table(spark, f"{root}/silver/passed_quotes")
-        self.quarantined_quotes = Table(spark, f"{root}/silver/quarantined_quotes")
+        self.screened_quotes = Table(spark, f"{root}/silver/screened_quotes")
         self.dim_coin = Table(spark, f"{root}/gold/dim_coin", schemas.DIM_COIN)
         self.dim_date = Table(spark, f"{root}/gold/dim_date", schemas.DIM_DATE)
         self.fact_prices = DatedTable(spark, f"{root}/gold/fact_prices", schemas.FACT_PRICES)

@@ -13,6 +13,7 @@ later loads arrive. A table has one writer at a time.
 import datetime as dt
 import re
 from collections.abc import Collection
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,8 @@ from coinstrata.operators.dates import distinct_dates, on_dates
 from coinstrata.schemas import struct
 from coinstrata.sources.folders import list_names, path_exists
 
+FEW_DATES = 8
+
 _LOAD_FOLDER = re.compile(r"load=(\d+)-(append|replace)(?:-(.+))?")
 
 
@@ -98,15 +101,17 @@ class Table(_LoadFolders):
         folder = loads[-1].folder
         return self.spark.read.schema(self._file_schema(folder, folder)).parquet(folder)
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, *partition_by: str) -> int:
         """Replace the rows and the schema; ``rows`` may be computed from the table itself."""
-        return self._write(rows, "replace")
+        return self._write(rows, "replace", *partition_by)
 
 
 class DatedTable(_LoadFolders):
     """A table partitioned by date that grows by appends and is corrected date by date.
 
-    Writes may bring new columns, which older rows read as null.
+    Writes may bring new columns, which older rows read as null. They first ``rebalance`` their
+    rows, which gives a small date one file and splits a large one over many tasks. That shuffle
+    can be left out when no task holds more than ``FEW_DATES`` scattered dates.
     """
 
     def __init__(
@@ -119,6 +124,8 @@ class DatedTable(_LoadFolders):
         super().__init__(spark, path, schema)
         self.date_column = date_column
         self._load_dates: dict[str, list[dt.date]] = {}
+        # Finished folders never change, so a repeated read need not list their files again.
+        self._scan = lru_cache(maxsize=2)(self._scan_folders)
 
     def dates(self) -> set[dt.date]:
         """The dates that the table holds, from its folder names alone."""
@@ -134,33 +141,35 @@ class DatedTable(_LoadFolders):
 
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without listing the files of any other date."""
-        schema = self.schema()
-        folders = [
+        folders = tuple(
             self._date_folder(load, date)
             for date, loads in self._loads_by_date().items()
             if dates is None or date in dates
             for load in loads
-        ]
-        if not folders:
-            return self._no_rows(schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        )
+        return self._scan(folders, self.schema())
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> int:
+    def append(self, rows: DataFrame, batch: str | None = None, *, rebalance: bool = True) -> int:
         """Add rows and return their number. A ``batch`` that was added before adds nothing."""
-        if batch is None:
-            return self._write_dates(rows, "append")
-        return 0 if self.has_batch(batch) else self._write_dates(rows, f"append-{batch}")
+        if batch is not None and self.has_batch(batch):
+            return 0
+        return self._write_dates(rows, f"append-{batch}" if batch else "append", rebalance)
 
     def has_batch(self, batch: str) -> bool:
         """Whether an append under this batch name has finished."""
         return any(load.batch == batch for load in self._finished_loads())
 
-    def replace_dates(self, rows: DataFrame) -> int:
+    def replace_dates(self, rows: DataFrame, *, rebalance: bool = True) -> int:
         """Make ``rows`` the only rows of the dates they hold; other dates stay as they are."""
-        return self._write_dates(rows, "replace")
+        return self._write_dates(rows, "replace", rebalance)
+
+    def _scan_folders(self, folders: tuple[str, ...], schema: StructType) -> DataFrame:
+        if not folders:
+            return self._no_rows(schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
 
-    def _write_dates(self, rows: DataFrame, label: str) -> int:
+    def _write_dates(self, rows: DataFrame, label: str, rebalance: bool) -> int:
         schema = _widen(self.schema(), rows.schema)
         filled = {
             field.name: F.lit(None).cast(field.dataType)
@@ -170,8 +179,9 @@ class DatedTable(_LoadFolders):
             self.date_column, F.raise_error(f"a row for {self.path} has no {self.date_column}")
         )
         aligned = rows.withColumns(filled).select(*schema.names)
-        # Rebalancing gives a small date one file and splits a large date over many tasks.
-        return self._write(aligned.hint("rebalance", self.date_column), label, self.date_column)
+        if rebalance:
+            aligned = aligned.hint("rebalance", self.date_column)
+        return self._write(aligned, label, self.date_column)
 
     def _loads_by_date(self) -> dict[dt.date, list[str]]:
         current: dict[dt.date, list[str]] = {}
@@ -216,7 +226,7 @@ class ContinuedTable(DatedTable):
         history = self._history if dates is None else on_dates(self._history, dates)
         return super().read(dates).unionByName(history, allowMissingColumns=True)
 
-    def replace_dates(self, rows: DataFrame) -> int:
+    def replace_dates(self, rows: DataFrame, *, rebalance: bool = True) -> int:
         raise PermissionError(f"{self.path} continues a history and can only be appended to")
 
 

@@ -38,7 +38,7 @@ def follow_responses(
     def ingest(batch: DataFrame, name: str) -> None:
         with cached(bronze.check_responses(batch)) as checked:
             lake.rejected_responses.append(bronze.rejected_responses(checked), name)
-            table.append(bronze.build_bronze(checked, "response_id"), name)
+            table.append(bronze.build_bronze(checked, lineage=["response_id"]), name)
 
     return for_each_batch(lake, "bronze", responses, ingest, interval)
 

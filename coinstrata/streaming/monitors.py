@@ -8,7 +8,7 @@ from coinstrata.functions.instants import utc_date
 from coinstrata.functions.numbers import if_positive
 from coinstrata.layers.silver import SNAPSHOT_KEY, freshest_first, with_quote_time
 from coinstrata.operators.top import first_per_key
-from coinstrata.streaming.summaries import LiveSummary
+from coinstrata.streaming.summaries import CoinDaySummary, DailySummary, LiveSummary
 
 
 def load_counts() -> LiveSummary:
@@ -30,12 +30,11 @@ def load_counts() -> LiveSummary:
             F.max("ingestion_ts").alias("last_ingestion_ts"),
         )
 
-    return LiveSummary("load_counts", ["ingestion_date"], extract, settle, summarize)
+    return DailySummary("load_counts", extract, settle, summarize)
 
 
 def daily_price_bars() -> LiveSummary:
     """Each coin's price bar per UTC date of the quote itself. A quote's latest load prices it."""
-    bar = ["quote_date", "coin_id"]
 
     def extract(bronze: DataFrame) -> DataFrame:
         return with_quote_time(bronze.where(F.col("current_price") > 0)).select(
@@ -55,7 +54,7 @@ def daily_price_bars() -> LiveSummary:
             *price_bar("current_price", "last_updated"), F.count("*").alias("quotes")
         )
 
-    return LiveSummary("daily_price_bars", bar, extract, settle, summarize)
+    return CoinDaySummary("daily_price_bars", extract, settle, summarize, "quote_date")
 
 
 def tier_market_cap(coins: DataFrame) -> LiveSummary:
@@ -77,12 +76,11 @@ def tier_market_cap(coins: DataFrame) -> LiveSummary:
             .agg(F.count("*").alias("coins"), F.sum("market_cap").alias("total_market_cap"))
         )
 
-    return LiveSummary("tier_market_cap", ["ingestion_date"], extract, settle, summarize)
+    return DailySummary("tier_market_cap", extract, settle, summarize)
 
 
 def new_high_alerts() -> LiveSummary:
     """One alert per coin and date on which any load priced it at or above its all-time high."""
-    alert = ["ingestion_date", "coin_id"]
 
     def extract(bronze: DataFrame) -> DataFrame:
         return bronze.where(F.col("current_price") >= if_positive(F.col("ath"))).select(
@@ -90,7 +88,9 @@ def new_high_alerts() -> LiveSummary:
         )
 
     def settle(hits: DataFrame) -> DataFrame:
-        return hits.dropDuplicates([*alert, "ingestion_ts"])
+        return first_per_key(
+            hits, ["coin_id", "ingestion_date", "ingestion_ts"], [F.desc("current_price"), F.asc("ath")]
+        )
 
     def summarize(hits: DataFrame) -> DataFrame:
         return hits.groupBy("coin_id", "ingestion_date").agg(
@@ -100,4 +100,4 @@ def new_high_alerts() -> LiveSummary:
             F.count("*").alias("hits"),
         )
 
-    return LiveSummary("new_high_alerts", alert, extract, settle, summarize)
+    return CoinDaySummary("new_high_alerts", extract, settle, summarize)

@@ -1,38 +1,40 @@
 """Stored aggregates that stay exact when a later row replaces an earlier one's contribution."""
 
-from collections.abc import Callable, Sequence
+import datetime as dt
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from coinstrata import schemas
-from coinstrata.operators.dates import distinct_dates
+from coinstrata.operators.dates import distinct_dates, is_among
 from coinstrata.operators.reuse import cached
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.tables import DatedTable
+from coinstrata.sources.tables import DatedTable, Table
 from coinstrata.streaming.batches import for_each_batch
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class LiveSummary:
+class LiveSummary(ABC):
     """A summary of bronze rows that is kept current from a stream.
 
     - ``extract`` narrows bronze rows, one by one, to the evidence that the summary needs.
     - ``settle`` reduces evidence to one row per key. It takes its own results as input too.
     - ``summarize`` turns settled evidence into the rows of the summary.
 
-    ``grain`` is a date column, then any further columns within which a summary row's evidence
-    lies. A batch appends its evidence and restates only the grains that it touches.
+    A batch appends its evidence and restates only the part of the summary that it touches.
     """
 
     name: str
-    grain: Sequence[str]
     extract: Step
     settle: Step
     summarize: Step
+    date_column: str = "ingestion_date"
 
     def of(self, bronze: DataFrame) -> DataFrame:
         """The summary of a whole table at once."""
@@ -40,34 +42,86 @@ class LiveSummary:
 
     def read(self, lake: Lake) -> DataFrame:
         """The stored summary of all that has been streamed so far."""
-        return self._table(lake, "summary", self.of).read()
+        return self.table(lake).read()
+
+    def evidence(self, lake: Lake) -> DatedTable:
+        """The table of settled evidence, batch by batch."""
+        path, schema = self._layout(lake, "evidence", self.extract)
+        return DatedTable(lake.spark, path, schema, self.date_column)
+
+    @abstractmethod
+    def table(self, lake: Lake) -> Table | DatedTable:
+        """The table that holds the summary."""
 
     def follow(self, lake: Lake, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep the stored summary current from a stream of bronze rows."""
-        evidence = self._table(lake, "evidence", self.extract)
-        summary = self._table(lake, "summary", self.of)
+        evidence, summary = self.evidence(lake), self.table(lake)
 
         def absorb(batch: DataFrame, name: str) -> None:
-            # Evidence is stored last, so a batch that stopped halfway is replayed from the start.
-            if not evidence.has_batch(name):
-                with cached(self.settle(batch)) as arrived:
-                    self._restate(summary, evidence, arrived)
-                    evidence.append(arrived, name)
+            if evidence.has_batch(name):
+                return
+            with cached(self.settle(batch)) as arrived:
+                dates = distinct_dates(arrived, self.date_column)
+                settled = arrived
+                if dates & evidence.dates():
+                    earlier = self._touched(evidence.read(dates), arrived)
+                    settled = self.settle(earlier.unionByName(arrived))
+                self._restate(summary, self.summarize(settled), arrived, dates)
+                # Evidence is stored last, so a batch that stopped halfway starts again unharmed.
+                evidence.append(arrived, name)
 
         return for_each_batch(lake, self.name, self.extract(rows), absorb, interval)
 
-    def _restate(self, summary: DatedTable, evidence: DatedTable, arrived: DataFrame) -> None:
-        grain = list(self.grain)
-        dates = distinct_dates(arrived, grain[0])
-        earlier, untouched = evidence.read(dates), summary.read(())
-        if len(grain) > 1:
-            touched = arrived.select(*grain).distinct()
-            earlier = earlier.join(touched, grain, "left_semi")
-            untouched = summary.read(dates).join(touched, grain, "left_anti")
-        restated = self.summarize(self.settle(earlier.unionByName(arrived)))
+    @abstractmethod
+    def _touched(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The part of the touched dates' evidence that has to be summarized again."""
+
+    @abstractmethod
+    def _restate(
+        self,
+        summary: Table | DatedTable,
+        restated: DataFrame,
+        arrived: DataFrame,
+        dates: set[dt.date],
+    ) -> None:
+        """Store ``restated`` in place of the rows that ``arrived`` touches."""
+
+    def _layout(self, lake: Lake, part: str, content: Step) -> tuple[str, StructType]:
+        schema = content(lake.spark.createDataFrame([], schemas.BRONZE)).schema
+        return f"{lake.root}/live/{self.name}/{part}", schemas.struct(schema)
+
+
+class DailySummary(LiveSummary):
+    """A few rows per date. The calendar bounds them, so they are stored as one small table."""
+
+    def table(self, lake: Lake) -> Table:
+        return Table(lake.spark, *self._layout(lake, "summary", self.of))
+
+    def _touched(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        return earlier
+
+    def _restate(
+        self, summary: Table, restated: DataFrame, arrived: DataFrame, dates: set[dt.date]
+    ) -> None:
+        untouched = summary.read().where(~is_among(dates, self.date_column))
+        summary.overwrite(untouched.unionByName(restated).hint("rebalance"))
+
+
+class CoinDaySummary(LiveSummary):
+    """One row per ``coin_id`` and date, stored by date."""
+
+    def table(self, lake: Lake) -> DatedTable:
+        return DatedTable(lake.spark, *self._layout(lake, "summary", self.of), self.date_column)
+
+    def _touched(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        return self._match(earlier, arrived, "left_semi")
+
+    def _restate(
+        self, summary: DatedTable, restated: DataFrame, arrived: DataFrame, dates: set[dt.date]
+    ) -> None:
+        untouched = self._match(summary.read(dates), arrived, "left_anti")
         summary.replace_dates(untouched.unionByName(restated))
 
-    def _table(self, lake: Lake, part: str, content: Step) -> DatedTable:
-        schema = content(lake.spark.createDataFrame([], schemas.BRONZE)).schema
-        path = f"{lake.root}/live/{self.name}/{part}"
-        return DatedTable(lake.spark, path, schemas.struct(schema), self.grain[0])
+    def _match(self, rows: DataFrame, arrived: DataFrame, how: str) -> DataFrame:
+        key = ["coin_id", self.date_column]
+        return rows.join(arrived.select(*key).distinct(), key, how)
