@@ -44,7 +44,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """bring silver and gold level with bronze, for example after a stop"""
-    refresh.catch_up(_lake(spark, options))
+    refresh.catch_up(_lake(spark, options), options.reread_history)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,12 +81,25 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     dashboard.publish_overview(_lake(spark, options))
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """list the folders that later writes have replaced, for a retention job to remove"""
+    lake = _lake(spark, options)
+    tables = [*lake.layer_tables().values(), lake.rejected_responses, lake.screened_quotes]
+    tables += [*map(lake.report, dashboard.VISUALS), layers.live_dim_coin(lake)]
+    for summary in (build(lake) for build in _SUMMARIES.values()):
+        tables += [summary.table(lake), summary.evidence(lake)]
+    for table in tables:
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """keep a table current from the files that land in a folder"""
     lake = _lake(spark, options)
     schema = schemas.RESPONSE if options.job == "bronze" else schemas.BRONZE
     files = stream_files(spark, options.source, schema, options.format, options.files_per_batch)
-    _STREAMS[options.job](lake)(lake, files, options.interval).awaitTermination()
+    follow = _LAYER_STREAMS.get(options.job) or _SUMMARIES[options.job](lake).follow
+    follow(lake, files, options.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,14 +113,17 @@ _AUDITS = {
     "gold": lambda lake: audit_gold(Star.stored(lake)),
 }
 
-_STREAMS = {
-    "bronze": lambda lake: layers.follow_responses,
-    "silver": lambda lake: layers.follow_silver,
-    "dim-coin": lambda lake: layers.follow_dim_coin,
-    "load-counts": lambda lake: monitors.load_counts().follow,
-    "price-bars": lambda lake: monitors.daily_price_bars().follow,
-    "tier-market-cap": lambda lake: monitors.tier_market_cap(lake.dim_coin.read()).follow,
-    "new-highs": lambda lake: monitors.new_high_alerts().follow,
+_LAYER_STREAMS = {
+    "bronze": layers.follow_responses,
+    "silver": layers.follow_silver,
+    "dim-coin": layers.follow_dim_coin,
+}
+
+_SUMMARIES = {
+    "load-counts": lambda lake: monitors.load_counts(),
+    "price-bars": lambda lake: monitors.daily_price_bars(),
+    "tier-market-cap": lambda lake: monitors.tier_market_cap(lake.dim_coin.read()),
+    "new-highs": lambda lake: monitors.new_high_alerts(),
 }
 
 
@@ -148,12 +164,15 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--layout", choices=LAYOUTS, default="parquet")
     daily.add_argument("--fetched-at", type=dt.datetime.fromisoformat, help="ISO time with offset")
 
-    command("catch-up", _catch_up, on_lake)
+    command("catch-up", _catch_up, on_lake).add_argument(
+        "--reread-history", action="store_true", help="rebuild the coin dimension from silver alone"
+    )
     for name, run in [("deliver", _deliver), ("backfill", _backfill), ("correct", _correct)]:
         command(name, run, on_lake).add_argument("delivery", help="bronze rows as Parquet")
 
     command("audit", _audit, on_lake, with_result).add_argument("layer", choices=_AUDITS)
     command("dashboard", _dashboard, on_lake)
+    command("superseded", _superseded, on_lake)
 
     report = command("measures", _measures, on_lake, with_result)
     report.add_argument("--only", nargs="+", choices=measures.MEASURES, default=measures.MEASURES)
@@ -161,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE"))
 
     live = command("stream", _stream, on_lake)
-    live.add_argument("job", choices=_STREAMS)
+    live.add_argument("job", choices=[*_LAYER_STREAMS, *_SUMMARIES])
     live.add_argument("source", help="responses for the bronze job, bronze rows for the others")
     live.add_argument("--format", choices=("parquet", "json"), default="parquet")
     live.add_argument("--files-per-batch", type=int)

@@ -7,9 +7,10 @@ from coinstrata.analytics.series import day_before, days_between, median_of
 from coinstrata.models.features import log_of
 from coinstrata.operators.reuse import materialize
 
-# What each score looks at. A further score, "consistency", compares the cap with price by supply.
+# Signals that follow one column over time. The other two compare columns within a snapshot:
+# "consistency" the cap with price times supply, and "range" the price with its 24-hour range.
 WATCHED = {"price": "current_price", "market_cap": "market_cap", "volume": "total_volume"}
-SIGNALS = (*WATCHED, "consistency")
+SIGNALS = (*WATCHED, "consistency", "range")
 ANOMALY_THRESHOLD = 10.0
 
 # The median absolute value of normal noise is this many times smaller than its deviation.
@@ -49,15 +50,20 @@ def anomaly_scores(series: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
 
 def _deviations(series: DataFrame) -> DataFrame:
     """For each signal: the snapshot's deviation, the coin's spread and the days behind that."""
+    price, low, high = log_of("current_price"), log_of("low_24h"), log_of("high_24h")
+    implied_cap = price + log_of("circulating_supply")
+    nearest_in_range = F.least(F.greatest(price, F.least(low, high)), F.greatest(low, high))
     logs = series.select(
         "coin_id",
         "ingestion_date",
         "day",
         *(log_of(column).alias(signal) for signal, column in WATCHED.items()),
-        log_of("circulating_supply").alias("supply"),
+        F.abs(implied_cap - log_of("market_cap")).alias("consistency_deviation"),
+        F.when(low.isNotNull() & high.isNotNull(), F.abs(price - nearest_in_range)).alias(
+            "range_deviation"
+        ),
     )
-    mismatch = F.abs(F.col("price") + F.col("supply") - F.col("market_cap"))
-    columns = {"consistency_deviation": mismatch, "consistency_move": mismatch}
+    columns = {f"{signal}_move": F.col(f"{signal}_deviation") for signal in SIGNALS}
     for signal in WATCHED:
         value = F.col(signal)
         logs = logs.withColumn(

@@ -16,6 +16,9 @@ FEATURES = ("log_cap", "log_turnover", "abs_change")
 _NOISE = 1e-12
 # The fit ends when no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.005
+# A fit that leaves more than this share of the variation may be a poor start, so others are tried.
+_GOOD_FIT = 0.45
+_MOST_STARTS = 6
 
 
 def coin_profiles(series: DataFrame, fewest_days: int = 10) -> DataFrame:
@@ -37,10 +40,17 @@ def segment_coins(series: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     if not features:
         return profiles.withColumn("segment", F.lit(0))
     points = with_feature_vector(profiles, features)
-    estimator = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=200, predictionCol="segment")
-    model = estimator.fit(points)
-    logger.info("coin segments: squared distance to the centres %.1f", model.summary.trainingCost)
-    return model.transform(points).drop("features")
+    total_variation = profiles.count() * len(features)
+    models = []
+    for start in range(seed, seed + _MOST_STARTS):
+        estimator = KMeans(k=segments, seed=start, tol=_TOLERANCE, maxIter=200)
+        models.append(estimator.fit(points))
+        if models[-1].summary.trainingCost <= total_variation * _GOOD_FIT:
+            break
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    left = best.summary.trainingCost / total_variation
+    logger.info("coin segments leave %.0f%% of the variation unexplained", 100 * left)
+    return best.transform(points).select(*profiles.columns, F.col("prediction").alias("segment"))
 
 
 def _standardized(profiles: DataFrame) -> list[Column]:

@@ -8,7 +8,7 @@ a single task.
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -25,10 +25,15 @@ def rows_per_date(rows: DataFrame, column: str = "ingestion_date") -> dict[dt.da
     return counts
 
 
+def date_frame(spark: SparkSession, dates: Collection[dt.date]) -> DataFrame:
+    """The given dates as a column ``ingestion_date``."""
+    listed = F.expr(f"array({_literals(dates)})").cast("array<date>")
+    return spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("ingestion_date"))
+
+
 def is_among(dates: Collection[dt.date], column: str = "ingestion_date") -> Column:
     """Whether a row is of one of ``dates``, as literals that prune partitions and row groups."""
-    literals = ", ".join(f"DATE '{date.isoformat()}'" for date in sorted(dates))
-    return F.expr(f"`{column}` IN ({literals})") if dates else F.lit(False)
+    return F.expr(f"`{column}` IN ({_literals(dates)})") if dates else F.lit(False)
 
 
 def on_dates(
@@ -54,3 +59,7 @@ def load_calendar(rows: DataFrame) -> DataFrame:
             "next_date": F.lead("ingestion_date").over(in_order),
         }
     )
+
+
+def _literals(dates: Collection[dt.date]) -> str:
+    return ", ".join(f"DATE '{date.isoformat()}'" for date in sorted(dates))

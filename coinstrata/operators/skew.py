@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LARGEST_UNSPLIT_GROUP = 100_000
-LARGEST_BROADCAST = 500_000
+LARGEST_BROADCAST_BYTES = 32 * 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -49,14 +49,15 @@ def join_spread(
     lookup: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    largest_broadcast: int = LARGEST_BROADCAST,
+    largest_broadcast: int = LARGEST_BROADCAST_BYTES,
 ) -> DataFrame:
     """Inner join of many ``rows`` to far fewer ``lookup`` rows on a key that may be hot.
 
-    The lookup is counted. Up to ``largest_broadcast`` rows it is broadcast. Beyond that, the rows
+    The lookup is measured, and broadcast up to ``largest_broadcast`` bytes. Beyond that, the rows
     of each key are split by ``spread_by`` and its lookup rows are copied to every piece.
     """
-    if lookup.count() <= largest_broadcast:
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= largest_broadcast:
         return rows.join(F.broadcast(lookup), key)
     salted = rows.withColumn("_salt", salt(spread_by, shuffle_partitions(rows.sparkSession)))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)

@@ -1,42 +1,49 @@
 """Loading gold. Dimensions are stored before facts, so a stop in between leaves no orphans."""
 
 import datetime as dt
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from coinstrata.layers import gold
+from coinstrata.operators.dates import date_frame
 from coinstrata.operators.reuse import materialize
 from coinstrata.plans.incremental import LoadReport, logged, unseen_dates
 from coinstrata.reporting.star import Star
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.tables import Table
 
+_BUILT_FROM = "silver-"
+
 
 class IntegrityError(RuntimeError):
     """Stored facts have no row in a dimension."""
 
 
-def load_gold(lake: Lake) -> list[LoadReport]:
-    """Rebuild both dimensions from all of silver, then append and check the missing fact dates."""
-    dates = unseen_dates(lake.silver, lake.fact_prices)
-    return [*rebuild_dimensions(lake), _store_facts(lake, dates, lake.fact_prices.append)]
-
-
-def restate_gold(lake: Lake, dates: Collection[dt.date]) -> list[LoadReport]:
-    """Rebuild both dimensions and replace the facts of dates that were corrected in silver."""
-    return [*rebuild_dimensions(lake), _store_facts(lake, dates, lake.fact_prices.replace_dates)]
+def load_gold(lake: Lake, reread_history: bool = False) -> list[LoadReport]:
+    """Overwrite both dimensions with those of all silver, then store and check the missing facts.
 
-
-def rebuild_dimensions(lake: Lake) -> list[LoadReport]:
-    """Overwrite the coin and the date dimension from all of silver."""
-    silver = lake.silver.read()
+    The coin dimension is normally carried forward from the stored one, so that a daily run reads a
+    day of silver and not its whole history. ``reread_history`` rebuilds it from silver alone.
+    """
+    dates = outdated_dates(lake)
+    coins = _coin_dimension(lake, dt.date.min if reread_history else min(dates, default=dt.date.max))
+    calendar = gold.build_dim_date(date_frame(lake.spark, lake.silver.dates()))
     return [
-        store_dimension("dim_coin", lake.dim_coin, gold.build_dim_coin(silver)),
-        store_dimension("dim_date", lake.dim_date, gold.build_dim_date(silver)),
+        store_dimension("dim_coin", lake.dim_coin, coins),
+        store_dimension("dim_date", lake.dim_date, calendar),
+        _store_facts(lake, dates),
     ]
 
 
+def outdated_dates(lake: Lake) -> list[dt.date]:
+    """Silver's dates that the facts lack, and those corrected since the facts were last loaded."""
+    dates = set(unseen_dates(lake.silver, lake.fact_prices))
+    if loads := lake.fact_prices.batches():
+        dates |= lake.silver.dates_written_after(int(loads[-1].removeprefix(_BUILT_FROM)))
+    return sorted(dates)
+
+
 def store_dimension(name: str, table: Table, rows: DataFrame) -> LoadReport:
     """Overwrite a dimension, leaving no earlier rows or columns."""
     written = table.overwrite(rows)
@@ -56,11 +63,26 @@ def check_integrity(lake: Lake, dates: Collection[dt.date]) -> None:
         raise IntegrityError(f"{orphans} facts have no row in dim_coin or dim_date")
 
 
-def _store_facts(lake: Lake, dates: Collection[dt.date], write: Callable[..., int]) -> LoadReport:
+def _coin_dimension(lake: Lake, since: dt.date) -> DataFrame:
+    """The dimension of all silver, given that the stored one covers the dates before ``since``.
+
+    A coin seen since then has its latest row among those dates, and any other keeps its stored row.
+    """
+    dates = lake.silver.dates()
+    recent = {date for date in dates if date >= since}
+    if recent == dates or not lake.dim_coin.exists():
+        return gold.build_dim_coin(lake.silver.read())
+    fresh = gold.build_dim_coin(lake.silver.read(recent))
+    return gold.merge_coins(lake.dim_coin.read(), fresh).drop("merge_action")
+
+
+def _store_facts(lake: Lake, dates: list[dt.date]) -> LoadReport:
     if not dates:
         return logged(LoadReport("fact_prices"))
+    table, batch = lake.fact_prices, f"{_BUILT_FROM}{lake.silver.version()}"
+    write = table.append if table.dates().isdisjoint(dates) else table.replace_dates
     silver = lake.silver.read(dates)
     # Silver's files already hold one date each, so the facts are written without any shuffle.
-    written = write(gold.build_facts(silver, lake.dim_date.read()), rebalance=False)
+    written = write(gold.build_facts(silver, lake.dim_date.read()), batch, rebalance=False)
     check_integrity(lake, dates)
-    return logged(LoadReport("fact_prices", silver.count(), written, sorted(dates)))
+    return logged(LoadReport("fact_prices", silver.count(), written, dates))

@@ -17,6 +17,7 @@ from coinstrata.plans.silver_load import load_silver, upsert_silver
 from coinstrata.reporting.star import Star
 from coinstrata.sources import datasets
 from coinstrata.sources.lake import Lake
+from coinstrata.sources.tables import with_columns_of
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of bronze after the unseen dates of the delivery, and its new column, were appended."""
     lake = _lake_on_history(spark, data_dir)
-    append_delivery(lake, datasets.read_delivery(spark, data_dir))
-    return lake.bronze.read()
+    delivery = datasets.read_delivery(spark, data_dir)
+    append_delivery(lake, delivery)
+    return with_columns_of(lake.bronze.read(), delivery.schema)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +56,10 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of silver after an incremental load of the delivery, which has a further column."""
     lake = _lake_on_history(spark, data_dir)
     load_silver(lake)
-    append_delivery(lake, datasets.read_delivery(spark, data_dir))
+    delivery = datasets.read_delivery(spark, data_dir)
+    append_delivery(lake, delivery)
     load_silver(lake)
-    return lake.silver.read()
+    return with_columns_of(lake.silver.read(), delivery.schema)
 
 
 def silver_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.operators.dates import is_among
 from coinstrata.plans.bronze_load import append_delivery, ingest_responses
-from coinstrata.plans.gold_load import load_gold, restate_gold
+from coinstrata.plans.gold_load import load_gold
 from coinstrata.plans.incremental import LoadReport
 from coinstrata.plans.silver_load import load_silver, upsert_silver
 from coinstrata.quality.audits import audit_bronze, audit_gold, audit_silver
@@ -52,9 +52,9 @@ def refresh(
     return RefreshReport(loads, audit_loads(lake, loads))
 
 
-def catch_up(lake: Lake) -> list[LoadReport]:
+def catch_up(lake: Lake, reread_history: bool = False) -> list[LoadReport]:
     """Bring silver and gold level with bronze. Gold runs even when silver is up to date."""
-    return [load_silver(lake), *load_gold(lake)]
+    return [load_silver(lake), *load_gold(lake, reread_history)]
 
 
 def deliver(lake: Lake, delivery: DataFrame) -> list[LoadReport]:
@@ -69,9 +69,11 @@ def backfill(lake: Lake, delivery: DataFrame) -> list[LoadReport]:
 
 
 def correct(lake: Lake, delivery: DataFrame) -> list[LoadReport]:
-    """Merge late or corrected rows into silver, and restate the same dates in gold."""
-    merged = upsert_silver(lake, delivery)
-    return [merged, *restate_gold(lake, merged.dates_written)]
+    """Merge late or corrected rows into silver, and restate the same dates in gold.
+
+    Silver catches up first, because a date that held only corrections would look loaded.
+    """
+    return [load_silver(lake), upsert_silver(lake, delivery), *load_gold(lake)]
 
 
 def audit_loads(lake: Lake, loads: list[LoadReport]) -> dict[str, list[Row]]:

@@ -14,12 +14,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that all executors can reach. It goes when the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/coinstrata-{uuid.uuid4().hex}"

@@ -22,9 +22,10 @@ from pyspark.sql.types import StructType
 
 from coinstrata.operators.dates import distinct_dates, on_dates
 from coinstrata.schemas import struct
-from coinstrata.sources.folders import list_names, path_exists
+from coinstrata.sources.folders import list_names
 
 FEW_DATES = 8
+MOST_APPENDS = 32
 
 _LOAD_FOLDER = re.compile(r"load=(\d+)-(append|replace)(?:-(.+))?")
 
@@ -45,13 +46,17 @@ class _LoadFolders:
         self.spark = spark
         self.path = path
         self._declared = schema
-        self._finished: set[str] = set()
+        self._finished_contents: dict[str, list[str]] = {}
         self._file_schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._finished_loads())
 
+    def version(self) -> int:
+        """The number of the last finished write; 0 before the first."""
+        return max((load.number for load in self._finished_loads()), default=0)
+
     def _all_loads(self) -> list[_Load]:
         matches = map(_LOAD_FOLDER.fullmatch, list_names(self.spark, self.path))
         return [
@@ -62,11 +67,14 @@ class _LoadFolders:
 
     def _finished_loads(self) -> list[_Load]:
         loads = self._all_loads()
-        unconfirmed = {load.folder for load in loads} - self._finished
-        self._finished.update(
-            folder for folder in unconfirmed if path_exists(self.spark, f"{folder}/_SUCCESS")
-        )
-        return [load for load in loads if load.folder in self._finished]
+        for folder in {load.folder for load in loads} - self._finished_contents.keys():
+            if "_SUCCESS" in (names := list_names(self.spark, folder)):
+                self._finished_contents[folder] = names
+        return [load for load in loads if load.folder in self._finished_contents]
+
+    def _earlier_folders(self) -> list[str]:
+        version = self.version()
+        return [load.folder for load in self._all_loads() if load.number < version]
 
     def _file_schema(self, load: str, sample: str) -> StructType:
         """The schema of a load. Its files agree, so the folder ``sample`` is enough to tell."""
@@ -105,6 +113,10 @@ class Table(_LoadFolders):
         """Replace the rows and the schema; ``rows`` may be computed from the table itself."""
         return self._write(rows, "replace", *partition_by)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new read needs, for a retention job to remove."""
+        return self._earlier_folders()
+
 
 class DatedTable(_LoadFolders):
     """A table partitioned by date that grows by appends and is corrected date by date.
@@ -112,6 +124,8 @@ class DatedTable(_LoadFolders):
     Writes may bring new columns, which older rows read as null. They first ``rebalance`` their
     rows, which gives a small date one file and splits a large one over many tasks. That shuffle
     can be left out when no task holds more than ``FEW_DATES`` scattered dates.
+
+    A write may name the ``batch`` of input that it comes from. It is then made at most once.
     """
 
     def __init__(
@@ -123,7 +137,6 @@ class DatedTable(_LoadFolders):
     ):
         super().__init__(spark, path, schema)
         self.date_column = date_column
-        self._load_dates: dict[str, list[dt.date]] = {}
         # Finished folders never change, so a repeated read need not list their files again.
         self._scan = lru_cache(maxsize=2)(self._scan_folders)
 
@@ -131,37 +144,56 @@ class DatedTable(_LoadFolders):
         """The dates that the table holds, from its folder names alone."""
         return set(self._loads_by_date())
 
+    def dates_written_after(self, version: int) -> set[dt.date]:
+        """The dates that have gained or changed rows since the table had ``version``."""
+        current = self._loads_by_date()
+        return {date for date, loads in current.items() if loads[-1].number > version}
+
+    def batches(self) -> list[str]:
+        """The names of the batches that were written, oldest first."""
+        return [load.batch for load in self._finished_loads() if load.batch]
+
     def schema(self) -> StructType:
         """The declared columns, then those that writes have added."""
         for load in reversed(self._finished_loads()):
             if dates := self._dates_of(load):
-                sample = self._date_folder(load.folder, dates[0])
+                sample = self._date_folder(load, dates[0])
                 return _widen(self._declared, self._file_schema(load.folder, sample))
         return self._declared
 
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without listing the files of any other date."""
+        current = self._loads_by_date()
+        wanted = current.keys() if dates is None else current.keys() & dates
         folders = tuple(
-            self._date_folder(load, date)
-            for date, loads in self._loads_by_date().items()
-            if dates is None or date in dates
-            for load in loads
+            self._date_folder(load, date) for date in sorted(wanted) for load in current[date]
         )
         return self._scan(folders, self.schema())
 
     def append(self, rows: DataFrame, batch: str | None = None, *, rebalance: bool = True) -> int:
-        """Add rows and return their number. A ``batch`` that was added before adds nothing."""
-        if batch is not None and self.has_batch(batch):
-            return 0
-        return self._write_dates(rows, f"append-{batch}" if batch else "append", rebalance)
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether an append under this batch name has finished."""
-        return any(load.batch == batch for load in self._finished_loads())
+        """Add rows and return their number."""
+        return self._write_dates(rows, "append", batch, rebalance)
 
-    def replace_dates(self, rows: DataFrame, *, rebalance: bool = True) -> int:
+    def replace_dates(
+        self, rows: DataFrame, batch: str | None = None, *, rebalance: bool = True
+    ) -> int:
         """Make ``rows`` the only rows of the dates they hold; other dates stay as they are."""
-        return self._write_dates(rows, "replace", rebalance)
+        return self._write_dates(rows, "replace", batch, rebalance)
+
+    def compact(self, most_appends: int = MOST_APPENDS) -> None:
+        """Rewrite in one piece each date that more than ``most_appends`` writes have added to."""
+        current = self._loads_by_date()
+        if scattered := [date for date, loads in current.items() if len(loads) > most_appends]:
+            self.replace_dates(self.read(scattered))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new read needs, for a retention job to remove.
+
+        The last batch's folder is never among them, because a stream may still replay that batch.
+        """
+        needed = [load for loads in self._loads_by_date().values() for load in loads]
+        needed += [load for load in self._finished_loads() if load.batch][-1:]
+        return sorted(set(self._earlier_folders()) - {load.folder for load in needed})
 
     def _scan_folders(self, folders: tuple[str, ...], schema: StructType) -> DataFrame:
         if not folders:
@@ -169,41 +201,38 @@ class DatedTable(_LoadFolders):
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
-    def _write_dates(self, rows: DataFrame, label: str, rebalance: bool) -> int:
+    def _write_dates(self, rows: DataFrame, mode: str, batch: str | None, rebalance: bool) -> int:
+        if batch and batch in self.batches():
+            return 0
         schema = _widen(self.schema(), rows.schema)
-        filled = {
-            field.name: F.lit(None).cast(field.dataType)
-            for field in _widen(rows.schema, schema).fields[len(rows.schema) :]
-        }
-        filled[self.date_column] = F.coalesce(
+        date = F.coalesce(
             self.date_column, F.raise_error(f"a row for {self.path} has no {self.date_column}")
         )
-        aligned = rows.withColumns(filled).select(*schema.names)
+        aligned = with_columns_of(rows, schema).withColumn(self.date_column, date)
+        aligned = aligned.select(*schema.names)
         if rebalance:
             aligned = aligned.hint("rebalance", self.date_column)
-        return self._write(aligned, label, self.date_column)
+        return self._write(aligned, f"{mode}-{batch}" if batch else mode, self.date_column)
 
-    def _loads_by_date(self) -> dict[dt.date, list[str]]:
-        current: dict[dt.date, list[str]] = {}
+    def _loads_by_date(self) -> dict[dt.date, list[_Load]]:
+        current: dict[dt.date, list[_Load]] = {}
         for load in self._finished_loads():
             for date in self._dates_of(load):
                 if load.replaces:
                     current[date] = []
-                current.setdefault(date, []).append(load.folder)
+                current.setdefault(date, []).append(load)
         return current
 
     def _dates_of(self, load: _Load) -> list[dt.date]:
-        if load.folder not in self._load_dates:
-            prefix = f"{self.date_column}="
-            self._load_dates[load.folder] = [
-                dt.date.fromisoformat(name.removeprefix(prefix))
-                for name in list_names(self.spark, load.folder)
-                if name.startswith(prefix)
-            ]
-        return self._load_dates[load.folder]
+        prefix = f"{self.date_column}="
+        return [
+            dt.date.fromisoformat(name.removeprefix(prefix))
+            for name in self._finished_contents[load.folder]
+            if name.startswith(prefix)
+        ]
 
-    def _date_folder(self, load: str, date: dt.date) -> str:
-        return f"{load}/{self.date_column}={date.isoformat()}"
+    def _date_folder(self, load: _Load, date: dt.date) -> str:
+        return f"{load.folder}/{self.date_column}={date.isoformat()}"
 
 
 class ContinuedTable(DatedTable):
@@ -226,10 +255,19 @@ class ContinuedTable(DatedTable):
         history = self._history if dates is None else on_dates(self._history, dates)
         return super().read(dates).unionByName(history, allowMissingColumns=True)
 
-    def replace_dates(self, rows: DataFrame, *, rebalance: bool = True) -> int:
+    def replace_dates(
+        self, rows: DataFrame, batch: str | None = None, *, rebalance: bool = True
+    ) -> int:
         raise PermissionError(f"{self.path} continues a history and can only be appended to")
 
 
+def with_columns_of(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` followed by a null column for each of ``schema`` that they lack."""
+    present = {name.lower() for name in rows.columns}
+    absent = [field for field in schema if field.name.lower() not in present]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
 def _widen(stored: StructType, arriving: StructType) -> StructType:
     """``stored`` followed by the columns that only ``arriving`` has. Names ignore case."""
     stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}

@@ -39,6 +39,8 @@ def follow_responses(
         with cached(bronze.check_responses(batch)) as checked:
             lake.rejected_responses.append(bronze.rejected_responses(checked), name)
             table.append(bronze.build_bronze(checked, lineage=["response_id"]), name)
+        lake.rejected_responses.compact()
+        table.compact()
 
     return for_each_batch(lake, "bronze", responses, ingest, interval)
 

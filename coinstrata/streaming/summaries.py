@@ -58,7 +58,7 @@ class LiveSummary(ABC):
         evidence, summary = self.evidence(lake), self.table(lake)
 
         def absorb(batch: DataFrame, name: str) -> None:
-            if evidence.has_batch(name):
+            if name in evidence.batches():
                 return
             with cached(self.settle(batch)) as arrived:
                 dates = distinct_dates(arrived, self.date_column)
@@ -69,6 +69,7 @@ class LiveSummary(ABC):
                 self._restate(summary, self.summarize(settled), arrived, dates)
                 # Evidence is stored last, so a batch that stopped halfway starts again unharmed.
                 evidence.append(arrived, name)
+            evidence.compact()
 
         return for_each_batch(lake, self.name, self.extract(rows), absorb, interval)
 
@@ -119,9 +120,16 @@ class CoinDaySummary(LiveSummary):
     def _restate(
         self, summary: DatedTable, restated: DataFrame, arrived: DataFrame, dates: set[dt.date]
     ) -> None:
-        untouched = self._match(summary.read(dates), arrived, "left_anti")
-        summary.replace_dates(untouched.unionByName(restated))
+        if dates.isdisjoint(summary.dates()):
+            summary.append(restated)
+            return
+        with cached(restated):
+            # Stale quotes are served again and again; they must not rewrite their old dates.
+            news = restated.exceptAll(self._touched(summary.read(dates), arrived))
+            changed = is_among(distinct_dates(news, self.date_column), self.date_column)
+            untouched = self._match(summary.read(dates), arrived, "left_anti")
+            summary.replace_dates(untouched.unionByName(restated).where(changed))
 
     def _match(self, rows: DataFrame, arrived: DataFrame, how: str) -> DataFrame:
         key = ["coin_id", self.date_column]
-        return rows.join(arrived.select(*key).distinct(), key, how)
+        return rows.join(arrived.select(*key).distinct(), key, how).select(*rows.columns)

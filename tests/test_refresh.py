@@ -5,12 +5,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from coinstrata import schemas
-from coinstrata.layers.gold import dim_coin_from_bronze
+from coinstrata.layers.gold import build_dim_coin, dim_coin_from_bronze
 from coinstrata.layers.silver import with_merge_action
 from coinstrata.plans.bronze_load import append_delivery
 from coinstrata.plans.gold_load import IntegrityError, check_integrity, upsert_dim_coin
 from coinstrata.plans.refresh import backfill, catch_up, correct, deliver, refresh
-from coinstrata.plans.silver_load import load_silver
+from coinstrata.plans.silver_load import load_silver, upsert_silver
 from coinstrata.reporting.star import Star
 from coinstrata.sources.lake import Lake
 from tests.builders import coin, day, frame, quote, response, two_day_market, write_rows
@@ -131,6 +131,41 @@ def test_a_correction_restates_its_dates_in_silver_and_gold(spark, lake):
     assert_same_tables(contents(lake), once)
 
 
+def test_gold_catches_up_with_a_correction_that_stopped_after_silver(spark, lake):
+    deliver(lake, frame(spark, [quote("a", 0, market_cap=1), quote("a", 1, market_cap=1)]))
+    upsert_silver(lake, frame(spark, [quote("a", 0, hour=9, market_cap=2)]))
+    assert catch_up(lake)[-1].dates_written == [day(0)]
+    assert_rows(lake.fact_prices.read().select("market_cap"), [(1,), (2,)])
+    assert catch_up(lake)[-1].status == "UP_TO_DATE"
+
+
+def test_a_correction_does_not_hide_bronze_rows_that_were_still_to_load(spark, lake):
+    append_delivery(lake, frame(spark, [quote("waiting", 0)]))
+    correct(lake, frame(spark, [quote("late", 0)]))
+    assert_rows(lake.fact_prices.read().select("coin_id"), [("waiting",), ("late",)])
+
+
+def test_a_daily_run_reads_no_earlier_date(spark, lake, tmp_path):
+    deliver(lake, frame(spark, [quote("gone", 0, name="Gone"), quote("a", 0, name="Old")]))
+    earlier_files = {
+        file: file.read_bytes() for file in tmp_path.rglob(f"ingestion_date={day(0)}/*.parquet")
+    }
+    for file in earlier_files:
+        file.write_bytes(b"unreadable for the length of this test")
+    deliver(lake, frame(spark, [quote("a", 1)]))
+
+    for file, content in earlier_files.items():
+        file.write_bytes(content)
+    assert_rows(lake.dim_coin.read(), build_dim_coin(lake.silver.read()))
+
+
+def test_rereading_the_history_repairs_the_coin_dimension(spark, lake):
+    deliver(lake, frame(spark, [quote("a", 0), quote("b", 1)]))
+    lake.dim_coin.overwrite(lake.dim_coin.read().withColumn("coin_id", F.upper("coin_id")))
+    catch_up(lake, reread_history=True)
+    assert_rows(lake.dim_coin.read().select("coin_id"), [("a",), ("b",)])
+
+
 def test_an_upsert_tells_what_it_did_and_a_failed_one_changes_nothing(spark, lake):
     def coins(**names):
         return dim_coin_from_bronze(frame(spark, [quote(c, 0, name=n) for c, n in names.items()]))

@@ -13,7 +13,7 @@ from coinstrata.sources.lake import Lake
 from coinstrata.sources.landing import stream_files
 from coinstrata.sources.tables import DatedTable, Table
 from coinstrata.streaming import layers, monitors
-from tests.builders import coin, frame, moment, quote, response, write_rows
+from tests.builders import coin, day, frame, moment, quote, response, write_rows
 from tests.compare import assert_rows
 
 
@@ -112,3 +112,15 @@ def test_a_better_quote_replaces_its_share_of_the_tier_total(
     summary = monitors.tier_market_cap(frame(spark, known, schemas.DIM_COIN))
     stream_with_a_crash(summary.follow, polls, (Table, "overwrite"))
     assert_rows(summary.read(lake), summary.of(frame(spark, polls)))
+
+
+def test_a_stale_quote_served_again_does_not_rewrite_its_date(spark, lake, tmp_path):
+    bars = monitors.daily_price_bars()
+    for number in (0, 1):
+        stale = quote("stale", number, current_price=1.0, last_updated=moment(-90).isoformat())
+        rows = [stale, quote("fresh", number, current_price=2.0)]
+        write_rows(tmp_path / "landing" / f"{number}.parquet", rows)
+        stream = stream_files(spark, str(tmp_path / "landing"), schemas.BRONZE)
+        bars.follow(lake, stream).awaitTermination()
+    assert bars.table(lake).dates() == {day(-90), day(0), day(1)}
+    assert bars.table(lake).dates_written_after(1) == {day(1)}

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,22 @@ def test_a_batch_is_appended_once(spark, table):
     assert table.read().count() == 2
 
 
+def test_compaction_and_retention_lose_nothing(spark, table):
+    table.append(notes(spark, (1, "alone")))
+    for batch in "abc":
+        table.append(notes(spark, (0, batch)), batch)
+    rows, version = table.read().collect(), table.version()
+
+    table.compact(most_appends=2)
+    assert table.dates_written_after(version) == {day(0)}
+    superseded = table.superseded_folders()
+    assert [Path(folder).name[-8:] for folder in superseded] == ["append-a", "append-b"]
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert reopened(table).append(notes(spark, (0, "c")), "c") == 0
+    assert_rows(reopened(table).read(), rows)
+
+
 def test_a_new_column_is_null_on_rows_that_lack_it(spark, table):
     table.append(notes(spark, (0, "old")))
     table.append(notes(spark, (1, "wide")).withColumn("stars", F.lit(5)))
