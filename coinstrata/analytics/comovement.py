@@ -74,7 +74,9 @@ def top_list_correlations(
     latest_listing = coin_series(bronze.where(F.col("ingestion_date") == F.lit(latest)))
     listed = top_list(latest_listing, size).select(F.col("coin_id").alias("id"))
     history = coin_series(bronze.join(F.broadcast(listed), "id", "left_semi"))
-    returns = with_daily_return(history).select("ingestion_date", "coin_id", "daily_return").dropna()
+    returns = (
+        with_daily_return(history).select("ingestion_date", "coin_id", "daily_return").dropna()
+    )
 
     pairs = returns.toDF("ingestion_date", "coin_a", "return_a").join(
         returns.toDF("ingestion_date", "coin_b", "return_b"), "ingestion_date"

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata.analytics import aliases, comovement, concentration, listing, prices, sketches
+from coinstrata.analytics import (
+    aliases,
+    comovement,
+    concentration,
+    listing,
+    movement,
+    prices,
+    sketches,
+)
 from coinstrata.analytics.series import coin_series
 from coinstrata.operators.dates import load_calendar
 from coinstrata.sources.datasets import read_bronze
@@ -88,6 +96,16 @@ def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.market_index(_series(spark, data_dir), _calendar(spark, data_dir))
 
 
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many coins rose, fell and stood at their high on each date."""
+    return movement.breadth(_series(spark, data_dir))
+
+
+def market_cap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's change in total market cap, split into price, supply, entries and exits."""
+    return movement.cap_attribution(_series(spark, data_dir), _calendar(spark, data_dir))
+
+
 def coin_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each coin moves with the market."""
     return comovement.market_betas(_series(spark, data_dir))

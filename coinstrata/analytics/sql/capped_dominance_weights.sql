@@ -1,5 +1,5 @@
 -- uses: snapshots
--- The factor is the one at the largest coin that stays under the ceiling when all before it are capped.
+-- The factor is that of the largest coin to stay under the ceiling once all larger ones are capped.
 WITH weights AS (
     SELECT ingestion_date, id AS coin_id, 5 / count(*) OVER listing AS ceiling,
         market_cap / sum(market_cap) OVER listing AS raw_weight,

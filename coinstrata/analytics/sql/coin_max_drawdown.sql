@@ -1,7 +1,9 @@
 -- uses: prices
 WITH troughs AS (
     SELECT *, (peak - price) / peak * 100 AS fall
-    FROM (SELECT *, max(price) OVER (PARTITION BY coin_id ORDER BY ingestion_date) AS peak FROM prices)
+    FROM (
+        SELECT *, max(price) OVER (PARTITION BY coin_id ORDER BY ingestion_date) AS peak
+        FROM prices)
     QUALIFY row_number() OVER (PARTITION BY coin_id ORDER BY fall DESC, ingestion_date) = 1
 )
 SELECT t.coin_id, t.fall AS max_drawdown_pct,

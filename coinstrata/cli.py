@@ -12,6 +12,7 @@ from coinstrata import schemas
 from coinstrata.catalog import QUERIES
 from coinstrata.plans import refresh
 from coinstrata.quality.audits import audit_bronze, audit_gold, audit_silver
+from coinstrata.quality.progress import reconcile
 from coinstrata.reporting import dashboard, measures
 from coinstrata.reporting.star import Star
 from coinstrata.session import build_session
@@ -63,7 +64,7 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
-    """summarize a stored layer date by date"""
+    """summarize a stored layer date by date, or compare the dates across layers"""
     _emit(_AUDITS[options.layer](_lake(spark, options)), options)
 
 
@@ -111,6 +112,7 @@ _AUDITS = {
     "bronze": lambda lake: audit_bronze(lake.bronze.read()),
     "silver": lambda lake: audit_silver(lake.silver.read()),
     "gold": lambda lake: audit_gold(Star.stored(lake)),
+    "across": reconcile,
 }
 
 _LAYER_STREAMS = {
@@ -155,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Command, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 
@@ -177,7 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     report = command("measures", _measures, on_lake, with_result)
     report.add_argument("--only", nargs="+", choices=measures.MEASURES, default=measures.MEASURES)
     report.add_argument("--by", nargs="+", default=[], metavar="COLUMN")
-    report.add_argument("--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE"))
+    report.add_argument(
+        "--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE")
+    )
 
     live = command("stream", _stream, on_lake)
     live.add_argument("job", choices=[*_LAYER_STREAMS, *_SUMMARIES])

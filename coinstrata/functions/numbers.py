@@ -48,7 +48,7 @@ def last_place_units(value: Column, places: int) -> Column:
 def exact_mean(value: Column, places: int) -> Column:
     """Aggregate: the double nearest to the decimal mean of values that have ``places`` decimals.
 
-    Equal means come out as the same double, and a mean that lies on a half rounds as one.
+    Equal means come out as the same double, and a mean that lies on a half stays on it.
     """
     return ratio(F.sum(last_place_units(value, places)), F.count(value) * 10**places)
 

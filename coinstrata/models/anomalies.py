@@ -30,10 +30,10 @@ def anomaly_scores(series: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     short. ``anomaly_score`` is the highest score and ``strongest_signal`` says which that is.
     """
     deviations = materialize(_deviations(series))
-    market_spreads = deviations.agg(
+    market = deviations.agg(
         *(F.percentile_approx(f"{signal}_spread", 0.5, 100).alias(signal) for signal in SIGNALS)
     ).first()
-    scores = {f"{signal}_score": _score(signal, market_spreads[signal] or 0.0) for signal in SIGNALS}
+    scores = {f"{signal}_score": _score(signal, market[signal] or 0.0) for signal in SIGNALS}
     highest = F.coalesce(F.greatest(*scores), F.lit(0.0))
     strongest = F.coalesce(
         *(F.when(F.col(f"{signal}_score") == highest, signal) for signal in SIGNALS)

@@ -67,7 +67,7 @@ def _fitted_change(training: DataFrame, features: list[str]) -> Column:
 
 
 def _features(log_volume: Column, log_cap: Column) -> dict[str, Column]:
-    """What is known on the eve of a day. Volume reverts to its recent level and dips on weekends."""
+    """What is known on the eve of a day. Volume reverts to its level and dips on weekends."""
 
     def earlier(value: Column, snapshots: int = 1) -> Column:
         return F.lag(value, snapshots).over(in_date_order())

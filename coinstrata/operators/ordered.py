@@ -107,7 +107,7 @@ class OrderedGroups:
         )
 
     def piece_sizes(self) -> DataFrame:
-        """The ``rows`` in each piece that is sorted on its own, which shows how even the work is."""
+        """The ``rows`` in each separately sorted piece, which show how even the work is."""
         return self._pieces().select(*self._keys, F.col("_rows").alias("rows"))
 
     def _pieces(self, *totals: Column) -> DataFrame:

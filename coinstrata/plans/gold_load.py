@@ -27,7 +27,8 @@ def load_gold(lake: Lake, reread_history: bool = False) -> list[LoadReport]:
     day of silver and not its whole history. ``reread_history`` rebuilds it from silver alone.
     """
     dates = outdated_dates(lake)
-    coins = _coin_dimension(lake, dt.date.min if reread_history else min(dates, default=dt.date.max))
+    since = dt.date.min if reread_history else min(dates, default=dt.date.max)
+    coins = _coin_dimension(lake, since)
     calendar = gold.build_dim_date(date_frame(lake.spark, lake.silver.dates()))
     return [
         store_dimension("dim_coin", lake.dim_coin, coins),

@@ -10,7 +10,8 @@ WITH marked AS (
     UNION ALL SELECT 'silver', count(*) FILTER (is_new), 0, count(*) FROM coin_days
     UNION ALL SELECT 'fact_prices', count(*) FILTER (is_new), 0, count(*) FROM coin_days
     UNION ALL SELECT 'dim_coin', n, n, n FROM (SELECT count(DISTINCT id) AS n FROM marked)
-    UNION ALL SELECT 'dim_date', n, n, n FROM (SELECT count(DISTINCT ingestion_date) AS n FROM marked)
+    UNION ALL SELECT 'dim_date', n, n, n
+        FROM (SELECT count(DISTINCT ingestion_date) AS n FROM marked)
 )
 SELECT *, CASE WHEN rows_written = 0 THEN 'UP_TO_DATE' ELSE 'WRITTEN' END AS status
 FROM (

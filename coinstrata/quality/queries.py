@@ -8,11 +8,12 @@ from coinstrata.layers.gold import with_gold_names
 from coinstrata.layers.silver import clean, snapshots
 from coinstrata.operators.reuse import materialize
 from coinstrata.plans.bronze_load import quarantine_responses
-from coinstrata.quality import audits, loads, quotes, responses
+from coinstrata.quality import audits, loads, progress, quotes, responses
 from coinstrata.reporting.star import Star
 from coinstrata.sources.datasets import (
     read_bronze,
     read_delivery,
+    read_load_log,
     read_responses,
     read_stored_coins,
 )
@@ -73,6 +74,11 @@ def load_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.calendar_gaps(read_bronze(spark, data_dir))
 
 
+def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze dates that, by the load log, silver or gold has yet to load."""
+    return progress.backlog(read_bronze(spark, data_dir), read_load_log(spark, data_dir))
+
+
 def ignored_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins and corrections in the delivery that belong to dates already loaded."""
     return loads.late_rows(read_bronze(spark, data_dir), read_delivery(spark, data_dir))

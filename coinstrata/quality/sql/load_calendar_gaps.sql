@@ -9,7 +9,8 @@ WITH loads AS (
 )
 SELECT calendar_date, coalesce(own.records, 0) AS total_records, coalesce(len(own.ids), 0) AS coins,
     own.records IS NULL AS is_missing, previous.ingestion_date AS previous_loaded_date,
-    100 * coalesce(len(list_intersect(own.ids, previous.ids)), 0) / len(previous.ids) AS coverage_pct
+    100 * coalesce(len(list_intersect(own.ids, previous.ids)), 0) / len(previous.ids)
+        AS coverage_pct
 FROM calendar
 LEFT JOIN loads own ON own.ingestion_date = calendar_date
 ASOF LEFT JOIN loads previous ON calendar_date > previous.ingestion_date

@@ -14,6 +14,7 @@ SELECT field_name,
         'price_change_percentage_7d_in_currency', 'price_change_percentage_30d_in_currency',
         'circulating_supply', 'total_supply', 'max_supply', 'ath', 'last_updated') AS is_kept
 FROM (
-    SELECT ingestion_date, unnest(json_keys(coin)) AS field_name, unnest(json_type(coin, '$.*')) AS kind
+    SELECT ingestion_date, unnest(json_keys(coin)) AS field_name,
+        unnest(json_type(coin, '$.*')) AS kind
     FROM (SELECT ingestion_date, unnest(objects) AS coin FROM response_objects))
 GROUP BY ALL

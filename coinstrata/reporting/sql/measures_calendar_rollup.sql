@@ -6,7 +6,8 @@ WITH periods AS (
             ingestion_date::VARCHAR]) AS period
     FROM labelled_facts
 ), weighed AS (
-    SELECT *, sum(market_cap) OVER (PARTITION BY period_level, period, name) AS name_cap FROM periods
+    SELECT *, sum(market_cap) OVER (PARTITION BY period_level, period, name) AS name_cap
+    FROM periods
 )
 SELECT period_level, period, count(DISTINCT coin_id) AS coins,
     sum(market_cap)::BIGINT AS total_market_cap,

@@ -98,6 +98,15 @@ FACT_METRICS = {
 
 FACT_PRICES = struct(coin_id=STRING, date_id=INT, ingestion_date=DATE, **FACT_METRICS)
 
+LOAD_LOG = struct(
+    load_id=LONG,
+    layer=STRING,
+    ingestion_date=DATE,
+    status=STRING,
+    started_at=TIMESTAMP,
+    error_text=STRING,
+)
+
 SELECTION = struct(
     selection_id=LONG,
     coin_names=T.ArrayType(STRING),

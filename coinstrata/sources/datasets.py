@@ -30,6 +30,11 @@ def read_stored_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.DIM_COIN).parquet(dataset_path(data_dir, "stored_coins"))
 
 
+def read_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduler's log of attempts to load a date into a layer."""
+    return spark.read.schema(schemas.LOAD_LOG).parquet(dataset_path(data_dir, "layer_loads"))
+
+
 def read_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved dashboard filters."""
     return spark.read.schema(schemas.SELECTION).parquet(dataset_path(data_dir, "report_selections"))

@@ -53,7 +53,7 @@ def follow_silver(lake: Lake, rows: DataFrame, interval: str | None = None) -> S
 
 
 def live_dim_coin(lake: Lake) -> Table:
-    """The coin dimension with the times of each coin's row, which tell a newer row from a late one."""
+    """The coin dimension with each row's times, which tell a newer row from a late one."""
     return Table(lake.spark, f"{lake.root}/live/dim_coin", LIVE_DIM_COIN)
 
 

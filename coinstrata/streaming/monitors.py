@@ -88,9 +88,8 @@ def new_high_alerts() -> LiveSummary:
         )
 
     def settle(hits: DataFrame) -> DataFrame:
-        return first_per_key(
-            hits, ["coin_id", "ingestion_date", "ingestion_ts"], [F.desc("current_price"), F.asc("ath")]
-        )
+        load = ["coin_id", "ingestion_date", "ingestion_ts"]
+        return first_per_key(hits, load, [F.desc("current_price"), F.asc("ath")])
 
     def summarize(hits: DataFrame) -> DataFrame:
         return hits.groupBy("coin_id", "ingestion_date").agg(

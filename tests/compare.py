@@ -17,7 +17,7 @@ def assert_rows(
     expected: DataFrame | Iterable[Sequence],
     ordered: bool = False,
 ) -> None:
-    """The same rows, repeats included. Doubles may differ by the order in which they were summed."""
+    """The same rows, repeats included. Doubles may differ by their order of summation."""
     found, wanted = _plain_rows(actual), _plain_rows(expected)
     if not ordered:
         found.sort(key=_sort_key)

@@ -34,6 +34,7 @@ def write_odd_market(folder: Path, seed: int = 7) -> None:
         "incoming_prices": (_with_copies(chance, delivery), DELIVERY),
         "market_responses": (_responses(chance), schemas.RESPONSE),
         "stored_coins": (_stored_coins(chance), schemas.DIM_COIN),
+        "layer_loads": (_load_log(chance), schemas.LOAD_LOG),
         "report_selections": (_selections(chance), schemas.SELECTION),
     }
     for name, (rows, schema) in tables.items():
@@ -64,7 +65,9 @@ def _quote(chance: random.Random, coin_id: str, number: int, hour: int) -> dict:
         "symbol": chance.choice(["", "жx", "ЖX"]) if chance.random() < 0.02 else coin_id,
         "current_price": chance.choices([0.0, -1.0, 1.005, chance.uniform(1, 3)], [1, 1, 9, 60])[0],
         "ath": chance.choice([0.0, 1.005, 2.0, 8.0, 100.0]),
-        "market_cap": chance.choice([0, -5, limit, limit - 1, chance.randint(1, limit**2 // 10**8)]),
+        "market_cap": chance.choice(
+            [0, -5, limit, limit - 1, chance.randint(1, limit**2 // 10**8)]
+        ),
         "market_cap_rank": chance.randint(1, 9),
         "total_volume": chance.choice([0, 1_000, 3_000, int(chance.lognormvariate(8, 2))]),
     }
@@ -117,6 +120,20 @@ def _stored_coins(chance: random.Random) -> list[dict]:
     ]
 
 
+def _load_log(chance: random.Random) -> list[dict]:
+    return [
+        {
+            "load_id": load_id,
+            "layer": chance.choice(["bronze", "silver", "gold", "Gold"]),
+            "ingestion_date": day(chance.randint(-33, 9)) if load_id % 20 else None,
+            "status": chance.choice(["Succeeded", "succeeded", "Failed", "InProgress"]),
+            "started_at": moment(10, chance.randint(0, 2)),
+            "error_text": chance.choice([None, "timed out"]),
+        }
+        for load_id in range(300)
+    ]
+
+
 def _selections(chance: random.Random) -> list[dict]:
     names = [*_SHARED_NAMES, "Name ot", "Name in", "Name -1", "Name -2", "unknown", None]
 

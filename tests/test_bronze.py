@@ -44,7 +44,8 @@ def test_the_first_fault_gives_the_verdict(spark):
         (" [ ] ", ("empty", 0, None)),
         ([{}], ("missing_field", 1, "ath")),
         ([partial | {"ath": "high"}], ("missing_field", 1, "max_supply")),
-        ([partial | {"max_supply": 1, "Symbol": 1, "x": coin("a")}], ("missing_field", 1, "symbol")),
+        ([partial | {"max_supply": 1, "Symbol": 1}], ("missing_field", 1, "symbol")),
+        ([partial | {"max_supply": 1, "nested": coin("a")}], ("missing_field", 1, "symbol")),
         ([partial, {"symbol": None, "max_supply": None}], ("ok", 2, None)),
         ([coin("a", low_24h="NaN"), coin("b", high_24h="")], ("bad_number", 2, "high_24h")),
         ([coin("a", total_supply=True)], ("bad_number", 1, "total_supply")),

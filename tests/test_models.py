@@ -48,7 +48,8 @@ def test_liquidity_coefficients_are_those_of_least_squares(spark):
     coefficients, [residual], *_ = np.linalg.lstsq(design, target, rcond=None)
     r_squared = float(1 - residual / (target.var() * len(target)))
 
-    fitted = fit_liquidity(coin_series(frame(spark, [trade("a", *row) for row in sample + unusable])))
+    rows = [trade("a", *row) for row in sample + unusable]
+    fitted = fit_liquidity(coin_series(frame(spark, rows)))
     assert_rows(fitted, [("Mid Cap", 200, *coefficients.tolist(), r_squared)])
 
 

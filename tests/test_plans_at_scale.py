@@ -70,7 +70,8 @@ def test_each_body_is_parsed_once(spark, odd_dir):
 
 
 def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
-    date = F.when(F.col("id") % 3 == 0, day(0)).otherwise(F.date_add(F.lit(day(1)), F.hash("id") % 2))
+    any_date = F.date_add(F.lit(day(1)), F.hash("id") % 2)
+    date = F.when(F.col("id") % 3 == 0, day(0)).otherwise(any_date)
     rows = spark.range(0, 90_000, numPartitions=8).select(date.alias("ingestion_date"), "id")
     table = DatedTable(spark, str(tmp_path), schemas.struct(rows.schema))
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"

@@ -112,7 +112,7 @@ def test_a_correction_restates_its_dates_in_silver_and_gold(spark, lake):
     deliver(lake, frame(spark, stored))
     untouched_files, before = lake.silver.read([day(0)]).inputFiles(), lake.silver.read([day(1)])
     hours = {"a": 7, "b": 6, "c": 5, "d": 5}
-    late = frame(spark, [quote(c, 1, hour, market_cap=40, name="late") for c, hour in hours.items()])
+    late = frame(spark, [quote(c, 1, hours[c], market_cap=40, name="late") for c in hours])
 
     correct(lake, late)
     merged = with_merge_action(lake.silver.read([day(1)]), before)

@@ -27,7 +27,9 @@ def polls():
             number,
             hour,
             name=f"{coin_id} at {hour}",
-            last_updated=chance.choice([None, *(moment(number, h).isoformat() for h in (-30, 1, 2))]),
+            last_updated=chance.choice(
+                [None, *(moment(number, quoted).isoformat() for quoted in (-30, 1, 2))]
+            ),
             current_price=chance.choice([None, 0.0, 1.0, 2.0, 3.0, 4.0]),
             ath=chance.choice([None, 0.0, 2.0]),
             market_cap=chance.choice([None, 10 ** chance.randint(7, 11)]),
