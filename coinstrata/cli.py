@@ -45,7 +45,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """bring silver and gold level with bronze, for example after a stop"""
-    refresh.catch_up(_lake(spark, options), options.reread_history)
+    refresh.catch_up(_existing_lake(spark, options), options.reread_history)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,13 +59,13 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
-    """merge late or corrected bronze rows into dates that are already loaded"""
+    """deliver typed bronze rows, merging those of loaded dates instead of skipping them"""
     refresh.correct(_lake(spark, options), spark.read.parquet(options.delivery))
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """summarize a stored layer date by date, or compare the dates across layers"""
-    _emit(_AUDITS[options.layer](_lake(spark, options)), options)
+    _emit(_AUDITS[options.layer](_existing_lake(spark, options)), options)
 
 
 def _measures(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,13 +73,13 @@ def _measures(spark: SparkSession, options: argparse.Namespace) -> None:
     filters = defaultdict(list)
     for column, value in options.where:
         filters[column].append(value)
-    facts = Star.stored(_lake(spark, options)).labelled()
+    facts = Star.stored(_existing_lake(spark, options)).labelled()
     _emit(measures.evaluate(facts, options.only, options.by, filters), options)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """store the four visuals of the overview page"""
-    dashboard.publish_overview(_lake(spark, options))
+    dashboard.publish_overview(_existing_lake(spark, options))
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,12 +95,17 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """keep a table current from the files that land in a folder"""
+    """keep a table current from landing files, or from the appends to bronze"""
     lake = _lake(spark, options)
-    schema = schemas.RESPONSE if options.job == "bronze" else schemas.BRONZE
-    files = stream_files(spark, options.source, schema, options.format, options.files_per_batch)
+    if options.source:
+        schema = schemas.RESPONSE if options.job == "bronze" else schemas.BRONZE
+        rows = stream_files(spark, options.source, schema, options.format, options.files_per_batch)
+    elif options.job == "bronze":
+        raise SystemExit("the bronze job needs a folder of landed responses")
+    else:
+        rows = lake.bronze.stream_appends(options.files_per_batch)
     follow = _LAYER_STREAMS.get(options.job) or _SUMMARIES[options.job](lake).follow
-    follow(lake, files, options.interval).awaitTermination()
+    follow(lake, rows, options.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -137,6 +142,13 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, options.root, _history(spark, options))
 
 
+def _existing_lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    lake = _lake(spark, options)
+    if not any(table.exists() for table in lake.layer_tables().values()):
+        raise SystemExit(f"nothing has been loaded into {options.root}")
+    return lake
+
+
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -186,7 +198,9 @@ def _parser() -> argparse.ArgumentParser:
 
     live = command("stream", _stream, on_lake)
     live.add_argument("job", choices=[*_LAYER_STREAMS, *_SUMMARIES])
-    live.add_argument("source", help="responses for the bronze job, bronze rows for the others")
+    live.add_argument(
+        "source", nargs="?", help="responses for bronze; else bronze rows, by default the lake's"
+    )
     live.add_argument("--format", choices=("parquet", "json"), default="parquet")
     live.add_argument("--files-per-batch", type=int)
     live.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")

@@ -7,7 +7,6 @@ from coinstrata import schemas
 from coinstrata.functions import market
 from coinstrata.functions.instants import parse_instant
 from coinstrata.functions.numbers import widened
-from coinstrata.operators.dates import join_per_date
 from coinstrata.operators.top import first_per_key
 
 SNAPSHOT_KEY = ["id", "ingestion_date"]
@@ -30,13 +29,20 @@ def freshest_first() -> list[Column]:
     return [F.desc_nulls_last("last_updated"), F.desc("ingestion_ts")]
 
 
+def freshest(quotes: DataFrame, *tie_breakers: Column) -> DataFrame:
+    """The freshest of the parsed ``quotes`` for each coin and date."""
+    # Spark sorts fastest when the first key is a number that already tells the groups apart.
+    number = F.shiftleft(F.hash("id").cast("long"), 31) + F.unix_date("ingestion_date")
+    return first_per_key(quotes, [number, *SNAPSHOT_KEY], [*freshest_first(), *tie_breakers])
+
+
 def snapshots(bronze: DataFrame) -> DataFrame:
     """The row that counts for each coin and date, with its quote time parsed and nothing filled.
 
     A coin then has at most one row per date, so a window over one coin is bounded by the calendar
     however often the coin was polled.
     """
-    return first_per_key(with_quote_time(bronze), SNAPSHOT_KEY, freshest_first())
+    return freshest(with_quote_time(bronze))
 
 
 def clean(quotes: DataFrame) -> DataFrame:
@@ -54,28 +60,17 @@ def clean(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_dominance(daily: DataFrame) -> DataFrame:
-    """Add each row's percentage of its date's market cap.
+def enrich(daily: DataFrame) -> DataFrame:
+    """Snapshots of whole dates as silver rows, for a query that uses some of the columns.
 
-    The totals are aggregated and sent to the rows, so no task has to hold a whole date.
+    Spark computes the date totals only if the query uses the dominance.
     """
-    cap = F.col("market_cap")
-    totals = daily.groupBy("ingestion_date").agg(F.sum(widened(cap)).alias("_date_total"))
-    dominance = market.dominance_pct(cap, F.col("_date_total"))
-    return join_per_date(daily, totals).withColumn("market_dominance_pct", dominance).drop(
-        "_date_total"
-    )
-
-
-def enrich(daily: DataFrame) -> DataFrame:
-    """Snapshots of whole dates as silver rows. Columns that silver does not declare come last."""
-    further = [name for name in daily.columns if name not in schemas.SILVER.names]
-    return clean(with_dominance(daily)).select(*schemas.SILVER.names, *further)
+    return _enriched(daily, F.col("ingestion_date") == F.col("_date"))
 
 
 def build_silver(bronze: DataFrame) -> DataFrame:
     """The silver rows to store for the dates in ``bronze``, which must hold those dates whole."""
-    return enrich(_winners(with_quote_time(bronze)))
+    return _rows_to_store(with_quote_time(bronze))
 
 
 def merge_silver(stored: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -91,7 +86,7 @@ def merge_silver(stored: DataFrame, bronze: DataFrame) -> DataFrame:
             allowMissingColumns=True,
         )
     )
-    return enrich(_winners(candidates, "_is_delivered").drop("_is_delivered"))
+    return _rows_to_store(candidates, "_is_delivered")
 
 
 def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
@@ -108,10 +103,27 @@ def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
-def _winners(quotes: DataFrame, *preferences: str) -> DataFrame:
-    """Snapshots whose last ties are settled by their values, so every run stores the same rows."""
+def _rows_to_store(quotes: DataFrame, *preferences: str) -> DataFrame:
+    """Silver rows whose last ties are settled by their values, so every run stores the same."""
     settled = {*SNAPSHOT_KEY, "last_updated", "ingestion_ts", *preferences}
     values = [name for name, kind in quotes.dtypes if name not in settled and "map<" not in kind]
-    order = [*freshest_first(), *map(F.asc_nulls_last, [*preferences, *values])]
-    # Spark adds this filter for the date totals; stating it lets rows and totals share a shuffle.
-    return first_per_key(quotes.where(F.col("ingestion_date").isNotNull()), SNAPSHOT_KEY, order)
+    daily = freshest(quotes, *map(F.asc_nulls_last, [*preferences, *values])).drop(*preferences)
+    # Spark derives no filters from a null-safe join, so rows and totals share one shuffle.
+    return _enriched(daily, F.col("ingestion_date").eqNullSafe(F.col("_date")))
+
+
+def _enriched(daily: DataFrame, on_same_date: Column) -> DataFrame:
+    """Clean the rows and add their dominance. Columns that silver does not declare come last.
+
+    The totals, one row per date, are sent to the rows, so no task has to hold a whole date.
+    """
+    cap = F.col("market_cap")
+    totals = daily.groupBy(F.col("ingestion_date").alias("_date")).agg(
+        F.sum(widened(cap)).alias("_total")
+    )
+    further = [name for name in daily.columns if name not in schemas.SILVER.names]
+    return (
+        clean(daily.join(F.broadcast(totals), on_same_date, "left"))
+        .withColumn("market_dominance_pct", market.dominance_pct(cap, F.col("_total")))
+        .select(*schemas.SILVER.names, *further)
+    )

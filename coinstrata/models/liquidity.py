@@ -15,7 +15,7 @@ from coinstrata.models.features import trading_days
 _TARGET = "log_volume"
 _COEFFICIENTS = {"log_cap": "cap_slope", "abs_change": "move_slope", "weekend": "weekend_effect"}
 # Regressors whose correlation matrix has a smaller determinant are collinear but for rounding.
-_SMALLEST_DETERMINANT = 1e-12
+_SMALLEST_DETERMINANT = 1e-10
 
 
 def fit_liquidity(series: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from coinstrata.operators.skew import salt, shuffle_partitions
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]
+) -> DataFrame:
     """One row per key: the first in ``order``."""
     return _first_n(rows, keys, order, 1, "_position").drop("_position")
 

@@ -36,10 +36,9 @@ class LoadReport:
         return self.rows_read - self.rows_written
 
     def __str__(self) -> str:
-        parts = [
-            f"{self.table} {self.status}: {self.rows_read} rows read, {self.rows_dropped} skipped"
-            f" or duplicate, {self.rows_written} left and written"
-        ]
+        parts = [f"{self.table} {self.status}: {self.rows_written} rows written"]
+        if self.rows_dropped:
+            parts.append(f"{self.rows_read} read, {self.rows_dropped} of them skipped or duplicate")
         if self.dates_written:
             parts.append(f"{len(self.dates_written)} dates up to {self.dates_written[-1]}")
         if self.dates_skipped:

@@ -12,7 +12,8 @@ from coinstrata.layers.silver import with_merge_action
 from coinstrata.operators.dates import distinct_dates
 from coinstrata.plans.bronze_load import append_delivery, ingest_responses
 from coinstrata.plans.gold_load import load_gold, store_dimension, upsert_dim_coin
-from coinstrata.plans.refresh import backfill, catch_up, coin_coverage, deliver, refresh
+from coinstrata.plans.outcomes import coin_coverage
+from coinstrata.plans.refresh import backfill, catch_up, deliver, refresh
 from coinstrata.plans.silver_load import load_silver, upsert_silver
 from coinstrata.reporting.star import Star
 from coinstrata.sources import datasets

@@ -5,24 +5,20 @@ next run carries on from there.
 """
 
 import datetime as dt
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.operators.dates import is_among
+from coinstrata.operators.dates import on_dates
 from coinstrata.plans.bronze_load import append_delivery, ingest_responses
 from coinstrata.plans.gold_load import load_gold
 from coinstrata.plans.incremental import LoadReport
+from coinstrata.plans.outcomes import audit_loads
 from coinstrata.plans.silver_load import load_silver, upsert_silver
-from coinstrata.quality.audits import audit_bronze, audit_gold, audit_silver
-from coinstrata.reporting.star import Star
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.landing import read_landing
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -69,54 +65,10 @@ def backfill(lake: Lake, delivery: DataFrame) -> list[LoadReport]:
 
 
 def correct(lake: Lake, delivery: DataFrame) -> list[LoadReport]:
-    """Merge late or corrected rows into silver, and restate the same dates in gold.
+    """Deliver rows, and merge those of loaded dates into silver and gold instead of skipping them.
 
-    Silver catches up first, because a date that held only corrections would look loaded.
+    Silver catches up before the merge, because a date that held only corrections would look loaded.
     """
-    return [load_silver(lake), upsert_silver(lake, delivery), *load_gold(lake)]
-
-
-def audit_loads(lake: Lake, loads: list[LoadReport]) -> dict[str, list[Row]]:
-    """Audit and log the dates that ``loads`` wrote: one row per layer and date."""
-    written = {load.table: load.dates_written for load in loads}
-    audits = {
-        "bronze": audit_bronze(lake.bronze.read(written.get("bronze", ()))).collect(),
-        "silver": audit_silver(lake.silver.read(written.get("silver", ()))).collect(),
-        "gold": audit_gold(Star.stored(lake, written.get("fact_prices", ()))).collect(),
-    }
-    for layer, rows in audits.items():
-        logger.info("%s audit: %s", layer, [row.asDict() for row in rows])
-    return audits
-
-
-def coin_coverage(star: Star, backfilled: list[dt.date]) -> DataFrame:
-    """The coin dimension with each coin's latest date and its days, all and backfilled."""
-    days = star.facts.groupBy("coin_id").agg(
-        F.max("ingestion_date").alias("as_of_date"),
-        F.count("*").alias("fact_days"),
-        F.count_if(is_among(backfilled)).alias("backfilled_days"),
-    )
-    return star.coins.join(days, "coin_id")
-
-
-def layer_contents(lake: Lake, loads: list[LoadReport]) -> DataFrame:
-    """Each date in silver and gold: its rows, its market cap, and whether ``loads`` loaded it."""
-    written = {load.table: load.dates_written for load in loads}
-
-    def contents(layer: str, table: str) -> DataFrame:
-        is_new = is_among(written.get(table, ()))
-        return (
-            lake.layer_tables()[table]
-            .read()
-            .groupBy("ingestion_date")
-            .agg(F.count("*").alias("row_count"), F.sum("market_cap").alias("total_market_cap"))
-            .select(
-                F.lit(layer).alias("layer"),
-                "ingestion_date",
-                F.when(is_new, "loaded").otherwise("kept").alias("action"),
-                "row_count",
-                "total_market_cap",
-            )
-        )
-
-    return contents("silver", "silver").unionByName(contents("gold", "fact_prices"))
+    appended = append_delivery(lake, delivery)
+    late = on_dates(delivery, appended.dates_skipped)
+    return [appended, load_silver(lake), upsert_silver(lake, late), *load_gold(lake)]

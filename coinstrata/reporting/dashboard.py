@@ -60,12 +60,16 @@ def overview(
     }
 
 
-def publish_overview(lake: Lake) -> dict[str, DataFrame]:
-    """Store one table per visual, all from the same state of gold, and return them as stored."""
+def publish_overview(lake: Lake) -> None:
+    """Store one table per visual, all from the same state of gold."""
     for name, rows in overview(Star.stored(lake).labelled()).items():
-        in_order = rows.orderBy(F.desc("amount"), "label") if name in CHARTS else rows
-        logger.info("%s: %d rows written", name, lake.report(name).overwrite(in_order))
-    return {name: lake.report(name).read() for name in VISUALS}
+        written = lake.report(name).overwrite(_as_shown(name, rows))
+        logger.info("%s: %d rows written", name, written)
+
+
+def published_overview(lake: Lake) -> dict[str, DataFrame]:
+    """The stored visuals."""
+    return {name: _as_shown(name, lake.report(name).read()) for name in VISUALS}
 
 
 def stacked(visuals: dict[str, DataFrame]) -> DataFrame:
@@ -110,6 +114,10 @@ def tier_donut(facts: DataFrame, selection: Filters | None = None) -> DataFrame:
     )
 
 
+def _as_shown(name: str, rows: DataFrame) -> DataFrame:
+    return rows.orderBy(F.desc("amount"), "label") if name in CHARTS else rows
+
+
 def _with_market_cap(parts: DataFrame) -> DataFrame:
     return parts.where(F.col("cap_sum").isNotNull())
 

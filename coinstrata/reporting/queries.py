@@ -17,7 +17,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four visuals of the overview page, as published from stored gold tables."""
     lake = Lake.temporary(spark, read_bronze(spark, data_dir))
     catch_up(lake)
-    page = dashboard.stacked(dashboard.publish_overview(lake))
+    dashboard.publish_overview(lake)
+    page = dashboard.stacked(dashboard.published_overview(lake))
     return page.orderBy("visual", F.desc("amount"), "label")
 
 

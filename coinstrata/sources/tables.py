@@ -13,7 +13,7 @@ later loads arrive. A table has one writer at a time.
 import datetime as dt
 import re
 from collections.abc import Collection
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -170,6 +170,20 @@ class DatedTable(_LoadFolders):
         )
         return self._scan(folders, self.schema())
 
+    def stream_appends(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the rows that are appended, from the table's first append on.
+
+        It goes by files, so an append that died while finishing and was redone can show rows twice.
+        """
+        schema = self.schema()
+        in_files = StructType([field for field in schema if field.name != self.date_column])
+        reader = self.spark.readStream.schema(in_files).option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        date = F.regexp_extract("_metadata.file_path", r"=([\d-]+)/[^/]+$", 1).cast("date")
+        rows = reader.parquet(f"{self.path}/load=*-append*")
+        return rows.withColumn(self.date_column, date).select(*schema.names)
+
     def append(self, rows: DataFrame, batch: str | None = None, *, rebalance: bool = True) -> int:
         """Add rows and return their number."""
         return self._write_dates(rows, "append", batch, rebalance)
@@ -241,18 +255,17 @@ class ContinuedTable(DatedTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType, history: DataFrame):
         super().__init__(spark, path, _widen(schema, history.schema))
         self._history = history
-        self._history_dates: set[dt.date] | None = None
 
     def exists(self) -> bool:
         return True
 
     def dates(self) -> set[dt.date]:
-        if self._history_dates is None:
-            self._history_dates = distinct_dates(self._history)
         return self._history_dates | super().dates()
 
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
-        history = self._history if dates is None else on_dates(self._history, dates)
+        history = self._history
+        if dates is not None:
+            history = on_dates(history, self._history_dates.intersection(dates))
         return super().read(dates).unionByName(history, allowMissingColumns=True)
 
     def replace_dates(
@@ -260,6 +273,10 @@ class ContinuedTable(DatedTable):
     ) -> int:
         raise PermissionError(f"{self.path} continues a history and can only be appended to")
 
+    @cached_property
+    def _history_dates(self) -> set[dt.date]:
+        return distinct_dates(self._history)
+
 
 def with_columns_of(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` followed by a null column for each of ``schema`` that they lack."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coinstrata.analytics.prices import price_bar
 from coinstrata.functions.instants import utc_date
 from coinstrata.functions.numbers import if_positive
-from coinstrata.layers.silver import SNAPSHOT_KEY, freshest_first, with_quote_time
+from coinstrata.layers.silver import SNAPSHOT_KEY, freshest, with_quote_time
 from coinstrata.operators.top import first_per_key
 from coinstrata.streaming.summaries import CoinDaySummary, DailySummary, LiveSummary
 
@@ -66,9 +66,6 @@ def tier_market_cap(coins: DataFrame) -> LiveSummary:
             *SNAPSHOT_KEY, "last_updated", "ingestion_ts", "market_cap"
         )
 
-    def settle(quotes: DataFrame) -> DataFrame:
-        return first_per_key(quotes, SNAPSHOT_KEY, freshest_first())
-
     def summarize(daily: DataFrame) -> DataFrame:
         return (
             daily.join(tiers, "id", "left")
@@ -76,7 +73,7 @@ def tier_market_cap(coins: DataFrame) -> LiveSummary:
             .agg(F.count("*").alias("coins"), F.sum("market_cap").alias("total_market_cap"))
         )
 
-    return DailySummary("tier_market_cap", extract, settle, summarize)
+    return DailySummary("tier_market_cap", extract, freshest, summarize)
 
 
 def new_high_alerts() -> LiveSummary:

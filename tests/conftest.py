@@ -12,9 +12,9 @@ from tests.odd_market import write_odd_market
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session far from UTC, so that every test also shows that the time zone does not matter."""
+    """A session that retries a failed task, in a time zone far from UTC that must not matter."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,5 +1,12 @@
+import re
+from pathlib import Path
+
+import pytest
+
 from coinstrata import schemas
+from coinstrata.catalog import QUERIES
 from coinstrata.cli import main
+from coinstrata.streaming.monitors import load_counts
 from tests.builders import coin, day, quote, response, two_day_market, write_rows
 from tests.compare import assert_rows
 
@@ -33,6 +40,31 @@ def test_a_stream_catches_up_and_ends(spark, lake, tmp_path):
     assert lake.silver.read().count() == 8
 
 
+def test_streams_chain_from_responses_to_gold(spark, lake, tmp_path):
+    for hour, cap in [(6, 10), (7, 30)]:
+        landed = [response(hour, [coin(f"at-{hour}", market_cap=cap)], 0, hour)]
+        write_rows(tmp_path / "landing" / f"{hour}.parquet", landed, schemas.RESPONSE)
+        main(["stream", "bronze", str(tmp_path / "landing"), "--root", lake.root], spark)
+        lake.bronze.compact(most_appends=1)
+        for command in (["stream", "silver"], ["stream", "load-counts"], ["catch-up"]):
+            main([*command, "--root", lake.root], spark)
+    assert_rows(
+        lake.fact_prices.read().select("coin_id", "ingestion_date", "market_dominance_pct"),
+        [("at-6", day(0), 25.0), ("at-7", day(0), 75.0)],
+    )
+    assert load_counts().read(lake).first().total_records == 2
+
+
+def test_a_report_on_a_mistyped_root_fails(spark, tmp_path):
+    with pytest.raises(SystemExit, match="nothing has been loaded"):
+        main(["measures", "--root", str(tmp_path / "lkae")], spark)
+
+
 def test_a_query_prints_its_result(spark, odd_dir, capsys):
     main(["query", "market_cap_by_tier", odd_dir], spark)
     assert "Micro Cap" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == QUERIES.keys()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from coinstrata import schemas
 from coinstrata.catalog import QUERIES
 from coinstrata.layers.bronze import build_bronze, check_responses
-from coinstrata.layers.silver import build_silver
-from coinstrata.sources.datasets import read_bronze, read_responses
+from coinstrata.layers.silver import build_silver, merge_silver
+from coinstrata.sources.datasets import read_bronze, read_delivery, read_responses
 from coinstrata.sources.tables import DatedTable
 from tests.builders import day
 
@@ -51,7 +51,8 @@ def test_a_report_scans_once_and_only_the_columns_it_needs(spark, odd_dir):
 )
 def test_a_coin_meets_in_one_task_only_after_its_polls_are_reduced(spark, odd_dir, name):
     plan = final_plan(QUERIES[name](spark, odd_dir))
-    assert shuffle_keys(plan) == [["id", "ingestion_date"], ["coin_id"]]
+    by_snapshot, by_coin = shuffle_keys(plan)
+    assert (by_snapshot[-2:], by_coin) == (["id", "ingestion_date"], ["coin_id"])
     assert re.search(r"WindowGroupLimit .* 1, Partial", plan)
     assert "Python" not in plan
 
@@ -63,6 +64,12 @@ def test_silver_shuffles_once_and_never_by_date_alone(spark, odd_dir):
     assert "SortMergeJoin" not in plan
 
 
+def test_a_merge_reads_the_stored_dates_and_the_delivery_once(spark, lake, odd_dir):
+    delivery = read_delivery(spark, odd_dir)
+    lake.silver.append(build_silver(delivery))
+    assert final_plan(merge_silver(lake.silver.read(), delivery)).count("FileScan") == 2
+
+
 def test_each_body_is_parsed_once(spark, odd_dir):
     rows = build_bronze(check_responses(read_responses(spark, odd_dir)))
     assert final_plan(rows).count("from_json") == 1

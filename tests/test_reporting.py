@@ -93,7 +93,8 @@ def test_metric_sums_under_a_filter(facts):
 
 
 def test_the_published_page(loaded):
-    page = dashboard.publish_overview(loaded)
+    dashboard.publish_overview(loaded)
+    page = dashboard.published_overview(loaded)
     bars = [("Alpha Prime", 44.5), ("Beta", 31.25), ("Twin", 17.5)]
     slices = [("Large Cap", 21e9), ("Mid Cap", 18.85e9), ("Small Cap", 1e8), ("Micro Cap", 5e7)]
     assert_rows(page["ath_by_coin"], bars, ordered=True)

@@ -2,6 +2,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -64,6 +65,18 @@ def test_a_write_that_died_is_not_part_of_the_table(spark, table):
     assert_rows(reopened(table).read(), [(day(0), "kept"), (day(1), "whole")])
 
 
+def test_a_task_that_dies_while_writing_doubles_no_rows_or_counts(spark, tmp_path):
+    def die_once_near_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 60_000, numPartitions=2).mapInArrow(die_once_near_the_end, "id long")
+    table = Table(spark, str(tmp_path))
+    assert table.overwrite(rows) == 60_000
+    assert table.read().count() == table.read().distinct().count() == 60_000
+
+
 def test_a_batch_is_appended_once(spark, table):
     assert table.append(notes(spark, (0, "a")), "stream-1") == 1
     assert reopened(table).append(notes(spark, (0, "a")), "stream-1") == 0
