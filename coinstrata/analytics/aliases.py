@@ -29,13 +29,19 @@ def alias_groups(bronze: DataFrame) -> DataFrame:
         F.col("coin_id"),
         spread_by=["coin_id"],
     )
-    linked = connected_components(links.select("coin_id", "first_bearer"))
-    members = (
-        labels.select("coin_id")
-        .distinct()
-        .join(linked.withColumnRenamed("node", "coin_id"), "coin_id", "left")
-        .select("coin_id", F.coalesce("component", "coin_id").alias("group_id"))
+    followers = with_group_aggregate(
+        connected_components(links.select("coin_id", "first_bearer")),
+        ["component"],
+        "followers",
+        F.sum,
+        F.lit(1),
+        spread_by=["node"],
     )
-    return with_group_aggregate(
-        members, ["group_id"], "group_size", F.sum, F.lit(1), spread_by=["coin_id"]
+    # Every coin starts as a group of one; each follower then tells itself and its first coin more.
+    alone = labels.selectExpr("coin_id", "coin_id AS component", "0 AS followers")
+    told = followers.withColumn("coin_id", F.explode(F.array("node", "component"))).drop("node")
+    return (
+        alone.unionByName(told)
+        .groupBy("coin_id")
+        .agg(F.min("component").alias("group_id"), (F.max("followers") + 1).alias("group_size"))
     )

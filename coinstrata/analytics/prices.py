@@ -126,9 +126,12 @@ def spikes(
 ) -> DataFrame:
     """The snapshots whose volume is at least ``factor`` times the median of the days before."""
     volume, median = F.col("total_volume"), F.col("median_volume")
-    baseline = F.sort_array(F.collect_list(volume).over(days_between(-baseline_days, -1)))
+    earlier_volumes = F.collect_list(volume).over(days_between(-baseline_days, -1))
+    # The filter below would copy a plain sort into each of its terms, but stops at a generator.
+    sorted_once = F.explode(F.array(F.sort_array("earlier_volumes")))
     return (
-        series.withColumn("baseline", baseline)
+        series.withColumn("earlier_volumes", earlier_volumes)
+        .withColumn("baseline", sorted_once)
         .select(
             "coin_id",
             "ingestion_date",

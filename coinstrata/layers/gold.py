@@ -4,6 +4,8 @@ A silver row without an id counts towards its date's dominance, but has no key a
 gold.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from coinstrata import schemas
 from coinstrata.functions.calendar import calendar_attributes
 from coinstrata.layers import silver as silver_layer
 from coinstrata.operators.dates import join_per_date
-from coinstrata.operators.top import first_per_key
 
 # Silver columns that go by another name in gold.
 GOLD_NAMES = {
@@ -29,15 +30,16 @@ def with_gold_names(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("id").isNotNull()).withColumnsRenamed(GOLD_NAMES)
 
 
-def latest_per_coin(rows: DataFrame) -> DataFrame:
-    """Each coin's freshest row of its latest date."""
-    newest_first = [F.desc("ingestion_date"), *silver_layer.freshest_first()]
-    return first_per_key(rows, ["coin_id"], newest_first)
+def latest_per_coin(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The ``attributes`` of each coin's freshest row on its latest date."""
+    recency = F.struct("ingestion_date", "last_updated", "ingestion_ts")
+    latest = F.max_by(F.struct(*attributes), recency).alias("latest")
+    return rows.groupBy("coin_id").agg(latest).select("coin_id", "latest.*")
 
 
 def build_dim_coin(silver: DataFrame) -> DataFrame:
     """The type 1 coin dimension: the latest attributes of every coin ever seen, nulls included."""
-    return latest_per_coin(with_gold_names(silver)).select(*schemas.DIM_COIN.names)
+    return latest_per_coin(with_gold_names(silver), COIN_ATTRIBUTES)
 
 
 def dim_coin_from_bronze(bronze: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +41,19 @@ def segment_coins(series: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
         return profiles.withColumn("segment", F.lit(0))
     points = with_feature_vector(profiles, features)
     total_variation = profiles.count() * len(features)
+
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        """The segments that a fit leaves empty, and the share of the variation left within them."""
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        return segments - filled, model.summary.trainingCost / total_variation
+
     models = []
     for start in range(seed, seed + _MOST_STARTS):
-        estimator = KMeans(k=segments, seed=start, tol=_TOLERANCE, maxIter=200)
-        models.append(estimator.fit(points))
-        if models[-1].summary.trainingCost <= total_variation * _GOOD_FIT:
+        models.append(KMeans(k=segments, seed=start, tol=_TOLERANCE, maxIter=200).fit(points))
+        if shortfall(models[-1]) <= (0, _GOOD_FIT):
             break
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    left = best.summary.trainingCost / total_variation
+    best = min(models, key=shortfall)
+    _, left = shortfall(best)
     logger.info("coin segments leave %.0f%% of the variation unexplained", 100 * left)
     return best.transform(points).select(*profiles.columns, F.col("prediction").alias("segment"))
 

@@ -16,11 +16,8 @@ def volume_to_date(daily: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("coin_id", F.trunc("ingestion_date", period))
         return F.sum("total_volume").over(so_far.orderBy("ingestion_date"))
 
-    volumes = daily.select(F.col("id").alias("coin_id"), "ingestion_date", "total_volume")
-    # One shuffle by coin serves all three windows.
-    return volumes.repartition("coin_id").withColumns(
-        {name: to_date(period) for name, period in TO_DATE_PERIODS.items()}
-    )
+    volumes = _by_coin(daily).select("coin_id", "ingestion_date", "total_volume")
+    return volumes.withColumns({name: to_date(period) for name, period in TO_DATE_PERIODS.items()})
 
 
 def month_end_market_cap(daily: DataFrame) -> DataFrame:
@@ -29,10 +26,8 @@ def month_end_market_cap(daily: DataFrame) -> DataFrame:
     Market cap is a level, so a month's figure is its closing value and not a sum.
     """
     closings = (
-        daily.where(F.col("market_cap").isNotNull())
-        .groupBy(
-            F.col("id").alias("coin_id"), F.trunc("ingestion_date", "month").alias("month_start")
-        )
+        _by_coin(daily.where(F.col("market_cap").isNotNull()))
+        .groupBy("coin_id", F.trunc("ingestion_date", "month").alias("month_start"))
         .agg(
             F.max("ingestion_date").alias("closing_date"),
             F.max_by("market_cap", "ingestion_date").alias("closing_market_cap"),
@@ -43,3 +38,8 @@ def month_end_market_cap(daily: DataFrame) -> DataFrame:
     previous = F.when(is_adjacent, F.lag("closing_market_cap").over(months))
     change = relative_change(F.col("closing_market_cap"), F.col("previous_market_cap")) * 100
     return closings.withColumn("previous_market_cap", previous).withColumn("change_pct", change)
+
+
+def _by_coin(daily: DataFrame) -> DataFrame:
+    """Snapshots after one shuffle by coin, which serves every grouping by coin and period."""
+    return daily.withColumnRenamed("id", "coin_id").repartition("coin_id")

@@ -7,7 +7,7 @@ from coinstrata import schemas
 
 def dataset_path(data_dir: str, table: str) -> str:
     """The location of one input table."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    return f"{data_dir}/{table}.parquet"
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,11 @@ def live_dim_coin(lake: Lake) -> Table:
 def follow_dim_coin(lake: Lake, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Upsert streamed bronze rows into :func:`live_dim_coin` without reading any history."""
     table = live_dim_coin(lake)
+    attributes = [name for name in LIVE_DIM_COIN.names if name != "coin_id"]
     candidates = gold.with_gold_names(silver.clean(silver.with_quote_time(rows)))
 
     def upsert(batch: DataFrame, _: str) -> None:
-        table.overwrite(gold.latest_per_coin(table.read().unionByName(batch)))
+        table.overwrite(gold.latest_per_coin(table.read().unionByName(batch), attributes))
 
     stream = candidates.select(*LIVE_DIM_COIN.names)
     return for_each_batch(lake, "dim_coin", stream, upsert, interval)

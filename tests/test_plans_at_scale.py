@@ -76,6 +76,10 @@ def test_each_body_is_parsed_once(spark, odd_dir):
     assert final_plan(QUERIES["payload_schema_drift"](spark, odd_dir)).count("from_json") == 1
 
 
+def test_a_volume_baseline_is_sorted_once(spark, odd_dir):
+    assert final_plan(QUERIES["volume_spikes"](spark, odd_dir)).count("sort_array") == 1
+
+
 def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
     any_date = F.date_add(F.lit(day(1)), F.hash("id") % 2)
     date = F.when(F.col("id") % 3 == 0, day(0)).otherwise(any_date)

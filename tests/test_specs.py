@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coinstrata.catalog import QUERIES
@@ -18,8 +20,26 @@ IN_ORDER = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, several at a time: one small query leaves most cores idle."""
+
+    def compare(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, spec_sql(name), data_dir, name in IN_ORDER)
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), spec_sql(name), data_dir, name in IN_ORDER)
+def test_query_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
