@@ -17,7 +17,7 @@ from coinstrata.reporting import dashboard, measures
 from coinstrata.reporting.star import Star
 from coinstrata.session import build_session
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.landing import LAYOUTS, stream_files
+from coinstrata.sources.landing import LAYOUTS, read_bronze_rows, stream_files
 from coinstrata.streaming import layers, monitors
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -50,17 +50,17 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     """load the unseen dates of typed bronze rows"""
-    refresh.deliver(_lake(spark, options), spark.read.parquet(options.delivery))
+    refresh.deliver(_lake(spark, options), read_bronze_rows(spark, options.delivery))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """load only the missed past dates of typed bronze rows"""
-    refresh.backfill(_lake(spark, options), spark.read.parquet(options.delivery))
+    refresh.backfill(_lake(spark, options), read_bronze_rows(spark, options.delivery))
 
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     """deliver typed bronze rows, merging those of loaded dates instead of skipping them"""
-    refresh.correct(_lake(spark, options), spark.read.parquet(options.delivery))
+    refresh.correct(_lake(spark, options), read_bronze_rows(spark, options.delivery))
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,8 +85,10 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """list the folders that later writes have replaced, for a retention job to remove"""
     lake = _lake(spark, options)
-    tables = [*lake.layer_tables().values(), lake.rejected_responses, lake.screened_quotes]
-    tables += [*map(lake.report, dashboard.VISUALS), layers.live_dim_coin(lake)]
+    # Bronze is left out: streams read its appends, even those that were since compacted.
+    tables = [lake.silver, lake.dim_coin, lake.dim_date, lake.fact_prices]
+    tables += [lake.rejected_responses, lake.screened_quotes, layers.live_dim_coin(lake)]
+    tables += map(lake.report, dashboard.VISUALS)
     for summary in (build(lake) for build in _SUMMARIES.values()):
         tables += [summary.table(lake), summary.evidence(lake)]
     for table in tables:
@@ -129,7 +131,7 @@ _LAYER_STREAMS = {
 _SUMMARIES = {
     "load-counts": lambda lake: monitors.load_counts(),
     "price-bars": lambda lake: monitors.daily_price_bars(),
-    "tier-market-cap": lambda lake: monitors.tier_market_cap(lake.dim_coin.read()),
+    "tier-market-cap": lambda lake: monitors.tier_market_cap(lake.dim_coin.read),
     "new-highs": lambda lake: monitors.new_high_alerts(),
 }
 

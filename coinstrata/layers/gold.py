@@ -31,10 +31,13 @@ def with_gold_names(silver: DataFrame) -> DataFrame:
 
 
 def latest_per_coin(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """The ``attributes`` of each coin's freshest row on its latest date."""
-    recency = F.struct("ingestion_date", "last_updated", "ingestion_ts")
-    latest = F.max_by(F.struct(*attributes), recency).alias("latest")
-    return rows.groupBy("coin_id").agg(latest).select("coin_id", "latest.*")
+    """The ``attributes`` of each coin's freshest row on its latest date.
+
+    Of equally fresh rows the one with the greatest attributes wins, so their order does not matter.
+    """
+    values = F.struct(*attributes).alias("values")
+    latest = F.max(F.struct("ingestion_date", *silver_layer.RECENCY, values))["values"]
+    return rows.groupBy("coin_id").agg(latest.alias("latest")).select("coin_id", "latest.*")
 
 
 def build_dim_coin(silver: DataFrame) -> DataFrame:

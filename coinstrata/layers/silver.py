@@ -10,6 +10,9 @@ from coinstrata.functions.numbers import widened
 from coinstrata.operators.top import first_per_key
 
 SNAPSHOT_KEY = ["id", "ingestion_date"]
+# What makes one of a coin's rows fresher than another. An unreadable quote time is the oldest.
+RECENCY = ["last_updated", "ingestion_ts"]
+
 CHANGE_7D = "price_change_percentage_7d_in_currency"
 CHANGE_30D = "price_change_percentage_30d_in_currency"
 
@@ -24,16 +27,12 @@ def with_quote_time(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("last_updated", parse_instant(F.col("last_updated")))
 
 
-def freshest_first() -> list[Column]:
-    """The order of a coin's rows on one date: latest quote, unreadable ones last, latest load."""
-    return [F.desc_nulls_last("last_updated"), F.desc("ingestion_ts")]
-
-
 def freshest(quotes: DataFrame, *tie_breakers: Column) -> DataFrame:
     """The freshest of the parsed ``quotes`` for each coin and date."""
     # Spark sorts fastest when the first key is a number that already tells the groups apart.
     number = F.shiftleft(F.hash("id").cast("long"), 31) + F.unix_date("ingestion_date")
-    return first_per_key(quotes, [number, *SNAPSHOT_KEY], [*freshest_first(), *tie_breakers])
+    order = [*map(F.desc_nulls_last, RECENCY), *tie_breakers]
+    return first_per_key(quotes, [number, *SNAPSHOT_KEY], order)
 
 
 def snapshots(bronze: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def merge_silver(stored: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
     """Tell for each silver row whether a merge ``inserted``, ``updated`` or ``kept`` it."""
-    version = F.struct("last_updated", "ingestion_ts")
+    version = F.struct(*RECENCY)
     earlier = before.select(*SNAPSHOT_KEY, version.alias("_earlier"))
     action = (
         F.when(F.col("_earlier").isNull(), "inserted")
@@ -105,7 +104,7 @@ def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
 
 def _rows_to_store(quotes: DataFrame, *preferences: str) -> DataFrame:
     """Silver rows whose last ties are settled by their values, so every run stores the same."""
-    settled = {*SNAPSHOT_KEY, "last_updated", "ingestion_ts", *preferences}
+    settled = {*SNAPSHOT_KEY, *RECENCY, *preferences}
     values = [name for name, kind in quotes.dtypes if name not in settled and "map<" not in kind]
     daily = freshest(quotes, *map(F.asc_nulls_last, [*preferences, *values])).drop(*preferences)
     # Spark derives no filters from a null-safe join, so rows and totals share one shuffle.

@@ -50,7 +50,8 @@ def segment_coins(series: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     models = []
     for start in range(seed, seed + _MOST_STARTS):
         models.append(KMeans(k=segments, seed=start, tol=_TOLERANCE, maxIter=200).fit(points))
-        if shortfall(models[-1]) <= (0, _GOOD_FIT):
+        empty, left = shortfall(models[-1])
+        if left <= (_NOISE if empty else _GOOD_FIT):
             break
     best = min(models, key=shortfall)
     _, left = shortfall(best)

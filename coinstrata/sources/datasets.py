@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata import schemas
+from coinstrata.sources.landing import read_bronze_rows
 
 
 def dataset_path(data_dir: str, table: str) -> str:
     """The location of one input table."""
-    return f"{data_dir}/{table}.parquet"
+    return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next delivery of bronze rows, with any further columns it brings."""
-    return spark.read.option("mergeSchema", True).parquet(dataset_path(data_dir, "incoming_prices"))
+    return read_bronze_rows(spark, dataset_path(data_dir, "incoming_prices"))
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def read_landing(
     return spark.read.schema(schemas.RESPONSE).option("mode", "FAILFAST").format(layout).load(path)
 
 
+def read_bronze_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A delivery of typed rows, with every column that any of its files brings."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

@@ -273,6 +273,9 @@ class ContinuedTable(DatedTable):
     ) -> int:
         raise PermissionError(f"{self.path} continues a history and can only be appended to")
 
+    def stream_appends(self, files_per_batch: int | None = None) -> DataFrame:
+        raise ValueError(f"a stream of {self.path} would miss the history that it continues")
+
     @cached_property
     def _history_dates(self) -> set[dt.date]:
         return distinct_dates(self._history)

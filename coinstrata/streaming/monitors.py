@@ -1,12 +1,14 @@
 """The live summaries: load counts, price bars, market cap by tier and new-high alerts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.analytics.prices import price_bar
 from coinstrata.functions.instants import utc_date
 from coinstrata.functions.numbers import if_positive
-from coinstrata.layers.silver import SNAPSHOT_KEY, freshest, with_quote_time
+from coinstrata.layers.silver import RECENCY, SNAPSHOT_KEY, freshest, with_quote_time
 from coinstrata.operators.top import first_per_key
 from coinstrata.streaming.summaries import CoinDaySummary, DailySummary, LiveSummary
 
@@ -57,16 +59,17 @@ def daily_price_bars() -> LiveSummary:
     return CoinDaySummary("daily_price_bars", extract, settle, summarize, "quote_date")
 
 
-def tier_market_cap(coins: DataFrame) -> LiveSummary:
-    """Each date's coins and market cap by the tier in ``coins``; null for an unknown coin."""
-    tiers = coins.select(F.col("coin_id").alias("id"), "market_cap_category")
+def tier_market_cap(read_coins: Callable[[], DataFrame]) -> LiveSummary:
+    """Each date's coins and market cap by tier, which is null for an unknown coin.
+
+    Every batch labels the dates that it touches from the dimension that ``read_coins`` gives then.
+    """
 
     def extract(bronze: DataFrame) -> DataFrame:
-        return with_quote_time(bronze).select(
-            *SNAPSHOT_KEY, "last_updated", "ingestion_ts", "market_cap"
-        )
+        return with_quote_time(bronze).select(*SNAPSHOT_KEY, *RECENCY, "market_cap")
 
     def summarize(daily: DataFrame) -> DataFrame:
+        tiers = read_coins().select(F.col("coin_id").alias("id"), "market_cap_category")
         return (
             daily.join(tiers, "id", "left")
             .groupBy("ingestion_date", "market_cap_category")

@@ -48,7 +48,8 @@ def stream_daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_cap_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily market cap by the tier in the stored coin dimension."""
-    return _streamed(monitors.tier_market_cap(read_stored_coins(spark, data_dir)), spark, data_dir)
+    coins = read_stored_coins(spark, data_dir)
+    return _streamed(monitors.tier_market_cap(lambda: coins), spark, data_dir)
 
 
 def stream_new_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

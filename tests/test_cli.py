@@ -34,6 +34,14 @@ def test_a_day_of_operations(spark, lake, tmp_path, capsys):
     assert str(day(2)) in capsys.readouterr().out
 
 
+def test_a_column_that_only_one_delivered_file_has_is_kept(spark, lake, tmp_path):
+    wider = schemas.struct(schemas.BRONZE, holders=schemas.LONG)
+    write_rows(tmp_path / "delivery" / "0.parquet", [quote("a", 0)])
+    write_rows(tmp_path / "delivery" / "1.parquet", [quote("b", 0, holders=3)], wider)
+    main(["deliver", str(tmp_path / "delivery"), "--root", lake.root], spark)
+    assert_rows(lake.silver.read().select("id", "holders"), [("a", None), ("b", 3)])
+
+
 def test_a_stream_catches_up_and_ends(spark, lake, tmp_path):
     write_rows(tmp_path / "polls" / "first.parquet", two_day_market())
     main(["stream", "silver", str(tmp_path / "polls"), "--root", lake.root], spark)

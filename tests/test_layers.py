@@ -50,11 +50,12 @@ def test_the_latest_quote_beats_the_latest_load(spark):
     assert_rows(kept, [("a", "freshest"), ("b", "latest load")])
 
 
-def test_rows_tied_on_both_times_give_the_same_silver_in_any_order(spark):
+def test_rows_tied_on_both_times_give_the_same_tables_in_any_order(spark):
     rows = [quote("a", 0, market_cap=cap, name=name) for cap in (1, 2, 3) for name in "xy"]
     forwards = silver.build_silver(frame(spark, rows))
     assert_rows(forwards, silver.build_silver(frame(spark, reversed(rows)).repartition(4)))
     assert_rows(forwards.select("market_dominance_pct"), [(100.0,)])
+    assert_rows(*(gold.dim_coin_from_bronze(frame(spark, order)) for order in (rows, rows[::-1])))
 
 
 def test_dominance_holds_when_a_day_total_outgrows_a_bigint(spark):

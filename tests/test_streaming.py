@@ -111,7 +111,7 @@ def test_a_better_quote_replaces_its_share_of_the_tier_total(
     spark, lake, polls, stream_with_a_crash
 ):
     known = [{"coin_id": coin_id, "market_cap_category": "Mid Cap"} for coin_id in "abc"]
-    summary = monitors.tier_market_cap(frame(spark, known, schemas.DIM_COIN))
+    summary = monitors.tier_market_cap(lambda: frame(spark, known, schemas.DIM_COIN))
     stream_with_a_crash(summary.follow, polls, (Table, "overwrite"))
     assert_rows(summary.read(lake), summary.of(frame(spark, polls)))
 
@@ -126,3 +126,19 @@ def test_a_stale_quote_served_again_does_not_rewrite_its_date(spark, lake, tmp_p
         bars.follow(lake, stream).awaitTermination()
     assert bars.table(lake).dates() == {day(-90), day(0), day(1)}
     assert bars.table(lake).dates_written_after(1) == {day(1)}
+
+
+def test_a_running_tier_total_picks_up_a_new_dimension(spark, lake, tmp_path):
+    totals = monitors.tier_market_cap(lake.dim_coin.read)
+    write_rows(tmp_path / "landing" / "0.parquet", [quote("a", 0, market_cap=1)])
+    stream = stream_files(spark, str(tmp_path / "landing"), schemas.BRONZE)
+    running = totals.follow(lake, stream, "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        lake.dim_coin.overwrite(dim_coin_from_bronze(frame(spark, [quote("a", 0)])))
+        write_rows(tmp_path / "1.parquet", [quote("a", 1, market_cap=2)])
+        (tmp_path / "1.parquet").rename(tmp_path / "landing" / "1.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(totals.read(lake), [(day(0), None, 1, 1), (day(1), "Micro Cap", 1, 2)])

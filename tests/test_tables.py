@@ -141,3 +141,5 @@ def test_a_history_is_continued_without_being_copied(spark, tmp_path):
     assert len(list(tmp_path.rglob("*.parquet"))) == 1
     with pytest.raises(PermissionError):
         table.replace_dates(notes(spark, (0, "rewritten")))
+    with pytest.raises(ValueError, match="would miss the history"):
+        table.stream_appends()
