@@ -77,6 +77,12 @@ def _measures(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(measures.evaluate(facts, options.only, options.by, filters), options)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """run Spark SQL on bronze, silver, dim_coin, dim_date and fact_prices"""
+    _existing_lake(spark, options).create_views()
+    _emit(spark.sql(options.statement), options)
+
+
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """store the four visuals of the overview page"""
     dashboard.publish_overview(_existing_lake(spark, options))
@@ -188,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         command(name, run, on_lake).add_argument("delivery", help="bronze rows as Parquet")
 
     command("audit", _audit, on_lake, with_result).add_argument("layer", choices=_AUDITS)
+    command("sql", _sql, on_lake, with_result).add_argument("statement")
     command("dashboard", _dashboard, on_lake)
     command("superseded", _superseded, on_lake)
 

@@ -33,31 +33,12 @@ CHARTS = ("ath_by_coin", "market_cap_by_tier")
 VISUALS = (*CHARTS, "market_cap_card", "top_coin_card")
 
 
-def overview(
-    facts: DataFrame, selection: Filters | None = None, per_tier: bool = False
-) -> dict[str, DataFrame]:
-    """The four visuals over the labelled facts that pass ``selection``.
-
-    With ``per_tier``, every visual is computed once for each tier that a reader can click.
-    """
-    facts = facts.where(passes(selection or {}))
-    amounts = {name: widened(F.col(name)) for name in ("market_cap", "total_volume")}
-    slices = materialize(sum_parts(facts.withColumns(amounts), ["name", TIER]))
-    by = ["selected_tier"] if per_tier else []
-    slices = slices.withColumn("selected_tier", F.col(TIER))
-    names = slices if per_tier else roll_up(slices, ["name"])
-    tiers = roll_up(slices, [*by, TIER])
-    no_label, cap, has_amount = F.lit(None), F.col("cap_sum"), F.col("amount").isNotNull()
-    return {
-        "ath_by_coin": _visual(names, by, F.col("name"), measure("avg_price_vs_ath")).where(
-            has_amount
-        ),
-        "market_cap_by_tier": _visual(tiers, by, F.col(TIER), cap).where(has_amount),
-        "market_cap_card": _visual(roll_up(slices, by), by, no_label, cap),
-        "top_coin_card": _visual(
-            roll_up_names(names, by), by, F.col("top_coin"), F.col("top_coin_cap")
-        ),
-    }
+def overview(facts: DataFrame, selection: Filters | None = None) -> dict[str, DataFrame]:
+    """The four visuals over the labelled facts that pass ``selection``."""
+    slices = _slices(facts.where(passes(selection or {})))
+    tiers = _with_market_cap(roll_up(slices, [TIER]))
+    donut = _visual(tiers, [], F.col(TIER), F.col("cap_sum"))
+    return {"market_cap_by_tier": donut, **_name_visuals(roll_up(slices, ["name"]), [])}
 
 
 def publish_overview(lake: Lake) -> None:
@@ -80,9 +61,8 @@ def stacked(visuals: dict[str, DataFrame]) -> DataFrame:
 
 def tier_clicks(facts: DataFrame) -> DataFrame:
     """For each tier in the donut, the other three visuals as they look once it is clicked."""
-    visuals = overview(facts, per_tier=True)
-    del visuals["market_cap_by_tier"]
-    return stacked(visuals).select("selected_tier", "visual", "label", "amount")
+    visuals = stacked(_name_visuals(_slices(facts), [TIER]))
+    return visuals.select(F.col(TIER).alias("selected_tier"), "visual", "label", "amount")
 
 
 def name_clicks(facts: DataFrame) -> DataFrame:
@@ -114,6 +94,22 @@ def tier_donut(facts: DataFrame, selection: Filters | None = None) -> DataFrame:
     )
 
 
+def _slices(facts: DataFrame) -> DataFrame:
+    amounts = {name: widened(F.col(name)) for name in ("market_cap", "total_volume")}
+    return materialize(sum_parts(facts.withColumns(amounts), ["name", TIER]))
+
+
+def _name_visuals(names: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:
+    """The column chart and both cards per group of ``by``, from one row per group and name."""
+    bars = _visual(names, by, F.col("name"), measure("avg_price_vs_ath"))
+    cards = roll_up_names(names, by)
+    return {
+        "ath_by_coin": bars.where(F.col("amount").isNotNull()),
+        "market_cap_card": _visual(cards, by, F.lit(None), F.col("cap_sum")),
+        "top_coin_card": _visual(cards, by, F.col("top_coin"), F.col("top_coin_cap")),
+    }
+
+
 def _as_shown(name: str, rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.desc("amount"), "label") if name in CHARTS else rows
 

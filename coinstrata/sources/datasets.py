@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata import schemas
-from coinstrata.sources.landing import read_bronze_rows
+from coinstrata.sources.landing import read_bronze_rows, read_landing
 
 
 def dataset_path(data_dir: str, table: str) -> str:
@@ -23,7 +23,7 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed answers of the market service, one row per request."""
-    return spark.read.schema(schemas.RESPONSE).parquet(dataset_path(data_dir, "market_responses"))
+    return read_landing(spark, dataset_path(data_dir, "market_responses"))
 
 
 def read_stored_coins(spark: SparkSession, data_dir: str) -> DataFrame:

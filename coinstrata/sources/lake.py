@@ -45,6 +45,11 @@ class Lake:
             "fact_prices": self.fact_prices,
         }
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` read the five layer tables, as they are now, under their names."""
+        for name, table in self.layer_tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def report(self, name: str) -> Table:
         """A stored result, such as a dashboard visual."""
         return Table(self.spark, f"{self.root}/reports/{name}")

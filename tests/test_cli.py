@@ -27,12 +27,19 @@ def test_a_day_of_operations(spark, lake, tmp_path, capsys):
     dates = ["--where", "ingestion_date", day(1), "--where", "ingestion_date", day(2)]
     output = tmp_path / "result"
     run("measures", "--only", "total_market_cap", "--by", "day_name", *dates, "--output", output)
+    run("sql", "SELECT count(*) FROM fact_prices", "--output", tmp_path / "count")
     run("audit", "gold")
 
     assert_rows(spark.read.parquet(str(output)), [("Monday", 20_000_000_000), ("Tuesday", 8)])
     assert lake.report("top_coin_card").read().first().label == "Beta"
+    assert_rows(spark.read.parquet(str(tmp_path / "count")), [(9,)])
     assert str(day(2)) in capsys.readouterr().out
 
+    run("superseded")
+    superseded = capsys.readouterr().out.splitlines()
+    in_use = [file for table in lake.layer_tables().values() for file in table.read().inputFiles()]
+    assert superseded and not any(folder in file for folder in superseded for file in in_use)
+
 
 def test_a_column_that_only_one_delivered_file_has_is_kept(spark, lake, tmp_path):
     wider = schemas.struct(schemas.BRONZE, holders=schemas.LONG)

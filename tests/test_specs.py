@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns what the statement does."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -28,7 +29,8 @@ def comparisons(spark, request):
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, spec_sql(name), data_dir, name in IN_ORDER)
 
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["folder"]): pool.submit(
@@ -43,3 +45,10 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(comparisons, name, folder):
     comparisons[name, folder].result()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
+def test_query_without_a_statement_gives_finite_values_on_awkward_data(spark, odd_dir, name):
+    rows = QUERIES[name](spark, odd_dir).collect()
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+    assert 0 < len(rows) == len(set(rows))
