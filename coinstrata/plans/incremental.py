@@ -38,7 +38,8 @@ class LoadReport:
     def __str__(self) -> str:
         parts = [f"{self.table} {self.status}: {self.rows_written} rows written"]
         if self.rows_dropped:
-            parts.append(f"{self.rows_read} read, {self.rows_dropped} of them skipped or duplicate")
+            left = f"{self.rows_written} left after skipping and deduplication"
+            parts.append(f"{self.rows_read} read, {left}")
         if self.dates_written:
             parts.append(f"{len(self.dates_written)} dates up to {self.dates_written[-1]}")
         if self.dates_skipped:

@@ -11,7 +11,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    statuses = file_system.listStatus(path)
+    # All paths cross from the JVM as one text; fetching each in turn is slow after years of loads.
+    paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -35,5 +39,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _jvm_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _jvm_class(spark: SparkSession, name: str):
+    """Look a class up by its whole name; each part of a dotted path would search every jar."""
+    return getattr(spark._jvm, name)

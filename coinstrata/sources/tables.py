@@ -85,7 +85,8 @@ class _LoadFolders:
     def _no_rows(self, schema: StructType | None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self.spark.createDataFrame([], schema).limit(0)
+        # The filter tells the optimizer that there are no rows, so it drops unions and joins.
+        return self.spark.createDataFrame([], schema).where(F.lit(False))
 
     def _write(self, rows: DataFrame, label: str, *partition_by: str) -> int:
         number = max((load.number for load in self._all_loads()), default=0) + 1
