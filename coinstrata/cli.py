@@ -74,6 +74,8 @@ def _measures(spark: SparkSession, options: argparse.Namespace) -> None:
     for column, value in options.where:
         filters[column].append(value)
     facts = Star.stored(_existing_lake(spark, options)).labelled()
+    if options.wide:
+        facts = measures.with_wide_amounts(facts)
     _emit(measures.evaluate(facts, options.only, options.by, filters), options)
 
 
@@ -200,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("measures", _measures, on_lake, with_result)
     report.add_argument("--only", nargs="+", choices=measures.MEASURES, default=measures.MEASURES)
+    report.add_argument("--wide", action="store_true", help="totals as decimals, beyond a bigint")
     report.add_argument("--by", nargs="+", default=[], metavar="COLUMN")
     report.add_argument(
         "--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE")

@@ -1,5 +1,7 @@
 """Reading instants from text, and their UTC dates."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ def parse_instant(text: Column) -> Column:
     spelled_out = F.regexp_replace(text, _ISO_8601, "$1-$2-$3T$4:$5:$6.${fraction}0${offset}")
     zero_filled = F.regexp_replace(spelled_out, r"(?<=[T:])(?=[:.])", "00")
     zoned = F.regexp_replace(zero_filled, r"\.\d+\z", "$0Z")
-    complete = F.when(text.like(_USUAL_SHAPE), text).when(text.rlike(_ISO_8601), zoned)
+    # Without a digit before it, the final Z could be the end of a zone name that the cast accepts.
+    is_usual = text.like(_USUAL_SHAPE) & F.lit(string.digits).contains(F.substring(text, 23, 1))
+    complete = F.when(is_usual, text).when(text.rlike(_ISO_8601), zoned)
     return complete.try_cast("timestamp")
 
 

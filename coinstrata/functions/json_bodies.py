@@ -4,8 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "end of body"
-_KEYED_NUMBER = r'("\w++"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_KEYED_NUMBER = r'("[\w\\]++(?<!\\)"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {
@@ -21,16 +20,18 @@ def parse_body(body: Column) -> Column:
     """Parse a body for :func:`objects_of`. Keep the result as a column so it is parsed once.
 
     Spark stops reading after the first JSON value and would overlook anything behind it. The body
-    is therefore followed by an end marker, which is reached only if the body is exactly one value.
+    is therefore put between two seals that hold its hash, and the second one is reached only if the
+    body is exactly one value.
     """
-    marked = F.concat(F.lit("["), body, F.lit(f',[{{"{_END_KEY}":null}}]]'))
-    return F.from_json(marked, "array<array<map<string,string>>>", _STANDARD_JSON)
+    seal = F.concat(F.lit('[{"seal":'), F.xxhash64(body).cast("string"), F.lit("}]"))
+    sealed = F.concat(F.lit("["), seal, F.lit(","), body, F.lit(","), seal, F.lit("]"))
+    return F.from_json(sealed, "array<array<map<string,string>>>", _STANDARD_JSON)
 
 
 def objects_of(parsed: Column) -> Column:
     """The objects of a parsed body as maps; null unless it is valid JSON, an array of objects."""
-    objects = F.get(parsed, 0)
-    reached_end = (F.size(parsed) == 2) & F.map_contains_key(F.get(F.get(parsed, 1), 0), _END_KEY)
+    opening, objects, closing = (F.get(parsed, index) for index in range(3))
+    reached_end = F.get(opening, 0)["seal"] == F.get(closing, 0)["seal"]
     return F.when(
         reached_end & F.forall(objects, lambda entry: entry.isNotNull()),
         F.transform(objects, _last_of_repeated_keys),
@@ -38,7 +39,7 @@ def objects_of(parsed: Column) -> Column:
 
 
 def quote_numbers(body: Column) -> Column:
-    """Quote the numbers that are values of plain keys, which the parser would else reformat."""
+    """Quote the numbers that are values of one-word keys, which the parser would else reformat."""
     return F.regexp_replace(body, _KEYED_NUMBER, '$1"$2"')
 
 

@@ -4,6 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# Doubles that differ by less than this fraction may be the same value, computed in two ways.
+ROUNDING_NOISE = 1e-13
+
 _DECIMAL_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _BEYOND_BIGINT = 1e19
 
@@ -54,8 +57,8 @@ def exact_mean(value: Column, places: int) -> Column:
 
 
 def varies(value: Column) -> Column:
-    """Aggregate: whether the values differ. Unlike a variance, this has no rounding noise."""
-    return F.min(value) < F.max(value)
+    """Aggregate: whether the values differ by more than rounding noise."""
+    return F.max(value) - F.min(value) > F.abs(F.max(value)) * ROUNDING_NOISE
 
 
 def correlation(x: Column, y: Column) -> Column:

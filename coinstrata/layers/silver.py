@@ -44,6 +44,16 @@ def snapshots(bronze: DataFrame) -> DataFrame:
     return freshest(with_quote_time(bronze))
 
 
+def settled(quotes: DataFrame, *preferences: str) -> DataFrame:
+    """The freshest quotes, with ties settled by ``preferences`` and then by all their values.
+
+    Every run then picks the same row, even where one load holds different quotes of a coin.
+    """
+    ranked = {*SNAPSHOT_KEY, *RECENCY, *preferences}
+    values = [name for name, kind in quotes.dtypes if name not in ranked and "map<" not in kind]
+    return freshest(quotes, *map(F.asc_nulls_last, [*preferences, *values])).drop(*preferences)
+
+
 def clean(quotes: DataFrame) -> DataFrame:
     """Fill unknown supplies and changes, standardize the ticker and add the per-row metrics."""
     cap = F.col("market_cap")
@@ -69,7 +79,7 @@ def enrich(daily: DataFrame) -> DataFrame:
 
 def build_silver(bronze: DataFrame) -> DataFrame:
     """The silver rows to store for the dates in ``bronze``, which must hold those dates whole."""
-    return _rows_to_store(with_quote_time(bronze))
+    return _rows_to_store(settled(with_quote_time(bronze)))
 
 
 def merge_silver(stored: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -85,7 +95,7 @@ def merge_silver(stored: DataFrame, bronze: DataFrame) -> DataFrame:
             allowMissingColumns=True,
         )
     )
-    return _rows_to_store(candidates, "_is_delivered")
+    return _rows_to_store(settled(candidates, "_is_delivered"))
 
 
 def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
@@ -102,11 +112,7 @@ def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
-def _rows_to_store(quotes: DataFrame, *preferences: str) -> DataFrame:
-    """Silver rows whose last ties are settled by their values, so every run stores the same."""
-    settled = {*SNAPSHOT_KEY, *RECENCY, *preferences}
-    values = [name for name, kind in quotes.dtypes if name not in settled and "map<" not in kind]
-    daily = freshest(quotes, *map(F.asc_nulls_last, [*preferences, *values])).drop(*preferences)
+def _rows_to_store(daily: DataFrame) -> DataFrame:
     # Spark derives no filters from a null-safe join, so rows and totals share one shuffle.
     return _enriched(daily, F.col("ingestion_date").eqNullSafe(F.col("_date")))
 

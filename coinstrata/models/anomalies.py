@@ -65,11 +65,13 @@ def _deviations(series: DataFrame) -> DataFrame:
     )
     columns = {f"{signal}_move": F.col(f"{signal}_deviation") for signal in SIGNALS}
     for signal in WATCHED:
-        value = F.col(signal)
+        value, nearby = F.col(signal), F.col(f"{signal}_nearby")
         logs = logs.withColumn(
             f"{signal}_nearby", F.sort_array(F.collect_list(value).over(days_between(-3, 3)))
         )
-        columns[f"{signal}_deviation"] = F.abs(value - median_of(F.col(f"{signal}_nearby")))
+        # It takes two other values to outvote a wrong one.
+        usual = F.when(F.size(nearby) >= 3, median_of(nearby))
+        columns[f"{signal}_deviation"] = F.abs(value - usual)
         columns[f"{signal}_move"] = F.abs(value - day_before(value))
 
     coin = Window.partitionBy("coin_id")

@@ -24,8 +24,8 @@ def mean_between(value: Column, first: int, last: int) -> Column:
     precise enough for logarithms, whose sizes are all alike.
     """
     through, before = (days_between(Window.unboundedPreceding, end) for end in (last, first - 1))
-    total, count = F.sum(F.coalesce(value, F.lit(0.0))), F.count(value)
-    return ratio(total.over(through) - total.over(before), count.over(through) - count.over(before))
+    total = F.sum(value).over(through) - F.coalesce(F.sum(value).over(before), F.lit(0.0))
+    return ratio(total, F.count(value).over(through) - F.count(value).over(before))
 
 
 def trading_days(series: DataFrame) -> DataFrame:

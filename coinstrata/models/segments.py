@@ -6,14 +6,13 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.functions.numbers import ROUNDING_NOISE
 from coinstrata.models.features import trading_days, with_feature_vector
 from coinstrata.operators.reuse import materialize
 
 logger = logging.getLogger(__name__)
 
 FEATURES = ("log_cap", "log_turnover", "abs_change")
-# A spread this small beside the mean is rounding noise of a constant feature.
-_NOISE = 1e-12
 # The fit ends when no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.005
 # A fit that leaves more than this share of the variation may be a poor start, so others are tried.
@@ -51,7 +50,7 @@ def segment_coins(series: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     for start in range(seed, seed + _MOST_STARTS):
         models.append(KMeans(k=segments, seed=start, tol=_TOLERANCE, maxIter=200).fit(points))
         empty, left = shortfall(models[-1])
-        if left <= (_NOISE if empty else _GOOD_FIT):
+        if left <= (ROUNDING_NOISE if empty else _GOOD_FIT):
             break
     best = min(models, key=shortfall)
     _, left = shortfall(best)
@@ -65,5 +64,5 @@ def _standardized(profiles: DataFrame) -> list[Column]:
     return [
         (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(FEATURES, moments, strict=True)
-        if spread and spread > abs(mean) * _NOISE
+        if spread and spread > abs(mean) * ROUNDING_NOISE
     ]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.layers.silver import snapshots
+from coinstrata.layers.silver import settled, with_quote_time
 from coinstrata.sources.lake import Lake
 
 DERIVED_LAYERS = ["silver", "gold"]
@@ -45,7 +45,7 @@ def reconcile(lake: Lake) -> DataFrame:
     corrected in silver differs from bronze.
     """
     layers = {
-        "bronze": snapshots(lake.bronze.read()),
+        "bronze": settled(with_quote_time(lake.bronze.read())),
         "silver": lake.silver.read(),
         "gold": lake.fact_prices.read().withColumnRenamed("coin_id", "id"),
     }

@@ -23,6 +23,7 @@ from coinstrata.reporting.measures import (
     roll_up,
     roll_up_names,
     sum_parts,
+    with_wide_amounts,
 )
 from coinstrata.reporting.star import Star
 from coinstrata.sources.lake import Lake
@@ -87,7 +88,7 @@ def ath_chart(facts: DataFrame, selection: Filters | None = None) -> DataFrame:
 def tier_donut(facts: DataFrame, selection: Filters | None = None) -> DataFrame:
     """The donut chart with each tier's percentage of the whole, largest first."""
     tiers = _with_market_cap(sum_parts(facts.where(passes(selection or {})), [TIER]))
-    whole = F.sum("cap_sum").over(Window.partitionBy())
+    whole = F.sum(widened(F.col("cap_sum"))).over(Window.partitionBy())
     share = ratio(F.col("cap_sum"), whole) * 100
     return tiers.select(TIER, measure("total_market_cap"), share.alias("share_pct")).orderBy(
         F.desc("total_market_cap"), TIER
@@ -95,8 +96,7 @@ def tier_donut(facts: DataFrame, selection: Filters | None = None) -> DataFrame:
 
 
 def _slices(facts: DataFrame) -> DataFrame:
-    amounts = {name: widened(F.col(name)) for name in ("market_cap", "total_volume")}
-    return materialize(sum_parts(facts.withColumns(amounts), ["name", TIER]))
+    return materialize(sum_parts(with_wide_amounts(facts), ["name", TIER]))
 
 
 def _name_visuals(names: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:

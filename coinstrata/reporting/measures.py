@@ -9,8 +9,7 @@
 
 No measure is rounded, and each is null over no facts. All are computed from partial sums that add
 up, so a coarser report can be rolled up from a finer one without reading the facts again. Totals
-keep the type of their column: for a history whose totals outgrow a bigint, pass facts whose
-amounts are :func:`~coinstrata.functions.numbers.widened`.
+keep the type of their column; see :func:`with_wide_amounts` for those that outgrow a bigint.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from coinstrata import schemas
 from coinstrata.functions.market import LARGE_CAP, PRICE_VS_ATH_PLACES
-from coinstrata.functions.numbers import last_place_units, ratio
+from coinstrata.functions.numbers import last_place_units, ratio, widened
 
 Filters = Mapping[str, Collection[object]]
 
@@ -60,6 +59,10 @@ def evaluate(
     if unknown := set(names) - set(MEASURES):
         raise ValueError(f"unknown measures: {', '.join(sorted(unknown))}")
     filters = dict(filters or {})
+    if unknown := {*by, *filters} - set(facts.columns):
+        raise ValueError(f"unknown columns: {', '.join(sorted(unknown))}")
+    if "total_market_cap" not in names:
+        facts = with_wide_amounts(facts, ["market_cap"])
     needs_large_caps = "large_cap_dominance" in names
     tier_filter = {TIER: filters.pop(TIER)} if needs_large_caps and TIER in filters else {}
     in_scope = passes(tier_filter)
@@ -88,6 +91,13 @@ def sum_metrics(
     return facts.where(passes(filters or {})).groupBy(*by).agg(*sums)
 
 
+def with_wide_amounts(
+    facts: DataFrame, amounts: Sequence[str] = ("market_cap", "total_volume")
+) -> DataFrame:
+    """Facts whose totals are decimals, which stay exact where a bigint would overflow."""
+    return facts.withColumns({name: widened(F.col(name)) for name in amounts})
+
+
 def passes(filters: Filters) -> Column:
     """Whether a row has an allowed value in every filtered column."""
     return reduce(and_, (_is_allowed(*entry) for entry in filters.items()), F.lit(True))

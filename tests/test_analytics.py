@@ -79,6 +79,17 @@ def test_a_constant_market_gives_no_beta(spark):
     assert_rows(betas, [("steady", 24, None, None), ("wild", 24, None, None)])
 
 
+def test_rounding_noise_in_a_constant_market_gives_no_beta_either(spark):
+    rows = []
+    for pair in range(25):
+        for offset, price in enumerate([10.0, 11.0]):
+            number = 3 * pair + offset
+            rows.append(quote("steady", number, current_price=price, market_cap=3 + 7 * pair))
+            rows.append(quote("wild", number, current_price=price + pair))
+    betas = comovement.market_betas(series(spark, rows))
+    assert_rows(betas, [("steady", 25, None, None), ("wild", 25, None, None)])
+
+
 def test_aliases_chain_through_names_and_tickers_but_not_between_them(spark):
     labels = [("a", "X", None), ("b", "X", "y"), ("c", "", "Y"), ("d", "Y", ""), ("e", "x", "X")]
     labels += [("f", "", None), ("c", "Renamed", None), ("g", "Renamed", " y")]

@@ -33,6 +33,7 @@ def test_only_a_json_array_of_objects_is_well_formed(spark):
     bodies += [f"{GOOD} trailing", f"{GOOD},{GOOD}", f"{GOOD}]", GOOD.replace('"', "'")]
     bodies += [f"{GOOD[:-1]}, {item}]" for item in ("null", "1", '""', "[]", "")]
     bodies += [with_text(f'"ath": {value}') for value in ("NaN", "01", "1.", "+1", '"a\tb"')]
+    bodies += [GOOD + ',[{"seal":0}]] <html>']
     found = verdicts(check_responses(responses(spark, *bodies)))
     assert_rows(found, [("malformed", None, None)] * len(bodies), ordered=True)
 
@@ -66,7 +67,7 @@ def test_an_error_status_outweighs_a_sound_body(spark):
 
 def test_values_are_typed_from_their_exact_text(spark):
     body = with_text(
-        r'"symbol": 1.50, "name": "café \"x\": 1", "market_cap": 9007199254740992.6,'
+        r'"\u0073ymbol": 1.50, "name": "café \"x\": 1", "market_cap": 9007199254740992.6,'
         r'"total_volume": "2.5", "market_cap_rank": 1e10, "current_price": " 1e-3", "ath": 7,'
         r'"id": "last", "platform": {"id": "inner"}'
     )

@@ -42,7 +42,7 @@ def test_text_that_names_no_instant_gives_null(spark):
     # Corrupted on purpose for this test.
     malformed = [None, "", "None", "now", "2024", "05:59:03", "2024-1-5", "1733810343"]
     malformed += ["2025-02-29T00:00:00.000Z", "2025-13-41T25:61:00.000Z"]
-    malformed += ["0000-01-01T00:00:00.000Z"]
+    malformed += ["0000-01-01T00:00:00.000Z", "2024-12-10T05:59:03.57NZ"]
     malformed += ["2024-12-10T05:59:03 Europe/Paris", "2024-12-10T05:59:03+25:00"]
     assert_maps(spark, parse_instant, schemas.STRING, dict.fromkeys(malformed))
 

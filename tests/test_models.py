@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coinstrata.analytics.series import coin_series, latest_day
+from coinstrata.analytics.series import coin_series, days_between, latest_day
 from coinstrata.models.anomalies import anomaly_scores
 from coinstrata.models.delisting import backtest_delisting
 from coinstrata.models.factors import factor_loadings
+from coinstrata.models.features import log_of, mean_between
 from coinstrata.models.forecast import backtest_volume
 from coinstrata.models.liquidity import fit_liquidity
 from coinstrata.models.segments import FEATURES, segment_coins
@@ -36,6 +37,15 @@ def with_other_values_after(bronze, last_kept_day):
     )
 
 
+@pytest.mark.parametrize("days", [(-6, 0), (-28, -1)])
+def test_means_from_running_sums_are_those_of_a_sliding_window(spark, odd_dir, days):
+    series, value = coin_series(read_bronze(spark, odd_dir)), log_of("market_cap")
+    assert_rows(
+        series.select("coin_id", "day", mean_between(value, *days)),
+        series.select("coin_id", "day", F.avg(value).over(days_between(*days))),
+    )
+
+
 def test_liquidity_coefficients_are_those_of_least_squares(spark):
     chance = random.Random(10)
     sample = [
@@ -197,3 +207,13 @@ def test_planted_errors_are_the_only_anomalies(spark):
         [("wild", day(20)), ("calm", day(59)), ("pegged", day(5)), ("new", day(0))],
     )
     assert flagged.where("coin_id = 'wild'").first().strongest_signal == "volume"
+
+
+def test_a_lone_glitch_is_caught_by_its_range_and_spares_its_neighbour(spark):
+    prices = dict.fromkeys(range(30), 1.0) | {40: 10.0, 50: 10.0, 51: 1.0}
+    rows = [quote("a", n, current_price=p, low_24h=0.9, high_24h=1.1) for n, p in prices.items()]
+    flagged = anomaly_scores(coin_series(frame(spark, rows))).where("is_anomaly")
+    assert_rows(
+        flagged.select("ingestion_date", "strongest_signal"),
+        [(day(40), "range"), (day(50), "range")],
+    )

@@ -38,7 +38,8 @@ def test_the_profile_tells_large_integers_apart_but_not_signed_zeros(spark):
 
 
 def test_reconciliation_finds_missing_dates_ignored_rows_and_changed_values(spark, lake):
-    deliver(lake, frame(spark, [quote("a", number, market_cap=1) for number in (0, 0, 1, 2)]))
+    tied = [quote("a", 0, market_cap=cap) for cap in (3, 2, 1, 4)]
+    deliver(lake, frame(spark, [*tied, quote("a", 1), quote("a", 2, market_cap=1)]))
     lake.bronze.append(frame(spark, [quote("ignored", 1)]))
     upsert_silver(lake, frame(spark, [quote("a", 2, hour=9, market_cap=2)]))
     append_delivery(lake, frame(spark, [quote("a", 3)]))

@@ -1,13 +1,11 @@
 """Measures and the dashboard against values worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from coinstrata.functions.numbers import widened
 from coinstrata.layers.silver import snapshots
 from coinstrata.plans.refresh import deliver
 from coinstrata.reporting import dashboard
-from coinstrata.reporting.measures import TIER, evaluate, sum_metrics
+from coinstrata.reporting.measures import TIER, evaluate, sum_metrics, with_wide_amounts
 from coinstrata.reporting.star import Star, label_snapshots
 from coinstrata.sources.lake import Lake
 from tests.builders import BILLION, day, frame, quote, two_day_market
@@ -60,9 +58,11 @@ def test_measures_over_no_facts_are_null(facts):
     assert evaluate(facts, by=["name"], filters={"name": ["Nobody"]}).collect() == []
 
 
-def test_an_unknown_measure_is_refused(facts):
+def test_an_unknown_measure_or_column_is_refused(facts):
     with pytest.raises(ValueError, match="median_price"):
         evaluate(facts, ["median_price"])
+    with pytest.raises(ValueError, match=TIER.upper()):
+        evaluate(facts, filters={TIER.upper(): ["Mid Cap"]})
 
 
 def test_top_coin_merges_namesakes_and_gives_ties_to_the_first_name(spark):
@@ -82,8 +82,8 @@ def test_a_filter_can_select_the_unnamed(spark):
 
 def test_widened_totals_stay_exact_beyond_a_bigint(spark):
     facts = labelled(spark, [quote("a", number, market_cap=2**62 + 1) for number in range(4)])
-    wide = facts.withColumn("market_cap", widened(F.col("market_cap")))
-    assert evaluate(wide, ["total_market_cap"]).first()[0] == 2**64 + 4
+    assert evaluate(with_wide_amounts(facts), ["total_market_cap"]).first()[0] == 2**64 + 4
+    assert evaluate(facts, ["large_cap_dominance"]).first()[0] == 100
     assert dashboard.overview(facts)["market_cap_card"].first().amount == 2.0**64
 
 
