@@ -1,5 +1,7 @@
 """Strict reading of a JSON array of objects, with every value kept as text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,15 +18,15 @@ _TYPE_BY_FIRST_CHARACTER = {
 }
 
 
-def parse_body(body: Column) -> Column:
-    """Parse a body for :func:`objects_of`. Keep the result as a column so it is parsed once.
+def parse_body(body: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """Parse a rewritten body for :func:`objects_of`. Keep the result as a column, to parse once.
 
     Spark stops reading after the first JSON value and would overlook anything behind it. The body
     is therefore put between two seals that hold its hash, and the second one is reached only if the
     body is exactly one value.
     """
     seal = F.concat(F.lit('[{"seal":'), F.xxhash64(body).cast("string"), F.lit("}]"))
-    sealed = F.concat(F.lit("["), seal, F.lit(","), body, F.lit(","), seal, F.lit("]"))
+    sealed = F.concat(F.lit("["), seal, F.lit(","), rewrite(body), F.lit(","), seal, F.lit("]"))
     return F.from_json(sealed, "array<array<map<string,string>>>", _STANDARD_JSON)
 
 

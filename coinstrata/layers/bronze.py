@@ -61,7 +61,7 @@ def check_responses(responses: DataFrame, payload: StructType = schemas.PAYLOAD)
     is_ok = F.col("verdict") == OK
     return (
         responses.withColumn(
-            "_parsed", F.when(was_answered(), parse_body(quote_numbers(F.col("body"))))
+            "_parsed", F.when(was_answered(), parse_body(F.col("body"), quote_numbers))
         )
         .withColumn("_objects", objects_of(F.col("_parsed")))
         .withColumns({"_missing": F.array_min(missing), "_unreadable": F.array_min(unreadable)})

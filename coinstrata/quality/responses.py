@@ -47,7 +47,7 @@ def schema_drift(responses: DataFrame, payload: StructType = schemas.PAYLOAD) ->
     A new key has a late first date, a vanished one an early last date, and an inconsistent one
     several types.
     """
-    parsed = json_bodies.parse_body(json_bodies.mark_strings(F.col("body")))
+    parsed = json_bodies.parse_body(F.col("body"), json_bodies.mark_strings)
     return (
         responses.where(was_answered())
         .select(utc_date(F.col("ingestion_ts")).alias("date"), parsed.alias("parsed"))

@@ -70,10 +70,10 @@ def test_a_merge_reads_the_stored_dates_and_the_delivery_once(spark, lake, odd_d
     assert final_plan(merge_silver(lake.silver.read(), delivery)).count("FileScan") == 2
 
 
-def test_each_body_is_parsed_once(spark, odd_dir):
+def test_each_body_is_rewritten_and_parsed_once(spark, odd_dir):
     rows = build_bronze(check_responses(read_responses(spark, odd_dir)))
-    assert final_plan(rows).count("from_json") == 1
-    assert final_plan(QUERIES["payload_schema_drift"](spark, odd_dir)).count("from_json") == 1
+    for plan in map(final_plan, [rows, QUERIES["payload_schema_drift"](spark, odd_dir)]):
+        assert plan.count("from_json") == plan.count("regexp_replace") == 1
 
 
 def test_a_volume_baseline_is_sorted_once(spark, odd_dir):
