@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that all executors can reach. It goes when the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/coinstrata-{uuid.uuid4().hex}"

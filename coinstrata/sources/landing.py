@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from coinstrata import schemas
 from coinstrata.functions.instants import utc_midnight
+from coinstrata.sources.folders import is_file
 
 LAYOUTS = ("parquet", "json", "bodies")
 _HTTP_OK = 200
@@ -45,9 +46,8 @@ def stream_files(
     reader = spark.readStream.schema(schema).option("mode", "FAILFAST").format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern, so the last name is written as a pattern.
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.load(f"{parent}{separator}{{{name}}}")
+    # The file source takes a folder or a pattern, so a single file is written as a pattern.
+    return reader.load(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
 
 
 def _read_bodies(spark: SparkSession, path: str, fetched_at: dt.datetime | None) -> DataFrame:

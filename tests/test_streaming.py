@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from coinstrata import schemas
 from coinstrata.layers.bronze import build_bronze, check_responses
@@ -70,6 +70,11 @@ def stream_with_a_crash(spark, lake, tmp_path, monkeypatch):
     return run
 
 
+def test_a_mistyped_landing_folder_fails_instead_of_streaming_nothing(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_files(spark, str(tmp_path / "lnading"), schemas.BRONZE)
+
+
 def test_each_response_is_stored_exactly_once(spark, lake, stream_with_a_crash):
     landed = [response(n, [coin("a"), coin(str(n % 2))], n % 3, hour=n) for n in range(8)]
     landed += [response(n, "[]") for n in range(8, 11)]
