@@ -7,7 +7,7 @@ number of passes grows with the logarithm of the longest chain, and the edges ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.operators.reuse import materialize
+from coinstrata.operators.reuse import materialize, workspace
 from coinstrata.operators.skew import with_group_aggregate
 
 
@@ -20,12 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     edges = edges.where(F.col("node") != F.col("neighbour"))
-    while True:
-        edges = materialize(edges.distinct())
-        is_settled, highest_degree = _inspect(edges)
-        if is_settled:
-            return edges.withColumnRenamed("neighbour", "component")
-        edges = _small_star(_large_star(edges, highest_degree), highest_degree)
+    with workspace(links.sparkSession) as store:
+        while True:
+            edges = store(edges.distinct())
+            is_settled, highest_degree = _inspect(edges)
+            if is_settled:
+                return materialize(edges.withColumnRenamed("neighbour", "component"))
+            edges = _small_star(_large_star(edges, highest_degree), highest_degree)
 
 
 def _from_both_ends(edges: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Computing a result once when it is used several times. Both ways survive a lost executor."""
+"""Computing a result once when it is used several times. All ways survive a lost executor."""
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata.sources.folders import scratch_folder
+from coinstrata.sources.folders import scratch_folder, short_lived_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -13,10 +16,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and gives the optimizer the true size of the result.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables last only for one ``with`` block."""
+    numbers = itertools.count()
+    with short_lived_folder(spark) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
 @contextmanager
@@ -27,3 +35,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -59,6 +59,20 @@ def join_spread(
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= largest_broadcast:
         return rows.join(F.broadcast(lookup), key)
+    return join_salted(rows, lookup, [key], spread_by)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join in which the ``rows`` of each key are split by ``spread_by``.
+
+    Lookup rows are copied only to the pieces that exist. ``rows`` is read twice.
+    """
     salted = rows.withColumn("_salt", salt(spread_by, shuffle_partitions(rows.sparkSession)))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

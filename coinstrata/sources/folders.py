@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,16 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small new file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that all executors can reach. It goes when the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/coinstrata-{uuid.uuid4().hex}"
@@ -33,6 +45,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new scratch folder for one ``with`` block, and remove it afterwards."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
