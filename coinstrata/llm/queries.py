@@ -4,10 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.llm import recipe
+from coinstrata.llm.decontamination import find_leaks, flag_contaminated
+from coinstrata.llm.html_extraction import extract_main_text
+from coinstrata.llm.jaccard_join import jaccard_groups
 from coinstrata.llm.line_dedup import remove_frequent_lines
+from coinstrata.llm.quality_classifier import QualityClassifier
 from coinstrata.llm.quality_rules import assess_quality
 from coinstrata.llm.recipe import read_table
+from coinstrata.llm.substring_dedup import remove_repeats
 from coinstrata.llm.token_files import with_checksums
+from coinstrata.llm.toxicity import ToxicityModel
+
+PREDICTED_FROM = 0.7
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,17 +23,57 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(read_table(spark, data_dir, "documents")).drop("clean_text", "document")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one most completely."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(documents, leaks)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and its number of direct links."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score. A quarter of them are held out of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = QualityClassifier.train(documents, _labels(spark, data_dir, "quality").where(~held_out))
+    return _predictions(model.score(documents), held_out)
+
+
 def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents hold."""
     stripped = remove_frequent_lines(read_table(spark, data_dir, "documents"), min_documents=10)
     return stripped.select("doc_id", "n_lines", "n_dropped", _digest("text"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "partner_id", "n_shared_lines")
+
+
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum in the token files, as read back from them."""
     return with_checksums(recipe.encode(read_table(spark, data_dir, "documents")))
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 13 words that an earlier one holds."""
+    trimmed = remove_repeats(read_table(spark, data_dir, "documents"), window=13)
+    return trimmed.select("doc_id", "n_words", "n_removed", _digest("text"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned toxicity score. A third of them are held out of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = ToxicityModel.train(documents, _labels(spark, data_dir, "toxic").where(~held_out))
+    n_offending = F.size("offending").cast("long").alias("n_offending_sentences")
+    return _predictions(model.score(documents), held_out, n_offending)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     plan = recipe.mix(read_table(spark, data_dir, "documents"))
@@ -33,5 +81,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "rate")
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
+
+
+def _labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(scores: DataFrame, held_out: Column, *more: Column) -> DataFrame:
+    predicted = (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *more)
+
+
 def _digest(text: str) -> Column:
     return F.sha2(text, 256).alias("kept_sha256")

@@ -66,6 +66,13 @@ class Words:
         """Whether a window of ``length`` words from each word stays within its text."""
         return np.repeat(self.bounds[1:] - length, self.counts()) >= np.arange(len(self))
 
+    def spelled(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen words as strings."""
+        cuts = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = pa.py_buffer(cuts), pa.py_buffer(self.data)
+        words_and_gaps = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+        return words_and_gaps.take(2 * chosen).cast(pa.string())
+
     def hashes(self, seed: int = 0, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its stem of ``first_bytes`` bytes."""
         eight_bytes = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
