@@ -51,6 +51,11 @@ def split_batch(batch: pa.RecordBatch, text: str, batch_bytes: int = BATCH_BYTES
         yield batch.slice(start, end - start)
 
 
+def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Tuples as a batch with the columns of ``schema``."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 def text_sizes(texts: pa.Array) -> np.ndarray:
     """The UTF-8 bytes of each text, 0 for null."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from coinstrata.llm.batches import Batches, map_batches
 from coinstrata.llm.columns import whole_text
@@ -25,11 +26,8 @@ from coinstrata.operators.reuse import materialize
 from coinstrata.operators.skew import salt
 
 _COSINES_AT_ONCE = 2**20
-_LEAKS = (
-    "doc_id long, text_hash long, item_id long, kind string, overlap double, "
-    "answer_found boolean, cosine double, start_word long"
-)
-_LEAK_FIELDS = pa.schema(
+_PAIRS_AT_ONCE = 2**12
+_LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
         "text_hash": pa.int64(),
@@ -56,7 +54,7 @@ class LeakSettings:
     The benchmark is broadcast in blocks of about ``block_bytes``, with one scan for each.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.3
     copy_overlap: float = 0.8
     paraphrase_overlap: float = 0.5
     answer_words: int = 4
@@ -143,9 +141,9 @@ def _search(
     def leaks(batches: Batches) -> Batches:
         searcher = _Searcher(space.value, block.value, settings)
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(searcher.leaks(batch), _LEAK_FIELDS)
+            yield pa.RecordBatch.from_pylist(searcher.leaks(batch), _LEAKS)
 
-    return map_batches(rows, leaks, _LEAKS)
+    return map_batches(rows, leaks, from_arrow_schema(_LEAKS))
 
 
 class _Searcher:
@@ -157,7 +155,7 @@ class _Searcher:
         self._item_ids = items["item_id"].to_pylist()
         self._items = Passages.cut(items["text"], space.settings)
         self._answers = Passages.cut(items["answer"], space.settings)
-        self._vectors = space.embed(self._items)
+        self._vectors = space.embed_queries(self._items)
 
     def leaks(self, batch: pa.RecordBatch) -> list[dict]:
         """The largest leak of each item in each document of the batch."""
@@ -182,8 +180,22 @@ class _Searcher:
         for start in range(0, len(vectors), step):
             cosines = (vectors[start : start + step] @ self._vectors.T).ravel()
             close = np.flatnonzero(cosines >= self._settings.min_cosine)
-            rows, queries = np.divmod(close, len(self._vectors))
-            yield from zip((start + rows).tolist(), queries.tolist(), cosines[close].tolist())
+            for pairs in np.split(close, range(_PAIRS_AT_ONCE, len(close), _PAIRS_AT_ONCE)):
+                rows, queries = np.divmod(pairs, len(self._vectors))
+                is_real = self._share_words(passages.terms(start + rows), queries)
+                columns = start + rows[is_real], queries[is_real], cosines[pairs[is_real]]
+                yield from zip(*(column.tolist() for column in columns))
+
+    def _share_words(self, terms: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Whether passages hold enough of their queries' words to be worth aligning.
+
+        Half the bar of a paraphrase leaves room for a leak that straddles two passages.
+        """
+        wanted = self._items.terms(queries)
+        weights = self._space.idf[wanted]
+        is_held = np.logical_or.reduce([wanted == column[:, None] for column in terms.T])
+        bar = self._settings.paraphrase_overlap / 2
+        return (weights * is_held).sum(axis=1) >= bar * weights.sum(axis=1)
 
     def _verify(self, document: np.ndarray, start: int, query: int) -> dict | None:
         """Compare an item with the part of a document where a candidate passage puts it."""
@@ -194,7 +206,8 @@ class _Searcher:
             return None
         begin, slack = start - offset, passage_words + len(words) // 4
         region = document[max(begin - slack, 0) : begin + len(words) + slack]
-        overlap = common_length(region.tolist(), words) / len(words)
+        common = common_length(region.tolist(), words)
+        overlap = common / len(words)
         answer = self._answers.words_of(item)
         if not len(answer):
             answer = self._items.words_of(item)[-settings.answer_words :]
@@ -203,7 +216,7 @@ class _Searcher:
             kind = "copy"
         elif overlap >= settings.paraphrase_overlap and answer_found:
             kind = "paraphrase"
-        elif self._is_excerpt(document, start, words[offset : offset + passage_words], overlap * len(words)):
+        elif self._is_excerpt(document, start, words[offset : offset + passage_words], common):
             kind = "excerpt"
         else:
             return None

@@ -6,7 +6,7 @@ and a lost task only repeats its own round.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -41,17 +41,18 @@ class Training:
 
     At most ``max_documents`` labelled documents are drawn, and features are hashed into
     ``2 ** feature_bits`` weights. ``alpha`` and ``beta`` set the learning rates, ``l1`` and ``l2``
-    the penalties. In each of the ``rounds`` a part goes through its rows in batches of
-    ``batch_size``, and a small part does so again until it has made ``min_steps`` updates.
+    the penalties, and no weight falls below ``lowest_weight``. In a round, each part of about
+    ``part_bytes`` goes through its rows in batches of ``batch_size``, and a small part does so
+    again until it has made ``min_steps`` updates.
     """
 
     alpha: float
     beta: float
     l1: float
     l2: float = 0.0
+    lowest_weight: float = -math.inf
     feature_bits: int = 18
     max_documents: int = 20_000
-    rounds: int = 3
     batch_size: int = 16
     min_steps: int = 300
     part_bytes: int = 8 * 2**20
@@ -62,13 +63,17 @@ Slopes = Callable[[Instances, np.ndarray, np.ndarray], np.ndarray]
 
 
 def fit(
-    documents: DataFrame, labels: DataFrame, featurize: Featurize, slopes: Slopes, how: Training
+    documents: DataFrame,
+    labels: DataFrame,
+    featurize: Featurize,
+    rounds: Sequence[Slopes],
+    how: Training,
 ) -> np.ndarray:
     """Weights learned from ``labels``, which has the columns ``doc_id`` and ``label``, 0 or 1.
 
-    ``slopes(instances, margins, labels)`` is the derivative of the loss by each vector's margin.
-    Other labels, null too, are ignored, and those of one document are averaged. Without any
-    labelled document all weights are 0.
+    Each of the ``rounds`` is given as a function of instances, margins and labels: the derivative
+    of its loss by every margin. Other labels, null too, are ignored, and those of one document are
+    averaged. Without any labelled document all weights are 0.
     """
     known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     per_document = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -76,7 +81,7 @@ def fit(
     sample = sample_texts(documents, present, how.max_documents).select("text", "label")
     state = np.zeros((2, 2**how.feature_bits))
     with dealt_into_parts(sample, how.part_bytes) as parts:
-        for _ in range(how.rounds):
+        for slopes in rounds:
             state += parts.sum(partial(_train_part, featurize, slopes, how), state) / parts.count
     return _weights(*state, how).astype(np.float32)
 
@@ -94,7 +99,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def _weights(z: np.ndarray, n: np.ndarray, how: Training) -> np.ndarray:
     """The regularised leader, given the sums of adjusted gradients and of squared gradients."""
     shrunk = np.sign(z) * np.maximum(np.abs(z) - how.l1, 0)
-    return -shrunk / ((how.beta + np.sqrt(n)) / how.alpha + how.l2)
+    return np.maximum(-shrunk / ((how.beta + np.sqrt(n)) / how.alpha + how.l2), how.lowest_weight)
 
 
 def _train_part(

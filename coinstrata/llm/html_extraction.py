@@ -8,18 +8,20 @@ Pages are parsed once, and their lines shuffled once into ranges of URL order. A
 many ranges, and the pages at the ends of a range are lent to the next, so the pairing is exact.
 """
 
-import os
-import re
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from functools import partial
 from itertools import chain
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from coinstrata.llm.batches import Batches, map_batches
+from coinstrata.llm.batches import Batches, batch_of, map_batches
 from coinstrata.llm.html_lines import Role, visible_lines
 from coinstrata.llm.subsequence import common_positions
 from coinstrata.operators.skew import shuffle_partitions
@@ -27,11 +29,26 @@ from coinstrata.operators.skew import shuffle_partitions
 _RANGES_PER_PARTITION = 8
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _SEPARATOR = "\x01"
-_PARSED = (
-    "range int, is_lent boolean, place string, page_id long, url string, "
-    "lines array<string>, roles array<tinyint>"
+_PARSED = pa.schema(
+    {
+        "range": pa.int32(),
+        "is_lent": pa.bool_(),
+        "place": pa.string(),
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "lines": pa.list_(pa.string()),
+        "roles": pa.list_(pa.int8()),
+    }
+)
+_EXTRACTED = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "text": pa.string(),
+        "partner_id": pa.int64(),
+        "n_shared_lines": pa.int64(),
+    }
 )
-_EXTRACTED = "page_id long, url string, text string, partner_id long, n_shared_lines long"
 
 
 class _Page(NamedTuple):
@@ -43,6 +60,9 @@ class _Page(NamedTuple):
     lines: list[str]
     roles: list[Role]
 
+    def host(self) -> str:
+        return self.place.partition(_SEPARATOR)[0]
+
     def content(self) -> list[int]:
         """The lines that the markup leaves: the article if one is marked, else the unmarked."""
         least = Role.ARTICLE if max(self.roles, default=0) >= Role.ARTICLE else Role.UNMARKED
@@ -62,11 +82,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     placed = pages.select(F.col("page_id").cast("long"), "url", "html", _place().alias("place"))
     borders = pages.sparkSession.sparkContext.broadcast(_range_borders(placed))
-    parsed = map_batches(
-        placed, lambda batches: _parse(batches, *borders.value), _PARSED, text="html"
-    )
-    in_order = parsed.repartition("range").sortWithinPartitions("range", "place")
-    return in_order.mapInArrow(_difference, _EXTRACTED)
+    parsed = map_batches(placed, partial(_parse, borders), from_arrow_schema(_PARSED), text="html")
+    dealt = parsed.repartitionById(shuffle_partitions(pages.sparkSession), "range")
+    in_order = dealt.sortWithinPartitions("range", "place")
+    return in_order.mapInArrow(_difference, from_arrow_schema(_EXTRACTED))
 
 
 def _place() -> Column:
@@ -90,9 +109,8 @@ def _range_borders(placed: DataFrame) -> tuple[list[str], list[str]]:
     return [first for first, _ in borders], [last for _, last in borders]
 
 
-def _parse(batches: Batches, firsts: list[str], lasts: list[str]) -> Batches:
-    types = [pa.int32(), pa.bool_(), pa.string(), pa.int64(), pa.string()]
-    types += [pa.list_(pa.string()), pa.list_(pa.int8())]
+def _parse(borders: Broadcast, batches: Batches) -> Batches:
+    firsts, lasts = borders.value
     for batch in batches:
         parsed = []
         for row in batch.to_pylist():
@@ -104,20 +122,21 @@ def _parse(batches: Batches, firsts: list[str], lasts: list[str]) -> Batches:
                 parsed.append(page._replace(range=own - 1, is_lent=True))
             if place == lasts[own]:
                 parsed.append(page._replace(range=own + 1, is_lent=True))
-        yield _batch(parsed, _Page._fields, types)
+        yield batch_of(parsed, _PARSED)
 
 
 def _difference(batches: Batches) -> Batches:
-    names = re.findall(r"(\w+) \w+", _EXTRACTED)
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+    """Walk over sorted pages, keeping only the last two from one batch to the next."""
     arrivals = ([_Page(**row) for row in batch.to_pylist()] for batch in batches)
     pages: list[_Page | None] = [None]
     for arrived in chain(arrivals, [[None]]):
         pages = pages[-2:] + arrived
-        trios = zip(pages, pages[1:], pages[2:])
-        texts = [_extract(page, (before, after)) for before, page, after in trios if not page.is_lent]
-        if texts:
-            yield _batch(texts, names, types)
+        texts = [
+            _extract(page, (before, after))
+            for before, page, after in zip(pages, pages[1:], pages[2:])
+            if not page.is_lent
+        ]
+        yield batch_of(texts, _EXTRACTED)
 
 
 def _extract(page: _Page, neighbours: Iterable[_Page | None]) -> tuple:
@@ -131,16 +150,10 @@ def _extract(page: _Page, neighbours: Iterable[_Page | None]) -> tuple:
     return page.page_id, page.url, "\n".join(kept), partner_id, len(shared)
 
 
-def _nearest_first(page: _Page, neighbours: Iterable[_Page | None]) -> Iterator[_Page]:
-    host = page.place.partition(_SEPARATOR)[0]
+def _nearest_first(page: _Page, neighbours: Iterable[_Page | None]) -> list[_Page]:
     on_host = [
         other
         for other in neighbours
-        if host and other and other.range == page.range and other.place.startswith(host + _SEPARATOR)
+        if other and page.host() and (other.range, other.host()) == (page.range, page.host())
     ]
-    on_host.sort(key=lambda other: -len(os.path.commonprefix([page.place, other.place])))
-    return iter(on_host)
-
-
-def _batch(rows: list[tuple], names: Iterable[str], types: list[pa.DataType]) -> pa.RecordBatch:
-    return pa.record_batch(list(map(pa.array, zip(*rows), types)), list(names))
+    return sorted(on_host, key=lambda other: -len(commonprefix([page.place, other.place])))

@@ -27,14 +27,15 @@ class LatentSettings:
 
     Words are hashed into ``2 ** term_bits`` terms, whose frequencies are counted over the whole
     corpus. The SVD makes ``passes`` passes over the queries and at most ``sample_documents``
-    documents, the two sides weighing the same.
+    documents, which together weigh ``sample_weight`` times as much as the queries.
     """
 
     passage_words: int = 32
     term_bits: int = 15
-    rank: int = 128
-    passes: int = 3
+    rank: int = 256
+    passes: int = 2
     sample_documents: int = 4000
+    sample_weight: float = 0.25
     part_bytes: int = 8 * 2**20
     seed: int = 0
 
@@ -75,11 +76,16 @@ class Passages:
         """The word hashes of one text."""
         return self.hashes[self.word_bounds[text] : self.word_bounds[text + 1]]
 
-    def terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def terms(self, chosen: np.ndarray) -> np.ndarray:
         """The terms of the chosen passages, one row each."""
         firsts = self.firsts[chosen]
         return np.hstack([self.halves[firsts], self.halves[firsts + 1]])
 
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each passage's words of a value per term."""
+        sums = values[self.halves].sum(axis=1)
+        return sums[self.firsts] + sums[self.firsts + 1]
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product of the passages' term counts with a matrix of one row per term."""
         sums = np.zeros((len(self.halves), matrix.shape[1]), np.float32)
@@ -106,11 +112,10 @@ class LatentSpace:
         idf = _inverse_frequencies(documents.select("text").union(queries.select("text")), settings)
         ids = documents.select("doc_id").distinct()
         sample = sample_texts(documents, ids, settings.sample_documents)
-        sizes = min(ids.count(), settings.sample_documents), queries.count()
-        sample, queries = (
-            side.select("text", F.lit(1 / max(size, 1)).alias("weight"))
-            for side, size in zip((sample, queries), sizes)
-        )
+        sampled = max(min(ids.count(), settings.sample_documents), 1)
+        weight = F.lit(settings.sample_weight * queries.count() / sampled)
+        sample = sample.select("text", weight.alias("weight"))
+        queries = queries.select("text", F.lit(1.0).alias("weight"))
         shape = len(idf), min(settings.rank + _OVERSAMPLING, len(idf))
         product = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
         with dealt_into_parts(sample.union(queries), settings.part_bytes) as parts:
@@ -121,10 +126,18 @@ class LatentSpace:
         return cls(settings, idf, idf[:, None] * (basis @ rotation[:, ::-1][:, : settings.rank]))
 
     def embed(self, passages: Passages) -> np.ndarray:
-        """One unit vector per passage, so that dot products are cosines."""
-        vectors = passages.times(self.term_vectors)
-        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        return vectors / np.maximum(lengths, 1e-12)[:, None]
+        """The projection of each passage's TF-IDF vector, scaled by its length before that.
+
+        What the space cannot express thus still counts against a passage, and one rare word in
+        common does not make it look like a match.
+        """
+        lengths = np.sqrt(passages.total(self.idf**2))
+        return passages.times(self.term_vectors) / np.maximum(lengths, 1e-12)[:, None]
+
+    def embed_queries(self, passages: Passages) -> np.ndarray:
+        """Vectors whose products with embedded passages estimate cosines; 1 for an exact copy."""
+        vectors = self.embed(passages)
+        return vectors / np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-12)[:, None]
 
 
 def _inverse_frequencies(texts: DataFrame, settings: LatentSettings) -> np.ndarray:
@@ -155,7 +168,7 @@ def _gram_product(
     for whole in part.to_batches():
         for batch in split_batch(whole, "text"):
             passages = Passages.cut(batch["text"], settings)
-            energies = np.bincount(passages.owners, (idf[passages.terms()] ** 2).sum(axis=1))
+            energies = np.bincount(passages.owners, passages.total(idf**2))
             weights = batch["weight"].to_numpy()[passages.owners] / energies[passages.owners]
             projected = (passages.times(scaled) * weights[:, None]).T
             by_half = np.zeros((basis.shape[1], len(passages.halves)))

@@ -37,10 +37,14 @@ class QualityClassifier:
 
     @classmethod
     def train(
-        cls, documents: DataFrame, labels: DataFrame, how: Training = QUALITY_TRAINING
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        how: Training = QUALITY_TRAINING,
+        rounds: int = 3,
     ) -> "QualityClassifier":
         """Learn from ``labels`` (``doc_id``, ``label``). Without any, every score is one half."""
-        return cls(fit(documents, labels, _featurize, _log_loss_slopes, how))
+        return cls(fit(documents, labels, _featurize, [_log_loss_slopes] * rounds, how))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability of label 1, for every row.

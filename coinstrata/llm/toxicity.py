@@ -3,9 +3,11 @@
 A logistic model on hashed words and word stems gives each sentence a probability, and a document is
 toxic if any of its sentences is: ``1 - prod(1 - p)``, the noisy-or. Training sees only document
 labels, yet must explain them by single sentences, so the model can point those out afterwards.
+Weights are never negative, so padding an insult with harmless words does not hide it.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,15 @@ from coinstrata.llm.batches import Batches, map_batches
 from coinstrata.llm.ftrl import Instances, Training, feature_slots, fit, sigmoid
 from coinstrata.llm.words import BY_LETTERS, Words, bounds_of, fold, list_array, text_bytes
 
-TOXICITY_TRAINING = Training(alpha=1.0, beta=1.0, l1=1.0, feature_bits=20)
+TOXICITY_TRAINING = Training(alpha=1.0, beta=1.0, l1=2.0, lowest_weight=0.0, feature_bits=20)
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 # Sentences start out as nearly harmless, or a long document would be toxic by its length alone.
-_PRIOR_MARGIN = -7.0
+_PRIOR_MARGIN = -9.0
+# The share of toxic sentences that a labeller is supposed to notice, round by round. Were it 1 from
+# the start, the first one found would explain a label away and the others would teach nothing.
+_NOTICED = (0.3, 1.0, 1.0)
+_ALMOST_ONE = np.nextafter(1, 0)
 _SCORED = (
     "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>"
 )
@@ -38,7 +44,8 @@ class ToxicityModel:
         cls, documents: DataFrame, labels: DataFrame, how: Training = TOXICITY_TRAINING
     ) -> "ToxicityModel":
         """Learn from ``labels`` (``doc_id``, ``label``). Without any, all sentences score alike."""
-        return cls(fit(documents, labels, _featurize, _noisy_or_slopes, how))
+        rounds = [partial(_noisy_or_slopes, share) for share in _NOTICED]
+        return cls(fit(documents, labels, _featurize, rounds, how))
 
     def score(self, documents: DataFrame, sentence_threshold: float = 0.5) -> DataFrame:
         """``doc_id``, ``score`` and the ``offending`` sentences of every row.
@@ -58,8 +65,7 @@ class ToxicityModel:
 def _score_batch(batch: pa.RecordBatch, weights: np.ndarray, threshold: float) -> pa.RecordBatch:
     sentences, bounds = _sentences(batch["text"])
     instances = _instances(sentences, bounds, len(weights).bit_length() - 1)
-    margins = instances.dot(weights)
-    chances = sigmoid(margins + _PRIOR_MARGIN)
+    chances = sigmoid(instances.dot(weights) + _PRIOR_MARGIN)
     found = np.flatnonzero(chances >= threshold)
     positions = bounds_of(pc.utf8_length(sentences).to_numpy())
     origins = positions[bounds[instances.texts[found]]]
@@ -70,7 +76,7 @@ def _score_batch(batch: pa.RecordBatch, weights: np.ndarray, threshold: float) -
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "score": _noisy_or(instances, margins, len(batch)),
+            "score": _noisy_or(chances, instances.texts, len(batch)),
             "offending": list_array(np.searchsorted(found, bounds), offending),
         }
     )
@@ -97,7 +103,7 @@ def _featurize(texts: pa.Array, feature_bits: int) -> Instances:
 def _instances(sentences: pa.Array, bounds: np.ndarray, feature_bits: int) -> Instances:
     words = Words.split(fold(sentences), BY_LETTERS)
     owners, sizes = words.owners(), words.ends - words.starts
-    kinds = [(owners, words.hashes()), (np.arange(len(sentences)), np.zeros(len(sentences), "u8"))]
+    kinds = [(owners, words.hashes())]
     for stem in _STEM_BYTES:
         has_stem = sizes >= stem
         kinds.append((owners[has_stem], words.hashes(seed=stem, first_bytes=stem)[has_stem]))
@@ -107,12 +113,16 @@ def _instances(sentences: pa.Array, bounds: np.ndarray, feature_bits: int) -> In
     return Instances(rows.astype(np.int32), slots, np.ones(len(rows), np.float32), texts)
 
 
-def _noisy_or(instances: Instances, margins: np.ndarray, documents: int) -> np.ndarray:
-    surprise = np.logaddexp(0, margins + _PRIOR_MARGIN)
-    return -np.expm1(-np.bincount(instances.texts, surprise, documents).astype(float))
+def _noisy_or(chances: np.ndarray, texts: np.ndarray, n_texts: int) -> np.ndarray:
+    log_harmless = np.log1p(-np.minimum(chances, _ALMOST_ONE))
+    return 0.0 - np.expm1(np.bincount(texts, log_harmless, n_texts))
 
 
-def _noisy_or_slopes(instances: Instances, margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _noisy_or_slopes(
+    share: float, instances: Instances, margins: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
     """The derivative of a document's log loss by the margin of each of its sentences."""
-    scores = np.maximum(_noisy_or(instances, margins, len(labels)), np.finfo(float).tiny)
-    return sigmoid(margins + _PRIOR_MARGIN) * (1 - labels / scores)[instances.texts]
+    chances = np.minimum(sigmoid(margins + _PRIOR_MARGIN), _ALMOST_ONE)
+    noticed = share * chances
+    scores = np.maximum(_noisy_or(noticed, instances.texts, len(labels)), np.finfo(float).tiny)
+    return noticed * (1 - chances) / (1 - noticed) * (1 - labels / scores)[instances.texts]
