@@ -76,15 +76,19 @@ class Passages:
         """The word hashes of one text."""
         return self.hashes[self.word_bounds[text] : self.word_bounds[text + 1]]
 
-    def terms(self, chosen: np.ndarray) -> np.ndarray:
+    def terms(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The terms of the chosen passages, one row each."""
         firsts = self.firsts[chosen]
         return np.hstack([self.halves[firsts], self.halves[firsts + 1]])
 
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """The sum over each passage's words of a value per term."""
-        sums = values[self.halves].sum(axis=1)
-        return sums[self.firsts] + sums[self.firsts + 1]
+    def energies(self, idf: np.ndarray) -> np.ndarray:
+        """The squared length of each passage's TF-IDF vector."""
+        terms = np.sort(self.terms(slice(None)), axis=1).T.copy()
+        # A term's occurrences weigh 1, 3, 5, ..., which adds up to the square of their number.
+        weights = np.ones(terms.shape, np.float32)
+        for at in range(1, len(terms)):
+            weights[at] += (terms[at] == terms[at - 1]) * (weights[at - 1] + 1)
+        return (weights * (idf**2)[terms]).sum(axis=0)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product of the passages' term counts with a matrix of one row per term."""
@@ -131,7 +135,7 @@ class LatentSpace:
         What the space cannot express thus still counts against a passage, and one rare word in
         common does not make it look like a match.
         """
-        lengths = np.sqrt(passages.total(self.idf**2))
+        lengths = np.sqrt(passages.energies(self.idf))
         return passages.times(self.term_vectors) / np.maximum(lengths, 1e-12)[:, None]
 
     def embed_queries(self, passages: Passages) -> np.ndarray:
@@ -168,7 +172,7 @@ def _gram_product(
     for whole in part.to_batches():
         for batch in split_batch(whole, "text"):
             passages = Passages.cut(batch["text"], settings)
-            energies = np.bincount(passages.owners, passages.total(idf**2))
+            energies = np.bincount(passages.owners, passages.energies(idf))
             weights = batch["weight"].to_numpy()[passages.owners] / energies[passages.owners]
             projected = (passages.times(scaled) * weights[:, None]).T
             by_half = np.zeros((basis.shape[1], len(passages.halves)))

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstrata.llm.batches import prepare_workers
 from coinstrata.llm.columns import group_key, whole_text, word_count
 from coinstrata.operators.reuse import Store, materialize, workspace
 from coinstrata.operators.skew import shuffle_partitions
@@ -184,17 +185,30 @@ def _round_rates(histogram: DataFrame, tilts: DataFrame, max_copies: int) -> Dat
     cells = histogram.join(tilts, "group").select(
         "group", "size", "documents", "source_size", "target", _rate(max_copies).alias("rate")
     )
+    prepare_workers(cells.sparkSession)
     schema = cells.withColumn("rounded_up", F.lit(None).cast("long")).schema
     return cells.groupBy("group").applyInPandas(_diffuse_rounding_error, schema)
 
 
 def _diffuse_rounding_error(cells: pd.DataFrame) -> pd.DataFrame:
-    """Round from the longest size to the shortest, each making up the error of those before."""
+    """Round from the longest size to the shortest, each making up the error of those before.
+
+    A size is rounded the other way if the shorter ones could not make up its own error.
+    """
     cells = cells.sort_values("size", ascending=False)
-    owed = cells["target"].iloc[0] - (cells["rate"] * cells["size"] * cells["documents"]).sum()
-    rounded_up = []
-    for size, documents, fraction in zip(cells["size"], cells["documents"], cells["rate"] % 1):
-        owed += fraction * size * documents
-        rounded_up.append(min(max(round(owed / size), 0), documents) if fraction else 0)
-        owed -= rounded_up[-1] * size
+    fractions, words = cells["rate"] % 1, cells["size"] * cells["documents"]
+    missing = cells["target"].iloc[0] - (cells["rate"] // 1 * words).sum()
+    room, owed, rounded_up = words[fractions > 0].sum(), 0.0, []
+    for size, documents, fraction in zip(cells["size"], cells["documents"], fractions):
+        count = 0
+        if fraction:
+            room -= size * documents
+            owed += fraction * size * documents
+            fewest, most = math.ceil((missing - room) / size), math.floor(missing / size)
+            if fewest > most:
+                fewest = most = round((missing - room / 2) / size)
+            count = min(max(round(owed / size), fewest, 0), max(most, 0), documents)
+        rounded_up.append(count)
+        owed -= count * size
+        missing -= count * size
     return cells.assign(rounded_up=rounded_up)
