@@ -11,7 +11,6 @@ from coinstrata.operators.dates import join_per_date
 from coinstrata.operators.reuse import materialize
 
 FEWEST_PAIRED_DAYS = 20
-LARGEST_CORRELATION_MATRIX = 1_000
 
 
 def market_index(series: DataFrame, calendar: DataFrame, base_level: float = 100) -> DataFrame:
@@ -68,8 +67,6 @@ def top_list_correlations(
     The history is cut down to the listed coins before anything is shuffled, so the pairs depend on
     ``size`` and the calendar alone, not on the number of coins in the market.
     """
-    if size > LARGEST_CORRELATION_MATRIX:
-        raise ValueError(f"a correlation matrix holds at most {LARGEST_CORRELATION_MATRIX} coins")
     latest = bronze.agg(F.max("ingestion_date")).first()[0]
     latest_listing = coin_series(bronze.where(F.col("ingestion_date") == F.lit(latest)))
     listed = top_list(latest_listing, size).select(F.col("coin_id").alias("id"))

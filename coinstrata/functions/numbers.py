@@ -1,5 +1,7 @@
 """Null-safe arithmetic, exact aggregates and numbers read from text."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -88,8 +90,27 @@ def to_integer(text: Column, integer_type: DataType) -> Column:
     """Text as an integer, halves going to the even side; null if unreadable or out of range."""
     # Extreme exponents are settled on the double, because a decimal would spell out every digit.
     size = F.abs(text.try_cast("double"))
-    nearest = F.bround(text.try_cast("decimal(38,18)"), 0).try_cast(integer_type)
+    nearest = F.bround(_off_false_halves(text), 0).try_cast(integer_type)
     return F.when(
         is_numeric_text(text),
         F.when(size < 0.5, F.lit(0).cast(integer_type)).when(size < _BEYOND_BIGINT, nearest),
     )
+
+
+def _off_false_halves(text: Column) -> Column:
+    """Text as a decimal that lies on a half only if the text does.
+
+    A decimal keeps 18 places. Where they show a half, all digits of the text tell on which side of
+    it the number lies.
+    """
+    value = text.try_cast("decimal(38,18)")
+    given, kept = _significant_digits(text), _significant_digits(value.cast("string"))
+    is_above = (given > kept) == (value > 0)
+    neighbour = F.when(is_above, F.ceil(value)).otherwise(F.floor(value))
+    is_false_half = (F.length(text) > 18) & (F.abs(value % 1) == Decimal("0.5")) & (given != kept)
+    return F.when(is_false_half, neighbour.try_cast("decimal(38,18)")).otherwise(value)
+
+
+def _significant_digits(number: Column) -> Column:
+    digits = F.translate(F.regexp_extract(number, r"[\d.]+", 0), ".", "")
+    return F.btrim(digits, F.lit("0"))

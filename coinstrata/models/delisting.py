@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coinstrata.analytics.series import days_between, in_date_order
 from coinstrata.functions.numbers import clip, ratio
 from coinstrata.models.features import linear_score, log_of, mean_between, with_feature_vector
+from coinstrata.operators.ordered import OrderedGroups
 from coinstrata.operators.reuse import materialize
 
 logger = logging.getLogger(__name__)
@@ -20,7 +21,6 @@ SCORED_DAYS = 14
 FEWEST_EARLIER_SNAPSHOTS = 7
 
 _RIDGE_PENALTY = 1e-3
-_ROC_STEPS = 100_000
 
 
 @dataclass(frozen=True)
@@ -63,18 +63,16 @@ def backtest_delisting(series: DataFrame, latest_day: int) -> DelistingBacktest:
 
 
 def area_under_roc(scores: DataFrame) -> float | None:
-    """The chance that a dropout has a higher ``risk`` than a coin that stayed, ties counting half.
-
-    Risks are compared to five decimal places, which bounds the curve that one task has to walk.
-    """
+    """The chance that a dropout has a higher ``risk`` than a coin that stayed; ties count half."""
     dropped, stayed = F.col("dropped"), F.col("stayed")
-    steps = scores.groupBy(F.floor(F.col("risk") * _ROC_STEPS).alias("step")).agg(
+    steps = scores.groupBy("risk").agg(
         F.count_if("dropped_out").cast("double").alias("dropped"),
         F.count_if(~F.col("dropped_out")).cast("double").alias("stayed"),
     )
-    outranked = F.sum(stayed).over(Window.orderBy("step")) - stayed / 2
     return (
-        steps.withColumn("pairs_won", dropped * outranked)
+        OrderedGroups(steps, [], "risk", spread_by="risk")
+        .with_running_total(stayed)
+        .withColumn("pairs_won", dropped * (F.col("running_total") - stayed / 2))
         .agg(ratio(F.sum("pairs_won"), F.sum(dropped) * F.sum(stayed)))
         .first()[0]
     )

@@ -1,6 +1,5 @@
 """The strongest common movement in all coins' returns, and each coin's exposure to it."""
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -13,13 +12,9 @@ from coinstrata.operators.dates import join_per_date
 from coinstrata.operators.reuse import materialize
 
 LARGEST_LOG_RETURN = 0.25
-# Up to this many dates, the matrix of dates by dates (32 MB) is summed in a single pass.
-LARGEST_GRAM_MATRIX = 2_000
 
 
-def factor_loadings(
-    series: DataFrame, calendar: DataFrame, largest_gram_matrix: int = LARGEST_GRAM_MATRIX
-) -> DataFrame:
+def factor_loadings(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each coin's loading on the first singular vector of the matrix of coins by dates.
 
     The matrix holds clipped daily log returns, and 0 where a coin has none. It stays distributed
@@ -35,8 +30,10 @@ def factor_loadings(
         .agg(F.sort_array(F.collect_list(F.struct("load_number", "value"))).alias("returns"))
     )
 
-    dates = coins.agg(F.max(F.element_at("returns.load_number", -1))).first()[0]
-    factor = _first_singular_vector(coins, dates, largest_gram_matrix) if dates else [0.0]
+    last_date = F.element_at("returns.load_number", -1)
+    moves = F.exists("returns.value", lambda value: value != 0)
+    dates, any_moves = coins.agg(F.max(last_date), F.bool_or(moves)).first()
+    factor = _first_singular_vector(coins, dates) if any_moves else [0.0] * (dates or 1)
     weights = F.lit(factor)
     loading = F.aggregate(
         "returns",
@@ -51,13 +48,10 @@ def factor_loadings(
     )
 
 
-def _first_singular_vector(coins: DataFrame, dates: int, largest_gram_matrix: int) -> list[float]:
+def _first_singular_vector(coins: DataFrame, dates: int) -> list[float]:
     vectors = coins.select(array_to_vector(_dense(F.col("returns"), dates)).alias("returns"))
     matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors))
-    if dates > largest_gram_matrix:
-        return matrix.computeSVD(1).V.toArray()[:, 0].tolist()
-    _, eigenvectors = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
-    return eigenvectors[:, -1].tolist()
+    return matrix.computeSVD(1).V.toArray()[:, 0].tolist()
 
 
 def _dense(returns: Column, dates: int) -> Column:

@@ -70,6 +70,9 @@ def test_integers_go_to_the_even_side_and_are_null_when_unreadable(spark):
     cases = {"2.5": 2, "3.5": 4, "-2.5": -2, "2.500001": 3, " +12 ": 12, "1e3": 1000, ".5": 0}
     cases |= {"9007199254740993": 9007199254740993, "9223372036854775807.4": 2**63 - 1}
     cases |= {"1e-999999999": 0}
+    cases |= {"2.5000000000000000001": 3, "3.4999999999999999999": 3, "2.50000000000000000000": 2}
+    cases |= {"-025000000000000000001e-19": -3, ".49999999999999999999": 0}
+    cases |= {"-3.4999999999999999999": -3, "0.50000000000000000001": 1}
     cases |= dict.fromkeys(["n/a", "", None, "NaN", "1_000", "12d", "9223372036854775808", "1e999"])
     assert_maps(spark, lambda text: numbers.to_integer(text, schemas.LONG), schemas.STRING, cases)
     ranks = {"2147483647": 2**31 - 1, "2147483647.5": None}

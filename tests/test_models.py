@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.analytics.series import coin_series, days_between, latest_day
 from coinstrata.models.anomalies import anomaly_scores
-from coinstrata.models.delisting import backtest_delisting
+from coinstrata.models.delisting import area_under_roc, backtest_delisting
 from coinstrata.models.factors import factor_loadings
 from coinstrata.models.features import log_of, mean_between
 from coinstrata.models.forecast import backtest_volume
@@ -80,8 +80,7 @@ def test_liquidity_fits_that_are_not_unique_are_null(spark):
     )
 
 
-@pytest.mark.parametrize("largest_gram_matrix", [1000, 0])
-def test_loadings_are_those_of_a_singular_value_decomposition(spark, largest_gram_matrix):
+def test_loadings_are_those_of_a_singular_value_decomposition(spark):
     chance = random.Random(11)
     days = [number for number in range(120) if number != 50]
     market = [chance.gauss(0, 0.1) for _ in range(120)]
@@ -101,7 +100,7 @@ def test_loadings_are_those_of_a_singular_value_decomposition(spark, largest_gra
 
     rows = [quote(str(index), n, current_price=price) for (index, n), price in prices.items()]
     bronze = frame(spark, [*rows, quote("once", 3, current_price=1.0), quote("unpriced", 4)])
-    found = factor_loadings(coin_series(bronze), load_calendar(bronze), largest_gram_matrix)
+    found = factor_loadings(coin_series(bronze), load_calendar(bronze))
     assert_rows(found, [(str(i), counts[i], float(loading)) for i, loading in enumerate(loadings)])
 
 
@@ -164,7 +163,7 @@ def test_risk_ranks_dropouts_first_without_looking_ahead(spark, sample_dir):
     dropped, stayed = (np.array([r.risk for r in scores if r.dropped_out == y]) for y in (1, 0))
     area = (1 + np.sign(dropped[:, None] - stayed).mean()) / 2
     assert area >= 0.75
-    assert backtest.area_under_roc == pytest.approx(area, abs=1e-3)
+    assert backtest.area_under_roc == pytest.approx(area, abs=1e-12)
 
     altered = backtest_delisting(coin_series(with_other_values_after(bronze, latest - 14)), latest)
     assert_rows(altered.scores, scores)
@@ -217,3 +216,15 @@ def test_a_lone_glitch_is_caught_by_its_range_and_spares_its_neighbour(spark):
         flagged.select("ingestion_date", "strongest_signal"),
         [(day(40), "range"), (day(50), "range")],
     )
+
+
+def test_tiny_risks_are_ranked_exactly(spark):
+    scored = [(1e-9, False), (2e-9, False), (2e-9, True), (3e-9, True)]
+    scores = spark.createDataFrame(scored, "risk double, dropped_out boolean")
+    assert area_under_roc(scores) == 0.875
+
+
+@pytest.mark.parametrize("days", [2, 150])
+def test_a_market_that_never_moves_has_no_factor(spark, days):
+    bronze = frame(spark, [quote("a", number, current_price=1.0) for number in range(days)])
+    assert_rows(factor_loadings(coin_series(bronze), load_calendar(bronze)), [("a", days - 1, 0.0)])
