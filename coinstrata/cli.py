@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from coinstrata import schemas
 from coinstrata.catalog import QUERIES
 from coinstrata.plans import refresh
+from coinstrata.plans.publish import publish_gold
 from coinstrata.quality.audits import audit_bronze, audit_gold, audit_silver
 from coinstrata.quality.progress import reconcile
-from coinstrata.reporting import dashboard, measures
+from coinstrata.reporting import dashboard, measures, serving
 from coinstrata.reporting.star import Star
 from coinstrata.session import build_session
+from coinstrata.sources.feeds import append_feed
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.landing import LAYOUTS, read_bronze_rows, stream_files
 from coinstrata.streaming import layers, monitors
@@ -40,22 +42,23 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         layout=options.layout,
         fetched_at=options.fetched_at,
         history=_history(spark, options),
+        list_size=options.top,
     )
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """bring silver and gold level with bronze, for example after a stop"""
-    refresh.catch_up(_existing_lake(spark, options), options.reread_history)
+    refresh.catch_up(_existing_lake(spark, options), options.reread_history, options.top)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     """load the unseen dates of typed bronze rows"""
-    refresh.deliver(_lake(spark, options), read_bronze_rows(spark, options.delivery))
+    refresh.deliver(_lake(spark, options), read_bronze_rows(spark, options.delivery), options.top)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """load only the missed past dates of typed bronze rows"""
-    refresh.backfill(_lake(spark, options), read_bronze_rows(spark, options.delivery))
+    refresh.backfill(_lake(spark, options), read_bronze_rows(spark, options.delivery), options.top)
 
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -65,18 +68,17 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """summarize a stored layer date by date, or compare the dates across layers"""
-    _emit(_AUDITS[options.layer](_existing_lake(spark, options)), options)
+    lake = _existing_lake(spark, options)
+    is_across = options.layer == "across"
+    _emit(reconcile(lake, options.top) if is_across else _AUDITS[options.layer](lake), options)
 
 
 def _measures(spark: SparkSession, options: argparse.Namespace) -> None:
     """evaluate report measures over the stored star schema"""
-    filters = defaultdict(list)
-    for column, value in options.where:
-        filters[column].append(value)
     facts = Star.stored(_existing_lake(spark, options)).labelled()
     if options.wide:
         facts = measures.with_wide_amounts(facts)
-    _emit(measures.evaluate(facts, options.only, options.by, filters), options)
+    _emit(measures.evaluate(facts, options.only, options.by, _filters(options)), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,7 +89,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """store the four visuals of the overview page"""
-    dashboard.publish_overview(_existing_lake(spark, options))
+    dashboard.publish_overview(_existing_lake(spark, options), _filters(options))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """publish the star schema as three catalog tables that any tool can read"""
+    publish_gold(_existing_lake(spark, options), options.database)
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,21 +120,27 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.job == "bronze":
         raise SystemExit("the bronze job needs a folder of landed responses")
     else:
-        rows = lake.bronze.stream_appends(options.files_per_batch)
+        rows = append_feed(lake.bronze, options.files_per_batch)
     follow = _LAYER_STREAMS.get(options.job) or _SUMMARIES[options.job](lake).follow
     follow(lake, rows, options.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """run a report, check, analysis or model on a data folder"""
-    _emit(QUERIES[options.name](spark, options.data), options)
+    """run a report, check, analysis or model on a data folder, or a report on a lake"""
+    available = serving.REPORT_NAMES if options.root else QUERIES
+    if options.name not in available:
+        raise SystemExit(f"{options.name} is not one of: {', '.join(available)}")
+    if options.root:
+        saved = spark.read.parquet(options.selections) if options.selections else None
+        _emit(serving.serve(spark, options.root, options.name, saved), options)
+    else:
+        _emit(QUERIES[options.name](spark, options.data), options)
 
 
 _AUDITS = {
     "bronze": lambda lake: audit_bronze(lake.bronze.read()),
     "silver": lambda lake: audit_silver(lake.silver.read()),
     "gold": lambda lake: audit_gold(Star.stored(lake)),
-    "across": reconcile,
 }
 
 _LAYER_STREAMS = {
@@ -144,6 +157,13 @@ _SUMMARIES = {
 }
 
 
+def _filters(options: argparse.Namespace) -> measures.Filters:
+    filters = defaultdict(list)
+    for column, value in options.where:
+        filters[column].append(value)
+    return filters
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return spark.read.parquet(options.history) if options.history else None
 
@@ -173,6 +193,12 @@ def _parser() -> argparse.ArgumentParser:
     with_result = argparse.ArgumentParser(add_help=False)
     with_result.add_argument("--output", help="a new folder for the whole result, as Parquet")
     with_result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    listed = argparse.ArgumentParser(add_help=False)
+    listed.add_argument("--top", type=int, help="silver keeps only this many coins of each date")
+    filtered = argparse.ArgumentParser(add_help=False)
+    filtered.add_argument(
+        "--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE")
+    )
 
     parser = argparse.ArgumentParser(prog="coinstrata", description=__doc__)
     parser.add_argument("--master", help="a Spark master, unless spark-submit names one")
@@ -184,29 +210,28 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    daily = command("refresh", _refresh, on_lake)
+    daily = command("refresh", _refresh, on_lake, listed)
     daily.add_argument("landing", help="the folder of landed responses")
     daily.add_argument("--layout", choices=LAYOUTS, default="parquet")
     daily.add_argument("--fetched-at", type=dt.datetime.fromisoformat, help="ISO time with offset")
 
-    command("catch-up", _catch_up, on_lake).add_argument(
+    command("catch-up", _catch_up, on_lake, listed).add_argument(
         "--reread-history", action="store_true", help="rebuild the coin dimension from silver alone"
     )
     for name, run in [("deliver", _deliver), ("backfill", _backfill), ("correct", _correct)]:
-        command(name, run, on_lake).add_argument("delivery", help="bronze rows as Parquet")
+        command(name, run, on_lake, listed).add_argument("delivery", help="bronze rows as Parquet")
 
-    command("audit", _audit, on_lake, with_result).add_argument("layer", choices=_AUDITS)
+    audit = command("audit", _audit, on_lake, with_result, listed)
+    audit.add_argument("layer", choices=[*_AUDITS, "across"])
     command("sql", _sql, on_lake, with_result).add_argument("statement")
-    command("dashboard", _dashboard, on_lake)
+    command("dashboard", _dashboard, on_lake, filtered)
+    command("publish", _publish, on_lake).add_argument("--database", default="gold")
     command("superseded", _superseded, on_lake)
 
-    report = command("measures", _measures, on_lake, with_result)
+    report = command("measures", _measures, on_lake, with_result, filtered)
     report.add_argument("--only", nargs="+", choices=measures.MEASURES, default=measures.MEASURES)
     report.add_argument("--wide", action="store_true", help="totals as decimals, beyond a bigint")
     report.add_argument("--by", nargs="+", default=[], metavar="COLUMN")
-    report.add_argument(
-        "--where", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE")
-    )
 
     live = command("stream", _stream, on_lake)
     live.add_argument("job", choices=[*_LAYER_STREAMS, *_SUMMARIES])
@@ -218,6 +243,9 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
 
     query = command("query", _query, with_result)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("data", help="a folder with bronze_prices.parquet and the other inputs")
+    query.add_argument("name", help=", ".join(QUERIES))
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("data", nargs="?", help="a folder with bronze_prices.parquet and the rest")
+    source.add_argument("--root", help="a lake, whose gold tables serve the reports")
+    query.add_argument("--selections", help="with --root, saved filters as Parquet")
     return parser

@@ -1,5 +1,7 @@
 """Silver: one cleaned snapshot per coin and date, with the coin metrics."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from coinstrata import schemas
 from coinstrata.functions import market
 from coinstrata.functions.instants import parse_instant
 from coinstrata.functions.numbers import widened
-from coinstrata.operators.top import first_per_key
+from coinstrata.operators.top import first_per_key, top_n
 
 SNAPSHOT_KEY = ["id", "ingestion_date"]
 # What makes one of a coin's rows fresher than another. An unreadable quote time is the oldest.
@@ -29,10 +31,8 @@ def with_quote_time(bronze: DataFrame) -> DataFrame:
 
 def freshest(quotes: DataFrame, *tie_breakers: Column) -> DataFrame:
     """The freshest of the parsed ``quotes`` for each coin and date."""
-    # Spark sorts fastest when the first key is a number that already tells the groups apart.
-    number = F.shiftleft(F.hash("id").cast("long"), 31) + F.unix_date("ingestion_date")
     order = [*map(F.desc_nulls_last, RECENCY), *tie_breakers]
-    return first_per_key(quotes, [number, *SNAPSHOT_KEY], order)
+    return first_per_key(quotes, [_key_number(), *SNAPSHOT_KEY], order)
 
 
 def snapshots(bronze: DataFrame) -> DataFrame:
@@ -44,6 +44,23 @@ def snapshots(bronze: DataFrame) -> DataFrame:
     return freshest(with_quote_time(bronze))
 
 
+def shared_snapshots(bronze: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Snapshots for a query that uses them more than once; all but ``columns`` read as null.
+
+    Spark would prune and filter each use differently, and so scan and shuffle bronze for each.
+    Rows that are ranked as one packed value give it no such chance, and all uses share one shuffle.
+    """
+    used = list(dict.fromkeys([*RECENCY, *SNAPSHOT_KEY, *columns]))
+    packed = with_quote_time(bronze).select(
+        _key_number().alias("number"),
+        F.struct(*SNAPSHOT_KEY).alias("key"),
+        F.struct(*used).alias("quote"),
+    )
+    unused = {name: F.lit(None).cast(kind) for name, kind in bronze.dtypes if name not in used}
+    winners = first_per_key(packed, ["number", "key"], [F.desc("quote")])
+    return winners.select("quote.*").withColumns(unused)
+
+
 def settled(quotes: DataFrame, *preferences: str) -> DataFrame:
     """The freshest quotes, with ties settled by ``preferences`` and then by all their values.
 
@@ -77,9 +94,24 @@ def enrich(daily: DataFrame) -> DataFrame:
     return _enriched(daily, F.col("ingestion_date") == F.col("_date"))
 
 
-def build_silver(bronze: DataFrame) -> DataFrame:
-    """The silver rows to store for the dates in ``bronze``, which must hold those dates whole."""
-    return _rows_to_store(settled(with_quote_time(bronze)))
+def build_silver(
+    bronze: DataFrame, list_size: int | None = None, order: str | None = None
+) -> DataFrame:
+    """The silver rows to store for the dates in ``bronze``, which must hold those dates whole.
+
+    With ``list_size``, a date keeps only that many of its largest coins, and dominance is their
+    share of that list. Of equally fresh rows, the first by the column ``order`` stays.
+    """
+    daily = settled(with_quote_time(bronze), *filter(None, [order]))
+    if list_size is not None:
+        largest_first = [F.desc_nulls_last("market_cap"), F.asc_nulls_last("id")]
+        daily = top_n(daily, ["ingestion_date"], largest_first, list_size, "_place").drop("_place")
+    return _rows_to_store(daily)
+
+
+def resettle(silver: DataFrame, order: str) -> DataFrame:
+    """Whole dates from silver rows that were built in pieces, numbered by the column ``order``."""
+    return _rows_to_store(settled(silver.drop(*_DERIVED), order))
 
 
 def merge_silver(stored: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -112,6 +144,11 @@ def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
+def _key_number() -> Column:
+    # Spark sorts fastest when the first key is a number that already tells the groups apart.
+    return F.shiftleft(F.hash("id").cast("long"), 31) + F.unix_date("ingestion_date")
+
+
 def _rows_to_store(daily: DataFrame) -> DataFrame:
     # Spark derives no filters from a null-safe join, so rows and totals share one shuffle.
     return _enriched(daily, F.col("ingestion_date").eqNullSafe(F.col("_date")))

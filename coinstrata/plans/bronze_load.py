@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 
 from coinstrata import schemas
 from coinstrata.layers import bronze
-from coinstrata.operators.dates import distinct_dates, on_dates, rows_per_date
+from coinstrata.operators.dates import distinct_dates, is_among, on_dates, rows_per_date
 from coinstrata.operators.reuse import cached
 from coinstrata.plans.incremental import LoadReport, logged
+from coinstrata.sources.feeds import announce_appends
 from coinstrata.sources.lake import Lake
 
 
@@ -16,7 +17,10 @@ def ingest_responses(
     lake: Lake, responses: DataFrame, payload: StructType = schemas.PAYLOAD
 ) -> LoadReport:
     """Load each unseen date from its first good run, and quarantine the bad responses."""
-    with cached(bronze.check_responses(responses, payload)) as checked:
+    loaded = lake.bronze.dates()
+    judged = bronze.check_responses(responses, payload)
+    # Of a loaded date, only the verdicts and counts are needed.
+    with cached(judged.withColumn("records", F.when(~is_among(loaded), judged.records))) as checked:
         verdicts = (
             checked.groupBy("verdict")
             .agg(
@@ -32,9 +36,10 @@ def ingest_responses(
 
         good = next((row for row in verdicts if row.verdict == bronze.OK), None)
         fetched, offered = (good.records, set(good.dates)) if good else (0, set())
-        unseen = offered - lake.bronze.dates()
+        unseen = offered - loaded
         rows = bronze.build_bronze(bronze.first_good_runs(on_dates(checked, unseen)), payload)
         written = lake.bronze.append(rows) if unseen else 0
+    announce_appends(lake.bronze)
     return logged(
         LoadReport("bronze", fetched, written, sorted(unseen), sorted(offered - unseen), rejected)
     )
@@ -54,6 +59,7 @@ def append_delivery(lake: Lake, delivery: DataFrame) -> LoadReport:
     offered = rows_per_date(delivery)
     unseen = offered.keys() - lake.bronze.dates()
     written = lake.bronze.append(on_dates(delivery, unseen)) if unseen else 0
+    announce_appends(lake.bronze)
     skipped = offered.keys() - unseen
     return logged(
         LoadReport("bronze", sum(offered.values()), written, sorted(unseen), sorted(skipped))

@@ -3,51 +3,66 @@
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from coinstrata.layers import gold
-from coinstrata.operators.dates import date_frame
+from coinstrata.operators.dates import date_frame, distinct_dates
 from coinstrata.operators.reuse import materialize
 from coinstrata.plans.incremental import LoadReport, logged, unseen_dates
 from coinstrata.reporting.star import Star
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.tables import Table
 
-_BUILT_FROM = "silver-"
-
 
 class IntegrityError(RuntimeError):
     """Stored facts have no row in a dimension."""
 
 
 def load_gold(lake: Lake, reread_history: bool = False) -> list[LoadReport]:
-    """Overwrite both dimensions with those of all silver, then store and check the missing facts.
+    """Run :func:`store_gold`, and check that the facts it stored have their coins and dates."""
+    loads = store_gold(lake, reread_history)
+    if dates := loads[-1].dates_written:
+        check_integrity(lake, dates)
+    return loads
+
 
-    The coin dimension is normally carried forward from the stored one, so that a daily run reads a
-    day of silver and not its whole history. ``reread_history`` rebuilds it from silver alone.
+def store_gold(lake: Lake, reread_history: bool = False) -> list[LoadReport]:
+    """Overwrite both dimensions with those of all silver, then store the outdated facts.
+
+    A coin dimension that this job built from the same silver table is carried forward, so that a
+    daily run reads a day of silver and not its whole history. Any other is rebuilt from silver
+    alone, as with ``reread_history``.
     """
-    dates = outdated_dates(lake)
-    since = dt.date.min if reread_history else min(dates, default=dt.date.max)
-    coins = _coin_dimension(lake, since)
+    dates, state = outdated_dates(lake), lake.silver.state()
+    coins = _coin_dimension(lake, None if reread_history else lake.dim_coin.built_from())
     calendar = gold.build_dim_date(date_frame(lake.spark, lake.silver.dates()))
     return [
-        store_dimension("dim_coin", lake.dim_coin, coins),
-        store_dimension("dim_date", lake.dim_date, calendar),
-        _store_facts(lake, dates),
+        store_dimension("dim_coin", lake.dim_coin, coins, state),
+        store_dimension("dim_date", lake.dim_date, calendar, state),
+        _store_facts(lake, dates, state),
     ]
 
 
 def outdated_dates(lake: Lake) -> list[dt.date]:
-    """Silver's dates that the facts lack, and those corrected since the facts were last loaded."""
-    dates = set(unseen_dates(lake.silver, lake.fact_prices))
-    if loads := lake.fact_prices.batches():
-        dates |= lake.silver.dates_written_after(int(loads[-1].removeprefix(_BUILT_FROM)))
+    """Silver's dates that the facts lack, and those written since the facts were last loaded.
+
+    A date whose rows all lack an id gives no facts, and is outdated only until it has been tried.
+    """
+    lacking = set(unseen_dates(lake.silver, lake.fact_prices))
+    if (loaded_state := lake.fact_prices.built_from()) is None:
+        return sorted(lacking)
+    dates = lake.silver.dates_changed_since(loaded_state)
+    if tried := lacking - dates:
+        dates |= distinct_dates(gold.with_gold_names(lake.silver.read(tried)))
     return sorted(dates)
 
 
-def store_dimension(name: str, table: Table, rows: DataFrame) -> LoadReport:
+def store_dimension(
+    name: str, table: Table, rows: DataFrame, built_from: str | None = None
+) -> LoadReport:
     """Overwrite a dimension, leaving no earlier rows or columns."""
-    written = table.overwrite(rows)
+    written = table.overwrite(rows, built_from=built_from)
     return logged(LoadReport(name, written, written))
 
 
@@ -60,30 +75,40 @@ def upsert_dim_coin(lake: Lake, fresh: DataFrame) -> DataFrame:
 
 def check_integrity(lake: Lake, dates: Collection[dt.date]) -> None:
     """Fail if a stored fact of ``dates`` lacks its coin or its date."""
-    if orphans := Star.stored(lake, dates).orphans().count():
+    refuse_orphans(Star.stored(lake, dates).orphans().count())
+
+
+def refuse_orphans(orphans: int) -> None:
+    """Fail unless the number of orphan facts is 0."""
+    if orphans:
         raise IntegrityError(f"{orphans} facts have no row in dim_coin or dim_date")
 
 
-def _coin_dimension(lake: Lake, since: dt.date) -> DataFrame:
-    """The dimension of all silver, given that the stored one covers the dates before ``since``.
+def _coin_dimension(lake: Lake, stored_state: str | None) -> DataFrame:
+    """The dimension of all silver, given the state of silver that the stored one was built from.
 
-    A coin seen since then has its latest row among those dates, and any other keeps its stored row.
+    A coin seen on or after the earliest changed date has its latest row among those dates, and any
+    other keeps its stored row.
     """
     dates = lake.silver.dates()
+    changed = dates if stored_state is None else lake.silver.dates_changed_since(stored_state)
+    since = min(changed, default=dt.date.max)
     recent = {date for date in dates if date >= since}
-    if recent == dates or not lake.dim_coin.exists():
-        return gold.build_dim_coin(lake.silver.read())
+    if dates and not recent:
+        return lake.dim_coin.read()
     fresh = gold.build_dim_coin(lake.silver.read(recent))
+    if recent == dates:
+        return fresh
     return gold.merge_coins(lake.dim_coin.read(), fresh).drop("merge_action")
 
 
-def _store_facts(lake: Lake, dates: list[dt.date]) -> LoadReport:
+def _store_facts(lake: Lake, dates: list[dt.date], state: str) -> LoadReport:
     if not dates:
         return logged(LoadReport("fact_prices"))
-    table, batch = lake.fact_prices, f"{_BUILT_FROM}{lake.silver.version()}"
+    table, read = lake.fact_prices, Observation()
     write = table.append if table.dates().isdisjoint(dates) else table.replace_dates
-    silver = lake.silver.read(dates)
+    silver = lake.silver.read(dates).observe(read, F.count("*").alias("rows"))
+    facts = gold.build_facts(silver, lake.dim_date.read())
     # Silver's files already hold one date each, so the facts are written without any shuffle.
-    written = write(gold.build_facts(silver, lake.dim_date.read()), batch, rebalance=False)
-    check_integrity(lake, dates)
-    return logged(LoadReport("fact_prices", silver.count(), written, dates))
+    written = write(facts, built_from=state, rebalance=False)
+    return logged(LoadReport("fact_prices", read.get["rows"], written, dates))

@@ -15,7 +15,8 @@ class LoadReport:
     """What one table received.
 
     ``rows_read`` counts the input before any rule was applied. ``rows_written`` is what was left
-    after skipping and deduplication, counted during the write itself.
+    after skipping and deduplication, less the ``rows_unlisted`` that a top list left out. It is
+    counted during the write itself.
     """
 
     table: str
@@ -24,6 +25,7 @@ class LoadReport:
     dates_written: list[dt.date] = field(default_factory=list)
     dates_skipped: list[dt.date] = field(default_factory=list)
     rejected_responses: Mapping[str, int] = field(default_factory=dict)
+    rows_unlisted: int = 0
 
     @property
     def status(self) -> str:
@@ -33,12 +35,12 @@ class LoadReport:
     @property
     def rows_dropped(self) -> int:
         """The rows that were skipped or lost to a fresher duplicate."""
-        return self.rows_read - self.rows_written
+        return self.rows_read - self.rows_unlisted - self.rows_written
 
     def __str__(self) -> str:
         parts = [f"{self.table} {self.status}: {self.rows_written} rows written"]
-        if self.rows_dropped:
-            left = f"{self.rows_written} left after skipping and deduplication"
+        if self.rows_read > self.rows_written:
+            left = f"{self.rows_read - self.rows_dropped} left after skipping and deduplication"
             parts.append(f"{self.rows_read} read, {left}")
         if self.dates_written:
             parts.append(f"{len(self.dates_written)} dates up to {self.dates_written[-1]}")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coinstrata.operators.dates import is_among
+from coinstrata.plans.gold_load import refuse_orphans
 from coinstrata.plans.incremental import LoadReport
-from coinstrata.quality.audits import audit_bronze, audit_gold, audit_silver
+from coinstrata.quality.audits import audit_bronze, audit_gold_and_orphans, audit_silver
 from coinstrata.reporting.star import Star
 from coinstrata.sources.lake import Lake
 
@@ -16,17 +17,23 @@ logger = logging.getLogger(__name__)
 
 
 def audit_loads(lake: Lake, loads: list[LoadReport]) -> dict[str, list[Row]]:
-    """Audit and log the dates that ``loads`` wrote: one row per layer and date."""
+    """Audit and log the dates that ``loads`` wrote: one row per layer and date.
+
+    The join that audits the facts also finds any orphans among them, which are an error.
+    """
     written = {load.table: load.dates_written for load in loads}
-    audits = {
-        "bronze": audit_bronze(lake.bronze.read(written.get("bronze", ()))).collect(),
-        "silver": audit_silver(lake.silver.read(written.get("silver", ()))).collect(),
-        "gold": audit_gold(Star.stored(lake, written.get("fact_prices", ()))).collect(),
-    }
+    audits = {"bronze": [], "silver": [], "gold": []}
+    if dates := written.get("bronze"):
+        audits["bronze"] = audit_bronze(lake.bronze.read(dates)).collect()
+    if dates := written.get("silver"):
+        audits["silver"] = audit_silver(lake.silver.read(dates)).collect()
+    if dates := written.get("fact_prices"):
+        audits["gold"] = audit_gold_and_orphans(Star.stored(lake, dates)).collect()
     for layer, rows in audits.items():
         for row in rows:
             figures = (f"{name}={value}" for name, value in row.asDict().items())
             logger.info("%s audit: %s", layer, " ".join(figures))
+    refuse_orphans(sum(row.orphan_facts for row in audits["gold"]))
     return audits
 
 

@@ -4,16 +4,22 @@ Each runs a job on a data folder in a temporary lake, whose bronze table continu
 history, and returns what the job stored.
 """
 
+import uuid
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinstrata import schemas
-from coinstrata.layers.gold import build_dim_date, dim_coin_from_bronze
+from coinstrata.analytics.listing import TOP_LIST_SIZE
+from coinstrata.layers.gold import COIN_ATTRIBUTES, build_dim_date, dim_coin_from_bronze
 from coinstrata.layers.silver import with_merge_action
-from coinstrata.operators.dates import distinct_dates
+from coinstrata.operators.dates import distinct_dates, is_among
 from coinstrata.plans.bronze_load import append_delivery, ingest_responses
 from coinstrata.plans.gold_load import load_gold, store_dimension, upsert_dim_coin
 from coinstrata.plans.outcomes import coin_coverage
-from coinstrata.plans.refresh import backfill, catch_up, deliver, refresh
+from coinstrata.plans.publish import publish_gold
+from coinstrata.plans.refresh import backfill, catch_up, correct, deliver, refresh
 from coinstrata.plans.silver_load import load_silver, upsert_silver
 from coinstrata.reporting.star import Star
 from coinstrata.sources import datasets
@@ -129,5 +135,43 @@ def refresh_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_correction_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All facts with their coins after the delivery was merged in, and whether it restated them."""
+    lake = _lake_on_history(spark, data_dir)
+    catch_up(lake)
+    *_, facts = correct(lake, datasets.read_delivery(spark, data_dir))
+    return _facts_with_coins(lake).withColumn("restated", is_among(facts.dates_written))
+
+
+def top_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All facts with their coins after two loads that keep each date's 100 largest coins."""
+    lake = _lake_on_history(spark, data_dir)
+    catch_up(lake, list_size=TOP_LIST_SIZE)
+    deliver(lake, datasets.read_delivery(spark, data_dir), TOP_LIST_SIZE)
+    return _facts_with_coins(lake)
+
+
+def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the three catalog tables, published before and again after the delivery."""
+    lake, database = _lake_on_history(spark, data_dir), f"trial_{uuid.uuid4().hex}"
+    catch_up(lake)
+    publish_gold(lake, database)
+    deliver(lake, datasets.read_delivery(spark, data_dir))
+    publish_gold(lake, database)
+    tables = (
+        spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), *schema.names)
+        for name, schema in [
+            ("fact_prices", schemas.FACT_PRICES),
+            ("dim_coin", schemas.DIM_COIN),
+            ("dim_date", schemas.DIM_DATE),
+        ]
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _facts_with_coins(lake: Lake) -> DataFrame:
+    return Star.stored(lake).labelled().select(*schemas.FACT_PRICES.names, *COIN_ATTRIBUTES)
+
+
 def _lake_on_history(spark: SparkSession, data_dir: str) -> Lake:
     return Lake.temporary(spark, datasets.read_bronze(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.operators.dates import on_dates
 from coinstrata.plans.bronze_load import append_delivery, ingest_responses
-from coinstrata.plans.gold_load import load_gold
+from coinstrata.plans.gold_load import load_gold, store_gold
 from coinstrata.plans.incremental import LoadReport
 from coinstrata.plans.outcomes import audit_loads
 from coinstrata.plans.silver_load import load_silver, upsert_silver
@@ -36,39 +36,46 @@ def refresh(
     layout: str = "parquet",
     fetched_at: dt.datetime | None = None,
     history: DataFrame | None = None,
+    list_size: int | None = None,
 ) -> RefreshReport:
     """The daily run: take the responses in ``landing`` through the lake at ``root``.
 
     ``layout`` and ``fetched_at`` describe the landing folder, as for :func:`read_landing`, and
-    ``history`` is that of the :class:`Lake`. Running it again changes no table's rows.
+    ``history`` is that of the :class:`Lake`. With ``list_size``, silver and gold get only that many
+    of each new date's largest coins. Running it again changes no table's rows.
     """
     lake = Lake(spark, root, history)
     responses = read_landing(spark, landing, layout, fetched_at)
-    loads = [ingest_responses(lake, responses), *catch_up(lake)]
+    loads = [ingest_responses(lake, responses), load_silver(lake, list_size), *store_gold(lake)]
     return RefreshReport(loads, audit_loads(lake, loads))
 
 
-def catch_up(lake: Lake, reread_history: bool = False) -> list[LoadReport]:
+def catch_up(
+    lake: Lake, reread_history: bool = False, list_size: int | None = None
+) -> list[LoadReport]:
     """Bring silver and gold level with bronze. Gold runs even when silver is up to date."""
-    return [load_silver(lake), *load_gold(lake, reread_history)]
+    return [load_silver(lake, list_size), *load_gold(lake, reread_history)]
 
 
-def deliver(lake: Lake, delivery: DataFrame) -> list[LoadReport]:
+def deliver(lake: Lake, delivery: DataFrame, list_size: int | None = None) -> list[LoadReport]:
     """Take the unseen dates of already typed bronze rows through all layers."""
-    return [append_delivery(lake, delivery), *catch_up(lake)]
+    return [append_delivery(lake, delivery), *catch_up(lake, list_size=list_size)]
 
 
-def backfill(lake: Lake, delivery: DataFrame) -> list[LoadReport]:
+def backfill(lake: Lake, delivery: DataFrame, list_size: int | None = None) -> list[LoadReport]:
     """Fill the gaps before bronze's latest date from a delivery, and ignore its other rows."""
     latest = max(lake.bronze.dates(), default=None)
-    return deliver(lake, delivery.where(F.col("ingestion_date") < F.lit(latest)))
+    return deliver(lake, delivery.where(F.col("ingestion_date") < F.lit(latest)), list_size)
 
 
 def correct(lake: Lake, delivery: DataFrame) -> list[LoadReport]:
     """Deliver rows, and merge those of loaded dates into silver and gold instead of skipping them.
 
-    Silver catches up before the merge, because a date that held only corrections would look loaded.
+    The late rows are kept raw as well, so a rebuilt silver has them too. Silver catches up before
+    the merge, because a date that held only corrections would look loaded. No top list is applied.
     """
     appended = append_delivery(lake, delivery)
     late = on_dates(delivery, appended.dates_skipped)
+    if appended.dates_skipped:
+        lake.corrections.append(late)
     return [appended, load_silver(lake), upsert_silver(lake, late), *load_gold(lake)]

@@ -1,22 +1,40 @@
 """Loading and correcting silver."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Collection
 
-from coinstrata.layers.silver import build_silver, merge_silver
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from coinstrata.layers.silver import SNAPSHOT_KEY, build_silver, merge_silver
 from coinstrata.operators.dates import rows_per_date
 from coinstrata.plans.incremental import LoadReport, logged, unseen_dates
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.tables import FEW_DATES
+from coinstrata.sources.tables import FEW_DATES, LOAD
+
 
+def load_silver(lake: Lake, list_size: int | None = None) -> LoadReport:
+    """Append the bronze dates that silver lacks, carrying any new bronze column along.
 
-def load_silver(lake: Lake) -> LoadReport:
-    """Append the bronze dates that silver lacks, carrying any new bronze column along."""
+    With ``list_size``, each date is cut to that many of its largest coins.
+    """
     dates = unseen_dates(lake.bronze, lake.silver)
     if not dates:
         return logged(LoadReport("silver"))
-    bronze = lake.bronze.read(dates)
-    written = lake.silver.append(build_silver(bronze), rebalance=len(dates) > FEW_DATES)
-    return logged(LoadReport("silver", bronze.count(), written, dates))
+    raw, read = raw_rows(lake, dates), Observation()
+    rows = build_silver(raw.observe(read, F.count("*").alias("rows")), list_size, order=LOAD)
+    written = lake.silver.append(rows, rebalance=len(dates) > FEW_DATES)
+    unlisted = 0 if list_size is None else raw.select(*SNAPSHOT_KEY).distinct().count() - written
+    return logged(LoadReport("silver", read.get["rows"], written, dates, rows_unlisted=unlisted))
+
+
+def raw_rows(lake: Lake, dates: Collection[dt.date]) -> DataFrame:
+    """All that silver's ``dates`` are made of: bronze and then, by ``load``, its corrections."""
+    bronze = lake.bronze.read(dates).withColumn(LOAD, F.lit(""))
+    if lake.corrections.dates().isdisjoint(dates):
+        return bronze
+    corrections = lake.corrections.read_unsettled(dates)
+    return bronze.unionByName(corrections, allowMissingColumns=True).select(*bronze.columns)
 
 
 def upsert_silver(lake: Lake, delivery: DataFrame) -> LoadReport:

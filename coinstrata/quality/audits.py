@@ -27,15 +27,19 @@ def audit_silver(silver: DataFrame) -> DataFrame:
 
 def audit_gold(star: Star) -> DataFrame:
     """The same check over the facts that match both dimensions, with their mean dominance."""
+    per_date = star.matched().groupBy("ingestion_date", "year", "month_name").agg(*_fact_figures())
+    return _newest_first(per_date)
+
+
+def audit_gold_and_orphans(star: Star) -> DataFrame:
+    """The gold audit and the number of ``orphan_facts`` that it leaves out, from one join."""
+    is_orphan = F.col("is_orphan")
+    audited = ["coin_id", "market_cap", "price_vs_ath_pct", "market_dominance_pct"]
     per_date = (
-        star.matched()
+        star.checked()
+        .withColumns({name: F.when(~is_orphan, F.col(name)) for name in audited})
         .groupBy("ingestion_date", "year", "month_name")
-        .agg(
-            F.count_distinct("coin_id").alias("total_coins"),
-            _market_cap_in_billions().alias("market_cap_usd_bn"),
-            _rounded_mean("price_vs_ath_pct", PRICE_VS_ATH_PLACES).alias("avg_vs_ath_pct"),
-            _rounded_mean("market_dominance_pct", DOMINANCE_PLACES).alias("avg_dominance_pct"),
-        )
+        .agg(*_fact_figures(), F.count_if(is_orphan).alias("orphan_facts"))
     )
     return _newest_first(per_date)
 
@@ -57,6 +61,15 @@ def audit_orphans(facts: DataFrame, coins: DataFrame) -> DataFrame:
     )
 
 
+def _fact_figures() -> list[Column]:
+    return [
+        F.count_distinct("coin_id").alias("total_coins"),
+        _market_cap_in_billions().alias("market_cap_usd_bn"),
+        _rounded_mean("price_vs_ath_pct", PRICE_VS_ATH_PLACES).alias("avg_vs_ath_pct"),
+        _rounded_mean("market_dominance_pct", DOMINANCE_PLACES).alias("avg_dominance_pct"),
+    ]
+
+
 def _market_cap_in_billions() -> Column:
     return in_billions(F.sum(widened(F.col("market_cap"))))
 
@@ -66,4 +79,5 @@ def _rounded_mean(column: str, places: int) -> Column:
 
 
 def _newest_first(per_date: DataFrame) -> DataFrame:
-    return per_date.orderBy(F.desc("ingestion_date"))
+    # One task can sort a row per date, which spares the sampling pass of a distributed sort.
+    return per_date.repartition(1).sortWithinPartitions(F.desc("ingestion_date"))

@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.layers.silver import settled, with_quote_time
+from coinstrata import schemas
+from coinstrata.functions.calendar import calendar_attributes
+from coinstrata.layers.gold import GOLD_NAMES, with_gold_names
+from coinstrata.layers.silver import build_silver
+from coinstrata.plans.silver_load import raw_rows
 from coinstrata.sources.lake import Lake
+from coinstrata.sources.tables import LOAD
 
 DERIVED_LAYERS = ["silver", "gold"]
 
@@ -37,35 +42,43 @@ def backlog(bronze: DataFrame, load_log: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(lake: Lake) -> DataFrame:
-    """Per date, whether silver agrees with bronze and the facts with silver.
+def reconcile(lake: Lake, list_size: int | None = None) -> DataFrame:
+    """Per date, whether silver agrees with bronze and its corrections, and the facts with silver.
 
-    A layer is ``missing`` the date, ``differs`` from the layer before in some coin, price or market
-    cap, or ``agrees``. Layers are compared by checksums, so no rows are joined. A date that was
-    corrected in silver differs from bronze.
+    A layer is ``missing`` the date, ``differs`` in some row or column from what the layer before
+    would give, or ``agrees``. Layers are compared by checksums, so no rows are joined.
+    ``list_size`` is the one that silver was loaded with.
     """
-    layers = {
-        "bronze": settled(with_quote_time(lake.bronze.read())),
-        "silver": lake.silver.read(),
-        "gold": lake.fact_prices.read().withColumnRenamed("coin_id", "id"),
-    }
-    bronze, silver, gold = (_summary(rows, layer) for layer, rows in layers.items())
+    rebuilt = build_silver(raw_rows(lake, lake.bronze.dates()), list_size, order=LOAD)
+    date_id = calendar_attributes(F.col("ingestion_date"))["date_id"]
+    stored = with_gold_names(lake.silver.read()).withColumn("date_id", date_id)
+    in_silver = [GOLD_NAMES.get(name, name) for name in schemas.SILVER.names]
+    in_facts = schemas.FACT_PRICES.names
+    layers = ("bronze", "silver", "gold")
     return (
-        bronze.join(silver, "ingestion_date", "full")
-        .join(gold, "ingestion_date", "full")
+        _summaries(with_gold_names(rebuilt), bronze=in_silver)
+        .join(_summaries(stored, silver=in_silver, due_facts=in_facts), "ingestion_date", "full")
+        .join(_summaries(lake.fact_prices.read(), gold=in_facts), "ingestion_date", "full")
         .select(
             "ingestion_date",
             *(F.coalesce(f"{layer}.coins", F.lit(0)).alias(f"{layer}_coins") for layer in layers),
             _state("silver", "bronze").alias("silver_state"),
-            _state("gold", "silver").alias("gold_state"),
+            _state("gold", "due_facts").alias("gold_state"),
         )
     )
 
 
-def _summary(rows: DataFrame, layer: str) -> DataFrame:
-    checksum = F.bit_xor(F.xxhash64("id", "current_price", "market_cap"))
-    summary = F.struct(F.count("*").alias("coins"), checksum.alias("checksum"))
-    return rows.where(F.col("id").isNotNull()).groupBy("ingestion_date").agg(summary.alias(layer))
+def _summaries(rows: DataFrame, **columns: list[str]) -> DataFrame:
+    """Per date, the number of rows and a checksum for each named list of columns."""
+
+    def summary(names: list[str]) -> Column:
+        # The hash skips nulls, so their places are hashed as well.
+        checksum = F.bit_xor(F.xxhash64(*names, *map(F.isnull, names)))
+        return F.struct(F.count("*").alias("coins"), checksum.alias("checksum"))
+
+    return rows.groupBy("ingestion_date").agg(
+        *(summary(names).alias(label) for label, names in columns.items())
+    )
 
 
 def _state(layer: str, source: str) -> Column:

@@ -32,7 +32,8 @@ def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that match both dimensions, summarized per date."""
-    return audits.audit_gold(Star.from_bronze(read_bronze(spark, data_dir)))
+    audited = ["current_price", "ath", "market_cap"]
+    return audits.audit_gold(Star.from_bronze(read_bronze(spark, data_dir), audited))
 
 
 def fact_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:

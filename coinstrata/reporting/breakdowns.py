@@ -9,9 +9,11 @@ from coinstrata.reporting.measures import (
     MEASURES,
     PARTS,
     TIER,
+    evaluate,
     measure,
     roll_up,
     roll_up_names,
+    sum_metrics,
     sum_parts,
 )
 from coinstrata.reporting.star import label_snapshots
@@ -44,12 +46,24 @@ def calendar_rollup(facts: DataFrame) -> DataFrame:
     per_coin = roll_up(finest.select(*coin, *PARTS, F.inline(periods)), [*coin, *period])
     per_name = roll_up(per_coin, ["name", *period], F.count("*").alias("coins"))
     per_period = roll_up_names(per_name, period, F.sum("coins").alias("coins"))
-    labels = [
-        F.when(F.col("period_level") == level, F.date_format("period_start", pattern))
-        for level, pattern in PERIOD_PATTERNS.items()
-    ]
-    return per_period.select(
-        "period_level", F.coalesce(*labels).alias("period"), "coins", *map(measure, MEASURES)
+    return per_period.select("period_level", _period_name(), "coins", *map(measure, MEASURES))
+
+
+def closing_market_cap(daily: DataFrame) -> DataFrame:
+    """The coins and market cap of every period on its last loaded date.
+
+    Market cap is a level. A coin that is absent on that date adds nothing, however recently seen.
+    """
+    date = F.col("closing_date")
+    per_date = daily.groupBy(F.col("ingestion_date").alias("closing_date")).agg(
+        F.count("*").alias("closing_coins"), F.sum("market_cap").alias("closing_market_cap")
+    )
+    periods = F.array(*(_period(level, date) for level in PERIOD_PATTERNS))
+    return (
+        per_date.select(F.struct("*").alias("closing"), F.inline(periods))
+        .groupBy("period_level", "period_start")
+        .agg(F.max("closing").alias("closing"))
+        .select("period_level", _period_name(), "closing.*")
     )
 
 
@@ -112,6 +126,24 @@ def daily_large_cap_dominance(facts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_large_cap_dominance(facts: DataFrame) -> DataFrame:
+    """Large cap dominance per month and tier, where the measure overrides the tier's slice."""
+    return evaluate(facts, ["total_market_cap", "large_cap_dominance"], ["year", "month", TIER])
+
+
+def quarterly_metrics(facts: DataFrame) -> DataFrame:
+    """The sum of each fact metric per quarter and tier."""
+    return sum_metrics(facts, ["year", "quarter", TIER])
+
+
+def _period_name() -> Column:
+    names = [
+        F.when(F.col("period_level") == level, F.date_format("period_start", pattern))
+        for level, pattern in PERIOD_PATTERNS.items()
+    ]
+    return F.coalesce(*names).alias("period")
+
+
 def _period(level: str, date: Column) -> Column:
     if level == "all":
         start = F.date_from_unix_date(F.lit(0))

@@ -25,6 +25,7 @@ from coinstrata.reporting.measures import (
     sum_parts,
     with_wide_amounts,
 )
+from coinstrata.reporting.selections import selected_parts
 from coinstrata.reporting.star import Star
 from coinstrata.sources.lake import Lake
 
@@ -36,15 +37,27 @@ VISUALS = (*CHARTS, "market_cap_card", "top_coin_card")
 
 def overview(facts: DataFrame, selection: Filters | None = None) -> dict[str, DataFrame]:
     """The four visuals over the labelled facts that pass ``selection``."""
-    slices = _slices(facts.where(passes(selection or {})))
-    tiers = _with_market_cap(roll_up(slices, [TIER]))
-    donut = _visual(tiers, [], F.col(TIER), F.col("cap_sum"))
-    return {"market_cap_by_tier": donut, **_name_visuals(roll_up(slices, ["name"]), [])}
+    return _page(_slices(facts.where(passes(selection or {}))), [])
 
 
-def publish_overview(lake: Lake) -> None:
+def overview_by_selection(facts: DataFrame, selections: DataFrame) -> DataFrame:
+    """The four visuals under every saved filter, largest amounts first.
+
+    A selection without facts has empty charts, and cards without label or amount.
+    """
+    by = ["selection_id"]
+    parts = selected_parts(with_wide_amounts(facts), selections).where("in_scope")
+    slices = materialize(roll_up(parts, [*by, "name", TIER]))
+    no_facts = selections.select(*by, F.lit(0).alias("fact_count"))
+    page = stacked(_page(slices.unionByName(no_facts, allowMissingColumns=True), by))
+    return page.select(*by, "visual", "label", "amount").orderBy(
+        *by, "visual", F.desc("amount"), "label"
+    )
+
+
+def publish_overview(lake: Lake, selection: Filters | None = None) -> None:
     """Store one table per visual, all from the same state of gold."""
-    for name, rows in overview(Star.stored(lake).labelled()).items():
+    for name, rows in overview(Star.stored(lake).labelled(), selection).items():
         written = lake.report(name).overwrite(_as_shown(name, rows))
         logger.info("%s: %d rows written", name, written)
 
@@ -99,6 +112,12 @@ def _slices(facts: DataFrame) -> DataFrame:
     return materialize(sum_parts(with_wide_amounts(facts), ["name", TIER]))
 
 
+def _page(slices: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:
+    tiers = _with_market_cap(roll_up(slices, [*by, TIER]))
+    donut = _visual(tiers, by, F.col(TIER), F.col("cap_sum"))
+    return {"market_cap_by_tier": donut, **_name_visuals(roll_up(slices, [*by, "name"]), by)}
+
+
 def _name_visuals(names: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:
     """The column chart and both cards per group of ``by``, from one row per group and name."""
     bars = _visual(names, by, F.col("name"), measure("avg_price_vs_ath"))

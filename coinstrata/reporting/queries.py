@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.layers.silver import snapshots
-from coinstrata.plans.refresh import catch_up
+from coinstrata.layers.gold import GOLD_NAMES
+from coinstrata.layers.silver import shared_snapshots, snapshots
+from coinstrata.plans.refresh import catch_up, deliver
 from coinstrata.reporting import breakdowns, dashboard, time_intelligence
-from coinstrata.reporting.measures import TIER, evaluate, sum_metrics
+from coinstrata.reporting.measures import evaluate
 from coinstrata.reporting.selections import evaluate_selections
+from coinstrata.reporting.serving import serve
 from coinstrata.reporting.star import label_snapshots
-from coinstrata.sources.datasets import read_bronze, read_selections
+from coinstrata.schemas import FACT_METRICS
+from coinstrata.sources.datasets import read_bronze, read_delivery, read_selections
 from coinstrata.sources.lake import Lake
 
 
@@ -22,6 +25,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return page.orderBy("visual", F.desc("amount"), "label")
 
 
+def lake_report_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview page under every saved filter, served from the gold tables of a refresh."""
+    lake = Lake.temporary(spark, read_bronze(spark, data_dir))
+    catch_up(lake)
+    deliver(lake, read_delivery(spark, data_dir))
+    return serve(spark, lake.root, "overview_by_selection", read_selections(spark, data_dir))
+
+
 def headline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six measures over the whole history, in one row."""
     return evaluate(_facts(spark, data_dir))
@@ -89,13 +100,20 @@ def large_cap_dominance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_cap_dominance_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large cap dominance per month and tier, where the measure overrides the tier's slice."""
-    measures = ["total_market_cap", "large_cap_dominance"]
-    return evaluate(_facts(spark, data_dir), measures, ["year", "month", TIER])
+    return breakdowns.monthly_large_cap_dominance(_facts(spark, data_dir))
 
 
 def metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of each of the twelve fact metrics per quarter and current tier."""
-    return sum_metrics(_facts(spark, data_dir), ["year", "quarter", TIER])
+    bronze = read_bronze(spark, data_dir)
+    metrics = [name for name in bronze.columns if GOLD_NAMES.get(name, name) in FACT_METRICS]
+    daily = shared_snapshots(bronze, [*metrics, "ath"])
+    return breakdowns.quarterly_metrics(label_snapshots(daily))
+
+
+def closing_market_cap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market cap of every calendar period, as it stood on the period's last loaded date."""
+    return breakdowns.closing_market_cap(_snapshots(spark, data_dir))
 
 
 def period_to_date_volume(spark: SparkSession, data_dir: str) -> DataFrame:

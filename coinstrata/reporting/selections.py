@@ -4,6 +4,8 @@ A selection restricts coin names, tiers, a date range and weekends. A null filte
 and an empty list or a reversed range allows nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,49 +13,78 @@ from coinstrata.functions.calendar import is_weekend
 from coinstrata.functions.market import LARGE_CAP
 from coinstrata.operators.reuse import materialize
 from coinstrata.operators.skew import join_spread
-from coinstrata.reporting.measures import MEASURES, TIER, measure, roll_up_names, sum_parts
+from coinstrata.reporting.measures import (
+    MEASURES,
+    PARTS,
+    TIER,
+    measure,
+    roll_up,
+    roll_up_names,
+    sum_parts,
+)
 
-_MEASURED = ["market_cap", "total_volume", "price_vs_ath_pct", "price_change_pct_7d"]
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def evaluate_selections(facts: DataFrame, selections: DataFrame) -> DataFrame:
-    """The number of facts in scope and the six measures, for every ``selection_id``.
-
-    Facts are never paired with every selection: one that lists names is joined on the name, and
-    any other on each date of its range.
-    """
-    facts = materialize(facts.select("coin_id", "ingestion_date", "name", TIER, *_MEASURED))
-    first, last = facts.agg(F.min("ingestion_date"), F.max("ingestion_date")).first()
-
-    by_name = selections.withColumn("name", F.explode(F.array_distinct("coin_names")))
-    by_date = _per_date(selections.where(F.col("coin_names").isNull()), F.lit(first), F.lit(last))
-    named = join_spread(facts, by_name.drop("coin_names"), "name", ["coin_id", "ingestion_date"])
-    dated = join_spread(facts, by_date.drop("coin_names"), "ingestion_date", ["coin_id"])
-
-    in_scope = F.col("tiers").isNull() | F.array_contains("tiers", F.col(TIER))
-    matches = (
-        named.where(_date_is_selected())
-        .unionByName(dated)
-        .where(in_scope | (F.col(TIER) == LARGE_CAP))
-    )
-    totals = roll_up_names(sum_parts(matches, ["selection_id", "name"], in_scope), ["selection_id"])
-    return selections.join(totals, "selection_id", "left").select(
+    """The number of facts in scope and the six measures, for every ``selection_id``."""
+    in_scope = F.col("in_scope")
+    scoped = {part: F.when(in_scope, F.col(part)) for part in PARTS if part != "large_cap_sum"}
+    parts = selected_parts(facts, selections).where(in_scope | (F.col(TIER) == LARGE_CAP))
+    names = roll_up(parts.withColumns(scoped), ["selection_id", "name"])
+    return selections.join(roll_up_names(names, ["selection_id"]), "selection_id", "left").select(
         "selection_id",
         F.coalesce("fact_count", F.lit(0)).alias("fact_count"),
         *map(measure, MEASURES),
     )
 
 
-def _per_date(selections: DataFrame, first: Column, last: Column) -> DataFrame:
-    """One row per selection and date that it allows, from ``first`` to ``last``."""
-    dates = F.sequence(first.cast("date"), last.cast("date"))
-    return selections.withColumn("ingestion_date", F.explode(dates)).where(_date_is_selected())
+def selected_parts(facts: DataFrame, selections: DataFrame) -> DataFrame:
+    """The partial sums that each selection's names and dates allow; ``in_scope`` by its tiers.
 
+    The selections' bounds cut the calendar into spans that each selection takes whole or not at
+    all. Facts are summed by name, tier, span and weekend first, and only those sums meet the
+    selections: on the name if one lists names, and otherwise on the span.
+    """
+    starts = _span_starts(selections)
+    date = F.col("ingestion_date")
+    spans = {"span": _span_of(F.unix_date(date), starts), "on_weekend": is_weekend(date)}
+    sums = materialize(sum_parts(facts.withColumns(spans), ["name", TIER, *spans]))
 
-def _date_is_selected() -> Column:
-    date, unset = F.col("ingestion_date"), F.lit(True)
+    by_name = selections.withColumn("name", F.explode(F.array_distinct("coin_names")))
+    by_span = (
+        selections.where(F.col("coin_names").isNull())
+        .withColumn("span", F.explode(F.lit(starts)))
+        .where(_span_is_selected())
+    )
+    named = join_spread(sums, by_name.drop("coin_names"), "name", ["span"])
+    spanned = join_spread(sums, by_span.drop("coin_names"), "span", ["name"])
+    in_scope = F.col("tiers").isNull() | F.array_contains("tiers", F.col(TIER)).eqNullSafe(True)
     return (
-        F.coalesce(date >= F.col("date_from"), unset)
-        & F.coalesce(date <= F.col("date_to"), unset)
-        & F.coalesce(is_weekend(date) == F.col("is_weekend"), unset)
+        named.where(_span_is_selected())
+        .unionByName(spanned)
+        .where(F.col("is_weekend").isNull() | (F.col("is_weekend") == F.col("on_weekend")))
+        .select("selection_id", "name", TIER, in_scope.alias("in_scope"), *PARTS)
     )
+
+
+def _span_starts(selections: DataFrame) -> list[int]:
+    """The days on which some selection starts or has just ended. The calendar bounds them."""
+    days = F.array_compact(F.array(F.unix_date("date_from"), F.unix_date("date_to") + 1))
+    starts = selections.select(F.explode(days)).distinct().collect()
+    return [_BEFORE_ALL_DAYS, *sorted(row[0] for row in starts)]
+
+
+def _span_of(day: Column, starts: Sequence[int]) -> Column:
+    """The last of the ascending ``starts`` that is not after ``day``, by binary search."""
+    if len(starts) == 1:
+        return F.lit(starts[0])
+    half = len(starts) // 2
+    earlier, later = _span_of(day, starts[:half]), _span_of(day, starts[half:])
+    return F.when(day < starts[half], earlier).otherwise(later)
+
+
+def _span_is_selected() -> Column:
+    span, unset = F.col("span"), F.lit(True)
+    has_begun = F.coalesce(span >= F.unix_date("date_from"), unset)
+    return has_begun & F.coalesce(span <= F.unix_date("date_to"), unset)

@@ -33,11 +33,14 @@ class Star:
         return cls(lake.fact_prices.read(dates), lake.dim_coin.read(), lake.dim_date.read())
 
     @classmethod
-    def from_bronze(cls, bronze: DataFrame) -> "Star":
-        """The gold tables of a raw history, computed on demand instead of stored."""
-        dates = gold.build_dim_date(bronze)
-        facts = gold.build_facts(silver.enrich(silver.snapshots(bronze)), dates)
-        return cls(facts, gold.dim_coin_from_bronze(bronze), dates)
+    def from_bronze(cls, bronze: DataFrame, columns: Collection[str] | None = None) -> "Star":
+        """The gold tables of a raw history, computed on demand from one deduplication.
+
+        Bronze columns other than ``columns``, if given, are not read and come out as null.
+        """
+        rows = silver.enrich(silver.shared_snapshots(bronze, columns or bronze.columns))
+        dates = gold.build_dim_date(rows)
+        return cls(gold.build_facts(rows, dates), gold.build_dim_coin(rows), dates)
 
     def labelled(self) -> DataFrame:
         """All facts with the attributes of both dimensions, which are null for an orphan."""
@@ -47,8 +50,8 @@ class Star:
         """The labelled facts that have a row in both dimensions."""
         return self._joined("inner")
 
-    def orphans(self) -> DataFrame:
-        """The facts that lack their coin or their date."""
+    def checked(self) -> DataFrame:
+        """The labelled facts with ``is_orphan``: whether they lack their coin or their date."""
         found = F.lit(True)
         marked = Star(
             self.facts,
@@ -56,7 +59,11 @@ class Star:
             self.dates.withColumn("_has_date", found),
         )
         is_orphan = F.col("_has_coin").isNull() | F.col("_has_date").isNull()
-        return marked.labelled().where(is_orphan).select(*self.facts.columns)
+        return marked.labelled().withColumn("is_orphan", is_orphan).drop("_has_coin", "_has_date")
+
+    def orphans(self) -> DataFrame:
+        """The facts that lack their coin or their date."""
+        return self.checked().where("is_orphan").select(*self.facts.columns)
 
     def _joined(self, how: str) -> DataFrame:
         # The dates are bounded by the calendar. The coins are not, so Spark goes by their size.

@@ -27,13 +27,37 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
-    """Write one small new file."""
+    """Write one small new file, which appears whole or not at all."""
     file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, False)
+    _, hidden = _resolve(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = file_system.create(hidden, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not file_system.rename(hidden, path) and not file_system.exists(path):
+        raise OSError(f"could not write {location}")
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of one small file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of ``location``, with its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def sql_text(location: str) -> str:
+    """A location as a string literal of Spark SQL."""
+    return "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -1,10 +1,13 @@
 """Where each table lives under a root folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata import schemas
+from coinstrata.layers.silver import resettle
 from coinstrata.sources.folders import scratch_folder
-from coinstrata.sources.tables import ContinuedTable, DatedTable, Table
+from coinstrata.sources.tables import LOAD, ContinuedTable, DatedTable, Table
 
 
 class Lake:
@@ -24,7 +27,10 @@ class Lake:
         self.rejected_responses = DatedTable(
             spark, f"{root}/bronze/rejected_responses", schemas.REJECTED_RESPONSE
         )
-        self.silver = DatedTable(spark, f"{root}/silver/prices", schemas.SILVER)
+        self.corrections = DatedTable(spark, f"{root}/bronze/corrections", schemas.BRONZE)
+        self.silver = DatedTable(
+            spark, f"{root}/silver/prices", schemas.SILVER, settle=partial(resettle, order=LOAD)
+        )
         self.screened_quotes = Table(spark, f"{root}/silver/screened_quotes")
         self.dim_coin = Table(spark, f"{root}/gold/dim_coin", schemas.DIM_COIN)
         self.dim_date = Table(spark, f"{root}/gold/dim_date", schemas.DIM_DATE)

@@ -2,8 +2,9 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from coinstrata import schemas
@@ -11,7 +12,10 @@ from coinstrata.functions.instants import utc_midnight
 from coinstrata.sources.folders import is_file
 
 LAYOUTS = ("parquet", "json", "bodies")
+BATCH_BYTES = 4 * 2**30
+
 _HTTP_OK = 200
+_DAMAGED = "damaged_line"
 
 
 def read_landing(
@@ -21,13 +25,17 @@ def read_landing(
 
     ``parquet`` and ``json`` (one object per line) hold whole responses, with status and run time.
     ``bodies`` is one file per answer that holds only the body: such files belong to the run
-    ``fetched_at``, or to the date of an ``ingestion_date=...`` folder around them.
+    ``fetched_at``, or to the date of an ``ingestion_date=...`` folder around them, in which folders
+    such as ``run=063000`` tell runs apart by their UTC time of day.
+
+    A JSON line that cannot be read becomes a malformed response, dated by its file, whose body is
+    the file's name and the line. It thus ends in quarantine and stops nothing.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}, not {layout}")
     if layout == "bodies":
         return _read_bodies(spark, path, fetched_at)
-    return spark.read.schema(schemas.RESPONSE).option("mode", "FAILFAST").format(layout).load(path)
+    return _load(spark.read, path, schemas.RESPONSE, layout)
 
 
 def read_bronze_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -42,18 +50,48 @@ def stream_files(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of the files that appear at ``path``, which may be a folder or a single file."""
-    reader = spark.readStream.schema(schema).option("mode", "FAILFAST").format(file_format)
+    """A stream of the files that appear at ``path``, which may be a folder or a single file.
+
+    However long the backlog, a batch takes ``files_per_batch`` files, or else ``BATCH_BYTES``.
+    """
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
     # The file source takes a folder or a pattern, so a single file is written as a pattern.
-    return reader.load(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
+    pattern = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
+    return _load(reader, pattern, schema, file_format)
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, file_format: str
+) -> DataFrame:
+    if file_format != "json" or schema != schemas.RESPONSE:
+        return reader.schema(schema).option("mode", "FAILFAST").format(file_format).load(path)
+    with_line = schemas.struct(schema, **{_DAMAGED: schemas.STRING})
+    lines = reader.schema(with_line).option("columnNameOfCorruptRecord", _DAMAGED).json(path)
+    response = F.struct(*schema.names)
+    line = F.coalesce(_DAMAGED, F.when(F.col("ingestion_ts").isNull(), F.to_json(response)))
+    evidence = F.concat_ws("\n", "_metadata.file_path", line)
+    stand_in = F.struct(
+        F.xxhash64(evidence).alias("response_id"),
+        F.col("_metadata.file_modification_time").alias("ingestion_ts"),
+        F.lit(None).cast("int").alias("page"),
+        F.lit(_HTTP_OK).alias("http_status"),
+        evidence.alias("body"),
+    )
+    landed = F.when(line.isNull(), response).otherwise(stand_in)
+    return lines.select(landed.alias("landed")).select("landed.*")
 
 
 def _read_bodies(spark: SparkSession, path: str, fetched_at: dt.datetime | None) -> DataFrame:
     files = spark.read.text(path, wholetext=True)
     if "ingestion_date" in files.columns:
         run_time = utc_midnight(F.col("ingestion_date").cast("date"))
+        if "run" in files.columns:
+            clock = F.col("run").cast("int")
+            hours, minutes = (clock / 10_000).cast("int"), (clock / 100).cast("int") % 100
+            run_time += F.make_dt_interval(F.lit(0), hours, minutes, clock % 100)
     elif fetched_at is not None and fetched_at.tzinfo is not None:
         run_time = F.lit(fetched_at)
     else:

@@ -2,17 +2,19 @@
 
 Every write is an ordinary Spark write into a new numbered folder::
 
-    silver/prices/load=00000007-append/ingestion_date=2025-02-24/part-....parquet
-    silver/prices/load=00000007-append/_SUCCESS
+    silver/prices/load=00000007.5c1e09ab-append/ingestion_date=2025-02-24/part-....parquet
+    silver/prices/load=00000007.5c1e09ab-append/_SUCCESS
 
 Readers take only the folders that Spark marked as finished. Nothing is renamed, changed or deleted
 afterwards, so a job that dies leaves the table as it was, and a DataFrame keeps its rows while
-later loads arrive. A table has one writer at a time.
+later loads arrive. The code after the number is drawn at the first write, and tells a rebuilt table
+from the one before it. A table has one writer at a time.
 """
 
 import datetime as dt
 import re
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection
 from functools import cached_property, lru_cache
 from typing import NamedTuple
 
@@ -21,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinstrata.operators.dates import distinct_dates, on_dates
-from coinstrata.schemas import struct
-from coinstrata.sources.folders import list_names
+from coinstrata.schemas import STRING, struct
+from coinstrata.sources.folders import is_file, list_names, read_file, write_file
 
 FEW_DATES = 8
-MOST_APPENDS = 32
+LOAD = "load"
 
-_LOAD_FOLDER = re.compile(r"load=(\d+)-(append|replace)(?:-(.+))?")
+Settle = Callable[[DataFrame], DataFrame]
+
+_LOAD_FOLDER = re.compile(r"load=(\d+)\.?(\w*)-(append|replace)(?:-from-(.+)|-(.+))?")
 
 
 class ColumnTypeError(ValueError):
@@ -37,15 +41,33 @@ class ColumnTypeError(ValueError):
 class _Load(NamedTuple):
     folder: str
     number: int
-    replaces: bool
+    table_code: str
+    mode: str
+    built_from: str | None
     batch: str | None
 
 
 class _LoadFolders:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    """What both kinds of table share.
+
+    A write may name the ``batch`` of input that it comes from, and is then made at most once. Or it
+    may name the :meth:`state` of the table that it was ``built_from``, which is only recorded.
+
+    With ``settle``, appended rows may supersede earlier ones. Reads then pass the rows of several
+    writes through it, with a column ``load`` that sorts in the order of writing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        settle: Settle | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._declared = schema
+        self._settle = settle
         self._finished_contents: dict[str, list[str]] = {}
         self._file_schemas: dict[str, StructType] = {}
 
@@ -57,10 +79,23 @@ class _LoadFolders:
         """The number of the last finished write; 0 before the first."""
         return max((load.number for load in self._finished_loads()), default=0)
 
+    def state(self) -> str:
+        """A name for the table as it is now, which not even a rebuilt table will have."""
+        loads = self._finished_loads()
+        return f"{loads[-1].number}.{loads[-1].table_code}" if loads else "0.none"
+
+    def built_from(self) -> str | None:
+        """The state of its source that the last write named, if it named one."""
+        return next((load.built_from for load in reversed(self._finished_loads())), None)
+
+    def batches(self) -> list[str]:
+        """The names of the batches that were written, oldest first."""
+        return [load.batch for load in self._finished_loads() if load.batch]
+
     def _all_loads(self) -> list[_Load]:
         matches = map(_LOAD_FOLDER.fullmatch, list_names(self.spark, self.path))
         return [
-            _Load(f"{self.path}/{match[0]}", int(match[1]), match[2] == "replace", match[3])
+            _Load(f"{self.path}/{match[0]}", int(match[1]), *match.groups()[1:])
             for match in matches
             if match
         ]
@@ -88,9 +123,28 @@ class _LoadFolders:
         # The filter tells the optimizer that there are no rows, so it drops unions and joins.
         return self.spark.createDataFrame([], schema).where(F.lit(False))
 
-    def _write(self, rows: DataFrame, label: str, *partition_by: str) -> int:
-        number = max((load.number for load in self._all_loads()), default=0) + 1
-        folder = f"{self.path}/load={number:08d}-{label}"
+    def _scan_folders(self, folders: tuple[str, ...], schema: StructType) -> DataFrame:
+        with_load = struct(schema, **{LOAD: STRING})
+        if not folders:
+            return self._no_rows(with_load)
+        reader = self.spark.read.schema(with_load).option("basePath", self.path)
+        return reader.parquet(*folders).select(*with_load.names)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        batch: str | None,
+        built_from: str | None,
+        *partition_by: str,
+    ) -> int:
+        if batch and batch in self.batches():
+            return 0
+        earlier = self._all_loads()
+        number = max((load.number for load in earlier), default=0) + 1
+        table_code = earlier[-1].table_code if earlier else uuid.uuid4().hex[:8]
+        origin = f"-{batch}" if batch else f"-from-{built_from}" if built_from else ""
+        folder = f"{self.path}/{LOAD}={number:08d}.{table_code}-{mode}{origin}"
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -100,23 +154,49 @@ class _LoadFolders:
 
 
 class Table(_LoadFolders):
-    """A table that is replaced whole, such as a dimension or a report."""
+    """A table that is read and replaced whole, such as a dimension or a report."""
 
     def read(self) -> DataFrame:
-        """The rows of the last finished write; before the first, none in the declared schema."""
-        loads = self._finished_loads()
-        if not loads:
+        """The current rows; before the first write, none in the declared schema."""
+        folders = self.folders()
+        if not folders:
             return self._no_rows(self._declared)
-        folder = loads[-1].folder
-        return self.spark.read.schema(self._file_schema(folder, folder)).parquet(folder)
+        schema = self._file_schema(folders[0], folders[0])
+        if len(folders) == 1:
+            return self.spark.read.schema(schema).parquet(*folders)
+        rows = self._scan_folders(folders, schema)
+        return (self._settle(rows) if self._settle else rows).select(*schema.names)
+
+    def folders(self) -> tuple[str, ...]:
+        """The folder of the last overwrite, and those of the appends after it."""
+        loads = self._finished_loads()
+        start = max((at for at, load in enumerate(loads) if load.mode == "replace"), default=0)
+        return tuple(load.folder for load in loads[start:])
 
-    def overwrite(self, rows: DataFrame, *partition_by: str) -> int:
+    def overwrite(
+        self,
+        rows: DataFrame,
+        *partition_by: str,
+        batch: str | None = None,
+        built_from: str | None = None,
+    ) -> int:
         """Replace the rows and the schema; ``rows`` may be computed from the table itself."""
-        return self._write(rows, "replace", *partition_by)
+        return self._write(rows, "replace", batch, built_from, *partition_by)
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> int:
+        """Add rows with the table's columns and return their number."""
+        return self._write(rows, "append", batch, None)
+
+    def compact(self) -> None:
+        """Rewrite the table in one piece if more rows were appended than it started with."""
+        if len(folders := self.folders()) > 1:
+            rows = self._scan_folders(folders, self._file_schema(folders[0], folders[0]))
+            if _outgrown(rows).collect():
+                self.overwrite(self.read())
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read needs, for a retention job to remove."""
-        return self._earlier_folders()
+        return sorted(set(self._earlier_folders()) - set(self.folders()))
 
 
 class DatedTable(_LoadFolders):
@@ -125,8 +205,6 @@ class DatedTable(_LoadFolders):
     Writes may bring new columns, which older rows read as null. They first ``rebalance`` their
     rows, which gives a small date one file and splits a large one over many tasks. That shuffle
     can be left out when no task holds more than ``FEW_DATES`` scattered dates.
-
-    A write may name the ``batch`` of input that it comes from. It is then made at most once.
     """
 
     def __init__(
@@ -135,8 +213,9 @@ class DatedTable(_LoadFolders):
         path: str,
         schema: StructType,
         date_column: str = "ingestion_date",
+        settle: Settle | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, settle)
         self.date_column = date_column
         # Finished folders never change, so a repeated read need not list their files again.
         self._scan = lru_cache(maxsize=2)(self._scan_folders)
@@ -150,9 +229,11 @@ class DatedTable(_LoadFolders):
         current = self._loads_by_date()
         return {date for date, loads in current.items() if loads[-1].number > version}
 
-    def batches(self) -> list[str]:
-        """The names of the batches that were written, oldest first."""
-        return [load.batch for load in self._finished_loads() if load.batch]
+    def dates_changed_since(self, state: str) -> set[dt.date]:
+        """The dates written since the table had ``state``; all of them if it was rebuilt."""
+        version, _, table_code = state.partition(".")
+        is_same_table = table_code == self.state().partition(".")[2]
+        return self.dates_written_after(int(version) if is_same_table else 0)
 
     def schema(self) -> StructType:
         """The declared columns, then those that writes have added."""
@@ -164,42 +245,59 @@ class DatedTable(_LoadFolders):
 
     def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
         """All rows, or those of ``dates`` without listing the files of any other date."""
-        current = self._loads_by_date()
-        wanted = current.keys() if dates is None else current.keys() & dates
-        folders = tuple(
-            self._date_folder(load, date) for date in sorted(wanted) for load in current[date]
-        )
-        return self._scan(folders, self.schema())
-
-    def stream_appends(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the rows that are appended, from the table's first append on.
-
-        It goes by files, so an append that died while finishing and was redone can show rows twice.
-        """
-        schema = self.schema()
-        in_files = StructType([field for field in schema if field.name != self.date_column])
-        reader = self.spark.readStream.schema(in_files).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        date = F.regexp_extract("_metadata.file_path", r"=([\d-]+)/[^/]+$", 1).cast("date")
-        rows = reader.parquet(f"{self.path}/load=*-append*")
-        return rows.withColumn(self.date_column, date).select(*schema.names)
-
-    def append(self, rows: DataFrame, batch: str | None = None, *, rebalance: bool = True) -> int:
+        current, schema = self._loads_by_date(dates), self.schema()
+        piled = {date: loads for date, loads in current.items() if self._settle and len(loads) > 1}
+        single = {date: loads for date, loads in current.items() if date not in piled}
+        rows = self._scan(self._date_folders(single), schema).drop(LOAD)
+        if not piled:
+            return rows
+        settled = self._settle(self._scan(self._date_folders(piled), schema))
+        return rows.union(settled.select(*schema.names))
+
+    def read_unsettled(self, dates: Collection[dt.date]) -> DataFrame:
+        """The rows of ``dates`` as they were written, superseded ones too, with their ``load``."""
+        return self._scan(self._date_folders(self._loads_by_date(dates)), self.schema())
+
+    def appends(self) -> list[int]:
+        """The versions that an append made, even if its rows were compacted since."""
+        return [load.number for load in self._finished_loads() if load.mode == "append"]
+
+    def read_appends(self, versions: Collection[int]) -> DataFrame:
+        """The rows that the given :meth:`appends` brought."""
+        loads = [load for load in self._finished_loads() if load.number in versions]
+        folders = (self._date_folder(load, date) for load in loads for date in self._dates_of(load))
+        return self._scan(tuple(folders), self.schema()).drop(LOAD)
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        *,
+        built_from: str | None = None,
+        rebalance: bool = True,
+    ) -> int:
         """Add rows and return their number."""
-        return self._write_dates(rows, "append", batch, rebalance)
+        aligned = self._aligned(rows, rebalance)
+        return self._write(aligned, "append", batch, built_from, self.date_column)
 
     def replace_dates(
-        self, rows: DataFrame, batch: str | None = None, *, rebalance: bool = True
+        self, rows: DataFrame, *, built_from: str | None = None, rebalance: bool = True
     ) -> int:
         """Make ``rows`` the only rows of the dates they hold; other dates stay as they are."""
-        return self._write_dates(rows, "replace", batch, rebalance)
+        aligned = self._aligned(rows, rebalance)
+        return self._write(aligned, "replace", None, built_from, self.date_column)
 
-    def compact(self, most_appends: int = MOST_APPENDS) -> None:
-        """Rewrite in one piece each date that more than ``most_appends`` writes have added to."""
-        current = self._loads_by_date()
-        if scattered := [date for date, loads in current.items() if len(loads) > most_appends]:
-            self.replace_dates(self.read(scattered))
+    def compact(self, dates: Collection[dt.date] | None = None) -> None:
+        """Rewrite in one piece each date to which more rows were appended than it started with.
+
+        A date at least doubles from one rewrite to the next, so all of them together write its rows
+        no more than twice.
+        """
+        piled = [date for date, loads in self._loads_by_date(dates).items() if len(loads) > 1]
+        if piled:
+            outgrown = _outgrown(self.read_unsettled(piled), self.date_column).collect()
+            if outgrown:
+                self.replace_dates(self.read([row[0] for row in outgrown]))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read needs, for a retention job to remove.
@@ -210,33 +308,31 @@ class DatedTable(_LoadFolders):
         needed += [load for load in self._finished_loads() if load.batch][-1:]
         return sorted(set(self._earlier_folders()) - {load.folder for load in needed})
 
-    def _scan_folders(self, folders: tuple[str, ...], schema: StructType) -> DataFrame:
-        if not folders:
-            return self._no_rows(schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
-
-    def _write_dates(self, rows: DataFrame, mode: str, batch: str | None, rebalance: bool) -> int:
-        if batch and batch in self.batches():
-            return 0
+    def _aligned(self, rows: DataFrame, rebalance: bool) -> DataFrame:
         schema = _widen(self.schema(), rows.schema)
         date = F.coalesce(
             self.date_column, F.raise_error(f"a row for {self.path} has no {self.date_column}")
         )
         aligned = with_columns_of(rows, schema).withColumn(self.date_column, date)
         aligned = aligned.select(*schema.names)
-        if rebalance:
-            aligned = aligned.hint("rebalance", self.date_column)
-        return self._write(aligned, f"{mode}-{batch}" if batch else mode, self.date_column)
+        return aligned.hint("rebalance", self.date_column) if rebalance else aligned
 
-    def _loads_by_date(self) -> dict[dt.date, list[_Load]]:
+    def _loads_by_date(
+        self, dates: Collection[dt.date] | None = None
+    ) -> dict[dt.date, list[_Load]]:
         current: dict[dt.date, list[_Load]] = {}
         for load in self._finished_loads():
             for date in self._dates_of(load):
-                if load.replaces:
+                if load.mode == "replace":
                     current[date] = []
                 current.setdefault(date, []).append(load)
-        return current
+        if dates is None:
+            return current
+        return {date: current[date] for date in current.keys() & dates}
+
+    def _date_folders(self, loads: dict[dt.date, list[_Load]]) -> tuple[str, ...]:
+        dates = sorted(loads)
+        return tuple(self._date_folder(load, date) for date in dates for load in loads[date])
 
     def _dates_of(self, load: _Load) -> list[dt.date]:
         prefix = f"{self.date_column}="
@@ -270,16 +366,18 @@ class ContinuedTable(DatedTable):
         return super().read(dates).unionByName(history, allowMissingColumns=True)
 
     def replace_dates(
-        self, rows: DataFrame, batch: str | None = None, *, rebalance: bool = True
+        self, rows: DataFrame, *, built_from: str | None = None, rebalance: bool = True
     ) -> int:
         raise PermissionError(f"{self.path} continues a history and can only be appended to")
 
-    def stream_appends(self, files_per_batch: int | None = None) -> DataFrame:
-        raise ValueError(f"a stream of {self.path} would miss the history that it continues")
-
     @cached_property
     def _history_dates(self) -> set[dt.date]:
-        return distinct_dates(self._history)
+        """The history never changes, so it is scanned once and its dates are kept in a file."""
+        file = f"{self.path}/_history_dates"
+        if not is_file(self.spark, file):
+            dates = " ".join(map(str, sorted(distinct_dates(self._history))))
+            write_file(self.spark, file, dates.encode())
+        return set(map(dt.date.fromisoformat, read_file(self.spark, file).decode().split()))
 
 
 def with_columns_of(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -289,6 +387,12 @@ def with_columns_of(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
+def _outgrown(rows: DataFrame, *by: str) -> DataFrame:
+    """The groups whose later loads hold more rows than their first. No data column is read."""
+    sizes = rows.groupBy(*by, LOAD).count().groupBy(*by)
+    return sizes.agg((F.sum("count") > 2 * F.min_by("count", LOAD)).alias("due")).where("due")
+
+
 def _widen(stored: StructType, arriving: StructType) -> StructType:
     """``stored`` followed by the columns that only ``arriving`` has. Names ignore case."""
     stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}

@@ -1,6 +1,6 @@
 """Jobs that keep tables current from a stream of landed files.
 
 No row is ever too late, so nothing could be evicted from a state store. The state is kept in
-date-partitioned tables instead, of which a batch reads only the dates it touches. Handling a batch
-twice has the effect of handling it once, so a job can be stopped at any point and resumed.
+tables instead, to which a batch appends only the keys that it changes. Handling a batch twice has
+the effect of handling it once, so a job can be stopped at any point and resumed.
 """

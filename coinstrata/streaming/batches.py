@@ -5,13 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from coinstrata.sources.feeds import Feed
 from coinstrata.sources.lake import Lake
+from coinstrata.sources.tables import DatedTable
+
+Source = DataFrame | Feed
 
 
 def for_each_batch(
     lake: Lake,
     job: str,
-    stream: DataFrame,
+    source: Source,
     handle: Callable[[DataFrame, str], object],
     interval: str | None,
 ) -> StreamingQuery:
@@ -20,10 +24,11 @@ def for_each_batch(
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one, it
     handles what has arrived and ends. Its progress is kept in the lake under the name ``job``.
     """
+    stream, rows_of = source if isinstance(source, Feed) else (source, lambda batch: batch)
 
     def handle_named(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{number}")
+        handle(rows_of(batch), f"{query_id}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -32,3 +37,10 @@ def for_each_batch(
         .trigger(**trigger)
         .start()
     )
+
+
+def append_batch(table: DatedTable, rows: DataFrame, name: str) -> None:
+    """Append the rows of a batch once, and compact those of its dates that are due."""
+    version = table.version()
+    table.append(rows, name)
+    table.compact(table.dates_written_after(version))

@@ -1,16 +1,17 @@
 """Bronze, silver and the coin dimension, loaded continuously."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from coinstrata import schemas
 from coinstrata.layers import bronze, gold, silver
 from coinstrata.operators.reuse import cached
-from coinstrata.plans.silver_load import upsert_silver
+from coinstrata.sources.feeds import announce_appends
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.tables import DatedTable, Table
-from coinstrata.streaming.batches import for_each_batch
+from coinstrata.streaming.batches import Source, append_batch, for_each_batch
 
 TRACED_BRONZE = StructType([schemas.RESPONSE["response_id"], *schemas.BRONZE])
 LIVE_DIM_COIN = schemas.struct(
@@ -37,34 +38,50 @@ def follow_responses(
 
     def ingest(batch: DataFrame, name: str) -> None:
         with cached(bronze.check_responses(batch)) as checked:
-            lake.rejected_responses.append(bronze.rejected_responses(checked), name)
-            table.append(bronze.build_bronze(checked, lineage=["response_id"]), name)
-        lake.rejected_responses.compact()
-        table.compact()
+            is_good = F.col("verdict") == bronze.OK
+            any_good, any_bad = checked.agg(F.bool_or(is_good), F.bool_or(~is_good)).first()
+            if any_bad:
+                append_batch(lake.rejected_responses, bronze.rejected_responses(checked), name)
+            if any_good:
+                append_batch(table, bronze.build_bronze(checked, lineage=["response_id"]), name)
+                announce_appends(table)
 
     return for_each_batch(lake, "bronze", responses, ingest, interval)
 
 
-def follow_silver(lake: Lake, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Upsert streamed bronze rows into silver, restating the dominance of the dates they touch."""
-    return for_each_batch(
-        lake, "silver", rows, lambda batch, _: upsert_silver(lake, batch), interval
-    )
+def follow_silver(lake: Lake, rows: Source, interval: str | None = None) -> StreamingQuery:
+    """Upsert streamed bronze rows into silver.
+
+    A batch appends only its own freshest rows. Until their date is compacted, reading it picks the
+    winners and restates their dominance.
+    """
+
+    def upsert(batch: DataFrame, name: str) -> None:
+        if not batch.isEmpty():
+            known = [column for column in lake.silver.schema().names if column in batch.columns]
+            append_batch(lake.silver, silver.build_silver(batch.select(*known)), name)
+
+    return for_each_batch(lake, "silver", rows, upsert, interval)
 
 
 def live_dim_coin(lake: Lake) -> Table:
     """The coin dimension with each row's times, which tell a newer row from a late one."""
-    return Table(lake.spark, f"{lake.root}/live/dim_coin", LIVE_DIM_COIN)
+    return Table(lake.spark, f"{lake.root}/live/dim_coin", LIVE_DIM_COIN, settle=_latest_coins)
 
 
-def follow_dim_coin(lake: Lake, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Upsert streamed bronze rows into :func:`live_dim_coin` without reading any history."""
+def follow_dim_coin(lake: Lake, rows: Source, interval: str | None = None) -> StreamingQuery:
+    """Upsert streamed bronze rows into :func:`live_dim_coin`, writing only the coins of a batch."""
     table = live_dim_coin(lake)
-    attributes = [name for name in LIVE_DIM_COIN.names if name != "coin_id"]
-    candidates = gold.with_gold_names(silver.clean(silver.with_quote_time(rows)))
 
-    def upsert(batch: DataFrame, _: str) -> None:
-        table.overwrite(gold.latest_per_coin(table.read().unionByName(batch), attributes))
+    def upsert(batch: DataFrame, name: str) -> None:
+        candidates = gold.with_gold_names(silver.clean(silver.with_quote_time(batch)))
+        if not candidates.isEmpty():
+            table.append(_latest_coins(candidates), name)
+            table.compact()
+
+    return for_each_batch(lake, "dim_coin", rows, upsert, interval)
 
-    stream = candidates.select(*LIVE_DIM_COIN.names)
-    return for_each_batch(lake, "dim_coin", stream, upsert, interval)
+
+def _latest_coins(candidates: DataFrame) -> DataFrame:
+    attributes = [name for name in LIVE_DIM_COIN.names if name != "coin_id"]
+    return gold.latest_per_coin(candidates, attributes)

@@ -10,7 +10,7 @@ from coinstrata.functions.instants import utc_date
 from coinstrata.functions.numbers import if_positive
 from coinstrata.layers.silver import RECENCY, SNAPSHOT_KEY, freshest, with_quote_time
 from coinstrata.operators.top import first_per_key
-from coinstrata.streaming.summaries import CoinDaySummary, DailySummary, LiveSummary
+from coinstrata.streaming.summaries import CoinDaySummary, DailySummary, LiveSummary, signed_sum
 
 
 def load_counts() -> LiveSummary:
@@ -32,7 +32,13 @@ def load_counts() -> LiveSummary:
             F.max("ingestion_ts").alias("last_ingestion_ts"),
         )
 
-    return DailySummary("load_counts", extract, settle, summarize)
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("ingestion_date").agg(
+            *map(signed_sum, ["total_records", "coins", "surplus_records"]),
+            F.max("last_ingestion_ts").alias("last_ingestion_ts"),
+        )
+
+    return DailySummary("load_counts", extract, settle, summarize, SNAPSHOT_KEY, add_up)
 
 
 def daily_price_bars() -> LiveSummary:
@@ -56,27 +62,38 @@ def daily_price_bars() -> LiveSummary:
             *price_bar("current_price", "last_updated"), F.count("*").alias("quotes")
         )
 
-    return CoinDaySummary("daily_price_bars", extract, settle, summarize, "quote_date")
+    return CoinDaySummary("daily_price_bars", extract, settle, summarize, ["coin_id", "quote_date"])
 
 
 def tier_market_cap(read_coins: Callable[[], DataFrame]) -> LiveSummary:
     """Each date's coins and market cap by tier, which is null for an unknown coin.
 
-    Every batch labels the dates that it touches from the dimension that ``read_coins`` gives then.
+    A quote is labelled from the dimension that ``read_coins`` gives when it arrives.
     """
+    tier_day = ["ingestion_date", "market_cap_category"]
 
     def extract(bronze: DataFrame) -> DataFrame:
-        return with_quote_time(bronze).select(*SNAPSHOT_KEY, *RECENCY, "market_cap")
+        tiers = read_coins().select(F.col("coin_id").alias("id"), "market_cap_category")
+        quotes = with_quote_time(bronze).select(*SNAPSHOT_KEY, *RECENCY, "market_cap")
+        return freshest(quotes).join(tiers, "id", "left")
+
+    def settle(quotes: DataFrame) -> DataFrame:
+        return freshest(quotes, F.asc("market_cap"), F.asc("market_cap_category"))
 
     def summarize(daily: DataFrame) -> DataFrame:
-        tiers = read_coins().select(F.col("coin_id").alias("id"), "market_cap_category")
-        return (
-            daily.join(tiers, "id", "left")
-            .groupBy("ingestion_date", "market_cap_category")
-            .agg(F.count("*").alias("coins"), F.sum("market_cap").alias("total_market_cap"))
+        return daily.groupBy(*tier_day).agg(
+            F.count("*").alias("coins"),
+            F.sum("market_cap").alias("total_market_cap"),
+            F.count("market_cap").alias("_valued_coins"),
         )
 
-    return DailySummary("tier_market_cap", extract, freshest, summarize)
+    def add_up(totals: DataFrame) -> DataFrame:
+        sums = map(signed_sum, ["coins", "total_market_cap", "_valued_coins"])
+        tiers = totals.groupBy(*tier_day).agg(*sums).where(F.col("coins") > 0)
+        total = F.when(F.col("_valued_coins") > 0, F.col("total_market_cap"))
+        return tiers.withColumn("total_market_cap", total)
+
+    return DailySummary("tier_market_cap", extract, settle, summarize, SNAPSHOT_KEY, add_up)
 
 
 def new_high_alerts() -> LiveSummary:
@@ -99,4 +116,5 @@ def new_high_alerts() -> LiveSummary:
             F.count("*").alias("hits"),
         )
 
-    return CoinDaySummary("new_high_alerts", extract, settle, summarize)
+    key = ["coin_id", "ingestion_date"]
+    return CoinDaySummary("new_high_alerts", extract, settle, summarize, key)

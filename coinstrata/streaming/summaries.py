@@ -1,20 +1,21 @@
 """Stored aggregates that stay exact when a later row replaces an earlier one's contribution."""
 
-import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from coinstrata import schemas
-from coinstrata.operators.dates import distinct_dates, is_among
+from coinstrata.operators.dates import distinct_dates
 from coinstrata.operators.reuse import cached
+from coinstrata.operators.top import first_per_key
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.tables import DatedTable, Table
-from coinstrata.streaming.batches import for_each_batch
+from coinstrata.sources.tables import LOAD, DatedTable, Table
+from coinstrata.streaming.batches import Source, append_batch, for_each_batch
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -23,113 +24,113 @@ Step = Callable[[DataFrame], DataFrame]
 class LiveSummary(ABC):
     """A summary of bronze rows that is kept current from a stream.
 
-    - ``extract`` narrows bronze rows, one by one, to the evidence that the summary needs.
-    - ``settle`` reduces evidence to one row per key. It takes its own results as input too.
-    - ``summarize`` turns settled evidence into the rows of the summary.
+    - ``extract`` narrows bronze rows to the evidence that the summary needs.
+    - ``settle`` reduces evidence to the rows that count. It takes its own results as input too.
+    - ``summarize`` turns settled evidence into the rows of the summary. Columns that start with an
+      underscore are stored but not shown.
+    - ``coin_day`` names the coin and date columns of the evidence.
 
-    A batch appends its evidence and restates only the part of the summary that it touches.
+    A batch looks up the earlier evidence of its own coins and dates, and stores what it changes.
     """
 
     name: str
     extract: Step
     settle: Step
     summarize: Step
-    date_column: str = "ingestion_date"
+    coin_day: Sequence[str]
 
     def of(self, bronze: DataFrame) -> DataFrame:
         """The summary of a whole table at once."""
-        return self.summarize(self.settle(self.extract(bronze)))
+        return _shown(self._summary_of(bronze))
 
     def read(self, lake: Lake) -> DataFrame:
         """The stored summary of all that has been streamed so far."""
-        return self.table(lake).read()
+        return _shown(self.table(lake).read())
 
     def evidence(self, lake: Lake) -> DatedTable:
-        """The table of settled evidence, batch by batch."""
+        """The table of settled evidence."""
         path, schema = self._layout(lake, "evidence", self.extract)
-        return DatedTable(lake.spark, path, schema, self.date_column)
+        return DatedTable(lake.spark, path, schema, self.coin_day[1], self.settle)
 
     @abstractmethod
     def table(self, lake: Lake) -> Table | DatedTable:
         """The table that holds the summary."""
 
-    def follow(self, lake: Lake, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def follow(self, lake: Lake, rows: Source, interval: str | None = None) -> StreamingQuery:
         """Keep the stored summary current from a stream of bronze rows."""
-        evidence, summary = self.evidence(lake), self.table(lake)
+        evidence, summary, key = self.evidence(lake), self.table(lake), list(self.coin_day)
 
         def absorb(batch: DataFrame, name: str) -> None:
             if name in evidence.batches():
                 return
-            with cached(self.settle(batch)) as arrived:
-                dates = distinct_dates(arrived, self.date_column)
-                settled = arrived
-                if dates & evidence.dates():
-                    earlier = self._touched(evidence.read(dates), arrived)
-                    settled = self.settle(earlier.unionByName(arrived))
-                self._restate(summary, self.summarize(settled), arrived, dates)
+            with cached(self.settle(self.extract(batch))) as arrived:
+                if not (dates := distinct_dates(arrived, evidence.date_column)):
+                    return
+                stored = evidence.read_unsettled(dates).drop(LOAD)
+                earlier = stored.join(arrived.select(*key).distinct(), key, "left_semi")
+                before = self.summarize(self.settle(earlier))
+                after = self.summarize(self.settle(earlier.unionByName(arrived)))
+                self._restate(summary, before, after, name)
                 # Evidence is stored last, so a batch that stopped halfway starts again unharmed.
-                evidence.append(arrived, name)
-            evidence.compact()
-
-        return for_each_batch(lake, self.name, self.extract(rows), absorb, interval)
+                append_batch(evidence, arrived, name)
 
-    @abstractmethod
-    def _touched(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The part of the touched dates' evidence that has to be summarized again."""
+        return for_each_batch(lake, self.name, rows, absorb, interval)
 
     @abstractmethod
     def _restate(
-        self,
-        summary: Table | DatedTable,
-        restated: DataFrame,
-        arrived: DataFrame,
-        dates: set[dt.date],
+        self, summary: Table | DatedTable, before: DataFrame, after: DataFrame, batch: str
     ) -> None:
-        """Store ``restated`` in place of the rows that ``arrived`` touches."""
+        """Store, at most once, that a batch changed the share of its coins and dates."""
+
+    def _summary_of(self, bronze: DataFrame) -> DataFrame:
+        return self.summarize(self.settle(self.extract(bronze)))
 
     def _layout(self, lake: Lake, part: str, content: Step) -> tuple[str, StructType]:
         schema = content(lake.spark.createDataFrame([], schemas.BRONZE)).schema
         return f"{lake.root}/live/{self.name}/{part}", schemas.struct(schema)
 
 
+@dataclass(frozen=True)
 class DailySummary(LiveSummary):
-    """A few rows per date. The calendar bounds them, so they are stored as one small table."""
+    """A few totals per date, in one small table that is updated by differences.
 
-    def table(self, lake: Lake) -> Table:
-        return Table(lake.spark, *self._layout(lake, "summary", self.of))
+    ``add_up`` combines rows of the summary with :func:`signed_sum`.
+    """
 
-    def _touched(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-        return earlier
+    add_up: Step
 
-    def _restate(
-        self, summary: Table, restated: DataFrame, arrived: DataFrame, dates: set[dt.date]
-    ) -> None:
-        untouched = summary.read().where(~is_among(dates, self.date_column))
-        summary.overwrite(untouched.unionByName(restated).hint("rebalance"))
+    def table(self, lake: Lake) -> Table:
+        return Table(lake.spark, *self._layout(lake, "summary", self._summary_of))
+
+    def _restate(self, summary: Table, before: DataFrame, after: DataFrame, batch: str) -> None:
+        gains = summary.read().unionByName(after).withColumn("_sign", F.lit(1))
+        totals = self.add_up(gains.unionByName(before.withColumn("_sign", F.lit(-1))))
+        summary.overwrite(totals.hint("rebalance"), batch=batch)
 
 
 class CoinDaySummary(LiveSummary):
-    """One row per ``coin_id`` and date, stored by date."""
+    """One row per coin and date. A changed row is appended, and the last one written counts."""
 
     def table(self, lake: Lake) -> DatedTable:
-        return DatedTable(lake.spark, *self._layout(lake, "summary", self.of), self.date_column)
-
-    def _touched(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-        return self._match(earlier, arrived, "left_semi")
+        path, schema = self._layout(lake, "summary", self._summary_of)
+        return DatedTable(lake.spark, path, schema, self.coin_day[1], self._last_written)
 
     def _restate(
-        self, summary: DatedTable, restated: DataFrame, arrived: DataFrame, dates: set[dt.date]
+        self, summary: DatedTable, before: DataFrame, after: DataFrame, batch: str
     ) -> None:
-        if dates.isdisjoint(summary.dates()):
-            summary.append(restated)
-            return
-        with cached(restated):
-            # Stale quotes are served again and again; they must not rewrite their old dates.
-            news = restated.exceptAll(self._touched(summary.read(dates), arrived))
-            changed = is_among(distinct_dates(news, self.date_column), self.date_column)
-            untouched = self._match(summary.read(dates), arrived, "left_anti")
-            summary.replace_dates(untouched.unionByName(restated).where(changed))
-
-    def _match(self, rows: DataFrame, arrived: DataFrame, how: str) -> DataFrame:
-        key = ["coin_id", self.date_column]
-        return rows.join(arrived.select(*key).distinct(), key, how).select(*rows.columns)
+        # Stale quotes are served again and again; they must not write to their old dates.
+        with cached(after.subtract(before)) as changed:
+            if changed.count():
+                append_batch(summary, changed, batch)
+
+    def _last_written(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.coin_day, [F.desc(LOAD)])
+
+
+def signed_sum(column: str) -> Column:
+    """Aggregate for ``DailySummary.add_up``: a total less the shares that were replaced."""
+    return F.sum(F.col(column) * F.col("_sign")).alias(column)
+
+
+def _shown(summary: DataFrame) -> DataFrame:
+    return summary.select(*(name for name in summary.columns if not name.startswith("_")))

@@ -1,23 +1,26 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from coinstrata.catalog import QUERIES
 from coinstrata.session import build_session
 from coinstrata.sources.lake import Lake
+from tests.builders import write_rows
 from tests.odd_market import write_odd_market
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session that retries a failed task, in a time zone far from UTC that must not matter."""
     session = build_session(
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -32,9 +35,24 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def run_query(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a named query on bronze rows, and on further tables given as rows and their schema."""
+
+    def run(name: str, bronze: list[dict], **tables: tuple) -> DataFrame:
+        write_rows(tmp_path / "bronze_prices.parquet", bronze)
+        for table, (rows, schema) in tables.items():
+            write_rows(tmp_path / f"{table}.parquet", rows, schema)
+        return QUERIES[name](spark, str(tmp_path))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with a few hundred coins over a hundred days."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -155,3 +155,13 @@ def test_responses_can_land_as_json_lines(spark, tmp_path):
     lines = (json.dumps(row, default=lambda instant: instant.isoformat()) for row in landed)
     (tmp_path / "run.json").write_text("\n".join(lines))
     assert_rows(read_landing(spark, str(tmp_path), "json"), frame(spark, landed, schemas.RESPONSE))
+
+
+def test_run_folders_tell_the_runs_of_a_date_apart(spark, lake, tmp_path):
+    for run in ("063015", "180000"):
+        file = tmp_path / "landing" / f"ingestion_date={day(0)}" / f"run={run}" / "page.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps([coin(run)]))
+    ingest_responses(lake, read_landing(spark, str(tmp_path / "landing"), "bodies"))
+    loaded = lake.bronze.read().select("id", "ingestion_ts")
+    assert_rows(loaded, [("063015", moment(0, 6.5 + 1 / 240))])

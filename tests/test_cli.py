@@ -41,6 +41,18 @@ def test_a_day_of_operations(spark, lake, tmp_path, capsys):
     assert superseded and not any(folder in file for folder in superseded for file in in_use)
 
 
+def test_a_top_list_is_loaded_and_reported_on_under_a_selection(spark, lake, tmp_path):
+    write_rows(tmp_path / "delivery.parquet", two_day_market())
+    for command in (
+        ["deliver", str(tmp_path / "delivery.parquet"), "--top", "2"],
+        ["dashboard", "--where", "market_cap_category", "Mid Cap"],
+        ["query", "headline_cards", "--output", str(tmp_path / "cards")],
+    ):
+        main([*command, "--root", lake.root], spark)
+    assert lake.report("top_coin_card").read().first().label == "Alpha Prime"
+    assert spark.read.parquet(str(tmp_path / "cards")).first().total_market_cap == 38_850_000_000
+
+
 def test_a_column_that_only_one_delivered_file_has_is_kept(spark, lake, tmp_path):
     wider = schemas.struct(schemas.BRONZE, holders=schemas.LONG)
     write_rows(tmp_path / "delivery" / "0.parquet", [quote("a", 0)])
@@ -60,7 +72,7 @@ def test_streams_chain_from_responses_to_gold(spark, lake, tmp_path):
         landed = [response(hour, [coin(f"at-{hour}", market_cap=cap)], 0, hour)]
         write_rows(tmp_path / "landing" / f"{hour}.parquet", landed, schemas.RESPONSE)
         main(["stream", "bronze", str(tmp_path / "landing"), "--root", lake.root], spark)
-        lake.bronze.compact(most_appends=1)
+        lake.bronze.replace_dates(lake.bronze.read())
         for command in (["stream", "silver"], ["stream", "load-counts"], ["catch-up"]):
             main([*command, "--root", lake.root], spark)
     assert_rows(

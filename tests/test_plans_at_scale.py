@@ -64,6 +64,12 @@ def test_silver_shuffles_once_and_never_by_date_alone(spark, odd_dir):
     assert "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("name", ["gold_audit", "metric_totals"])
+def test_a_report_with_dominance_scans_and_deduplicates_once(spark, odd_dir, name):
+    plan = final_plan(QUERIES[name](spark, odd_dir))
+    assert plan.count("FileScan") == len(re.findall(r"WindowGroupLimit .* 1, Partial", plan)) == 1
+
+
 def test_a_merge_reads_the_stored_dates_and_the_delivery_once(spark, lake, odd_dir):
     delivery = read_delivery(spark, odd_dir)
     lake.silver.append(build_silver(delivery))

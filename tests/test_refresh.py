@@ -1,5 +1,8 @@
 """The load jobs: repeats, restarts, late dates and corrections."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -8,7 +11,13 @@ from coinstrata import schemas
 from coinstrata.layers.gold import build_dim_coin, dim_coin_from_bronze
 from coinstrata.layers.silver import with_merge_action
 from coinstrata.plans.bronze_load import append_delivery
-from coinstrata.plans.gold_load import IntegrityError, check_integrity, upsert_dim_coin
+from coinstrata.plans.gold_load import (
+    IntegrityError,
+    check_integrity,
+    outdated_dates,
+    upsert_dim_coin,
+)
+from coinstrata.plans.outcomes import audit_loads
 from coinstrata.plans.refresh import backfill, catch_up, correct, deliver, refresh
 from coinstrata.plans.silver_load import load_silver, upsert_silver
 from coinstrata.reporting.star import Star
@@ -159,10 +168,11 @@ def test_a_daily_run_reads_no_earlier_date(spark, lake, tmp_path):
     assert_rows(lake.dim_coin.read(), build_dim_coin(lake.silver.read()))
 
 
-def test_rereading_the_history_repairs_the_coin_dimension(spark, lake):
+@pytest.mark.parametrize("reread_history", [False, True])
+def test_a_coin_dimension_from_elsewhere_is_rebuilt(spark, lake, reread_history):
     deliver(lake, frame(spark, [quote("a", 0), quote("b", 1)]))
     lake.dim_coin.overwrite(lake.dim_coin.read().withColumn("coin_id", F.upper("coin_id")))
-    catch_up(lake, reread_history=True)
+    catch_up(lake, reread_history)
     assert_rows(lake.dim_coin.read().select("coin_id"), [("a",), ("b",)])
 
 
@@ -186,7 +196,55 @@ def test_an_upsert_tells_what_it_did_and_a_failed_one_changes_nothing(spark, lak
 
 
 def test_orphan_facts_fail_the_integrity_check(spark, lake):
-    deliver(lake, frame(spark, [quote("a", 0), quote("b", 0)]))
+    loads = deliver(lake, frame(spark, [quote("a", 0), quote("b", 0)]))
     lake.dim_coin.overwrite(lake.dim_coin.read().where("coin_id = 'a'"))
     with pytest.raises(IntegrityError, match="1 facts"):
         check_integrity(lake, [day(0)])
+    with pytest.raises(IntegrityError, match="1 facts"):
+        audit_loads(lake, loads)
+
+
+def test_a_fact_date_that_was_lost_is_loaded_again(spark, lake, loaded_at_once):
+    deliver(lake, frame(spark, two_day_market()))
+    [lost] = Path(lake.fact_prices.path).glob(f"*/ingestion_date={day(0)}")
+    shutil.rmtree(lost)
+    reopened = Lake(spark, lake.root)
+    assert catch_up(reopened)[-1].rows_written == 3
+    assert_same_tables(contents(reopened), loaded_at_once)
+
+
+def test_gold_follows_a_rebuilt_silver(spark, lake, loaded_at_once):
+    first, second = ([r for r in two_day_market() if r["ingestion_date"] == day(n)] for n in (0, 1))
+    deliver(lake, frame(spark, first), list_size=1)
+    shutil.rmtree(lake.silver.path)
+    reopened = Lake(spark, lake.root)
+    deliver(reopened, frame(spark, second))
+    assert_same_tables(contents(reopened), loaded_at_once)
+
+
+def test_a_rebuilt_silver_keeps_its_corrections(spark, lake):
+    deliver(lake, frame(spark, [quote(c, 0, name="stored", market_cap=10) for c in "ab"]))
+    correct(lake, frame(spark, [quote("a", 0, 9, name="later"), quote("b", 0, name="a tie")]))
+    correct(lake, frame(spark, [quote("a", 0, 9, name="a tie"), quote("c", 0, market_cap=30)]))
+    corrected = contents(lake)
+    shutil.rmtree(lake.silver.path)
+    reopened = Lake(spark, lake.root)
+    catch_up(reopened)
+    assert_same_tables(contents(reopened), corrected)
+    assert_rows(reopened.silver.read().select("name"), [("later",), ("stored",), (None,)])
+
+
+def test_a_date_without_ids_does_not_stay_outdated(spark, lake):
+    deliver(lake, frame(spark, [quote(None, 0)]))
+    assert outdated_dates(lake) == []
+
+
+def test_a_top_list_cuts_each_date_before_dominance(spark, lake):
+    caps = {"b": 30, "c": 10, "a": 10, "unknown": None}
+    rows = [quote(coin_id, 0, market_cap=cap) for coin_id, cap in caps.items()]
+    _, silver, *_ = deliver(lake, frame(spark, [*rows, rows[0], quote("alone", 1)]), list_size=2)
+    assert (silver.rows_read, silver.rows_dropped, silver.rows_written) == (6, 1, 3)
+    assert "5 left after skipping and deduplication" in str(silver)
+    assert lake.bronze.read().count() == 6
+    shares = lake.fact_prices.read().select("coin_id", "market_dominance_pct")
+    assert_rows(shares, [("b", 75.0), ("a", 25.0), ("alone", None)])

@@ -1,7 +1,10 @@
 """Streams that arrive in shuffled pieces, stop and crash end where the batch jobs do."""
 
+import json
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
@@ -9,8 +12,10 @@ from coinstrata import schemas
 from coinstrata.layers.bronze import build_bronze, check_responses
 from coinstrata.layers.gold import dim_coin_from_bronze
 from coinstrata.layers.silver import build_silver
+from coinstrata.plans.bronze_load import append_delivery, ingest_responses
+from coinstrata.sources.feeds import append_feed
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.landing import stream_files
+from coinstrata.sources.landing import read_landing, stream_files
 from coinstrata.sources.tables import DatedTable, Table
 from coinstrata.streaming import layers, monitors
 from tests.builders import coin, day, frame, moment, quote, response, write_rows
@@ -85,12 +90,12 @@ def test_each_response_is_stored_exactly_once(spark, lake, stream_with_a_crash):
 
 
 def test_streamed_silver_equals_a_full_build(spark, lake, polls, stream_with_a_crash):
-    stream_with_a_crash(layers.follow_silver, polls, (DatedTable, "replace_dates"))
+    stream_with_a_crash(layers.follow_silver, polls, (DatedTable, "append"))
     assert_rows(lake.silver.read(), build_silver(frame(spark, polls)))
 
 
 def test_a_late_row_never_replaces_newer_attributes(spark, lake, polls, stream_with_a_crash):
-    stream_with_a_crash(layers.follow_dim_coin, polls, (Table, "overwrite"))
+    stream_with_a_crash(layers.follow_dim_coin, polls, (Table, "append"))
     streamed = layers.live_dim_coin(lake).read().select(*schemas.DIM_COIN.names)
     assert_rows(streamed, dim_coin_from_bronze(frame(spark, polls)))
 
@@ -100,7 +105,7 @@ def test_a_late_row_never_replaces_newer_attributes(spark, lake, polls, stream_w
     [
         (monitors.load_counts, (Table, "overwrite")),
         (monitors.load_counts, (DatedTable, "append")),
-        (monitors.daily_price_bars, (DatedTable, "replace_dates")),
+        (monitors.daily_price_bars, (DatedTable, "append")),
         (monitors.new_high_alerts, (DatedTable, "append")),
     ],
 )
@@ -147,3 +152,73 @@ def test_a_running_tier_total_picks_up_a_new_dimension(spark, lake, tmp_path):
     finally:
         running.stop()
     assert_rows(totals.read(lake), [(day(0), None, 1, 1), (day(1), "Micro Cap", 1, 2)])
+
+
+def test_a_replaced_quote_takes_its_tier_and_its_total_with_it(spark, lake, tmp_path):
+    totals = monitors.tier_market_cap(lake.dim_coin.read)
+    for hour, cap, expected in [(1, 5, None), (2, None, None), (3, 7, "Micro Cap")]:
+        if expected:
+            lake.dim_coin.overwrite(dim_coin_from_bronze(frame(spark, [quote("a", 0)])))
+        write_rows(tmp_path / "landing" / f"{hour}.parquet", [quote("a", 0, hour, market_cap=cap)])
+        stream = stream_files(spark, str(tmp_path / "landing"), schemas.BRONZE)
+        totals.follow(lake, stream).awaitTermination()
+        assert_rows(totals.read(lake), [(day(0), expected, 1, cap)])
+
+
+def test_twenty_batches_of_one_date_write_each_row_at_most_three_times(spark, lake, tmp_path):
+    for number in range(20):
+        ids = [f"{number}-{index}" for index in range(10)]
+        rows = [quote(coin_id, 0, current_price=1.0, market_cap=number) for coin_id in ids]
+        write_rows(tmp_path / "polls" / f"{number}.parquet", rows)
+        landed = [response(number, list(map(coin, ids)))]
+        write_rows(tmp_path / "responses" / f"{number}.parquet", landed, schemas.RESPONSE)
+    write_rows(tmp_path / "polls" / "empty.parquet", [])
+    polls = stream_files(spark, str(tmp_path / "polls"), schemas.BRONZE, files_per_batch=1)
+    landed = stream_files(spark, str(tmp_path / "responses"), schemas.RESPONSE, files_per_batch=1)
+    bars = monitors.daily_price_bars()
+    followers = [layers.follow_silver, layers.follow_dim_coin, bars.follow]
+    for job in [layers.follow_responses(lake, landed), *(run(lake, polls) for run in followers)]:
+        job.awaitTermination()
+
+    tables = [lake.bronze, lake.silver, layers.live_dim_coin(lake)]
+    for table in [*tables, bars.table(lake), bars.evidence(lake)]:
+        written = [
+            sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+            for folder in Path(table.path).glob("load=*")
+        ]
+        assert table.read().count() == 200
+        assert all(written) and 200 < sum(written) <= 3 * 200
+    assert not lake.rejected_responses.exists()
+    assert_rows(lake.silver.read(), build_silver(spark.read.parquet(str(tmp_path / "polls"))))
+
+
+def test_an_append_that_died_and_was_redone_is_streamed_once(spark, lake):
+    rows = frame(spark, [quote("a", 0), quote("b", 0)])
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.partitionBy("ingestion_date").parquet(f"{lake.bronze.path}/load=00000001-append")
+    append_delivery(lake, rows)
+    lake.bronze.append(frame(spark, [quote("finished but not yet announced", 1)]))
+
+    counts = monitors.load_counts()
+    counts.follow(lake, append_feed(lake.bronze)).awaitTermination()
+    records = counts.read(lake).select("ingestion_date", "total_records")
+    assert_rows(records, [(day(0), 2), (day(1), 1)])
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_damaged_json_line_is_quarantined_and_its_neighbours_load(
+    spark, lake, tmp_path, streamed
+):
+    lines = [json.dumps(response(n, [coin(str(n))]), default=str) for n in range(3)]
+    # The second line is cut off on purpose, and the last has no fields at all.
+    landing = tmp_path / "run.json"
+    landing.write_text("\n".join([lines[0], lines[1][:70], lines[2], "{}"]))
+    for _ in range(2):
+        if streamed:
+            stream = stream_files(spark, str(landing), schemas.RESPONSE, "json")
+            layers.follow_responses(lake, stream).awaitTermination()
+        else:
+            ingest_responses(lake, read_landing(spark, str(landing), "json"))
+    assert_rows(lake.bronze.read().select("id"), [("0",), ("2",)])
+    bodies = [row.body.split("run.json\n")[1] for row in lake.rejected_responses.read().collect()]
+    assert sorted(bodies) == [lines[1][:70], "{}"]

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from coinstrata import schemas
+from coinstrata.sources.feeds import append_feed
 from coinstrata.sources.tables import ColumnTypeError, ContinuedTable, DatedTable, Table
 from tests.builders import day, frame
 from tests.compare import assert_rows
@@ -90,7 +91,7 @@ def test_compaction_and_retention_lose_nothing(spark, table):
         table.append(notes(spark, (0, batch)), batch)
     rows, version = table.read().collect(), table.version()
 
-    table.compact(most_appends=2)
+    table.compact()
     assert table.dates_written_after(version) == {day(0)}
     superseded = table.superseded_folders()
     assert [Path(folder).name[-8:] for folder in superseded] == ["append-a", "append-b"]
@@ -142,4 +143,11 @@ def test_a_history_is_continued_without_being_copied(spark, tmp_path):
     with pytest.raises(PermissionError):
         table.replace_dates(notes(spark, (0, "rewritten")))
     with pytest.raises(ValueError, match="would miss the history"):
-        table.stream_appends()
+        append_feed(table)
+
+
+def test_the_dates_of_a_history_are_scanned_once(spark, tmp_path):
+    history = notes(spark, (0, "old"))
+    assert ContinuedTable(spark, str(tmp_path), NOTES, history).dates() == {day(0)}
+    unreadable = history.withColumn("ingestion_date", F.raise_error("scanned").cast("date"))
+    assert ContinuedTable(spark, str(tmp_path), NOTES, unreadable).dates() == {day(0)}
