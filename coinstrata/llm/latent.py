@@ -121,13 +121,13 @@ class LatentSpace:
         sample = sample.select("text", weight.alias("weight"))
         queries = queries.select("text", F.lit(1.0).alias("weight"))
         shape = len(idf), min(settings.rank + _OVERSAMPLING, len(idf))
-        product = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
+        basis = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
         with dealt_into_parts(sample.union(queries), settings.part_bytes) as parts:
             for _ in range(settings.passes):
-                basis = _orthonormal(product)
-                product = parts.sum(partial(_gram_product, settings, idf), basis)
-        _, rotation = np.linalg.eigh(basis.T @ product)
-        return cls(settings, idf, idf[:, None] * (basis @ rotation[:, ::-1][:, : settings.rank]))
+                parts.sum(partial(_gram_product, settings, idf), basis, out=basis)
+                _orthonormalise(basis)
+        basis *= idf[:, None]
+        return cls(settings, idf, basis)
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The projection of each passage's TF-IDF vector, scaled by its length before that.
@@ -135,8 +135,8 @@ class LatentSpace:
         What the space cannot express thus still counts against a passage, and one rare word in
         common does not make it look like a match.
         """
-        lengths = np.sqrt(passages.energies(self.idf))
-        return passages.times(self.term_vectors) / np.maximum(lengths, 1e-12)[:, None]
+        lengths = np.maximum(np.sqrt(passages.energies(self.idf)), 1e-12)
+        return passages.times(self.term_vectors)[:, : self.settings.rank] / lengths[:, None]
 
     def embed_queries(self, passages: Passages) -> np.ndarray:
         """Vectors whose products with embedded passages estimate cosines; 1 for an exact copy."""
@@ -158,7 +158,7 @@ def _inverse_frequencies(texts: DataFrame, settings: LatentSettings) -> np.ndarr
         if holders[unused]:
             yield sliced(holders)
 
-    holders = collect_sum(map_batches(texts, count, SLICES), unused + 1)
+    holders = collect_sum(map_batches(texts, count, SLICES), np.empty(unused + 1, np.float32))
     idf = np.log((holders[unused] + 2) / (holders + 1))
     idf[unused] = 0
     return idf
@@ -184,10 +184,16 @@ def _gram_product(
     return idf[:, None] * product.T
 
 
-def _orthonormal(matrix: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns, filled up with zero columns if they are dependent."""
-    precise = matrix.astype(float)
-    energies, rotation = np.linalg.eigh(precise.T @ precise)
+def _orthonormalise(matrix: np.ndarray) -> None:
+    """Turn the columns into their left singular vectors, strongest first, a few rows at a time.
+
+    Dependent columns become zero.
+    """
+    blocks = np.split(matrix, range(_ROWS_IN_CACHE, len(matrix), _ROWS_IN_CACHE))
+    gram = sum(block.T.astype(float) @ block for block in blocks)
+    energies, rotation = np.linalg.eigh(gram)
     is_real = energies > max(energies[-1], 0) * 1e-12
     scales = np.where(is_real, 1 / np.sqrt(np.where(is_real, energies, 1)), 0)
-    return (precise @ (rotation * scales)).astype(np.float32)
+    transform = (rotation * scales)[:, ::-1].copy()
+    for block in blocks:
+        block[:] = block @ transform
