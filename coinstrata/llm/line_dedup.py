@@ -123,7 +123,10 @@ class LineIndex:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self._spark.createDataFrame([], _RUN_SCHEMA)
-        counts = reduce(DataFrame.union, map(self._read, runs))
+        # Spark 4.1 plans a union of bare scans as if it kept their buckets, but does not run it so.
+        # Behind a filter, it does read the same bucket of all runs in one task.
+        scans = (self._read(run).where(F.col("documents") > 0) for run in runs)
+        counts = reduce(DataFrame.union, scans)
         return counts.groupBy(*_HASH).agg(F.sum("documents").alias("documents"))
 
     def _read(self, run: Run) -> DataFrame:

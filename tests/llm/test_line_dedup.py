@@ -42,5 +42,16 @@ def test_runs_are_compacted_by_level_and_survive_reopening(spark, tmp_path):
     assert not any(table.name.startswith("coinstrata_") for table in spark.catalog.listTables())
 
 
+def test_counts_add_up_across_runs_before_and_after_compaction(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path), min_documents=2, fanout=3)
+    frequent = []
+    for number in range(3):
+        index.add(line_hashes(documents(spark, [(number, "shared")])))
+        frequent.append(len(index.frequent().collect()))
+    assert frequent == [0, 1, 1]
+    [run] = index.runs()
+    assert_rows(spark.read.parquet(str(tmp_path / run.name)).select("documents"), [(3,)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_frequent_lines(documents(spark, []), batches=3).collect() == []
