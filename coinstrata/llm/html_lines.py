@@ -3,11 +3,24 @@
 import re
 from collections import Counter
 from enum import IntEnum
-from html.parser import HTMLParser
+from html import unescape
+
+# Comments, raw-text elements, tags and declarations. Each may be cut off by the end of the page, so
+# no match is ever abandoned halfway and even broken markup is read in linear time.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(script|style|title|textarea)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
+    | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*)
+      (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?
+    | <[!?/][^>]*>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # HTML elements by what they hold: no visible text, page furniture, running text, other blocks, and
 # no content at all.
-_INVISIBLE = set("title script style noscript template svg iframe select textarea button".split())
+_INVISIBLE = set("noscript template svg iframe select button".split())
 _FURNITURE = set("nav header footer aside form menu dialog".split())
 _RUNNING_TEXT = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
 _CONTAINERS = set("body main article section div ul ol dl table tr figure details address".split())
@@ -34,51 +47,61 @@ class Role(IntEnum):
 
 def visible_lines(html: str | None) -> tuple[list[str], list[Role]]:
     """The text of each block, decoded and with white space collapsed, and its role."""
-    reader = _LineReader()
-    # Browsers take "<![" for the start of a comment, where this parser would raise an error.
-    reader.feed((html or "").replace("<![", "<!-["))
-    reader.close()
+    html, reader, position = html or "", _LineReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.text(html[position : markup.start()])
+        position = markup.end()
+        if markup["closes"]:
+            reader.end_tag(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.start_tag(markup["tag"].lower(), markup["attributes"].lower())
+    reader.text(html[position:])
     reader.end_line()
     return reader.lines, reader.roles
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     def __init__(self):
-        super().__init__()
         self.lines: list[str] = []
         self.roles: list[Role] = []
         self._pieces: list[str] = []
+        self._role_of_line = Role.UNMARKED
         self._open = [("", Role.UNMARKED)]
         self._depths: Counter[str] = Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._close("p")
-        role = _role(tag, dict(attrs), self._open[-1][1])
+        if tag in _RUNNING_TEXT and self._open[-1][0] == tag:
+            self._close(tag)
+        outer = self._open[-1][1]
+        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        role = _role(tag, values, outer)
         if tag in _BLOCKS or tag in ("br", "hr"):
             self.end_line()
-        elif role == Role.FURNITURE < self._open[-1][1]:
+        elif role == Role.FURNITURE < outer:
             role = Role.INVISIBLE
-        if tag not in _EMPTY:
+        has_content = tag not in _EMPTY and not attributes.endswith("/")
+        # Plain inline elements are not tracked, so a misplaced end tag of one closes no block.
+        if tag in _BLOCKS or has_content and (role != outer or self._depths[tag]):
             self._open.append((tag, role))
             self._depths[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1][1] != Role.INVISIBLE:
-            self._pieces.append(data)
+    def text(self, data: str) -> None:
+        if data and (role := self._open[-1][1]) != Role.INVISIBLE:
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", data)))
+            self._role_of_line = role
 
     def end_line(self) -> None:
-        if self._pieces and self._open[-1][1] != Role.INVISIBLE:
-            line = " ".join("".join(self._pieces).split())
-            self._pieces.clear()
-            if line:
-                self.lines.append(line)
-                self.roles.append(self._open[-1][1])
+        if line := " ".join("".join(self._pieces).split()):
+            self.lines.append(line)
+            self.roles.append(self._role_of_line)
+        self._pieces.clear()
 
     def _close(self, tag: str) -> None:
         """Close the innermost ``tag``, if one is open, and whatever was left open inside it."""

@@ -29,12 +29,19 @@ def unmarked(*lines):
         ("<p class=notice>a<p>1 < 2<![oops[x]]>", ["1 < 2"]),
         ("<nav><li>a</nav><form><main>b</main></form><div id=comments><article>c", ["b"]),
         ("<header>a</header><article><header>b</header>c<footer>d</footer>", ["b", "c"]),
+        ("<ul><li class=ad>a<li>b</ul><b><nav>c</b>d</nav>", ["b"]),
+        ("<P TITLE='a>b'>c<svg/>d<span hidden>e", ["cd"]),
     ],
 )
 def test_markup_is_read_like_a_browser_would(html, lines):
     assert [line for line, role in zip(*visible_lines(html)) if role > Role.FURNITURE] == lines
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<!--", '<a b="', "<script>", "<div>", "</p>"])
+def test_long_runs_of_broken_markup_are_passed_over(broken):
+    assert visible_lines(f"a&#{'9' * 5000};{broken * 100_000}")[0] == ["a\ufffd"]
+
+
 def test_each_page_loses_the_template_of_its_own_section_in_any_range(spark):
     rows = [
         (at, f"https://big.test/{at // 2:03}/{at % 2}", unmarked(f"top {at // 2}", at, "end"))
