@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinstrata.sources.folders import sql_text
+
 
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
     """Write ``rows`` to the new folder ``path``, sorted in each bucket, and read them back."""
@@ -24,11 +26,10 @@ def read_bucketed(
 ) -> DataFrame:
     """Open a folder that ``write_bucketed`` wrote with the same keys and number of buckets."""
     columns = ", ".join(keys)
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({columns}) "
-            f"SORTED BY ({columns}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"SORTED BY ({columns}) INTO {buckets} BUCKETS LOCATION {sql_text(path)}"
         )
         return spark.table(name)
 

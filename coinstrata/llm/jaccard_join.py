@@ -31,7 +31,7 @@ from coinstrata.llm.shards import (
     frequencies_of,
     repeated_keys,
 )
-from coinstrata.llm.words import Words, bounds_of, is_run_start, list_array, ranges, window_hashes
+from coinstrata.llm.words import Words, bounds_of, is_run_start, list_array, window_hashes
 from coinstrata.operators.components import connected_components
 from coinstrata.operators.reuse import Store, materialize, workspace
 from coinstrata.operators.skew import join_salted, salt, with_group_aggregate

@@ -29,11 +29,10 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 class Words:
     """The words ``data[starts[i]:ends[i]]`` of many texts.
 
-    Text ``t`` has the bytes ``offsets[t]:offsets[t + 1]`` and the words ``bounds[t]:bounds[t + 1]``.
+    Text ``t`` has the words ``bounds[t]:bounds[t + 1]``.
     """
 
     data: bytes
-    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -49,7 +48,7 @@ class Words:
         in_word = kinds != 0
         starts = np.flatnonzero(is_edge[:-1] & in_word)
         ends = np.flatnonzero(is_edge[1:] & in_word) + 1
-        return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets))
+        return cls(data, starts, ends, np.searchsorted(starts, offsets))
 
     def __len__(self) -> int:
         return len(self.starts)

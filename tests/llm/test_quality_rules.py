@@ -33,7 +33,7 @@ def test_boilerplate_goes_per_host_and_depleted_documents_with_it(spark):
 
 def test_measures_of_odd_and_very_long_texts(spark):
     long = " ".join(f"w{number}" for number in range(100_000))
-    texts = [None, "a|b é<>\n\n\na|b é<>", "x " * 8, "x " * 9, f"{long} w0 w1 w2 w3 w4 w5 w6 w7 w8"]
+    texts = [None, "a|b é<>\n\n\na|b é<>", "x " * 8, "x " * 9, f"{long} {long[:26]}"]
     found = assessed(spark, zip([None, 1, 2, 3, 4], texts))
     assert [row[1:8] for row in found[:4]] == [
         (0, 0, 0, 0, 0, True, False),
