@@ -102,8 +102,10 @@ def build_silver(
     With ``list_size``, a date keeps only that many of its largest coins, and dominance is their
     share of that list. Of equally fresh rows, the first by the column ``order`` stays.
     """
-    daily = settled(with_quote_time(bronze), *filter(None, [order]))
+    daily = settled(with_quote_time(bronze), *([order] if order else []))
     if list_size is not None:
+        if list_size < 1:
+            raise ValueError("a top list holds at least one coin")
         largest_first = [F.desc_nulls_last("market_cap"), F.asc_nulls_last("id")]
         daily = top_n(daily, ["ingestion_date"], largest_first, list_size, "_place").drop("_place")
     return _rows_to_store(daily)

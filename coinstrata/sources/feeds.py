@@ -37,7 +37,9 @@ def append_feed(table: DatedTable, appends_per_batch: int | None = None) -> Feed
         raise ValueError(f"a stream of {table.path} would miss the history that it continues")
     announce_appends(table)
     limit = appends_per_batch or APPENDS_PER_BATCH
-    stream = table.spark.readStream.option("maxFilesPerTrigger", limit).text(_announcements(table))
+    # Given a pattern, the stream also waits for a folder that does not exist yet.
+    pattern = f"{_announcements(table)}*"
+    stream = table.spark.readStream.option("maxFilesPerTrigger", limit).text(pattern)
     return Feed(stream, lambda batch: table.read_appends({int(row[0]) for row in batch.collect()}))
 
 

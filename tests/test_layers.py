@@ -35,7 +35,12 @@ def test_silver_derives_the_four_coin_metrics(spark, bronze):
 
 def test_silver_fills_exactly_four_columns(spark):
     row = silver.build_silver(frame(spark, [quote("a", 0)])).first().asDict()
-    assert {name for name, value in row.items() if value == 0.0} == set(silver.ZERO_FILLED)
+    assert {name for name, value in row.items() if value == 0.0} == {
+        "total_supply",
+        "max_supply",
+        "price_change_percentage_7d_in_currency",
+        "price_change_percentage_30d_in_currency",
+    }
 
 
 def test_the_latest_quote_beats_the_latest_load(spark):
