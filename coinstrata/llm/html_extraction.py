@@ -26,7 +26,6 @@ from coinstrata.llm.html_lines import Role, visible_lines
 from coinstrata.llm.subsequence import common_positions
 from coinstrata.operators.skew import shuffle_partitions
 
-_RANGES_PER_PARTITION = 8
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _SEPARATOR = "\x01"
 _PARSED = pa.schema(
@@ -96,8 +95,8 @@ def _place() -> Column:
 
 
 def _range_borders(placed: DataFrame) -> tuple[list[str], list[str]]:
-    """The first and the last place of each range; a few ranges per shuffle partition."""
-    ranges = _RANGES_PER_PARTITION * shuffle_partitions(placed.sparkSession)
+    """The first and the last place of each range; one range per shuffle partition."""
+    ranges = shuffle_partitions(placed.sparkSession)
     borders = sorted(
         placed.select("place")
         .repartitionByRange(ranges, "place")
