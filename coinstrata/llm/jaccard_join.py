@@ -12,6 +12,7 @@ No link is lost, so the comparisons among distinct near copies of one text grow
 their number. They are spread evenly over tasks.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,8 +35,9 @@ from coinstrata.llm.shards import (
 from coinstrata.llm.words import Words, bounds_of, is_run_start, list_array, window_hashes
 from coinstrata.operators.components import connected_components
 from coinstrata.operators.reuse import Store, materialize, workspace
-from coinstrata.operators.skew import join_salted, salt, with_group_aggregate
+from coinstrata.operators.skew import join_salted, salt, shuffle_partitions, with_group_aggregate
 
+_SMALL_BLOCKS_PER_BLOCK = 6
 _FINGERPRINT = ["hash_high", "hash_low"]
 _SETS = "original long, n_shingles long, size long, shared array<long>, prefix_size int"
 _LINKS = "original long, links long, neighbours array<long>"
@@ -161,6 +163,7 @@ def _search(searchers: DataFrame, settings: JaccardSettings, store: Store) -> Da
     return (
         searchers.drop("size", "prefix_size")
         .join(homes.join(tiles, "block"), "original")
+        .repartitionByRange(shuffle_partitions(searchers.sparkSession), "host", "tile")
         .groupBy("host", "tile")
         .applyInArrow(lambda tile: _search_tile(settings, tile), _LINKS)
     )
@@ -170,7 +173,8 @@ def _home_blocks(prefixes: DataFrame, block_shingles: int, store: Store) -> Data
     """The ``block`` of each text. Any choice is correct; a good one keeps partners together.
 
     Texts gather around the first text that shares a prefix shingle with them, and a gathering that
-    is too large for one block is dealt over several.
+    is too large for one block is dealt over several. Those are made smaller than they could be
+    until their pairs give every shuffle partition something to do.
     """
     postings = prefixes.select("original", "size", F.explode("prefix").alias("shingle"))
     led = with_group_aggregate(
@@ -180,7 +184,10 @@ def _home_blocks(prefixes: DataFrame, block_shingles: int, store: Store) -> Data
     gathered = with_group_aggregate(
         anchored, ["anchor"], "total", F.sum, F.col("size"), spread_by=["original"]
     )
-    piece = salt(["original"], F.ceil(F.col("total") / block_shingles))
+    full_blocks = F.col("total") / block_shingles
+    enough = F.lit(math.sqrt(shuffle_partitions(prefixes.sparkSession)))
+    pieces = F.greatest(full_blocks, F.least(full_blocks * _SMALL_BLOCKS_PER_BLOCK, enough))
+    piece = salt(["original"], F.ceil(pieces))
     return gathered.select("original", F.xxhash64("anchor", piece).alias("block"))
 
 
@@ -205,7 +212,8 @@ def _tiles(placed: DataFrame, block_shingles: int, store: Store) -> DataFrame:
         .unionByName(blocks.select(F.col("block").alias("host"), "block", "size"))
     )
     host_first = Window.partitionBy("host").orderBy(F.col("block") != F.col("host"), "block")
-    tile = F.floor((F.sum("size").over(host_first) - F.col("size")) / block_shingles)
+    seated_before = F.sum("size").over(host_first) - F.col("size")
+    tile = F.floor(seated_before * _SMALL_BLOCKS_PER_BLOCK / block_shingles)
     return (
         visits.withColumn("tile", tile)
         .select("host", "tile", F.explode(F.array("host", "block")).alias("block"))
