@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from coinstrata.llm.batches import Batches, map_batches
 from coinstrata.llm.columns import whole_text
 from coinstrata.llm.latent import LatentSettings, LatentSpace, Passages
-from coinstrata.llm.subsequence import common_length
+from coinstrata.llm.subsequence import common_length, common_positions, share_run
 from coinstrata.operators.reuse import materialize
 from coinstrata.operators.skew import salt
 
@@ -48,15 +48,21 @@ class LeakSettings:
     Passages are candidates from the cosine ``min_cosine``. A document holds a ``copy`` of an item
     if it has the share ``copy_overlap`` of the item's words in order, a ``paraphrase`` if it has
     ``paraphrase_overlap`` of them and the answer, and an ``excerpt`` if it has ``copy_overlap`` of
-    one full passage of a longer item. An item without an answer takes its last ``answer_words``
-    words for one. Items of fewer than ``min_item_words`` words occur by chance and never match.
+    one full passage of a longer item or quotes ``quote_words`` words in a row.
+
+    An item without an answer takes its last ``answer_words`` words for one. As these may be
+    reworded too, it is also paraphrased by ``min_item_words`` or more aligned words that carry the
+    share ``paraphrase_weight`` of its IDF weight, which common words alone cannot. Items of fewer
+    than ``min_item_words`` words occur by chance and never match.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, with one scan for each.
     """
 
-    min_cosine: float = 0.3
+    min_cosine: float = 0.25
     copy_overlap: float = 0.8
     paraphrase_overlap: float = 0.5
+    paraphrase_weight: float = 0.6
+    quote_words: int = 13
     answer_words: int = 4
     min_item_words: int = 8
     block_bytes: int = 8 * 2**20
@@ -209,7 +215,8 @@ class _Searcher:
         common = common_length(region.tolist(), words)
         overlap = common / len(words)
         answer = self._answers.words_of(item)
-        if not len(answer):
+        has_answer = len(answer) > 0
+        if not has_answer:
             answer = self._items.words_of(item)[-settings.answer_words :]
         answer_found = answer.tobytes() in region.tobytes()
         if overlap >= settings.copy_overlap:
@@ -218,6 +225,8 @@ class _Searcher:
             kind = "paraphrase"
         elif self._is_excerpt(document, start, words[offset : offset + passage_words], common):
             kind = "excerpt"
+        elif not has_answer and self._is_reworded(region, item, common):
+            kind = "paraphrase"
         else:
             return None
         return {
@@ -227,8 +236,18 @@ class _Searcher:
             "start_word": max(int(begin), 0),
         }
 
-    def _is_excerpt(self, document: np.ndarray, start: int, passage: list, common: float) -> bool:
-        size = self._space.settings.passage_words
+    def _is_excerpt(self, document: np.ndarray, start: int, passage: list, common: int) -> bool:
+        size, quote_words = self._space.settings.passage_words, self._settings.quote_words
         needed = self._settings.copy_overlap * size
-        around = document[max(start - size, 0) : start + 2 * size]
-        return common >= needed and common_length(around.tolist(), passage) >= needed
+        if common < min(needed, quote_words):
+            return False
+        around = document[max(start - size, 0) : start + 2 * size].tolist()
+        return share_run(around, passage, quote_words) or common_length(around, passage) >= needed
+
+    def _is_reworded(self, region: np.ndarray, item: int, common: int) -> bool:
+        settings, words = self._settings, self._items.words_of(item)
+        if common < max(settings.paraphrase_overlap * len(words), settings.min_item_words):
+            return False
+        weights = self._space.idf[self._space.settings.terms_of(words)]
+        aligned = common_positions(words.tolist(), region.tolist())
+        return weights[aligned].sum() >= settings.paraphrase_weight * weights.sum()

@@ -39,6 +39,10 @@ class LatentSettings:
     part_bytes: int = 8 * 2**20
     seed: int = 0
 
+    def terms_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The term that each word hash falls on."""
+        return hashes >> np.uint64(64 - self.term_bits)
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -64,8 +68,7 @@ class Passages:
         n_halves = np.where(counts > 0, np.maximum(-(-counts // half), 2), 0)
         half_bounds = bounds_of(n_halves)
         halves = np.full((half_bounds[-1], half), 2**settings.term_bits, np.int32)
-        terms = hashes >> np.uint64(64 - settings.term_bits)
-        halves.ravel()[ranges(half_bounds[:-1] * half, counts)] = terms
+        halves.ravel()[ranges(half_bounds[:-1] * half, counts)] = settings.terms_of(hashes)
         n_passages = np.maximum(n_halves - 1, 0)
         firsts = ranges(half_bounds[:-1], n_passages)
         owners = np.repeat(np.arange(len(counts)), n_passages)

@@ -1,6 +1,6 @@
 """Longest common subsequences, bit-parallel (Crochemore et al., 2001) and in linear memory."""
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from itertools import accumulate
 
 Symbols = Sequence[Hashable]
@@ -30,6 +30,15 @@ def common_positions(first: Symbols, second: Symbols) -> list[int]:
     return [positions[at] for at in left] + [positions[half + at] for at in right]
 
 
+def share_run(first: Symbols, second: Symbols, length: int) -> bool:
+    """Whether a common subsequence of ``length`` symbols stands without gaps in both."""
+
+    def runs(symbols: Symbols) -> Iterator[tuple]:
+        return zip(*(symbols[offset:] for offset in range(length)))
+
+    return not set(runs(first)).isdisjoint(runs(second))
+
+
 def _prefix_lengths(first: Symbols, second: Symbols) -> list[int]:
     """The common length of ``first`` with each prefix of ``second``, the empty one included."""
     bits = format(_growth_bits(first, second), f"0{len(second)}b")

@@ -46,6 +46,27 @@ def test_copies_paraphrases_and_excerpts_are_told_from_clean_text(spark):
     assert_rows(drop_contaminated(corpus, leaks), documents(spark, clean))
 
 
+def test_items_without_answers_are_found_quoted_or_reworded_but_not_by_common_words(spark):
+    chance = random.Random(13)
+    common, rare = "what is the sum of all that are in".split(), prose(chance, 7).split()
+    words = prose(chance, 40).split()
+    planted = {
+        1: words[5:18],
+        2: words[5:17],
+        3: [word if at % 4 < 3 else "other" for at, word in enumerate(words)],
+        4: [word if at % 3 == 0 else "other" for at, word in enumerate(words)],
+        **dict.fromkeys(range(5, 40), common),
+    }
+    rows = [(at, " ".join([prose(chance, 9), *text, "end"])) for at, text in planted.items()]
+    items = [(7, " ".join(words), None), (8, " ".join(common + rare), None)]
+    benchmark = spark.createDataFrame(items, ITEMS)
+    leaks = find_leaks(documents(spark, rows), benchmark, LeakSettings(space=SMALL))
+    assert_rows(
+        leaks.select("doc_id", "item_id", "kind", "answer_found"),
+        [(1, 7, "excerpt", False), (3, 7, "paraphrase", False)],
+    )
+
+
 def test_recall_against_brute_force_with_more_items_than_dimensions(spark):
     chance = random.Random(6)
     items = [prose(chance, chance.randint(12, 60)) for _ in range(200)]
