@@ -3,7 +3,8 @@
 A logistic model on hashed words and word stems gives each sentence a probability, and a document is
 toxic if any of its sentences is: ``1 - prod(1 - p)``, the noisy-or. Training sees only document
 labels, yet must explain them by single sentences, so the model can point those out afterwards.
-Weights are never negative, so padding an insult with harmless words does not hide it.
+Weights are never negative, so padding an insult with harmless words does not hide it. A word counts
+once in a sentence, so repeating a harmless one does not add up to an insult.
 """
 
 from dataclasses import dataclass
@@ -101,7 +102,7 @@ def _featurize(texts: pa.Array, feature_bits: int) -> Instances:
 
 
 def _instances(sentences: pa.Array, bounds: np.ndarray, feature_bits: int) -> Instances:
-    words = Words.split(fold(sentences), BY_LETTERS)
+    words = Words.split(fold(sentences), BY_LETTERS).distinct()
     owners, sizes = words.owners(), words.ends - words.starts
     kinds = [(owners, words.hashes())]
     for stem in _STEM_BYTES:

@@ -65,6 +65,15 @@ class Words:
         """Whether a window of ``length`` words from each word stays within its text."""
         return np.repeat(self.bounds[1:] - length, self.counts()) >= np.arange(len(self))
 
+    def distinct(self) -> "Words":
+        """The first occurrence of each word in each text."""
+        keys = self.hashes() + self.owners().astype(np.uint64)
+        # Codes are given out in order, so a new word raises the highest one so far.
+        codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+        is_new = is_run_start(np.maximum.accumulate(codes))
+        bounds = bounds_of(is_new)[self.bounds]
+        return Words(self.data, self.starts[is_new], self.ends[is_new], bounds)
+
     def spelled(self, chosen: np.ndarray) -> pa.Array:
         """The chosen words as strings."""
         cuts = np.append(np.column_stack([self.starts, self.ends]), len(self.data))

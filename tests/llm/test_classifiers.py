@@ -1,6 +1,7 @@
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,15 @@ def test_offending_sentences_are_located_from_document_labels_alone(spark):
     assert found[3].score == found[4].score == 0
 
 
+def test_a_word_counts_once_in_a_sentence_and_again_in_the_next(spark):
+    model = ToxicityModel(np.full(2**10, 0.1, np.float32))
+    texts = ["kalo mine", "Kalo mine " * 1000, "kalo mine. kalo mine"]
+    found = sorted(model.score(documents(spark, enumerate(texts))).collect())
+    once, stuttered, twice = (row.score for row in found)
+    assert stuttered == once < 0.01
+    assert twice == pytest.approx(1 - (1 - once) ** 2)
+
+
 def test_the_training_sample_is_bounded(spark):
     corpus = documents(spark, [(at % 30, f"text {at}") for at in range(90)])
     assert sample_texts(corpus, corpus.select("doc_id").distinct(), 7).count() == 7
