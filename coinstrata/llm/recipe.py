@@ -24,9 +24,9 @@ def mix(documents: DataFrame) -> DataFrame:
     return plan_mix(documents, cycling_weights(SOURCE_WEIGHTS), MIX_BUDGET, MAX_COPIES)
 
 
-def encode(documents: DataFrame) -> DataFrame:
-    """Write token files to a new shared folder and read them back."""
+def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """Write token files to the new folder ``path``, or a shared scratch one, and read them back."""
     spark = documents.sparkSession
-    path = scratch_folder(spark)
+    path = path or scratch_folder(spark)
     write_tokens(documents, path, tokenizer_file(TOKENIZER), END_ID)
     return read_tokens(spark, path)
