@@ -8,20 +8,22 @@
 4. A task builds the inverted lists of one block, and searches them with DivideSkip for its own
    texts and a bounded share of its guests. It returns link counts and a spanning forest, no pairs.
 
-No link is lost, so the comparisons among distinct near copies of one text grow with the square of
-their number. They are spread evenly over tasks.
+Counting every link takes comparisons that grow with the square of the distinct near copies of one
+text, spread evenly over tasks. Dropping near duplicates needs only the groups: a first search joins
+such a crowd with two visits per block, and the second leaves out the pairs within it.
 """
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.llm import jaccard_blocks
 from coinstrata.llm.columns import fingerprint, whole_text
 from coinstrata.llm.divide_skip import InvertedLists
 from coinstrata.llm.shards import (
@@ -35,9 +37,8 @@ from coinstrata.llm.shards import (
 from coinstrata.llm.words import Words, bounds_of, is_run_start, list_array, window_hashes
 from coinstrata.operators.components import connected_components
 from coinstrata.operators.reuse import Store, materialize, workspace
-from coinstrata.operators.skew import join_salted, salt, shuffle_partitions, with_group_aggregate
+from coinstrata.operators.skew import join_salted, shuffle_partitions, with_group_aggregate
 
-_SMALL_BLOCKS_PER_BLOCK = 6
 _FINGERPRINT = ["hash_high", "hash_low"]
 _SETS = "original long, n_shingles long, size long, shared array<long>, prefix_size int"
 _LINKS = "original long, links long, neighbours array<long>"
@@ -73,16 +74,20 @@ def jaccard_groups(
     counts as the largest.
     """
     shards = _shards(documents.select("doc_id", "text"), settings)
-    return _groups(shards, settings).select("doc_id", "n_shingles", "component_id", "n_links")
+    groups = _groups(shards, settings, _Search.every_link)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
     documents: DataFrame, settings: JaccardSettings = JaccardSettings()
 ) -> DataFrame:
-    """Keep one row of each of the ``jaccard_groups``, that with the smallest ``doc_id``."""
+    """Keep one row of each of the ``jaccard_groups``, that with the smallest ``doc_id``.
+
+    The groups are exactly the same, but texts already known to be connected are not compared.
+    """
     shards = _shards(documents, settings)
     dropped = (
-        _groups(shards, settings)
+        _groups(shards, settings, _Search.connecting_links)
         .where(~F.col("is_first"))
         .groupBy("shard")
         .agg(F.collect_list("row").alias("dropped"))
@@ -103,7 +108,55 @@ def _shards(documents: DataFrame, settings: JaccardSettings) -> Shards:
     return Shards(rows, settings.shard_bytes)
 
 
-def _groups(shards: Shards, settings: JaccardSettings) -> DataFrame:
+class _Search:
+    """The searches among the texts that may have a partner. They return rows of ``_LINKS``."""
+
+    def __init__(self, searchers: DataFrame, settings: JaccardSettings, store: Store):
+        prefix = F.slice("shared", 1, F.col("prefix_size")).alias("prefix")
+        self._prefixes = store(searchers.select("original", "size", prefix))
+        self._sets = searchers.drop("size", "prefix_size")
+        self._settings = settings
+        self._store = store
+
+    def every_link(self) -> DataFrame:
+        """Find each link exactly once, so that they can be counted."""
+        homes = self._homes(jaccard_blocks.gather(self._prefixes))
+        return self._run(homes, jaccard_blocks.all_visits)
+
+    def connecting_links(self) -> DataFrame:
+        """Find links that connect the same texts as all links do. Their counts mean nothing."""
+        homes = self._homes(jaccard_blocks.gather(self._prefixes))
+        scouted = self._run(homes, jaccard_blocks.scouting_visits)
+        if homes.where(F.col("piece") > 0).isEmpty():
+            return scouted
+        known = _components(scouted)
+        crowds = jaccard_blocks.gather_crowds(homes, known, self._settings.block_shingles)
+        further = self._run(self._homes(crowds), jaccard_blocks.visits_across_parties)
+        return further.union(known.select("node", F.lit(0), F.array("component")))
+
+    def _homes(self, gathered: DataFrame) -> DataFrame:
+        dealt = jaccard_blocks.deal(self._store(gathered), self._settings.block_shingles)
+        return self._store(dealt)
+
+    def _run(self, homes: DataFrame, visits: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        settings = self._settings
+        blocks = self._store(jaccard_blocks.list_blocks(self._prefixes, homes))
+        tiles = jaccard_blocks.seat(visits(blocks), settings.block_shingles)
+        return self._store(
+            self._sets.join(homes.select("original", "block").join(tiles, "block"), "original")
+            .repartitionByRange(shuffle_partitions(homes.sparkSession), "host", "tile")
+            .groupBy("host", "tile")
+            .applyInArrow(lambda tile: _search_tile(settings, tile), _LINKS)
+        )
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("original", F.explode("neighbours")))
+
+
+def _groups(
+    shards: Shards, settings: JaccardSettings, find_links: Callable[[_Search], DataFrame]
+) -> DataFrame:
     doc_id = F.col("doc_id")
     rank = F.struct(doc_id.isNull().alias("is_null"), "doc_id", "row")
     with workspace(shards.rows.sparkSession) as store:
@@ -119,8 +172,8 @@ def _groups(shards: Shards, settings: JaccardSettings) -> DataFrame:
         searchers = sets.where(F.col("size") > 0).join(
             texts.select("original", "copies"), "original"
         )
-        found = store(_search(searchers, settings, store))
-        components = connected_components(found.select("original", F.explode("neighbours")))
+        found = find_links(_Search(searchers, settings, store))
+        components = _components(found)
         links = found.groupBy("original").agg(F.sum("links").alias("links"))
         linked = store(
             texts.drop("shard")
@@ -155,72 +208,6 @@ def _shingle_sets(shards: Shards, texts: DataFrame, settings: JaccardSettings) -
     return shards.apply_with(repeated_keys(counts), order, _SETS)
 
 
-def _search(searchers: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
-    prefix = F.slice("shared", 1, F.col("prefix_size"))
-    prefixes = store(searchers.select("original", "size", prefix.alias("prefix")))
-    homes = store(_home_blocks(prefixes, settings.block_shingles, store))
-    tiles = _tiles(prefixes.join(homes, "original"), settings.block_shingles, store)
-    return (
-        searchers.drop("size", "prefix_size")
-        .join(homes.join(tiles, "block"), "original")
-        .repartitionByRange(shuffle_partitions(searchers.sparkSession), "host", "tile")
-        .groupBy("host", "tile")
-        .applyInArrow(lambda tile: _search_tile(settings, tile), _LINKS)
-    )
-
-
-def _home_blocks(prefixes: DataFrame, block_shingles: int, store: Store) -> DataFrame:
-    """The ``block`` of each text. Any choice is correct; a good one keeps partners together.
-
-    Texts gather around the first text that shares a prefix shingle with them, and a gathering that
-    is too large for one block is dealt over several. Those are made smaller than they could be
-    until their pairs give every shuffle partition something to do.
-    """
-    postings = prefixes.select("original", "size", F.explode("prefix").alias("shingle"))
-    led = with_group_aggregate(
-        postings, ["shingle"], "leader", F.min, F.col("original"), spread_by=["original"]
-    )
-    anchored = store(led.groupBy("original", "size").agg(F.min("leader").alias("anchor")))
-    gathered = with_group_aggregate(
-        anchored, ["anchor"], "total", F.sum, F.col("size"), spread_by=["original"]
-    )
-    full_blocks = F.col("total") / block_shingles
-    enough = F.lit(math.sqrt(shuffle_partitions(prefixes.sparkSession)))
-    pieces = F.greatest(full_blocks, F.least(full_blocks * _SMALL_BLOCKS_PER_BLOCK, enough))
-    piece = salt(["original"], F.ceil(pieces))
-    return gathered.select("original", F.xxhash64("anchor", piece).alias("block"))
-
-
-def _tiles(placed: DataFrame, block_shingles: int, store: Store) -> DataFrame:
-    """Which ``block`` goes to which task: a ``host`` block, and a numbered ``tile`` of guests."""
-    blocks = store(
-        placed.groupBy("block").agg(
-            F.sum("size").alias("size"),
-            F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefix"),
-        )
-    )
-    guests = blocks.select("block", "size", F.explode("prefix").alias("shingle"))
-    hosts = guests.toDF("host", "host_size", "shingle")
-    is_smaller = F.struct("size", "block") < F.struct(
-        F.col("host_size").alias("size"), F.col("host").alias("block")
-    )
-    visits = (
-        join_salted(guests, hosts, ["shingle"], spread_by=["block"])
-        .where(is_smaller)
-        .select("host", "block", "size")
-        .distinct()
-        .unionByName(blocks.select(F.col("block").alias("host"), "block", "size"))
-    )
-    host_first = Window.partitionBy("host").orderBy(F.col("block") != F.col("host"), "block")
-    seated_before = F.sum("size").over(host_first) - F.col("size")
-    tile = F.floor(seated_before * _SMALL_BLOCKS_PER_BLOCK / block_shingles)
-    return (
-        visits.withColumn("tile", tile)
-        .select("host", "tile", F.explode(F.array("host", "block")).alias("block"))
-        .distinct()
-    )
-
-
 def _shingles(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text in ascending order, and the text of each."""
     words = Words.split(pc.ascii_lower(texts))

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from coinstrata.llm import jaccard_blocks
 from coinstrata.llm.divide_skip import InvertedLists
 from coinstrata.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_groups
 from coinstrata.llm.words import bounds_of
@@ -57,6 +58,42 @@ def test_groups_match_brute_force_over_many_shards_and_blocks(spark):
     assert_rows(jaccard_groups(documents(spark, rows), settings), by_brute_force(rows))
 
 
+@pytest.mark.parametrize("block_shingles", [50, 600])
+def test_dropping_finds_the_groups_of_brute_force_around_crowds(spark, block_shingles):
+    chance = random.Random(block_shingles)
+    tight, loose = prose(chance, 120), prose(chance, 50)
+    chain = [tight]
+    for _ in range(12):
+        chain.append(edited(chance, chain[-1], 3))
+    texts = [edited(chance, end, 1) for end in (chain[0], chain[-1]) for _ in range(60)] + chain
+    # These link to their original but hardly to each other, so the first search misses most.
+    texts += [loose, *(edited(chance, loose, chance.randint(1, 2)) for _ in range(80))]
+    texts += [edited(chance, tight, chance.randint(3, 5)) for _ in range(30)] + ODD_TEXTS
+    rows = list(zip(chance.sample(range(10**6), len(texts)), texts))
+    settings = JaccardSettings(block_shingles=block_shingles, shard_bytes=20_000)
+    kept = drop_near_duplicates(documents(spark, rows), settings).select("doc_id")
+    assert_rows(kept, {(first,) for _, _, first, _ in by_brute_force(rows)})
+
+
+def test_dropping_a_crowd_takes_two_visits_per_block(spark, monkeypatch):
+    chance, seat, searches = random.Random(5), jaccard_blocks.seat, []
+
+    def recording_seat(visits, block_shingles):
+        searches.append(visits.select("host", "block").collect())
+        return seat(visits, block_shingles)
+
+    monkeypatch.setattr(jaccard_blocks, "seat", recording_seat)
+    original = prose(chance, 100)
+    rows = [(doc_id, edited(chance, original, 1)) for doc_id in range(600)]
+    kept = drop_near_duplicates(documents(spark, rows), JaccardSettings(block_shingles=1500))
+    assert_rows(kept.select("doc_id"), [(0,)])
+    scouting, further = searches
+    blocks = len({block for _, block in scouting})
+    assert blocks > 30
+    assert len(scouting) <= 2 * blocks
+    assert further == []
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, "a b c d e f g"), *[(3, "A b c d e f g h")] * 2, (7, None), (8, None), (9, "z")]
     given = documents(spark, rows)
@@ -67,3 +104,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert jaccard_groups(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
