@@ -1,7 +1,8 @@
 """The overview page: two charts and two cards, and how they respond to a click.
 
 Visuals are computed from *slices*, the partial sums per coin name and tier, so the facts are read
-once per page. A visual is a table of ``label`` and ``amount``.
+once per page. Coin totals can stand in for the facts unless a selection needs more than name and
+tier. A visual is a table of ``label`` and ``amount``.
 """
 
 import logging
@@ -57,7 +58,10 @@ def overview_by_selection(facts: DataFrame, selections: DataFrame) -> DataFrame:
 
 def publish_overview(lake: Lake, selection: Filters | None = None) -> None:
     """Store one table per visual, all from the same state of gold."""
-    for name, rows in overview(Star.stored(lake).labelled(), selection).items():
+    star = Star.stored(lake)
+    selects_whole_coins = set(selection or {}) <= {"coin_id", "name", TIER}
+    facts = star.coin_totals(wide=True) if selects_whole_coins else star.labelled()
+    for name, rows in overview(facts, selection).items():
         written = lake.report(name).overwrite(_as_shown(name, rows))
         logger.info("%s: %d rows written", name, written)
 

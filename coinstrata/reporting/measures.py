@@ -94,8 +94,12 @@ def sum_metrics(
 def with_wide_amounts(
     facts: DataFrame, amounts: Sequence[str] = ("market_cap", "total_volume")
 ) -> DataFrame:
-    """Facts whose totals are decimals, which stay exact where a bigint would overflow."""
-    return facts.withColumns({name: widened(F.col(name)) for name in amounts})
+    """Facts whose totals are decimals, which stay exact where a bigint would overflow.
+
+    Partial sums pass unchanged, so widen the facts before summing them.
+    """
+    present = [name for name in amounts if name in facts.columns]
+    return facts.withColumns({name: widened(F.col(name)) for name in present})
 
 
 def passes(filters: Filters) -> Column:
@@ -103,12 +107,23 @@ def passes(filters: Filters) -> Column:
     return reduce(and_, (_is_allowed(*entry) for entry in filters.items()), F.lit(True))
 
 
-def sum_parts(facts: DataFrame, by: Sequence[str], in_scope: Column | None = None) -> DataFrame:
-    """The partial sums ``PARTS`` per group. Facts out of scope count only as large caps."""
+def sum_parts(
+    facts: DataFrame,
+    by: Sequence[str],
+    in_scope: Column | None = None,
+    further: Sequence[Column] = (),
+) -> DataFrame:
+    """The partial sums ``PARTS`` per group, from facts or from finer partial sums.
+
+    Facts out of scope count only as large caps.
+    """
 
     def scoped(column: Column) -> Column:
         return column if in_scope is None else F.when(in_scope, column)
 
+    if set(PARTS) <= set(facts.columns):
+        parts = {part: scoped(F.col(part)) for part in PARTS if part != "large_cap_sum"}
+        return roll_up(facts.withColumns(parts), by, *further)
     cap = F.col("market_cap")
     versus_ath = scoped(F.col("price_vs_ath_pct"))
     change = scoped(F.col("price_change_pct_7d"))
@@ -121,6 +136,7 @@ def sum_parts(facts: DataFrame, by: Sequence[str], in_scope: Column | None = Non
         F.sum(change).alias("change_sum"),
         F.count(change).alias("change_count"),
         F.sum(F.when(F.col(TIER) == LARGE_CAP, cap)).alias("large_cap_sum"),
+        *further,
     )
 
 

@@ -10,7 +10,7 @@ from coinstrata.reporting import breakdowns, dashboard, time_intelligence
 from coinstrata.reporting.measures import evaluate
 from coinstrata.reporting.selections import evaluate_selections
 from coinstrata.reporting.serving import serve
-from coinstrata.reporting.star import label_snapshots
+from coinstrata.reporting.star import label_snapshots, total_snapshots
 from coinstrata.schemas import FACT_METRICS
 from coinstrata.sources.datasets import read_bronze, read_delivery, read_selections
 from coinstrata.sources.lake import Lake
@@ -35,27 +35,27 @@ def lake_report_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six measures over the whole history, in one row."""
-    return evaluate(_facts(spark, data_dir))
+    return evaluate(_coin_totals(spark, data_dir))
 
 
 def ath_by_coin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price against the all-time high per coin name, highest first."""
-    return dashboard.ath_chart(_facts(spark, data_dir))
+    return dashboard.ath_chart(_coin_totals(spark, data_dir))
 
 
 def market_cap_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total market cap by each coin's current tier, largest first."""
-    return dashboard.tier_donut(_facts(spark, data_dir))
+    return dashboard.tier_donut(_coin_totals(spark, data_dir))
 
 
 def cross_filter_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rest of the page for each tier that a reader can click."""
-    return dashboard.tier_clicks(_facts(spark, data_dir))
+    return dashboard.tier_clicks(_coin_totals(spark, data_dir, wide=True))
 
 
 def cross_filter_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The donut and the market cap card for each coin name that a reader can click."""
-    return dashboard.name_clicks(_facts(spark, data_dir))
+    return dashboard.name_clicks(_coin_totals(spark, data_dir))
 
 
 def measures_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +130,9 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots(read_bronze(spark, data_dir))
 
 
+def _coin_totals(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    return total_snapshots(_snapshots(spark, data_dir), wide)
+
+
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_snapshots(_snapshots(spark, data_dir))

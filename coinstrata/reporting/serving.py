@@ -8,16 +8,20 @@ from coinstrata.reporting.selections import evaluate_selections
 from coinstrata.reporting.star import Star
 from coinstrata.sources.lake import Lake
 
-REPORTS = {
+_WHOLE_HISTORY_REPORTS = {
     "ath_by_coin": dashboard.ath_chart,
-    "avg_price_vs_ath_by_month": breakdowns.monthly_price_vs_ath,
-    "closing_market_cap_rollup": breakdowns.closing_market_cap,
     "cross_filter_by_name": dashboard.name_clicks,
     "cross_filter_by_tier": dashboard.tier_clicks,
     "headline_cards": evaluate,
+    "market_cap_by_tier": dashboard.tier_donut,
+}
+_IN_DECIMALS = {"cross_filter_by_tier"}
+REPORTS = {
+    **_WHOLE_HISTORY_REPORTS,
+    "avg_price_vs_ath_by_month": breakdowns.monthly_price_vs_ath,
+    "closing_market_cap_rollup": breakdowns.closing_market_cap,
     "large_cap_dominance_by_day": breakdowns.daily_large_cap_dominance,
     "large_cap_dominance_by_tier": breakdowns.monthly_large_cap_dominance,
-    "market_cap_by_tier": dashboard.tier_donut,
     "measures_calendar_rollup": breakdowns.calendar_rollup,
     "metric_totals": breakdowns.quarterly_metrics,
     "month_over_month_cap": time_intelligence.month_end_market_cap,
@@ -42,7 +46,10 @@ def serve(
     lake = Lake(spark, root)
     if not lake.dim_date.exists():
         raise FileNotFoundError(f"no gold tables under {root}")
-    facts = Star.stored(lake).labelled()
+    star = Star.stored(lake)
+    if report in _WHOLE_HISTORY_REPORTS:
+        return REPORTS[report](star.coin_totals(wide=report in _IN_DECIMALS))
+    facts = star.labelled()
     if report in REPORTS:
         return REPORTS[report](facts)
     if selections is None:

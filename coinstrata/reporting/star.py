@@ -2,6 +2,8 @@
 
 A labelled fact is a fact with its date's calendar attributes and its coin's *current* attributes.
 Reports therefore restate history: all of a coin's days count under today's name and tier.
+
+A report that needs no date takes *coin totals* instead, so that coins are labelled and not facts.
 """
 
 import datetime as dt
@@ -12,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.calendar import calendar_attributes
+from coinstrata.functions.market import LARGE_CAP
 from coinstrata.layers import gold, silver
+from coinstrata.reporting.measures import TIER, sum_parts, with_wide_amounts
 from coinstrata.sources.lake import Lake
 
 
@@ -46,6 +50,13 @@ class Star:
         """All facts with the attributes of both dimensions, which are null for an orphan."""
         return self._joined("left")
 
+    def coin_totals(self, wide: bool = False) -> DataFrame:
+        """Each coin's partial sums with its name and tier; with ``wide``, in decimals."""
+        facts = with_wide_amounts(self.facts) if wide else self.facts
+        sums = sum_parts(facts.withColumn(TIER, F.lit(None)), ["coin_id"])
+        labels = self.coins.select("coin_id", "name", TIER)
+        return _with_large_caps(sums.join(labels, "coin_id", "left"))
+
     def matched(self) -> DataFrame:
         """The labelled facts that have a row in both dimensions."""
         return self._joined("inner")
@@ -85,3 +96,15 @@ def label_snapshots(daily: DataFrame) -> DataFrame:
     current = {name: F.first(name).over(newest_first) for name in gold.COIN_ATTRIBUTES}
     facts = gold.with_gold_names(silver.enrich(daily))
     return facts.withColumns(current).withColumns(calendar_attributes(F.col("ingestion_date")))
+
+
+def total_snapshots(daily: DataFrame, wide: bool = False) -> DataFrame:
+    """Coin totals straight from snapshots. The aggregate that sums a coin also labels it."""
+    facts = gold.with_gold_names(silver.clean(daily))
+    current = F.max_by(F.struct("name", TIER), "ingestion_date").alias("current")
+    sums = sum_parts(with_wide_amounts(facts) if wide else facts, ["coin_id"], further=[current])
+    return _with_large_caps(sums.select("*", "current.*").drop("current"))
+
+
+def _with_large_caps(coins: DataFrame) -> DataFrame:
+    return coins.withColumn("large_cap_sum", F.when(F.col(TIER) == LARGE_CAP, F.col("cap_sum")))

@@ -57,6 +57,13 @@ def test_a_coin_meets_in_one_task_only_after_its_polls_are_reduced(spark, odd_di
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["headline_cards", "market_cap_by_tier"])
+def test_a_whole_history_report_sums_each_coin_before_it_shuffles_by_coin(spark, odd_dir, name):
+    plan = final_plan(QUERIES[name](spark, odd_dir))
+    assert re.search(r"Exchange hashpartitioning\(coin_id.*\n.*partial_max_by", plan)
+    assert "windowspecdefinition(coin_id" not in plan
+
+
 def test_silver_shuffles_once_and_never_by_date_alone(spark, odd_dir):
     plan = final_plan(build_silver(read_bronze(spark, odd_dir)))
     assert plan.count("FileScan") == 1

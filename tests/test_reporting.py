@@ -6,7 +6,7 @@ from coinstrata.layers.silver import snapshots
 from coinstrata.plans.refresh import deliver
 from coinstrata.reporting import dashboard
 from coinstrata.reporting.measures import TIER, evaluate, sum_metrics, with_wide_amounts
-from coinstrata.reporting.star import Star, label_snapshots
+from coinstrata.reporting.star import Star, label_snapshots, total_snapshots
 from coinstrata.sources.lake import Lake
 from tests.builders import BILLION, day, frame, quote, two_day_market
 from tests.compare import assert_rows
@@ -36,6 +36,20 @@ def test_the_six_measures_over_all_dates(facts):
     assert_rows(evaluate(facts), [(40 * BILLION, 2_786_000_006, 186.5 / 6, "Beta", 1.0, 52.5)])
 
 
+def test_coin_totals_stand_in_for_their_facts(spark, loaded, facts):
+    stored = Star.stored(loaded).coin_totals()
+    assert_rows(total_snapshots(snapshots(frame(spark, two_day_market()))), stored)
+    for by, filters in [([], {}), ([TIER], {TIER: ["Mid Cap"]}), ([], {"name": ["Nobody"]})]:
+        assert_rows(*(evaluate(rows, by=by, filters=filters) for rows in (stored, facts)))
+
+
+def test_wide_coin_totals_stay_exact_beyond_a_bigint(spark):
+    rows = [quote("a", number, market_cap=2**62 + 1) for number in range(32)]
+    totals = total_snapshots(snapshots(frame(spark, rows)), wide=True)
+    assert evaluate(totals, ["total_market_cap"]).first()[0] == 2**67 + 32
+    assert dashboard.overview(totals)["market_cap_card"].first().amount == 2.0**67
+
+
 def test_a_past_date_is_reported_under_current_names(facts):
     top = evaluate(facts, ["top_coin"], filters={"ingestion_date": [day(0)]})
     assert_rows(top, [("Alpha Prime",)])
