@@ -73,6 +73,12 @@ def upsert_dim_coin(lake: Lake, fresh: DataFrame) -> DataFrame:
     return merged.select("coin_id", "merge_action")
 
 
+def require_coin_rebuild(lake: Lake) -> None:
+    """Have the next load rebuild the coin dimension. Do this before rows leave silver."""
+    if lake.dim_coin.built_from() is not None:
+        lake.dim_coin.overwrite(lake.dim_coin.read())
+
+
 def check_integrity(lake: Lake, dates: Collection[dt.date]) -> None:
     """Fail if a stored fact of ``dates`` lacks its coin or its date."""
     refuse_orphans(Star.stored(lake, dates).orphans().count())

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from coinstrata.operators.dates import on_dates
 from coinstrata.plans.bronze_load import append_delivery, ingest_responses
-from coinstrata.plans.gold_load import load_gold, store_gold
+from coinstrata.plans.gold_load import load_gold, require_coin_rebuild, store_gold
 from coinstrata.plans.incremental import LoadReport
 from coinstrata.plans.outcomes import audit_loads
-from coinstrata.plans.silver_load import load_silver, upsert_silver
+from coinstrata.plans.silver_load import load_silver, rebuild_silver, upsert_silver
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.landing import read_landing
 
@@ -68,14 +68,23 @@ def backfill(lake: Lake, delivery: DataFrame, list_size: int | None = None) -> l
     return deliver(lake, delivery.where(F.col("ingestion_date") < F.lit(latest)), list_size)
 
 
-def correct(lake: Lake, delivery: DataFrame) -> list[LoadReport]:
+def correct(lake: Lake, delivery: DataFrame, list_size: int | None = None) -> list[LoadReport]:
     """Deliver rows, and merge those of loaded dates into silver and gold instead of skipping them.
 
     The late rows are kept raw as well, so a rebuilt silver has them too. Silver catches up before
-    the merge, because a date that held only corrections would look loaded. No top list is applied.
+    the merge, because a date that held only corrections would look loaded.
+
+    With ``list_size``, a correction can bring an unlisted coin onto the list and push another off
+    it, so the corrected dates are cut anew from all their raw rows.
     """
     appended = append_delivery(lake, delivery)
     late = on_dates(delivery, appended.dates_skipped)
     if appended.dates_skipped:
         lake.corrections.append(late)
-    return [appended, load_silver(lake), upsert_silver(lake, late), *load_gold(lake)]
+    loaded = load_silver(lake, list_size)
+    if list_size is not None and appended.dates_skipped:
+        require_coin_rebuild(lake)
+        merged = rebuild_silver(lake, appended.dates_skipped, list_size)
+    else:
+        merged = upsert_silver(lake, late)
+    return [appended, loaded, merged, *load_gold(lake)]

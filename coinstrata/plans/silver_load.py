@@ -18,12 +18,18 @@ def load_silver(lake: Lake, list_size: int | None = None) -> LoadReport:
 
     With ``list_size``, each date is cut to that many of its largest coins.
     """
-    dates = unseen_dates(lake.bronze, lake.silver)
+    return rebuild_silver(lake, unseen_dates(lake.bronze, lake.silver), list_size)
+
+
+def rebuild_silver(lake: Lake, dates: list[dt.date], list_size: int | None = None) -> LoadReport:
+    """Build ``dates`` from their raw rows in one write, in place of what silver holds for them."""
     if not dates:
         return logged(LoadReport("silver"))
     raw, read = raw_rows(lake, dates), Observation()
     rows = build_silver(raw.observe(read, F.count("*").alias("rows")), list_size, order=LOAD)
-    written = lake.silver.append(rows, rebalance=len(dates) > FEW_DATES)
+    table = lake.silver
+    write = table.append if table.dates().isdisjoint(dates) else table.replace_dates
+    written = write(rows, rebalance=len(dates) > FEW_DATES)
     unlisted = 0 if list_size is None else raw.select(*SNAPSHOT_KEY).distinct().count() - written
     return logged(LoadReport("silver", read.get["rows"], written, dates, rows_unlisted=unlisted))
 

@@ -248,3 +248,26 @@ def test_a_top_list_cuts_each_date_before_dominance(spark, lake):
     assert lake.bronze.read().count() == 6
     shares = lake.fact_prices.read().select("coin_id", "market_dominance_pct")
     assert_rows(shares, [("b", 75.0), ("a", 25.0), ("alone", None)])
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_correction_cuts_a_top_list_anew(spark, lake, monkeypatch, stops):
+    def die(*arguments):
+        raise OSError("machine lost")
+
+    def listing(day_number, **caps):
+        return [quote(coin_id, day_number, market_cap=cap) for coin_id, cap in caps.items()]
+
+    deliver(lake, frame(spark, listing(0, typo=900, a=30, b=10, c=5)), list_size=2)
+    late = frame(spark, [quote("typo", 0, 9, market_cap=9), *listing(1, a=1, b=1, c=1)])
+    if stops:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+            patch.setattr("coinstrata.plans.refresh.load_gold", die)
+            correct(lake, late, list_size=2)
+        catch_up(lake, list_size=2)
+    else:
+        correct(lake, late, list_size=2)
+    shares = lake.fact_prices.read().select("ingestion_date", "coin_id", "market_dominance_pct")
+    expected = [(day(0), "a", 75.0), (day(0), "b", 25.0), (day(1), "a", 50.0), (day(1), "b", 50.0)]
+    assert_rows(shares, expected)
+    assert_rows(lake.dim_coin.read().select("coin_id"), [("a",), ("b",)])
