@@ -95,9 +95,9 @@ def cap_ranks(series: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def listing_spells(bronze: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each coin's unbroken stays. A day on which nothing was loaded breaks no stay."""
-    present = bronze.select(F.col("id").alias("coin_id"), "ingestion_date").distinct()
+def listing_spells(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each coin's unbroken stays in bronze rows or a series. A day without a load breaks none."""
+    present = rows.withColumnRenamed("id", "coin_id").select("coin_id", "ingestion_date").distinct()
     visit_number = F.row_number().over(Window.partitionBy("coin_id").orderBy("ingestion_date"))
     visits = join_per_date(present.withColumn("visit_number", visit_number), calendar)
     # Loads and visits advance together during a stay, so their difference identifies it.

@@ -7,12 +7,13 @@ from coinstrata.layers.silver import snapshots
 
 
 def coin_series(bronze: DataFrame) -> DataFrame:
-    """The snapshots by ``coin_id``, with their date also as the number ``day``."""
-    return (
-        snapshots(bronze)
-        .withColumnRenamed("id", "coin_id")
-        .withColumn("day", F.unix_date("ingestion_date"))
-    )
+    """The snapshots of a raw history, as a series."""
+    return as_series(snapshots(bronze))
+
+
+def as_series(daily: DataFrame) -> DataFrame:
+    """Snapshots by ``coin_id``, with their date also as the number ``day``."""
+    return daily.withColumnRenamed("id", "coin_id").withColumn("day", F.unix_date("ingestion_date"))
 
 
 def latest_day(bronze: DataFrame) -> int:

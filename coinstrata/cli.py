@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata import schemas
+from coinstrata import schemas, studies
 from coinstrata.catalog import QUERIES
 from coinstrata.plans import refresh
 from coinstrata.plans.publish import publish_gold
@@ -63,7 +63,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     """deliver typed bronze rows, merging those of loaded dates instead of skipping them"""
-    refresh.correct(_lake(spark, options), read_bronze_rows(spark, options.delivery))
+    refresh.correct(_lake(spark, options), read_bronze_rows(spark, options.delivery), options.top)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,11 +126,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """run a report, check, analysis or model on a data folder, or a report on a lake"""
-    available = serving.REPORT_NAMES if options.root else QUERIES
+    """run a report, check, analysis or model on a data folder or on a lake"""
+    available = (*serving.REPORT_NAMES, *studies.STUDY_NAMES) if options.root else QUERIES
     if options.name not in available:
         raise SystemExit(f"{options.name} is not one of: {', '.join(available)}")
-    if options.root:
+    if options.root and options.name in studies.STUDY_NAMES:
+        _emit(studies.run_study(spark, options.root, options.name), options)
+    elif options.root:
         saved = spark.read.parquet(options.selections) if options.selections else None
         _emit(serving.serve(spark, options.root, options.name, saved), options)
     else:
@@ -246,6 +248,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", help=", ".join(QUERIES))
     source = query.add_mutually_exclusive_group(required=True)
     source.add_argument("data", nargs="?", help="a folder with bronze_prices.parquet and the rest")
-    source.add_argument("--root", help="a lake, whose gold tables serve the reports")
+    source.add_argument("--root", help="a lake: gold serves the reports, and silver the analyses")
     query.add_argument("--selections", help="with --root, saved filters as Parquet")
     return parser
