@@ -101,9 +101,9 @@ def label_snapshots(daily: DataFrame) -> DataFrame:
 def total_snapshots(daily: DataFrame, wide: bool = False) -> DataFrame:
     """Coin totals straight from snapshots. The aggregate that sums a coin also labels it."""
     facts = gold.with_gold_names(silver.clean(daily))
-    current = F.max_by(F.struct("name", TIER), "ingestion_date").alias("current")
-    sums = sum_parts(with_wide_amounts(facts) if wide else facts, ["coin_id"], further=[current])
-    return _with_large_caps(sums.select("*", "current.*").drop("current"))
+    current = [F.max_by(label, "ingestion_date").alias(label) for label in ("name", TIER)]
+    sums = sum_parts(with_wide_amounts(facts) if wide else facts, ["coin_id"], further=current)
+    return _with_large_caps(sums)
 
 
 def _with_large_caps(coins: DataFrame) -> DataFrame:
