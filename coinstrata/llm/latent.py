@@ -1,24 +1,33 @@
 """A latent semantic space of passages: hashed TF-IDF reduced by a distributed randomised SVD.
 
-The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011). The passage matrix ``A``
-never leaves the executors: each pass sums ``A.T @ (A @ Q)`` over its parts, and only that product,
-whose size is fixed by the settings, is collected.
+The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011). The matrix ``A`` of all
+passages never leaves the executors: the first pass sums ``A.T @ R`` for random signs ``R`` over its
+parts, and each further one ``A.T @ (A @ Q)``. Only that product, whose size is fixed by the
+settings, is collected.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.llm.batches import Batches, map_batches, split_batch
-from coinstrata.llm.fitting import SLICES, collect_sum, dealt_into_parts, sample_texts, sliced
-from coinstrata.llm.words import BY_LETTERS, Words, bounds_of, fold, ranges
+from coinstrata.llm.batches import BATCH_BYTES, Batches, map_batches, text_sizes
+from coinstrata.llm.fitting import SLICES, collect_sum, sliced
+from coinstrata.llm.words import BY_LETTERS, Words, bounds_of, fold, mix, ranges
+from coinstrata.operators.reuse import workspace
 
 _OVERSAMPLING = 16
-_ROWS_IN_CACHE = 512
+_ROWS_IN_CACHE = 256
+_SIGNS_PER_PASSAGE = 4
+_FEWEST_SUMS = 3
+_TERMS = "terms binary, is_query boolean"
+_TERM_BATCH_BYTES = BATCH_BYTES // 2
 
 
 @dataclass(frozen=True)
@@ -26,58 +35,55 @@ class LatentSettings:
     """Passages of ``passage_words`` words, overlapping by half, in a space of ``rank`` dimensions.
 
     Words are hashed into ``2 ** term_bits`` terms, whose frequencies are counted over the whole
-    corpus. The SVD makes ``passes`` passes over the queries and at most ``sample_documents``
-    documents, which together weigh ``sample_weight`` times as much as the queries.
+    corpus. The SVD makes ``passes`` passes over the queries and all documents, which together weigh
+    ``corpus_weight`` times as much as the queries. A task takes ``part_bytes`` of terms or more.
     """
 
     passage_words: int = 32
     term_bits: int = 15
     rank: int = 256
     passes: int = 2
-    sample_documents: int = 4000
-    sample_weight: float = 0.25
+    corpus_weight: float = 0.25
     part_bytes: int = 8 * 2**20
     seed: int = 0
 
+    @property
+    def term_type(self) -> np.dtype:
+        """The smallest type that holds every term, the unused one included."""
+        return np.min_scalar_type(2**self.term_bits)
+
     def terms_of(self, hashes: np.ndarray) -> np.ndarray:
         """The term that each word hash falls on."""
         return hashes >> np.uint64(64 - self.term_bits)
 
 
 @dataclass(frozen=True)
-class Passages:
+class PassageTerms:
     """The passages of a batch of texts, which cover every word.
 
     Row ``h`` of ``halves`` has the terms of half a passage, filled up with an unused term. Passage
     ``p`` is the rows ``firsts[p]`` and the next, from word ``starts[p]`` of text ``owners[p]``.
+    Text ``t`` has the rows ``half_bounds[t]:half_bounds[t + 1]``.
     """
 
-    hashes: np.ndarray
-    word_bounds: np.ndarray
     halves: np.ndarray
+    half_bounds: np.ndarray
     firsts: np.ndarray
     owners: np.ndarray
     starts: np.ndarray
 
-    @classmethod
-    def cut(cls, texts: pa.Array, settings: LatentSettings) -> "Passages":
-        """Cut ``texts`` into passages, without regard to case and punctuation."""
-        half = settings.passage_words // 2
-        words = Words.split(fold(texts), BY_LETTERS)
-        hashes, counts = words.hashes(), words.counts()
-        n_halves = np.where(counts > 0, np.maximum(-(-counts // half), 2), 0)
-        half_bounds = bounds_of(n_halves)
-        halves = np.full((half_bounds[-1], half), 2**settings.term_bits, np.int32)
-        halves.ravel()[ranges(half_bounds[:-1] * half, counts)] = settings.terms_of(hashes)
-        n_passages = np.maximum(n_halves - 1, 0)
-        firsts = ranges(half_bounds[:-1], n_passages)
-        owners = np.repeat(np.arange(len(counts)), n_passages)
-        starts = (firsts - half_bounds[owners]) * half
-        return cls(hashes, words.bounds, halves, firsts, owners, starts)
+    @staticmethod
+    def unpack(packed: pa.Array, settings: LatentSettings) -> "PassageTerms":
+        """The passages of texts that were stored by ``pack``."""
+        half, kind = settings.passage_words // 2, settings.term_type
+        halves = np.frombuffer(b"".join(packed.to_pylist()), kind).reshape(-1, half)
+        n_halves = text_sizes(packed) // (half * kind.itemsize)
+        return PassageTerms(halves.astype(np.int32), *_layout(n_halves, half))
 
-    def words_of(self, text: int) -> np.ndarray:
-        """The word hashes of one text."""
-        return self.hashes[self.word_bounds[text] : self.word_bounds[text + 1]]
+    def pack(self, settings: LatentSettings) -> pa.Array:
+        """The terms of each text as one binary value."""
+        texts = np.split(self.halves.astype(settings.term_type), self.half_bounds[1:-1])
+        return pa.array([text.tobytes() for text in texts], pa.binary())
 
     def terms(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The terms of the chosen passages, one row each."""
@@ -96,11 +102,51 @@ class Passages:
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product of the passages' term counts with a matrix of one row per term."""
         sums = np.zeros((len(self.halves), matrix.shape[1]), np.float32)
-        for start in range(0, len(sums), _ROWS_IN_CACHE):
-            rows = slice(start, start + _ROWS_IN_CACHE)
-            for terms in self.halves[rows].T:
-                sums[rows] += matrix.take(terms, axis=0)
-        return sums[self.firsts] + sums[self.firsts + 1]
+        _add_rows(sums, np.arange(len(sums)), matrix, self.halves)
+        return (sums[:-1] + sums[1:])[self.firsts]
+
+    def add_gram_product(self, total: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> None:
+        """Add ``C.T @ diag(weights) @ C @ matrix`` to ``total``, for the term counts ``C``."""
+        by_half = np.zeros((len(self.halves), matrix.shape[1]), np.float32)
+        _add_rows(by_half, np.arange(len(by_half)), matrix, self.halves)
+        # Row h + 1 is the passage that starts with half h, and zero where none does.
+        by_passage = np.zeros((len(by_half) + 1, matrix.shape[1]), np.float32)
+        np.add(by_half[:-1], by_half[1:], out=by_passage[1:-1])
+        by_passage *= np.bincount(self.firsts + 1, weights, len(by_passage)).astype("f4")[:, None]
+        np.add(by_passage[:-1], by_passage[1:], out=by_half)
+
+        terms = self.halves.ravel().astype(np.min_scalar_type(len(total)))
+        holders = np.argsort(terms, kind="stable") // self.halves.shape[1]
+        counts = np.bincount(terms, minlength=len(total))[:-1]
+        bounds = bounds_of(counts)
+        # Equally frequent terms make a rectangle of holders, which is summed in one go.
+        for count in np.unique(counts[counts > 0]):
+            chosen = np.flatnonzero(counts == count)
+            _add_rows(total, chosen, by_half, holders[bounds[chosen, None] + np.arange(count)])
+
+
+@dataclass(frozen=True)
+class Passages(PassageTerms):
+    """Passages together with the ``hashes`` of the words that they were cut from."""
+
+    hashes: np.ndarray
+    word_bounds: np.ndarray
+
+    @classmethod
+    def cut(cls, texts: pa.Array, settings: LatentSettings) -> "Passages":
+        """Cut ``texts`` into passages, without regard to case and punctuation."""
+        half = settings.passage_words // 2
+        words = Words.split(fold(texts), BY_LETTERS)
+        hashes, counts = words.hashes(), words.counts()
+        n_halves = np.where(counts > 0, np.maximum(-(-counts // half), 2), 0)
+        half_bounds, *places = _layout(n_halves, half)
+        halves = np.full((half_bounds[-1], half), 2**settings.term_bits, np.int32)
+        halves.ravel()[ranges(half_bounds[:-1] * half, counts)] = settings.terms_of(hashes)
+        return cls(halves, half_bounds, *places, hashes, words.bounds)
+
+    def words_of(self, text: int) -> np.ndarray:
+        """The word hashes of one text."""
+        return self.hashes[self.word_bounds[text] : self.word_bounds[text + 1]]
 
 
 @dataclass(frozen=True)
@@ -115,19 +161,32 @@ class LatentSpace:
     def fit(
         cls, documents: DataFrame, queries: DataFrame, settings: LatentSettings = LatentSettings()
     ) -> "LatentSpace":
-        """Fit a space in which the texts of ``queries`` can be searched for in ``documents``."""
-        idf = _inverse_frequencies(documents.select("text").union(queries.select("text")), settings)
-        ids = documents.select("doc_id").distinct()
-        sample = sample_texts(documents, ids, settings.sample_documents)
-        sampled = max(min(ids.count(), settings.sample_documents), 1)
-        weight = F.lit(settings.sample_weight * queries.count() / sampled)
-        sample = sample.select("text", weight.alias("weight"))
-        queries = queries.select("text", F.lit(1.0).alias("weight"))
-        shape = len(idf), min(settings.rank + _OVERSAMPLING, len(idf))
-        basis = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-        with dealt_into_parts(sample.union(queries), settings.part_bytes) as parts:
-            for _ in range(settings.passes):
-                parts.sum(partial(_gram_product, settings, idf), basis, out=basis)
+        """Fit a space in which the texts of ``queries`` can be searched for in ``documents``.
+
+        Every row of both takes part. Texts are cut once, and their terms stored for the passes.
+        """
+        spark = documents.sparkSession
+        texts = documents.select("text", F.lit(False).alias("is_query")).union(
+            queries.select("text", F.lit(True))
+        )
+        n_terms = 2**settings.term_bits + 1
+        basis = np.empty((n_terms, min(settings.rank + _OVERSAMPLING, n_terms)), np.float32)
+        with workspace(spark) as store:
+            terms = store(map_batches(texts, partial(_packed_terms, settings), _TERMS))
+            parts = _weighted_parts(terms, settings, basis.nbytes)
+            on_parts = partial(
+                map_batches, parts, schema=SLICES, text="terms", batch_bytes=_TERM_BATCH_BYTES
+            )
+            idf = _inverse_frequencies(on_parts(partial(_count_holders, settings)), n_terms)
+            collect_sum(on_parts(partial(_random_product, settings, idf, basis.shape[1])), basis)
+            _orthonormalise(basis)
+            for _ in range(settings.passes - 1):
+                basis *= idf[:, None]
+                sent = spark.sparkContext.broadcast(basis)
+                try:
+                    collect_sum(on_parts(partial(_gram_product, settings, idf, sent)), basis)
+                finally:
+                    sent.destroy()
                 _orthonormalise(basis)
         basis *= idf[:, None]
         return cls(settings, idf, basis)
@@ -147,44 +206,105 @@ class LatentSpace:
         return vectors / np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-12)[:, None]
 
 
-def _inverse_frequencies(texts: DataFrame, settings: LatentSettings) -> np.ndarray:
-    """The smoothed IDF of each term over all half passages; 0 for the unused term."""
+def _layout(n_halves: np.ndarray, half: int) -> tuple[np.ndarray, ...]:
+    """``half_bounds``, ``firsts``, ``owners`` and ``starts`` for texts of ``n_halves`` halves."""
+    half_bounds, n_passages = bounds_of(n_halves), np.maximum(n_halves - 1, 0)
+    firsts = ranges(half_bounds[:-1], n_passages)
+    owners = np.repeat(np.arange(len(n_halves)), n_passages)
+    return half_bounds, firsts, owners, (firsts - half_bounds[owners]) * half
+
+
+def _add_rows(total: np.ndarray, targets: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> None:
+    """Add the rows ``rows[i]`` of ``matrix`` to ``total[targets[i]]``, for distinct targets."""
+    for first in range(0, rows.shape[1], _ROWS_IN_CACHE):
+        some = rows[:, first : first + _ROWS_IN_CACHE].T
+        step = _ROWS_IN_CACHE // len(some)
+        for start in range(0, len(rows), step):
+            chosen = slice(start, start + step)
+            total[targets[chosen]] += matrix.take(some[:, chosen], axis=0).sum(axis=0)
+
+
+def _packed_terms(settings: LatentSettings, batches: Batches) -> Batches:
+    for batch in batches:
+        terms = Passages.cut(batch["text"], settings).pack(settings)
+        yield pa.record_batch({"terms": terms, "is_query": batch["is_query"]})
+
+
+def _weighted_parts(terms: DataFrame, settings: LatentSettings, sum_bytes: int) -> DataFrame:
+    """The ``terms`` and ``weight`` of every text, in parts that each send a sum of ``sum_bytes``.
+
+    Parts grow with the corpus until they are twice as large as their sums.
+    """
+    is_query = F.col("is_query")
+    n_queries, n_documents, total_bytes = terms.agg(
+        F.count_if(is_query), F.count_if(~is_query), F.sum(F.octet_length("terms"))
+    ).first()
+    size = total_bytes or 1
+    count = min(math.ceil(size / settings.part_bytes), _FEWEST_SUMS + size // (2 * sum_bytes))
+    of_document = settings.corpus_weight * n_queries / max(n_documents, 1)
+    weight = F.when(is_query, 1.0).otherwise(of_document).alias("weight")
+    return terms.select("terms", weight).coalesce(count)
+
+
+def _count_holders(settings: LatentSettings, batches: Batches) -> Batches:
+    """How many half passages hold each term, and under the unused term how many there are."""
     unused = 2**settings.term_bits
+    holders = np.zeros(unused + 1)
+    for batch in batches:
+        halves = np.sort(PassageTerms.unpack(batch["terms"], settings).halves, axis=1)
+        distinct = halves[np.diff(halves, axis=1, append=unused) > 0]
+        holders[:unused] += np.bincount(distinct, minlength=unused)
+        holders[unused] += len(halves)
+    yield sliced(holders)
+
 
-    def count(batches: Batches) -> Batches:
-        holders = np.zeros(unused + 1)
-        for batch in batches:
-            halves = np.sort(Passages.cut(batch["text"], settings).halves, axis=1)
-            distinct = halves[np.diff(halves, axis=1, append=unused) > 0]
-            holders[:unused] += np.bincount(distinct, minlength=unused)
-            holders[unused] += len(halves)
-        if holders[unused]:
-            yield sliced(holders)
-
-    holders = collect_sum(map_batches(texts, count, SLICES), np.empty(unused + 1, np.float32))
-    idf = np.log((holders[unused] + 2) / (holders + 1))
-    idf[unused] = 0
+def _inverse_frequencies(counts: DataFrame, n_terms: int) -> np.ndarray:
+    """The smoothed IDF of each term over all half passages; 0 for the unused term."""
+    holders = collect_sum(counts, np.empty(n_terms, np.float32))
+    idf = np.log((holders[-1] + 2) / (holders + 1))
+    idf[-1] = 0
     return idf
 
 
+def _weighted_passages(
+    settings: LatentSettings, idf: np.ndarray, batches: Batches
+) -> Iterator[tuple[PassageTerms, np.ndarray]]:
+    """Each batch's passages, and the squared scales that make them share their text's weight."""
+    for batch in batches:
+        passages = PassageTerms.unpack(batch["terms"], settings)
+        energies = np.maximum(np.bincount(passages.owners, passages.energies(idf)), 1e-12)
+        yield passages, batch["weight"].to_numpy()[passages.owners] / energies[passages.owners]
+
+
+def _random_product(
+    settings: LatentSettings, idf: np.ndarray, width: int, batches: Batches
+) -> Batches:
+    """``A.T @ R`` for a part, where ``R`` gives a passage a sign in a few of ``width`` columns.
+
+    These are drawn from the passage's terms, so they do not depend on how rows are partitioned.
+    """
+    product = np.zeros((width, len(idf)), np.float32)
+    shape = _SIGNS_PER_PASSAGE, settings.passage_words // 2 * 2
+    keys = np.random.default_rng(settings.seed).integers(2**64, size=shape, dtype=np.uint64)
+    for passages, weights in _weighted_passages(settings, idf, batches):
+        terms, scales = passages.terms(slice(None)), np.sqrt(weights).astype(np.float32)
+        for draws in mix(keys @ terms.T.astype(np.uint64)):
+            columns, is_negative = np.divmod((draws % (2 * width)).astype(np.intp), 2)
+            values = np.repeat(np.where(is_negative, -scales, scales), terms.shape[1])
+            np.add.at(product.ravel(), (columns[:, None] * len(idf) + terms).ravel(), values)
+    product *= idf
+    yield sliced(product.T)
+
+
 def _gram_product(
-    settings: LatentSettings, idf: np.ndarray, part: pa.Table, basis: np.ndarray
-) -> np.ndarray:
-    """``A.T @ A @ basis`` for the passages of ``part``, scaled to share their text's weight."""
-    scaled, product = idf[:, None] * basis, np.zeros(basis.shape[::-1], np.float32)
-    for whole in part.to_batches():
-        for batch in split_batch(whole, "text"):
-            passages = Passages.cut(batch["text"], settings)
-            energies = np.bincount(passages.owners, passages.energies(idf))
-            weights = batch["weight"].to_numpy()[passages.owners] / energies[passages.owners]
-            projected = (passages.times(scaled) * weights[:, None]).T
-            by_half = np.zeros((basis.shape[1], len(passages.halves)))
-            by_half[:, passages.firsts] += projected
-            by_half[:, passages.firsts + 1] += projected
-            terms = passages.halves.ravel().astype(np.intp)
-            for row, values in zip(product, by_half):
-                row += np.bincount(terms, np.repeat(values, passages.halves.shape[1]), len(idf))
-    return idf[:, None] * product.T
+    settings: LatentSettings, idf: np.ndarray, scaled: Broadcast, batches: Batches
+) -> Batches:
+    """``A.T @ A @ Q`` for a part, where ``scaled`` is ``Q`` with each row times its ``idf``."""
+    product = np.zeros_like(scaled.value)
+    for passages, weights in _weighted_passages(settings, idf, batches):
+        passages.add_gram_product(product, weights, scaled.value)
+    product *= idf[:, None]
+    yield sliced(product)
 
 
 def _orthonormalise(matrix: np.ndarray) -> None:

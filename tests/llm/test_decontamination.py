@@ -16,7 +16,7 @@ from coinstrata.llm.subsequence import common_length
 from tests.compare import assert_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
-SMALL = LatentSettings(term_bits=12, rank=48, sample_documents=50, part_bytes=20_000)
+SMALL = LatentSettings(term_bits=12, rank=48, part_bytes=20_000)
 ITEMS = "item_id long, text string, solution string"
 
 
@@ -102,6 +102,31 @@ def test_the_randomised_svd_captures_as_much_as_the_exact_one(spark):
     assert np.linalg.norm(embedded, axis=0) == pytest.approx(exact, rel=1e-3)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(spark):
+    rare = [f"rare{number}" for number in range(30)]
+    texts = ["filler"] * 12_000 + rare
+    rows = [*enumerate(texts), (None, "nameless"), (0, "another"), (1, None)]
+    settings = LatentSettings(term_bits=12, rank=48, part_bytes=20_000)
+    space = LatentSpace.fit(documents(spark, rows), documents(spark, [(1, "query")]), settings)
+
+    embedded = space.embed(Passages.cut(pa.array([*rare, "nameless", "another"]), settings))
+    assert np.linalg.norm(embedded, axis=1) == pytest.approx(1, rel=1e-3)
+
+
+def test_the_gram_product_of_stored_terms_is_that_of_the_dense_counts():
+    chance, settings = random.Random(8), LatentSettings(term_bits=8)
+    texts = [*ODD_TEXTS, "same " * 700, *(prose(chance, words) for words in (16, 33, 900))]
+    cut = Passages.cut(pa.array(texts), settings)
+    counts = np.array([np.bincount(terms, minlength=257) for terms in cut.terms(slice(None))])
+    numbers = np.random.default_rng(8)
+    weights, matrix = numbers.random(len(counts)), numbers.random((257, 5), np.float32)
+    counts[:, -1] = matrix[-1] = 0
+
+    total = np.zeros_like(matrix)
+    Passages.unpack(cut.pack(settings), settings).add_gram_product(total, weights, matrix)
+    assert total == pytest.approx(counts.T * weights @ counts @ matrix, rel=1e-4)
+
+
 def test_exactly_the_sample_documents_that_hold_an_item_are_flagged(spark, sample_dir):
     holders = (
         "SELECT doc_id, bool_or(contains(lower(d.text), lower(b.text))) "
