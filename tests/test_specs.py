@@ -29,7 +29,7 @@ def comparisons(spark, request):
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, spec_sql(name), data_dir, name in IN_ORDER)
 
-    selected = request.session.items
+    selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
