@@ -1,6 +1,6 @@
 """Measures broken down by calendar period and tier, with the figures that explain them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.market import market_cap_category
@@ -13,6 +13,7 @@ from coinstrata.reporting.measures import (
     measure,
     roll_up,
     roll_up_names,
+    standing,
     sum_metrics,
     sum_parts,
 )
@@ -26,27 +27,42 @@ PERIOD_PATTERNS = {
     "month": "yyyy-MM",
     "day": "yyyy-MM-dd",
 }
+_PERIOD = ["period_level", "period_start"]
+_DAYS_OF_MONTH = range(31)
 
 
 def calendar_rollup(facts: DataFrame) -> DataFrame:
     """The number of coins and the six measures for every period, from all time down to the day.
 
-    Sums are taken per coin first, which counts coins exactly without a distinct count, and then
-    per name, which finds the top coin.
+    No aggregate has a group per coin or name and day, which would be one for nearly every fact.
+    Days are summed across names, and their top coins are found together with their month's.
     """
-    coin, period = ["coin_id", "name"], ["period_level", "period_start"]
-    date, start = F.col("ingestion_date"), F.col("period_start")
-    day_and_month = F.array(_period("day", date), _period("month", date))
-    finest = sum_parts(facts.select("*", F.inline(day_and_month)), [*coin, *period])
-    # The longer periods are made of a coin's months, which are far fewer rows than its days.
-    month_and_up = F.array(*(_period(level, start) for level in PERIOD_PATTERNS if level != "day"))
-    periods = F.when(F.col("period_level") == "month", month_and_up).otherwise(
-        F.array(_period("day", start))
+    level, start = F.col("period_level"), F.col("period_start")
+    month_and_up = F.array(*(_period(name, start) for name in PERIOD_PATTERNS if name != "day"))
+    periods = F.when(level == "month", month_and_up).otherwise(F.array(_period("day", start)))
+    sums = _days_and_name_months(facts)
+    per_name = roll_up(
+        sums.select(*sums.drop(*_PERIOD).columns, F.inline(periods)),
+        ["name", *_PERIOD],
+        F.sum(
+            F.coalesce(*(F.when(level == name, F.col(f"{name}_coins")) for name in PERIOD_PATTERNS))
+        ).alias("coins"),
+        F.first(F.when(level == "month", F.col("days"))).alias("days"),
+    )
+    listed, caps = F.col("days.listed"), F.col("days.caps")
+    leaders = [
+        F.min(F.when(F.getbit(listed, F.lit(day)) == 1, standing(caps[day])))["name"]
+        for day in _DAYS_OF_MONTH
+    ]
+    per_period = roll_up_names(
+        per_name, _PERIOD, F.sum("coins").alias("coins"), F.array(*leaders).alias("leaders")
+    )
+    same_month = Window.partitionBy(F.trunc(start, "month"))
+    of_month = F.max(F.when(level == "month", F.col("leaders"))).over(same_month)
+    top_coin = F.when(level == "day", of_month[_day_of_month(start)]).otherwise(F.col("top_coin"))
+    return per_period.withColumn("top_coin", top_coin).select(
+        "period_level", _period_name(), "coins", *map(measure, MEASURES)
     )
-    per_coin = roll_up(finest.select(*coin, *PARTS, F.inline(periods)), [*coin, *period])
-    per_name = roll_up(per_coin, ["name", *period], F.count("*").alias("coins"))
-    per_period = roll_up_names(per_name, period, F.sum("coins").alias("coins"))
-    return per_period.select("period_level", _period_name(), "coins", *map(measure, MEASURES))
 
 
 def closing_market_cap(daily: DataFrame) -> DataFrame:
@@ -136,6 +152,38 @@ def quarterly_metrics(facts: DataFrame) -> DataFrame:
     return sum_metrics(facts, ["year", "quarter", TIER])
 
 
+def _days_and_name_months(facts: DataFrame) -> DataFrame:
+    """Partial sums for each day, under a null name, and for each name and month.
+
+    A coin counts in ``<level>_coins`` with its newest fact of each period, so these add up to exact
+    distinct counts. ``days`` has a bit for each day that is ``listed``, and the ``caps`` of all.
+    """
+    date, day = F.col("ingestion_date"), F.col("_day")
+    newest_first = Window.partitionBy("coin_id").orderBy(date.desc())
+    is_newest, later = F.row_number().over(newest_first) == 1, F.lag(date).over(newest_first)
+    closes = {
+        f"{level}_coins": F.col("_is_newest")
+        | ~_period_start(level, date).eqNullSafe(_period_start(level, F.col("_later")))
+        for level in PERIOD_PATTERNS
+    }
+    rows = (
+        facts.withColumns({"_is_newest": is_newest, "_later": later, "_day": _day_of_month(date)})
+        .withColumns(closes)
+        .select("*", F.inline(F.array(_period("day", date), _period("month", date))))
+        .withColumn("name", F.when(F.col("period_level") == "month", F.col("name")))
+    )
+    caps = [F.sum(F.when(day == number, F.col("market_cap"))) for number in _DAYS_OF_MONTH]
+    listed = F.bit_or(F.expr("shiftleft(1, _day)"))
+    days = F.struct(listed.alias("listed"), F.array(*caps).alias("caps")).alias("days")
+    coins = [F.count_if(name).alias(name) for name in closes]
+    return sum_parts(rows, ["name", *_PERIOD], further=[*coins, days])
+
+
+def _day_of_month(date: Column) -> Column:
+    """The day counted from 0. Unknown dates are the only day of their month."""
+    return F.coalesce(F.dayofmonth(date) - 1, F.lit(0))
+
+
 def _period_name() -> Column:
     names = [
         F.when(F.col("period_level") == level, F.date_format("period_start", pattern))
@@ -145,8 +193,11 @@ def _period_name() -> Column:
 
 
 def _period(level: str, date: Column) -> Column:
-    if level == "all":
-        start = F.date_from_unix_date(F.lit(0))
-    else:
-        start = date if level == "day" else F.trunc(date, level)
+    start = _period_start(level, date)
     return F.struct(F.lit(level).alias("period_level"), start.alias("period_start"))
+
+
+def _period_start(level: str, date: Column) -> Column:
+    if level == "all":
+        return F.date_from_unix_date(F.lit(0))
+    return date if level == "day" else F.trunc(date, level)

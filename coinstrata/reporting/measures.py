@@ -147,9 +147,7 @@ def roll_up(parts: DataFrame, by: Sequence[str], *further: Column) -> DataFrame:
 
 def roll_up_names(name_parts: DataFrame, by: Sequence[str], *further: Column) -> DataFrame:
     """Roll up one row per group and name, keeping ``top_coin`` and its ``top_coin_cap``."""
-    cap = F.col("cap_sum")
-    standing = F.struct(cap.isNull().alias("is_unknown"), (-cap).alias("negated_cap"), "name")
-    best_in_scope = F.min(F.when(F.col("fact_count") > 0, standing))
+    best_in_scope = F.min(F.when(F.col("fact_count") > 0, standing(F.col("cap_sum"))))
     return (
         roll_up(name_parts, by, best_in_scope.alias("_top"), *further)
         .withColumns({"top_coin": F.col("_top.name"), "top_coin_cap": -F.col("_top.negated_cap")})
@@ -157,6 +155,11 @@ def roll_up_names(name_parts: DataFrame, by: Sequence[str], *further: Column) ->
     )
 
 
+def standing(cap: Column) -> Column:
+    """A name's place by its total market cap ``cap``. The top coin has the smallest."""
+    return F.struct(cap.isNull().alias("is_unknown"), (-cap).alias("negated_cap"), "name")
+
+
 def measure(name: str) -> Column:
     """A measure, computed from the columns of partial sums."""
     match name:

@@ -11,7 +11,7 @@ from coinstrata.layers.bronze import build_bronze, check_responses
 from coinstrata.layers.silver import build_silver, merge_silver
 from coinstrata.sources.datasets import read_bronze, read_delivery, read_responses
 from coinstrata.sources.tables import DatedTable
-from tests.builders import day
+from tests.builders import day, quote
 
 
 def final_plan(rows):
@@ -30,6 +30,19 @@ def columns_read(rows):
     return [set(re.sub(r"#\d+L?", "", scan).split(",")) for scan in scans]
 
 
+def aggregated_rows(node):
+    """The number of rows that each aggregate of an executed plan gave."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return aggregated_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return aggregated_rows(node.plan())
+    children = map(node.children().apply, range(node.children().size()))
+    counts = [count for child in children for count in aggregated_rows(child)]
+    if node.nodeName().endswith("Aggregate"):
+        counts.append(node.metrics().apply("numOutputRows").value())
+    return counts
+
+
 def test_a_report_scans_once_and_only_the_columns_it_needs(spark, odd_dir):
     needed = {"id", "ingestion_date", "last_updated", "ingestion_ts", "market_cap"}
     assert columns_read(QUERIES["market_cap_by_tier"](spark, odd_dir)) == [needed]
@@ -64,6 +77,17 @@ def test_a_whole_history_report_sums_each_coin_before_it_shuffles_by_coin(spark,
     assert "windowspecdefinition(coin_id" not in plan
 
 
+def test_the_calendar_rollup_holds_no_group_per_coin_and_day(run_query):
+    bronze = [
+        quote(f"coin-{coin}", number, name=f"Coin {coin}", market_cap=coin)
+        for coin in range(100)
+        for number in range(90)
+    ]
+    rollup = run_query("measures_calendar_rollup", bronze)
+    assert final_plan(rollup).count("FileScan") == 1
+    assert max(aggregated_rows(rollup._jdf.queryExecution().executedPlan())) < len(bronze) / 4
+
+
 def test_silver_shuffles_once_and_never_by_date_alone(spark, odd_dir):
     plan = final_plan(build_silver(read_bronze(spark, odd_dir)))
     assert plan.count("FileScan") == 1
