@@ -101,28 +101,36 @@ class PassageTerms:
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product of the passages' term counts with a matrix of one row per term."""
-        sums = np.zeros((len(self.halves), matrix.shape[1]), np.float32)
-        _add_rows(sums, np.arange(len(sums)), matrix, self.halves)
-        return (sums[:-1] + sums[1:])[self.firsts]
+        product = np.empty((len(self.firsts), matrix.shape[1]), np.float32)
+        for chosen, block in self._blocks_times(matrix):
+            product[chosen] = block
+        return product
 
     def add_gram_product(self, total: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> None:
         """Add ``C.T @ diag(weights) @ C @ matrix`` to ``total``, for the term counts ``C``."""
         by_half = np.zeros((len(self.halves), matrix.shape[1]), np.float32)
-        _add_rows(by_half, np.arange(len(by_half)), matrix, self.halves)
-        # Row h + 1 is the passage that starts with half h, and zero where none does.
-        by_passage = np.zeros((len(by_half) + 1, matrix.shape[1]), np.float32)
-        np.add(by_half[:-1], by_half[1:], out=by_passage[1:-1])
-        by_passage *= np.bincount(self.firsts + 1, weights, len(by_passage)).astype("f4")[:, None]
-        np.add(by_passage[:-1], by_passage[1:], out=by_half)
+        for chosen, block in self._blocks_times(matrix):
+            block *= weights[chosen, None].astype(np.float32)
+            by_half[self.firsts[chosen] + 1] = block
+            by_half[self.firsts[chosen]] += block
 
         terms = self.halves.ravel().astype(np.min_scalar_type(len(total)))
         holders = np.argsort(terms, kind="stable") // self.halves.shape[1]
         counts = np.bincount(terms, minlength=len(total))[:-1]
-        bounds = bounds_of(counts)
-        # Equally frequent terms make a rectangle of holders, which is summed in one go.
-        for count in np.unique(counts[counts > 0]):
-            chosen = np.flatnonzero(counts == count)
-            _add_rows(total, chosen, by_half, holders[bounds[chosen, None] + np.arange(count)])
+        bounds, order = bounds_of(counts), np.argsort(counts, kind="stable")
+        # Equally frequent terms make a rectangle of holders. The first split has the absent ones.
+        for alike in np.split(order, np.flatnonzero(np.diff(counts[order], prepend=0)))[1:]:
+            for some in np.split(alike, range(_ROWS_IN_CACHE, len(alike), _ROWS_IN_CACHE)):
+                rows = holders[bounds[some, None] + np.arange(counts[some[0]])]
+                total[some] += _row_sums(by_half, rows)
+
+    def _blocks_times(self, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The rows of ``times``, for a few passages at a time."""
+        for start in range(0, len(self.firsts), _ROWS_IN_CACHE):
+            chosen = slice(start, start + _ROWS_IN_CACHE)
+            firsts = self.firsts[chosen]
+            sums = _row_sums(matrix, self.halves[firsts[0] : firsts[-1] + 2])
+            yield chosen, (sums[:-1] + sums[1:])[firsts - firsts[0]]
 
 
 @dataclass(frozen=True)
@@ -214,14 +222,19 @@ def _layout(n_halves: np.ndarray, half: int) -> tuple[np.ndarray, ...]:
     return half_bounds, firsts, owners, (firsts - half_bounds[owners]) * half
 
 
-def _add_rows(total: np.ndarray, targets: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> None:
-    """Add the rows ``rows[i]`` of ``matrix`` to ``total[targets[i]]``, for distinct targets."""
-    for first in range(0, rows.shape[1], _ROWS_IN_CACHE):
-        some = rows[:, first : first + _ROWS_IN_CACHE].T
-        step = _ROWS_IN_CACHE // len(some)
-        for start in range(0, len(rows), step):
-            chosen = slice(start, start + step)
-            total[targets[chosen]] += matrix.take(some[:, chosen], axis=0).sum(axis=0)
+def _row_sums(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each ``i`` the sum of the rows ``rows[i]`` of ``matrix``, fetched a few at a time."""
+    if rows.shape[1] > _ROWS_IN_CACHE:
+        pieces = np.hsplit(rows, range(_ROWS_IN_CACHE, rows.shape[1], _ROWS_IN_CACHE))
+        return sum(_row_sums(matrix, piece) for piece in pieces)
+    if rows.shape[1] == 1:
+        return matrix.take(rows[:, 0], axis=0)
+    sums = np.empty((len(rows), matrix.shape[1]), matrix.dtype)
+    ones, step = np.ones(rows.shape[1], matrix.dtype), _ROWS_IN_CACHE // rows.shape[1]
+    for start in range(0, len(rows), step):
+        chosen = slice(start, start + step)
+        np.matmul(ones, matrix.take(rows[chosen], axis=0), out=sums[chosen])
+    return sums
 
 
 def _packed_terms(settings: LatentSettings, batches: Batches) -> Batches:
@@ -290,8 +303,11 @@ def _random_product(
         terms, scales = passages.terms(slice(None)), np.sqrt(weights).astype(np.float32)
         for draws in mix(keys @ terms.T.astype(np.uint64)):
             columns, is_negative = np.divmod((draws % (2 * width)).astype(np.intp), 2)
-            values = np.repeat(np.where(is_negative, -scales, scales), terms.shape[1])
-            np.add.at(product.ravel(), (columns[:, None] * len(idf) + terms).ravel(), values)
+            # Taken in order, a column stays in the processor's cache while it is filled.
+            order = np.argsort(columns)
+            cells = columns[order, None] * len(idf) + terms[order]
+            values = np.where(is_negative, -scales, scales)[order]
+            np.add.at(product.ravel(), cells.ravel(), np.repeat(values, terms.shape[1]))
     product *= idf
     yield sliced(product.T)
 

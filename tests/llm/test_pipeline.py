@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from coinstrata.llm.latent import LatentSpace, Passages
 from coinstrata.llm.recipe import TOKENIZER
 from coinstrata.llm.token_files import read_tokens, tokenizer_file
 from coinstrata.operators.reuse import materialize
@@ -43,6 +46,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert all(library.decode(row.token_ids[:-1]) == texts[row.doc_id] for row in docs.collect())
 
 
+def test_decontamination_searches_a_space_fitted_on_all_its_documents(spark, data_dir, monkeypatch):
+    spaces, fit = [], LatentSpace.fit
+
+    def watch(*arguments):
+        spaces.append(fit(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(LatentSpace, "fit", watch)
+    rare = [f"rare{number}" for number in range(20)]
+    docs = documents(spark, enumerate([ITEM, *rare, *["filler"] * 9000]))
+    kept = corpus_pipeline.decontaminate(spark, docs, data_dir)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(1, 9021))
+
+    (space,) = spaces
+    embedded = space.embed(Passages.cut(pa.array(rare), space.settings))
+    assert np.linalg.norm(embedded, axis=1) == pytest.approx(1, rel=1e-3)
+
+
 def test_a_corpus_that_is_rejected_whole_gives_no_tokens(spark, data_dir):
     documents(spark, enumerate(ODD_TEXTS)).write.parquet(f"{data_dir}/documents.parquet")
     tokens = corpus_pipeline.run(spark, data_dir)
