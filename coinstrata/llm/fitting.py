@@ -1,36 +1,31 @@
-"""What the learned models share: a bounded training sample, and sums of vectors over tasks."""
+"""What the learned models share: labelled texts in parts, and sums of vectors over tasks."""
 
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.llm.batches import Batches, prepare_workers
-from coinstrata.operators.reuse import cached, workspace
+from coinstrata.operators.reuse import cached
 
 SLICES = "start long, values binary"
 
 _SLICE = 2**15
 _SLICES_PER_TASK = 32
 _PART_BYTES = 8 * 2**20
-
-
-def sample_texts(documents: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` of the ``candidates``, drawn by the hash of ``doc_id``, with their ``text``.
-
-    Only the drawn rows are broadcast. Of several texts under one ``doc_id``, one is taken.
-    """
-    drawn = candidates.orderBy(F.xxhash64("doc_id"), *candidates.columns).limit(most)
-    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    return texts.groupBy(*candidates.columns).agg(F.max("text").alias("text"))
+_PARTS_PER_TASK = 8
+_FEWEST_TASKS = 4
+_ID_AND_LABEL_BYTES = 16
 
 
 class Parts:
-    """Rows with a ``text``, dealt by its hash into ``count`` parts that each fit a task."""
+    """Rows with a ``text``, dealt into ``count`` parts that each lie together in one partition."""
 
     def __init__(self, rows: DataFrame, count: int):
         self._rows = rows
@@ -44,31 +39,54 @@ class Parts:
     ) -> np.ndarray:
         """The sum of ``function(part, shared)`` over the parts, in the shape of ``shared``.
 
-        It is written to ``out`` if given, which may be ``shared`` itself.
+        It is written to ``out`` if given, which may be ``shared`` itself. A task takes its parts
+        one at a time, and sends one sum for all of them.
         """
         sent = self._rows.sparkSession.sparkContext.broadcast(shared.astype(np.float32, copy=False))
 
-        def on_part(part: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([sliced(function(part.sort_by("draw"), sent.value))])
+        def on_partition(batches: Batches) -> Batches:
+            shares = (function(part, sent.value) for part in _whole_parts(batches))
+            first = next(shares, None)
+            if first is not None:
+                yield sliced(sum(shares, first))
 
         try:
-            slices = self._rows.groupBy("part").applyInArrow(on_part, SLICES)
+            slices = self._rows.mapInArrow(on_partition, SLICES)
             return collect_sum(slices, np.empty(shared.shape, np.float32) if out is None else out)
         finally:
             sent.destroy()
 
 
 @contextmanager
-def dealt_into_parts(rows: DataFrame, part_bytes: int = _PART_BYTES) -> Iterator[Parts]:
-    """Keep ``rows`` on the executors as ``Parts``, for the passes of one ``with`` block."""
-    prepare_workers(rows.sparkSession)
-    with workspace(rows.sparkSession) as store:
-        drawn = store(rows.withColumn("draw", F.xxhash64(*rows.columns)))
-        total_bytes = drawn.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        count = math.ceil(total_bytes / part_bytes)
-        numbered = drawn.withColumn("part", F.pmod("draw", F.lit(count)))
-        with cached(numbered.repartitionByRange(count, "part")) as parts:
-            yield Parts(parts, count)
+def dealt_into_parts(
+    documents: DataFrame, labels: DataFrame, part_bytes: int = _PART_BYTES
+) -> Iterator[Parts]:
+    """The ``text`` and ``label`` of every labelled document as ``Parts``, for one ``with`` block.
+
+    They are dealt by the hash of ``doc_id``, so the shuffle that makes the parts also serves the
+    join. Of several texts under one ``doc_id`` one is taken, and its labels are averaged.
+    """
+    prepare_workers(documents.sparkSession)
+    id_type = documents.select("doc_id").union(labels.select("doc_id")).schema[0].dataType
+    texts = documents.select(F.col("doc_id").cast(id_type), "text").dropna(subset="doc_id")
+    labels = labels.select(F.col("doc_id").cast(id_type), "label")
+    moved_bytes, labelled_bytes = _sizes(texts, labels)
+    # Unlabelled texts travel along until the join drops them, unless they would overfill a task.
+    if moved_bytes > _PARTS_PER_TASK * labelled_bytes:
+        texts, moved_bytes = texts.join(labels, "doc_id", "left_semi"), labelled_bytes
+    count = max(math.ceil(labelled_bytes / part_bytes), 1)
+    # Never one task: Spark may spread a single partition anew for the join, and so split its part.
+    tasks = max(math.ceil(moved_bytes / (_PARTS_PER_TASK * part_bytes)), _FEWEST_TASKS)
+    part, keys = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"), ["part", "doc_id"]
+
+    def per_document(rows: DataFrame, value: Column) -> DataFrame:
+        return rows.withColumn("part", part).repartitionById(tasks, "part").groupBy(keys).agg(value)
+
+    means = per_document(labels, F.avg("label").alias("label"))
+    joined = per_document(texts, F.max("text").alias("text")).join(means.hint("merge"), keys)
+    ordered = joined.drop("doc_id").sortWithinPartitions("part", F.xxhash64("text", "label"))
+    with cached(ordered) as parts:
+        yield Parts(parts, count)
 
 
 def sliced(vector: np.ndarray) -> pa.RecordBatch:
@@ -91,6 +109,30 @@ def collect_sum(slices: DataFrame, out: np.ndarray) -> np.ndarray:
     return out
 
 
+def _sizes(texts: DataFrame, labels: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows of ``texts``, and of the longest under each labelled ``doc_id``."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ID_AND_LABEL_BYTES
+    sizes = texts.groupBy("doc_id").agg(F.sum(size).alias("bytes"), F.max(size).alias("longest"))
+    labelled = labels.select("doc_id").distinct().withColumn("is_labelled", F.lit(True))
+    all_bytes, labelled_bytes = (
+        sizes.join(labelled.hint("merge"), "doc_id", "left")
+        .agg(F.sum("bytes"), F.sum(F.when(F.col("is_labelled"), F.col("longest"))))
+        .first()
+    )
+    return all_bytes or 0, labelled_bytes or 0
+
+
+def _whole_parts(batches: Batches) -> Iterator[pa.Table]:
+    """One table for each ``part`` of batches that are sorted by it."""
+    pieces = (
+        batch.filter(pc.equal(batch["part"], part))
+        for batch in batches
+        for part in batch["part"].unique()
+    )
+    for _, of_part in groupby(pieces, lambda piece: piece["part"][0].as_py()):
+        yield pa.Table.from_batches(of_part)
+
+
 def _add_slices(batches: Batches) -> Batches:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:

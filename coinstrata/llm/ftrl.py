@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.llm.fitting import dealt_into_parts, sample_texts
+from coinstrata.llm.fitting import dealt_into_parts
 
 
 @dataclass(frozen=True)
@@ -39,11 +39,10 @@ class Instances:
 class Training:
     """The settings of a fit.
 
-    At most ``max_documents`` labelled documents are drawn, and features are hashed into
-    ``2 ** feature_bits`` weights. ``alpha`` and ``beta`` set the learning rates, ``l1`` and ``l2``
-    the penalties, and no weight falls below ``lowest_weight``. In a round, each part of about
-    ``part_bytes`` goes through its rows in batches of ``batch_size``, and a small part does so
-    again until it has made ``min_steps`` updates.
+    Features are hashed into ``2 ** feature_bits`` weights. ``alpha`` and ``beta`` set the learning
+    rates, ``l1`` and ``l2`` the penalties, and no weight falls below ``lowest_weight``. In a round,
+    each part of about ``part_bytes`` goes through its rows in batches of ``batch_size``, and a
+    small part does so again until it has made ``min_steps`` updates.
     """
 
     alpha: float
@@ -52,7 +51,6 @@ class Training:
     l2: float = 0.0
     lowest_weight: float = -math.inf
     feature_bits: int = 18
-    max_documents: int = 20_000
     batch_size: int = 16
     min_steps: int = 300
     part_bytes: int = 8 * 2**20
@@ -73,14 +71,11 @@ def fit(
 
     Each of the ``rounds`` is given as a function of instances, margins and labels: the derivative
     of its loss by every margin. Other labels, null too, are ignored, and those of one document are
-    averaged. Without any labelled document all weights are 0.
+    averaged. Every labelled document takes part in every round; without any, all weights are 0.
     """
     known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
-    per_document = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    present = per_document.join(documents.select("doc_id").distinct(), "doc_id")
-    sample = sample_texts(documents, present, how.max_documents).select("text", "label")
     state = np.zeros((2, 2**how.feature_bits))
-    with dealt_into_parts(sample, how.part_bytes) as parts:
+    with dealt_into_parts(documents, known, how.part_bytes) as parts:
         for slopes in rounds:
             state += parts.sum(partial(_train_part, featurize, slopes, how), state) / parts.count
     return _weights(*state, how).astype(np.float32)

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coinstrata.llm.fitting import sample_texts
+from coinstrata.llm.fitting import dealt_into_parts
+from coinstrata.llm.ftrl import Instances, Training, fit, sigmoid
 from coinstrata.llm.quality_classifier import QUALITY_TRAINING, QualityClassifier
 from coinstrata.llm.queries import quality_scores, toxicity_scores
 from coinstrata.llm.recipe import read_table
@@ -85,7 +86,47 @@ def test_a_word_counts_once_in_a_sentence_and_again_in_the_next(spark):
 
 def test_the_training_sample_is_bounded(spark):
     corpus = documents(spark, [(at % 30, f"text {at}") for at in range(90)])
-    assert sample_texts(corpus, corpus.select("doc_id").distinct(), 7).count() == 7
+    labels = corpus.select("doc_id", F.lit(1).alias("label"))
+    one_text_per_id = [int(max(str(at), str(at + 30), str(at + 60))) for at in range(30)]
+
+    def count_texts(part, shared):
+        numbers = [int(text.split()[1]) for text in part["text"].to_pylist()]
+        return np.bincount(numbers, minlength=len(shared))
+
+    with dealt_into_parts(corpus, labels, part_bytes=7) as parts:
+        seen = parts.sum(count_texts, np.zeros(90))
+    assert seen.tolist() == np.bincount(one_text_per_id, minlength=90).tolist()
+
+
+@pytest.mark.parametrize("n_labelled", [100, 25_000])
+def test_every_labelled_document_moves_the_model_however_rows_are_spread(spark, n_labelled):
+    def own_feature(texts, feature_bits):
+        each = np.arange(len(texts))
+        return Instances(each, texts.cast("int32").to_numpy(), np.ones(len(texts)), each)
+
+    def slopes(instances, margins, labels):
+        return sigmoid(margins) - labels
+
+    corpus = spark.range(30_000).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = spark.range(n_labelled).selectExpr("int(id) AS doc_id", "id % 2 AS label")
+    how = Training(alpha=1.0, beta=1.0, l1=0.0, feature_bits=15, part_bytes=10_000)
+    weights = fit(corpus, labels, own_feature, [slopes], how)
+    assert np.count_nonzero(weights) == n_labelled
+    assert np.array_equal(np.sign(weights[:n_labelled]), np.arange(n_labelled) % 2 * 2 - 1)
+    assert np.array_equal(fit(corpus.repartition(3), labels, own_feature, [slopes], how), weights)
+
+
+@pytest.mark.parametrize(("n_labelled", "n_parts"), [(10, 1), (3000, 6)])
+def test_parts_stay_whole_across_batches_and_copies_do_not_crowd_one(spark, n_labelled, n_parts):
+    corpus = spark.range(3000).selectExpr("id AS doc_id", "repeat('same ', 2000) AS text")
+    labels = spark.range(n_labelled).selectExpr("id AS doc_id", "1 AS label")
+
+    def measure(part, shared):
+        return np.array([1, len(part), len(part) > 2 * n_labelled / n_parts])
+
+    with dealt_into_parts(corpus, labels, part_bytes=5 * 2**20) as parts:
+        assert parts.count == n_parts
+        assert parts.sum(measure, np.zeros(3)).tolist() == [n_parts, n_labelled, 0]
 
 
 def test_models_without_labels_or_documents(spark):
